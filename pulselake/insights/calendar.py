@@ -1,0 +1,22 @@
+"""Windows over daily figures.
+
+Their input has one row per day, so a person's whole history is a few thousand rows at most, however
+many points it was built from.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Window, WindowSpec
+from pyspark.sql import functions as F
+
+
+def days_ending(keys: Sequence[str], days: int) -> WindowSpec:
+    """The ``days`` calendar days that end on the row's ``date``. Days without a row stay out."""
+    return Window.partitionBy(*keys).orderBy(F.unix_date("date")).rangeBetween(1 - days, 0)
+
+
+def days_before(keys: Sequence[str], days: int) -> WindowSpec:
+    """The ``days`` calendar days before the row's ``date``."""
+    return Window.partitionBy(*keys).orderBy(F.unix_date("date")).rangeBetween(-days, -1)

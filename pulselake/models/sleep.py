@@ -1,0 +1,160 @@
+"""Fill in what sleep tracking leaves out, from heart rate: missing stages, and whole missing nights."""
+
+from __future__ import annotations
+
+from datetime import datetime
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from pulselake.functions.points import has_plausible_clock, is_metric, is_pulse, is_segment, sleep_stage, start_date
+from pulselake.functions.times import (
+    HOUR,
+    MINUTE,
+    dates_touched,
+    elapsed_micros,
+    micros,
+    shifted,
+    slot,
+    slot_start,
+)
+from pulselake.insights.heart import GRID_STEP, resample
+from pulselake.insights.sleep import nights
+from pulselake.metrics import STEPS
+from pulselake.models.logistic import clamp, fit_scores
+from pulselake.operators.running import running
+from pulselake.operators.spans import merge_spans
+from pulselake.session import materialize
+
+LEARNED_STAGES = ("light", "deep", "rem")
+PLAIN_SLEEP = "sleep"
+
+# A sleeping pulse outside these bounds is a sensor fault and counts as the bound.
+_SLEEPING_BPM = (25, 130)
+
+MIN_INFERRED_SLEEP = 3 * HOUR
+_MAX_INTERRUPTION = 45 * MINUTE
+
+# A quarter hour with more steps than a trip to the bathroom takes is not sleep.
+_MAX_SLEEPING_STEPS = 60
+
+# Where a person's waking pulse is not this far above their lowest, the pulse says nothing about sleep.
+_MIN_CONTRAST_BPM = 5
+
+
+def classify_stages(points: DataFrame, trained_before: datetime) -> DataFrame:
+    """Predict light, deep or REM for plain sleep segments, and for staged ones from ``trained_before`` on.
+
+    The pulse falls in deep sleep and rises in REM, so the model looks at how a segment's pulse
+    differs from the person's sleeping pulse on that day and in that week, and at its length.
+    """
+    segments = _with_usual_pulse(_segment_pulses(points))
+    features = [
+        clamp(F.col("bpm") - F.col("day_bpm"), -15, 15),
+        clamp(F.col("bpm") - F.col("week_bpm"), -15, 15),
+        F.log(clamp(F.col("hours"), 0.1, 3)),
+    ]
+    stages = F.lit(list(LEARNED_STAGES))
+    is_example = F.col("recorded_stage").isNotNull() & (F.col("start_time") < trained_before)
+    label = F.array_position(stages, F.col("recorded_stage")) - 1
+    scores = fit_scores(segments.where(is_example), features, label, len(LEARNED_STAGES))
+    likeliest = F.greatest(*(F.struct(score.alias("score"), F.lit(stage).alias("stage")) for score, stage in zip(scores, LEARNED_STAGES)))
+    return segments.where(~is_example).select(
+        "subject_id", "start_time", "samples", "recorded_stage", likeliest["stage"].alias("predicted_stage")
+    )
+
+
+def _segment_pulses(points: DataFrame) -> DataFrame:
+    """The segments of real sleep that hold a pulse, with the number and the mean of their ``samples``.
+
+    A segment's total is the person's running total at its end minus that at its start, so segments
+    may overlap freely and none is ever paired with its samples.
+    """
+    segment = F.struct(
+        "start_time",
+        (elapsed_micros() / micros(HOUR)).alias("hours"),
+        F.nullif(sleep_stage(), F.lit(PLAIN_SLEEP)).alias("recorded_stage"),
+    )
+    both_ends = F.stack(F.lit(2), "start_time", F.lit(-1), "end_time", F.lit(1)).alias("start_time", "sign")
+    edges = (
+        points.where(is_segment() & sleep_stage().isin(PLAIN_SLEEP, *LEARNED_STAGES))
+        .withColumn("segment", segment)
+        .select("subject_id", "segment", both_ends)
+    )
+    samples = points.where(is_pulse()).select("subject_id", "start_time", "value")
+    totals = {"samples": F.col("value").isNotNull().cast("int"), "bpm": clamp(F.col("value"), *_SLEEPING_BPM)}
+    events = edges.unionByName(samples, allowMissingColumns=True)
+    return (
+        running(events, ["subject_id"], F.sum, totals, ties=[F.asc_nulls_first("value")])
+        .where(F.col("sign").isNotNull())
+        .groupBy("subject_id", "segment")
+        .agg(*(F.sum(F.col("sign") * F.col(name)).alias(name) for name in totals))
+        .where(F.col("samples") > 0)
+        .select("subject_id", "segment.*", "samples", F.try_divide("bpm", "samples").alias("bpm"))
+    )
+
+
+def _weekly_median(daily_figure: str) -> Column:
+    nearby_days = Window.partitionBy("subject_id").orderBy(F.unix_date("date")).rangeBetween(-3, 3)
+    return F.percentile(daily_figure, 0.5).over(nearby_days)
+
+
+def _with_usual_pulse(segments: DataFrame) -> DataFrame:
+    dated = materialize(segments.withColumn("date", start_date()))
+    usual = dated.groupBy("subject_id", "date").agg(F.avg("bpm").alias("day_bpm"))
+    return dated.join(usual.withColumn("week_bpm", _weekly_median("day_bpm")), ["subject_id", "date"])
+
+
+def unrecorded_sleep(points: DataFrame) -> DataFrame:
+    """Stretches of at least three hours that look like sleep although no sleep segment synced for them.
+
+    A quarter hour is restful if it has next to no steps and a pulse nearer to the person's lowest
+    than to their waking level that week. ``confidence`` is the restful share of a stretch.
+    """
+    restful = _restful_quarters(points.where(has_plausible_clock())).withColumn("quarters", F.lit(1))
+    stretches = merge_spans(restful, _MAX_INTERRUPTION, ["quarters", "bpm"]).where(
+        elapsed_micros() >= micros(MIN_INFERRED_SLEEP)
+    )
+    # Both sides are merged and lie apart, so a person's day holds only a handful of each.
+    recorded = nights(points).withColumn("date", F.explode(dates_touched("night_start", "night_end")))
+    overlaps = (F.col("night_start") < F.col("end_time")) & (F.col("start_time") < F.col("night_end"))
+    return (
+        stretches.withColumn("date", F.explode(dates_touched("start_time", "end_time")))
+        .join(recorded, ["subject_id", "date"], "left")
+        .groupBy(*stretches.columns)
+        .agg(F.count_if(overlaps).alias("recorded_nights"))
+        .where(F.col("recorded_nights") == 0)
+        .select(
+            "subject_id",
+            F.col("start_time").alias("sleep_start"),
+            F.col("end_time").alias("sleep_end"),
+            (elapsed_micros() / micros(HOUR)).alias("hours"),
+            (F.col("bpm") / F.col("quarters")).alias("avg_bpm"),
+            (F.col("quarters") * micros(GRID_STEP) / elapsed_micros()).alias("confidence"),
+        )
+    )
+
+
+def _restful_quarters(points: DataFrame) -> DataFrame:
+    """The restful quarter hours, each centred on a grid time, with their ``bpm``."""
+    nearest_grid_time = slot_start(slot(shifted("start_time", GRID_STEP / 2), GRID_STEP), GRID_STEP)
+    steps = points.where(is_metric(STEPS) & (F.col("value") > 0) & (elapsed_micros() <= micros(MIN_INFERRED_SLEEP)))
+    quarters = materialize(
+        resample(points)
+        .unionByName(steps.select("subject_id", nearest_grid_time.alias("grid_time"), "value"), allowMissingColumns=True)
+        .groupBy("subject_id", F.col("grid_time").alias("start_time"))
+        .agg(F.max("bpm").alias("bpm"), F.coalesce(F.sum("value"), F.lit(0.0)).alias("steps"))
+        .where(F.col("bpm").isNotNull())
+        .withColumn("date", start_date())
+    )
+    levels = (
+        quarters.groupBy("subject_id", "date")
+        .agg(F.percentile("bpm", 0.1).alias("lowest"), F.percentile("bpm", 0.7).alias("waking"))
+        .withColumns({name: _weekly_median(name) for name in ("lowest", "waking")})
+        .where(F.col("waking") - F.col("lowest") >= _MIN_CONTRAST_BPM)
+    )
+    return (
+        quarters.join(levels, ["subject_id", "date"])
+        .where((F.col("steps") <= _MAX_SLEEPING_STEPS) & (2 * F.col("bpm") < F.col("lowest") + F.col("waking")))
+        .withColumns({"start_time": shifted("start_time", -GRID_STEP / 2), "end_time": shifted("start_time", GRID_STEP / 2)})
+    )

@@ -1,0 +1,34 @@
+"""Attach a lookup to rows among which one key may be far more common than the rest."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+BROADCAST_LIMIT_BYTES = 128 * 2**20
+SALTS = 64
+
+
+def _size_as_text(rows: DataFrame) -> int:
+    """The bytes that ``rows`` take as JSON, which is close to what they take in a hash table."""
+    size = F.octet_length(F.to_json(F.struct("*"), {"ignoreNullFields": "false"}))
+    return rows.agg(F.sum(size)).first()[0] or 0
+
+
+def attach(
+    rows: DataFrame,
+    lookup: DataFrame,
+    key: str,
+    spread_by: str,
+    broadcast_limit: int = BROADCAST_LIMIT_BYTES,
+) -> DataFrame:
+    """Left-join ``lookup``, which has one row per ``key``; no row is dropped or multiplied.
+
+    The lookup is measured first and broadcast only if it is small. Otherwise each key is salted
+    by the column ``spread_by``, so that a hot key's rows go to many tasks.
+    """
+    if _size_as_text(lookup) <= broadcast_limit:
+        return rows.join(F.broadcast(lookup), key, "left")
+    salted = rows.withColumn("_salt", F.pmod(F.hash(spread_by), SALTS))
+    copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    return salted.join(copies.hint("merge"), [key, "_salt"], "left").drop("_salt")
