@@ -1,0 +1,236 @@
+"""Load wearable readings into a Parquet warehouse, keep its reports up to date, check it and query it."""
+
+from __future__ import annotations
+
+import argparse
+import inspect
+import logging
+import pkgutil
+import sys
+from collections.abc import Callable, Sequence
+from datetime import UTC, datetime
+from pathlib import Path
+
+from pyspark.sql import DataFrame, SparkSession
+
+from pulselake import schemas
+from pulselake.catalog import ready_made_queries
+from pulselake.periods import RunWindow, to_instant
+from pulselake.plans.refresh import DEFAULT_LOOKBACK_DAYS, Run, bootstrap, check_warehouse, load, refresh
+from pulselake.quality.rules import ChecksFailed, require_passed
+from pulselake.session import build_session, cached
+from pulselake.sources.extraction import extract
+from pulselake.sources.feeds import Feed, read_feeds
+from pulselake.sources.landing import Landing
+from pulselake.sources.seeds import read_seed
+from pulselake.streaming import insights, loads, monitors
+from pulselake.streaming.runner import catch_up
+from pulselake.warehouse.layout import LAYERS, RAW, Warehouse
+from pulselake.warehouse.views import run_windowed_sql
+
+Options = argparse.Namespace
+
+RAW_LOG_STREAMS = {
+    "staging": loads.maintain_staging,
+    "step-goal": insights.track_step_goal,
+    "nights": insights.track_nights,
+    "heart-rate-by-stage": insights.track_heart_rate_by_stage,
+    "freshness": monitors.watch_freshness,
+    "load-quality": monitors.count_load_quality,
+}
+
+
+def main(arguments: Sequence[str] | None = None) -> int:
+    """Run one command. The exit status is 1 if checks that must pass have failed, and 2 for bad arguments."""
+    parser = _parser()
+    options = parser.parse_args(arguments)
+    if bool(getattr(options, "landing", None)) != bool(getattr(options, "feeds", None)):
+        parser.error("--landing and --feeds go together")
+    try:
+        options.window = RunWindow(getattr(options, "start_date", None), getattr(options, "end_date", None))
+    except ValueError as error:
+        parser.error(str(error))
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("pulselake").setLevel(logging.INFO)
+    try:
+        options.command(options)
+    except ChecksFailed as error:
+        print(f"failed checks: {error}", file=sys.stderr)
+        return 1
+    return 0
+
+
+def _extract(options: Options) -> None:
+    """Fetch what the valid run requests ask for and land the answers."""
+    spark = build_session(options.master)
+    requests = spark.read.schema(schemas.RUN_REQUESTS).parquet(options.requests)
+    fetch, landing = pkgutil.resolve_name(options.fetch), Landing(spark, options.landing)
+    extract(requests, _feeds(spark, options.feeds), fetch, landing, connections=options.connections)
+
+
+def _bootstrap(options: Options) -> None:
+    """Fill an empty warehouse from an existing raw log."""
+    warehouse = _warehouse(options)
+    bootstrap(warehouse, warehouse.spark.read.schema(schemas.RAW_POINTS).parquet(options.raw))
+
+
+def _refresh(options: Options) -> None:
+    """Refresh staging and the reports for a window; with --full-refresh, a backfill that discards the rest."""
+    _run(options, Run(options.window, options.metrics, options.full_refresh))
+
+
+def _daily(options: Options) -> None:
+    """The scheduled run: refresh the day before the run date."""
+    _run(options, Run.daily(options.run_date))
+
+
+def _sweep(options: Options) -> None:
+    """Refresh the last few days, to pick up late and revised points."""
+    _run(options, Run.sweep(options.as_of, options.lookback_days))
+
+
+def _changed(options: Options) -> None:
+    """Refresh exactly the days that have had rows extracted since a given time."""
+    warehouse = _warehouse(options)
+    refresh(warehouse, Run.changed_since(warehouse[RAW].read(), options.since)).show(truncate=False)
+
+
+def _stream(options: Options) -> None:
+    """Take newly landed responses through every layer."""
+    warehouse = _warehouse(options)
+    responses = Landing(warehouse.spark, options.landing).stream(maxBytesPerTrigger=options.batch_bytes)
+    catch_up(loads.maintain_warehouse(responses, warehouse, _feeds(warehouse.spark, options.feeds)))
+
+
+def _follow(options: Options) -> None:
+    """Bring one table up to date with what the raw log has gained."""
+    warehouse = _warehouse(options)
+    catch_up(RAW_LOG_STREAMS[options.job](warehouse[RAW].stream(maxBytesPerTrigger=options.batch_bytes), warehouse))
+
+
+def _check(options: Options) -> None:
+    """Run the declared checks on the stored tables and change nothing."""
+    with cached(check_warehouse(_warehouse(options), period=options.window)) as results:
+        results.show(truncate=False)
+        require_passed(results)
+
+
+def _sql(options: Options) -> None:
+    """Run a SQL file over the stored tables, with :start_datetime and :end_datetime bound."""
+    warehouse = _warehouse(options)
+    tables = {spec.name: warehouse[spec].read() for spec in LAYERS}
+    _deliver(run_windowed_sql(warehouse.spark, options.file.read_text(), options.window, tables), options.output)
+
+
+def _query(options: Options) -> None:
+    """Run a ready-made query on a folder of input tables or on a warehouse."""
+    _deliver(ready_made_queries()[options.name](build_session(options.master), options.data), options.output)
+
+
+def _list(_: Options) -> None:
+    """List the ready-made queries."""
+    for name, query in ready_made_queries().items():
+        print(f"{name}: {inspect.getdoc(query)}")
+
+
+def _warehouse(options: Options) -> Warehouse:
+    return Warehouse(build_session(options.master), options.warehouse)
+
+
+def _feeds(spark: SparkSession, path: str) -> list[Feed]:
+    if path.endswith(".csv"):
+        return read_feeds(read_seed(spark, path, schemas.METRIC_FEEDS))
+    return read_feeds(spark.read.schema(schemas.METRIC_FEEDS).parquet(path))
+
+
+def _run(options: Options, run: Run) -> None:
+    warehouse = _warehouse(options)
+    if options.landing:
+        responses, feeds = Landing(warehouse.spark, options.landing).read(), _feeds(warehouse.spark, options.feeds)
+        checks = load(warehouse, responses, feeds, run, strict=options.strict)
+    else:
+        checks = refresh(warehouse, run, strict=options.strict)
+    checks.show(truncate=False)
+
+
+def _deliver(rows: DataFrame, output: str | None) -> None:
+    if output:
+        rows.write.parquet(output)
+    else:
+        rows.show(truncate=False)
+
+
+def _parser() -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="pulselake", description=__doc__)
+    parser.add_argument("--master", help="Spark master, if not started by spark-submit")
+    commands = parser.add_subparsers(required=True, metavar="COMMAND")
+    now = datetime.now(UTC)
+
+    def command(run: Callable[[Options], None], *shared: Callable[[argparse.ArgumentParser], None]):
+        added = commands.add_parser(run.__name__.lstrip("_"), help=run.__doc__, description=run.__doc__)
+        added.set_defaults(command=run)
+        for add_options in shared:
+            add_options(added)
+        return added
+
+    added = command(_extract, _landing_options)
+    added.add_argument("--requests", required=True, help="Parquet table of run requests")
+    added.add_argument("--fetch", required=True, metavar="MODULE:FUNCTION", help="the function that calls the service")
+    added.add_argument("--connections", type=int, help="calls at once; by default one per core")
+
+    command(_bootstrap, _warehouse_option).add_argument("--raw", required=True, help="Parquet table of raw points")
+
+    added = command(_refresh, _run_options, _window_options)
+    added.add_argument("--metrics", nargs="+", help="leave all other metrics as they are")
+    added.add_argument("--full-refresh", action="store_true", help="discard staging and reports outside the window")
+
+    command(_daily, _run_options).add_argument("--run-date", type=to_instant, default=now, help="default: today")
+
+    added = command(_sweep, _run_options)
+    added.add_argument("--as-of", type=to_instant, default=now, help="default: today")
+    added.add_argument("--lookback-days", type=int, default=DEFAULT_LOOKBACK_DAYS, help="default: %(default)s")
+
+    added = command(_changed, _warehouse_option)
+    added.add_argument("--since", type=to_instant, required=True, help="when the last refresh began")
+
+    command(_stream, _stream_options, _landing_options)
+    command(_follow, _stream_options).add_argument("job", choices=RAW_LOG_STREAMS)
+
+    _window_options(command(_check, _warehouse_option), required=False)
+    command(_sql, _warehouse_option, _window_options, _output_option).add_argument("file", type=Path)
+
+    added = command(_query, _output_option)
+    added.add_argument("name", choices=ready_made_queries(), metavar="NAME", help="see the list command")
+    added.add_argument("--data", required=True, help="folder of input tables, or a warehouse")
+
+    command(_list)
+    return parser
+
+
+def _warehouse_option(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--warehouse", required=True, help="root folder of the tables")
+
+
+def _landing_options(parser: argparse.ArgumentParser, required: bool = True) -> None:
+    parser.add_argument("--landing", required=required, help="folder of landed responses")
+    parser.add_argument("--feeds", required=required, help="the feeds to load, as CSV or Parquet")
+
+
+def _run_options(parser: argparse.ArgumentParser) -> None:
+    _warehouse_option(parser)
+    _landing_options(parser, required=False)
+    parser.add_argument("--strict", action="store_true", help="stop before the reports if a staging check fails")
+
+
+def _stream_options(parser: argparse.ArgumentParser) -> None:
+    _warehouse_option(parser)
+    parser.add_argument("--batch-bytes", type=int, default=2**40, help="input per batch; a backlog takes several")
+
+
+def _window_options(parser: argparse.ArgumentParser, required: bool = True) -> None:
+    parser.add_argument("--start-date", type=to_instant, required=required, help="first UTC date or time")
+    parser.add_argument("--end-date", type=to_instant, required=required, help="first UTC date or time left out")
+
+
+def _output_option(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--output", help="new folder for the result as Parquet; by default its first rows are shown")

@@ -57,7 +57,8 @@ def lookback_yield(raw: DataFrame, longest: int = 14) -> DataFrame:
         .agg(first_seen, F.max("extracted_at").alias("extracted_at"))
     )
     points = contents.groupBy(*POINT_KEY).agg(
-        F.min("first_seen").alias("caught"), F.max(F.struct(*VERSION_ORDER, "first_seen"))["first_seen"].alias("settled")
+        F.min("first_seen").alias("caught"),
+        F.max(F.struct(*VERSION_ORDER, "first_seen"))["first_seen"].alias("settled")
     )
     outcomes = ("caught", "settled")
     delays = (F.datediff(utc_date(name), start_date()).alias(name) for name in outcomes)

@@ -11,10 +11,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from pulselake.functions.daily import run_of_days
 from pulselake.functions.points import start_date
 from pulselake.functions.times import dates_touched, nanos_to_timestamp
 from pulselake.functions.wire import parse_nanos, parse_range
 from pulselake.metrics import POINT_KEY, SERIES_KEY
+from pulselake.operators.frames import days_of
 from pulselake.periods import RunWindow
 from pulselake.session import materialize
 from pulselake.sources.bodies import parse_body
@@ -23,6 +25,7 @@ from pulselake.sources.feeds import Feed, feed_setting, feeds_of, is_from
 from pulselake.sources.responses import has_failed, in_requested_range, parse_responses
 
 _RESPONSE_KEY = ("subject_id", "response_id")
+_ANY_OBJECT = "MAP<STRING, STRING>"
 
 
 def _start_nanos(point: Column) -> Column:
@@ -115,23 +118,22 @@ def top_origins(responses: DataFrame, count: int = 10) -> DataFrame:
 def key_profile(responses: DataFrame) -> DataFrame:
     """Per feed and level (response, point, value): each JSON key that occurs, and in how many objects."""
 
-    def objects_in(parent: str, key: str) -> Column:
-        return F.from_json(F.try_element_at(parent, F.lit(key)), "ARRAY<MAP<STRING, STRING>>")
-
-    def shapes(level: str, objects: Column) -> Column:
+    def keys_at(level: str, objects: Column) -> Column:
         present = F.array_compact(F.coalesce(objects, F.array()))
-        return F.transform(present, lambda one: F.struct(F.lit(level).alias("level"), F.map_keys(one).alias("keys")))
+        return F.transform(present, lambda one: F.struct(F.lit(level), F.map_keys(one)))
 
-    # The body's own keys travel with its first point, or with the empty row of a body without points.
-    body = F.when(F.coalesce("index", F.lit(0)) == 0, F.col("body"))
+    # A map keeps unknown keys but flattens what lies below them, so each level is parsed for itself.
+    points = F.from_json("body", f"point ARRAY<{_ANY_OBJECT}>")["point"]
+    values = F.from_json("body", f"point ARRAY<STRUCT<value ARRAY<{_ANY_OBJECT}>>>")["point"]["value"]
     all_levels = F.concat(
-        shapes("response", F.array(body)), shapes("point", F.array("point")), shapes("value", objects_in("point", "value"))
+        keys_at("response", F.array("payload")),
+        keys_at("point", points),
+        keys_at("value", F.flatten(F.array_compact(values))),
     )
+    found = F.inline(F.when(F.col("payload").isNotNull(), all_levels)).alias("object_level", "keys")
     objects = (
-        parse_body(responses, "MAP<STRING, STRING>")
-        .withColumn("body", F.transform_values("payload", lambda key, text: F.lit("")))
-        .select(*_RESPONSE_KEY, "source_id", "body", F.posexplode_outer(objects_in("payload", "point")).alias("index", "point"))
-        .select(*_RESPONSE_KEY, "source_id", F.inline(all_levels).alias("object_level", "keys"))
+        parse_body(responses, _ANY_OBJECT)
+        .select(*_RESPONSE_KEY, "source_id", found)
         .withColumn("is_first", F.col("object_level") == "response")
     )
     level = ["source_id", "object_level"]
@@ -155,24 +157,24 @@ def diagnose_metric(
     ``status`` is ``no_response``, ``error`` if the newest response failed, ``empty`` if no point
     starts in ``window``, or ``ok``. ``latest_point`` is the last such point that was sent.
     """
+    listing = F.when(F.col("feeds").isNotNull(), F.struct("listed_at", "listing_id", "feeds"))
     offered = (
         parse_catalogs(catalogs)
         .withColumn("feeds", F.array_size(sources_of_type(metric)))
         .groupBy("subject_id")
-        .agg(F.max(F.when(F.col("feeds").isNotNull(), F.struct("listed_at", "listing_id", "feeds"))).alias("listing"))
+        .agg(F.max(listing).alias("listing"))
     )
-    last_point = F.try_element_at("recent", F.lit(-1))
-    summaries = (
+    last_point, sent = F.try_element_at("recent", F.lit(-1)), ("extracted_at", "response_id")
+    summaries = materialize(
         parse_responses(responses.where(is_from(feeds_of(feeds, [metric]))))
         .withColumn("recent", _points_in(window))
         .select(
             "subject_id",
-            F.struct("extracted_at", "response_id", has_failed().alias("failed")).alias("newest"),
-            F.when(last_point.isNotNull(), F.struct("extracted_at", "response_id", last_point.alias("point"))).alias("latest"),
+            F.struct(*sent, has_failed().alias("failed")).alias("newest"),
+            F.when(last_point.isNotNull(), F.struct(*sent, last_point.alias("point"))).alias("latest"),
             F.transform("recent", _start_nanos).alias("starts"),
         )
     )
-    summaries = materialize(summaries)
     answers = summaries.groupBy("subject_id").agg(F.max("newest").alias("newest"), F.max("latest").alias("latest"))
     counts = (
         summaries.select("subject_id", F.explode("starts").alias("start"))
@@ -221,9 +223,34 @@ def deleted_upstream(points: DataFrame, responses: DataFrame, feeds: Sequence[Fe
     )
     held = answers.withColumn("start_time", F.explode("starts")).where(in_requested_range())
     return (
-        points.withColumn("date", start_date())
+        points.where(days_of(last_checks, F.col("date")).holds(F.col("start_time")))
+        .withColumn("date", start_date())
         .join(last_checks, [*SERIES_KEY, "date"])
         .where(F.col("checked_at") > F.col("extracted_at"))
         .join(held.select(*POINT_KEY, "checked_at").distinct(), [*POINT_KEY, "checked_at"], "left_anti")
         .select(*POINT_KEY, "value", "extracted_at", "checked_at")
     )
+
+
+def unanswered(responses: DataFrame) -> DataFrame:
+    """Per account and feed, the half-open runs of days that were asked for but only ever got failed answers.
+
+    Unlike a gap in the points, such a run is no fault of the device, so fetching it again can help.
+    """
+    feed, (range_start, range_end) = ["subject_id", "source_id"], parse_range(F.col("range_id"))
+    return (
+        parse_body(responses, "STRUCT<error STRUCT<code BIGINT>>")
+        .where(range_start < range_end)
+        .withColumn("date", F.explode(dates_touched(range_start, range_end)))
+        .groupBy(*feed, "date")
+        .agg(F.bool_and(has_failed()).alias("failed"), F.max("extracted_at").alias("extracted_at"))
+        .where("failed")
+        .withColumn("run", run_of_days(feed))
+        .groupBy(*feed, "run")
+        .agg(
+            F.min("date").alias("start_date"),
+            F.date_add(F.max("date"), 1).alias("end_date"),
+            F.max("extracted_at").alias("last_tried_at"),
+        )
+        .drop("run")
+    )

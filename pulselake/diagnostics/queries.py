@@ -48,6 +48,11 @@ def upstream_deleted_points(spark: SparkSession, data_dir: str) -> DataFrame:
     return feeds.deleted_upstream(data.points(), data.feed_responses(), data.feeds())
 
 
+def unanswered_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The date ranges for which every call to a feed failed, as windows to fetch again."""
+    return feeds.unanswered(Dataset(spark, data_dir).feed_responses())
+
+
 def heart_rate_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every heart-rate feed that an account has offered, and whether ingestion loads it."""
     data = Dataset(spark, data_dir)

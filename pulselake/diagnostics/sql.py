@@ -88,6 +88,22 @@ FROM checks c LEFT JOIN elements USING (response_id, start_time)
 GROUP BY ALL HAVING count(point_index) = 0
 """
 
+UNANSWERED_RANGES = f"""
+WITH {RESPONSES},
+lost AS (
+    SELECT subject_id, source_id, day::DATE AS day, max(extracted_at) AS tried_at
+    FROM (SELECT * EXCLUDE (doc), unnest(range(range_start, range_end, INTERVAL 1 DAY)) AS day FROM responses)
+    GROUP BY ALL HAVING bool_and(failed)
+),
+openers AS (
+    FROM lost l
+    WHERE NOT EXISTS (FROM lost WHERE subject_id = l.subject_id AND source_id = l.source_id AND day = l.day - 1)
+)
+SELECT l.subject_id, l.source_id, o.day AS start_date, max(l.day) + 1 AS end_date, max(l.tried_at) AS last_tried_at
+FROM lost l ASOF JOIN openers o ON l.subject_id = o.subject_id AND l.source_id = o.source_id AND l.day >= o.day
+GROUP BY ALL
+"""
+
 OFFERED_HEART_RATE_FEEDS = f"""
 WITH {CATALOGS}
 SELECT *, source_id IN (SELECT source_id FROM metric_feeds) AS is_loaded

@@ -51,16 +51,16 @@ def conflicts(raw: DataFrame) -> DataFrame:
 def history(raw: DataFrame) -> DataFrame:
     """Each point's real revisions, numbered from 1, with the extractions during which each was valid."""
     in_order = Window.partitionBy(*POINT_KEY).orderBy("extracted_at")
+    all_extractions = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     content = F.struct(*_CONTENT)
+    marks = {
+        "is_revision": ~content.eqNullSafe(F.lag(content).over(in_order)),
+        "position": F.row_number().over(in_order),
+        "past_last": F.count("*").over(all_extractions) + 1,
+    }
     return (
         _per_extraction(raw)
-        .withColumns(
-            {
-                "is_revision": ~content.eqNullSafe(F.lag(content).over(in_order)),
-                "position": F.row_number().over(in_order),
-                "past_last": F.count("*").over(in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)) + 1,
-            }
-        )
+        .withColumns(marks)
         .where("is_revision")
         .select(
             *POINT_KEY,
@@ -77,33 +77,41 @@ def restatements(raw: DataFrame) -> DataFrame:
     """Each daily figure as it stood after every extraction that touched its day.
 
     A version adds its own amount and takes back that of the version before, so a running sum gives
-    all states without replaying the day for each. Amounts are decimals, which cancel exactly; one
-    too large for a decimal is tallied apart, so that it leaves no trace once it is corrected.
+    all states without replaying the day for each.
     """
-    exact = amount().try_cast("decimal(18, 9)")
-    outsized = F.when(exact.isNull(), amount())
-    tallies = {
-        "points": F.lit(1),
-        "counted": amount().isNotNull().cast("int"),
-        "total": F.coalesce(exact, F.lit(0).cast("decimal(18, 9)")),
-        "outsized": outsized.isNotNull().cast("int"),
-        "outsized_total": F.coalesce(outsized, F.lit(0.0)),
-    }
     day = ["subject_id", "date", "data_type"]
     versions = Window.partitionBy(*POINT_KEY).orderBy("extracted_at")
+    added, taken_back = _tallies(F.col("amount")), _tallies(F.col("amount_before"))
+    has_changed = ~F.col("amount").eqNullSafe(F.col("amount_before"))
+    changes = {name: F.when(has_changed, added[name] - taken_back[name]) for name in added}
+    changes["points"] = (F.col("position") == 1).cast("int")
     so_far = Window.partitionBy(*day).orderBy("extracted_at").rowsBetween(Window.unboundedPreceding, 0)
     total = F.col("total").cast("double") + F.when(F.col("outsized") > 0, F.col("outsized_total")).otherwise(0)
     return (
         _per_extraction(raw)
-        .withColumns({"date": start_date(), **tallies})
-        .withColumns({name: F.col(name) - F.lag(name, 1, 0).over(versions) for name in tallies})
-        .groupBy(*day, "extracted_at")
-        .agg(*(F.sum(name).alias(name) for name in tallies))
-        .withColumns({name: F.sum(name).over(so_far) for name in tallies})
+        .select(*POINT_KEY, "extracted_at", amount().alias("amount"))
+        .withColumns({"amount_before": F.lag("amount").over(versions), "position": F.row_number().over(versions)})
+        .groupBy("subject_id", start_date(), "data_type", "extracted_at")
+        .agg(*(F.sum(change).alias(name) for name, change in changes.items()))
+        .withColumns({name: F.sum(name).over(so_far) for name in changes})
         .select(*day, "extracted_at", "points", figure(total, F.col("counted")).alias("metric_value"))
     )
 
 
+def _tallies(value: Column) -> dict[str, Column]:
+    """What an amount adds to its day, in forms that cancel exactly when it is taken back.
+
+    An amount too large for the decimal is tallied apart, so that it leaves no trace once corrected.
+    """
+    exact = F.coalesce(value, F.lit(0.0)).try_cast("decimal(24, 12)")
+    return {
+        "counted": value.isNotNull().cast("int"),
+        "total": F.coalesce(exact, F.lit(0)),
+        "outsized": exact.isNull().cast("int"),
+        "outsized_total": F.when(exact.isNull(), value).otherwise(0.0),
+    }
+
+
 def overlaps(points: DataFrame) -> DataFrame:
     """The current points that start before an earlier one of their series has ended, and by how much."""
     spans = points.where(has_length()).select(*POINT_KEY, "end_time", "value")

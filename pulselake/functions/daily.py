@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Window, WindowSpec
+from pyspark.sql import Column, Window, WindowSpec
 from pyspark.sql import functions as F
 
 
@@ -20,3 +20,8 @@ def days_ending(keys: Sequence[str], days: int) -> WindowSpec:
 def days_before(keys: Sequence[str], days: int) -> WindowSpec:
     """The ``days`` calendar days before the row's ``date``."""
     return Window.partitionBy(*keys).orderBy(F.unix_date("date")).rangeBetween(-days, -1)
+
+
+def run_of_days(keys: Sequence[str]) -> Column:
+    """A number that the rows of an unbroken run of dates share, as date and row number advance together."""
+    return F.unix_date("date") - F.row_number().over(Window.partitionBy(*keys).orderBy("date"))

@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pulselake.functions.points import is_metric, start_date
+from pulselake.functions.daily import run_of_days
+from pulselake.functions.points import has_length, is_metric, start_date
+from pulselake.functions.times import elapsed_micros, utc_date
 from pulselake.metrics import DAILY_STEP_GOAL, STEPS
 from pulselake.operators.ranking import rank_bands, rank_within_bands
 from pulselake.operators.reports import daily_steps, weekly_metrics
 from pulselake.operators.running import running
+from pulselake.operators.spans import owned_pieces
 
 SEDENTARY_BELOW_STEPS = 5_000
 
@@ -52,12 +55,10 @@ def day_levels(
 
 def goal_streaks(points: DataFrame, goal: int = DAILY_STEP_GOAL) -> DataFrame:
     """The unbroken runs of days that meet ``goal``. A day without data ends a run."""
-    # Along a run, date and row number advance together, so their difference names the run.
-    run = F.unix_date("date") - F.row_number().over(Window.partitionBy("subject_id").orderBy("date"))
     return (
         daily_steps(points)
         .where(F.col("steps") >= goal)
-        .withColumn("run", run)
+        .withColumn("run", run_of_days(["subject_id"]))
         .groupBy("subject_id", "run")
         .agg(
             F.min("date").alias("first_date"),
@@ -69,6 +70,26 @@ def goal_streaks(points: DataFrame, goal: int = DAILY_STEP_GOAL) -> DataFrame:
     )
 
 
+def steps_counted_once(points: DataFrame) -> DataFrame:
+    """Daily steps as reported, and without the double counting of a phone and a watch on the same walk.
+
+    Each instant goes to the covering point that started last, and a point keeps the share of its
+    steps that it keeps of its time. A point without a length cannot overlap and counts in full.
+    """
+    counted = points.where(is_metric(STEPS) & F.col("value").isNotNull())
+    spans = counted.where(has_length()).withColumn("pace", F.try_divide("value", elapsed_micros()))
+    kept = owned_pieces(spans, "pace").select(
+        "subject_id", utc_date("span_start").alias("date"), (F.col("pace") * elapsed_micros()).alias("steps")
+    )
+    return (
+        counted.select("subject_id", start_date(), "value", F.when(has_length(), 0.0).otherwise(F.col("value")))
+        .toDF("subject_id", "date", "reported_steps", "steps")
+        .unionByName(kept, allowMissingColumns=True)
+        .groupBy("subject_id", "date")
+        .agg(F.sum("reported_steps").alias("reported_steps"), F.sum("steps").alias("steps"))
+    )
+
+
 def weekly_ranks(points: DataFrame) -> DataFrame:
     """Each person's exact place among everyone by steps in the week. Ties share a place.
 

@@ -2,17 +2,19 @@
 
 from __future__ import annotations
 
+import math
+from collections.abc import Mapping
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from pulselake.functions.daily import days_before, days_ending
 from pulselake.functions.points import has_length, is_metric, is_pulse, is_segment, sleep_stage, start_date
 from pulselake.functions.times import MINUTE, elapsed_micros, micros, slot, slot_start, utc_date
-from pulselake.insights.calendar import days_before, days_ending
 from pulselake.metrics import HEART_RATE, STEPS
 from pulselake.operators.ranking import holds_rank, percentile, rank_values
-from pulselake.operators.running import SLICE, running
+from pulselake.operators.running import SLICE, running, with_previous
 from pulselake.operators.spans import match_covering_span
 
 GRID_STEP = 15 * MINUTE
@@ -20,6 +22,9 @@ GRID_STEP = 15 * MINUTE
 # Wide enough to bridge a device that samples hourly, with some jitter.
 MAX_INTERPOLATED_GAP = 65 * MINUTE
 
+# Heart-rate zones in rising order, each with the beats per minute at which it begins.
+ZONES = {"resting": 0, "light": 70, "moderate": 100, "vigorous": 130}
+
 BASELINE_DAYS = 28
 MIN_BASELINE_DAYS = 7
 ALERT_MARGIN_BPM = 5.0
@@ -96,6 +101,29 @@ def resample(points: DataFrame, step: timedelta = GRID_STEP, max_gap: timedelta
     )
 
 
+def zone_minutes(
+    points: DataFrame, zones: Mapping[str, float] = ZONES, max_gap: timedelta = MAX_INTERPOLATED_GAP
+) -> DataFrame:
+    """Per person and day, the minutes in each of ``zones`` and the mean heart rate weighted by time.
+
+    A reading holds until the next, unless that is over ``max_gap`` away and the device was off. So
+    a watch that samples faster during exercise does not inflate the mean, as it does in the daily report.
+    """
+    bpm, minutes = F.col("previous.value"), elapsed_micros("previous.start_time", "start_time") / micros(MINUTE)
+    bounds = zip(zones.values(), [*list(zones.values())[1:], math.inf])
+    in_zones = (F.when((bpm >= low) & (bpm < high), minutes).otherwise(0.0) for low, high in bounds)
+    return (
+        with_previous(points.where(is_pulse()), ["subject_id"], ["value"])
+        .where(minutes <= max_gap / MINUTE)
+        .groupBy("subject_id", utc_date("previous.start_time").alias("date"))
+        .agg(
+            F.sum(minutes).alias("worn_minutes"),
+            (F.sum(bpm * minutes) / F.sum(minutes)).alias("weighted_bpm"),
+            *(F.sum(part).alias(f"{name}_minutes") for name, part in zip(zones, in_zones)),
+        )
+    )
+
+
 def _daily_ranking(points: DataFrame) -> DataFrame:
     pulses = points.where(is_pulse()).select("subject_id", start_date(), "value")
     return rank_values(pulses, ["subject_id", "date"], "value")

@@ -49,6 +49,11 @@ def activity_day_levels(spark: SparkSession, data_dir: str) -> DataFrame:
     return activity.day_levels(Dataset(spark, data_dir).points())
 
 
+def steps_without_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily steps that count a walk once where several devices logged it, beside the reported total."""
+    return activity.steps_counted_once(Dataset(spark, data_dir).points())
+
+
 def weekly_step_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each person's place among everyone by steps in the same week."""
     return activity.weekly_ranks(Dataset(spark, data_dir).points())
@@ -74,6 +79,12 @@ def sleep_nights(spark: SparkSession, data_dir: str) -> DataFrame:
     return sleep.nights(Dataset(spark, data_dir).points())
 
 
+def sleep_regularity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each person usually sleeps by their own clock, and how regularly."""
+    data = Dataset(spark, data_dir)
+    return sleep.regularity(data.points(), data.subjects())
+
+
 def sleep_hours_without_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hours per day and stage that count each instant once where several devices logged one night."""
     return sleep.hours_without_overlap(Dataset(spark, data_dir).points())
@@ -99,6 +110,11 @@ def heart_rate_resample(spark: SparkSession, data_dir: str) -> DataFrame:
     return heart.resample(Dataset(spark, data_dir).points())
 
 
+def heart_rate_zone_minutes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each person's daily minutes of wear and per heart-rate zone, whatever their device's sampling rate."""
+    return heart.zone_minutes(Dataset(spark, data_dir).points())
+
+
 def resting_heart_rate_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each person's daily resting heart rate and its weekly trend, as a sign of recovery."""
     return heart.resting_trend(Dataset(spark, data_dir).points())

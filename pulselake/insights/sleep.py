@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import math
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pulselake.functions.points import is_metric, is_segment, stage_minutes, stage_or_unknown, start_date
-from pulselake.functions.times import HOUR, MINUTE, elapsed_micros, elapsed_minutes, micros, utc_date
+from pulselake.functions.times import DAY, HOUR, MINUTE, elapsed_micros, elapsed_minutes, micros, utc_date, whole_units
+from pulselake.insights.days import with_local_time
 from pulselake.metrics import SLEEP, SLEEP_STAGES, UNKNOWN_STAGE
 from pulselake.operators.running import with_previous
 from pulselake.operators.spans import merge_spans, owned_pieces
@@ -16,6 +18,9 @@ from pulselake.operators.spans import merge_spans, owned_pieces
 # A longer break between segments ends a night.
 NIGHT_GAP = HOUR
 
+# Shorter sleep is a nap, and longer a tracker that was left running.
+MAIN_SLEEP_LENGTHS = (3 * HOUR, 16 * HOUR)
+
 # How far from one segment's end the next may start and still follow on from it.
 TRANSITION_TOLERANCE = MINUTE
 
@@ -68,6 +73,32 @@ def nights(points: DataFrame, gap: timedelta = NIGHT_GAP) -> DataFrame:
     )
 
 
+def regularity(points: DataFrame, subjects: DataFrame) -> DataFrame:
+    """Per person, the local hour of the middle of their typical night, and how closely they keep to it.
+
+    Clock times are averaged as directions on a dial, so 23:00 and 01:00 meet at midnight and not at
+    noon. ``regularity`` is 1 for the same time every night and near 0 for any time of day.
+    """
+    length = elapsed_micros("night_start", "night_end")
+    middles = (
+        nights(points)
+        .where(length.between(*map(micros, MAIN_SLEEP_LENGTHS)))
+        .withColumn("start_time", F.timestamp_micros(F.unix_micros("night_start") + whole_units(length, 2)))
+    )
+    angle = math.tau * F.pmod(F.unix_micros("local_time"), micros(DAY)) / micros(DAY)
+    across, up = F.avg(F.sin(angle)), F.avg(F.cos(angle))
+    return (
+        with_local_time(middles, subjects)
+        .groupBy("subject_id", "zone_used")
+        .agg(
+            F.count("*").alias("nights"),
+            F.avg(length / micros(HOUR)).alias("mean_hours"),
+            F.pmod(24 * F.atan2(across, up) / math.tau, 24).alias("midpoint_hour"),
+            F.hypot(across, up).alias("regularity"),
+        )
+    )
+
+
 def hours_without_overlap(points: DataFrame) -> DataFrame:
     """Exact hours per person, day and stage, each instant going to the segment that started last."""
     segments = points.where(is_segment()).withColumn("sleep_stage", stage_or_unknown())

@@ -13,6 +13,18 @@ def _hours_of(*stages: str) -> str:
     return ", ".join(f"coalesce(sum(minutes) FILTER (stage = '{stage}'), 0) / 60 AS {stage}_hours" for stage in stages)
 
 
+def _owned_pieces(spans: str) -> str:
+    return f"""pieces AS (
+    SELECT subject_id, edge,
+           date_sub('microsecond', edge, lead(edge) OVER (PARTITION BY subject_id ORDER BY edge)) AS micros
+    FROM (SELECT DISTINCT subject_id, unnest([start_time, end_time]) AS edge FROM {spans})
+),
+owned AS (
+    SELECT DISTINCT ON (subject_id, edge) * FROM pieces JOIN {spans} USING (subject_id)
+    WHERE start_time <= edge AND edge < end_time ORDER BY start_time DESC
+)"""
+
+
 MARCH_OVERVIEW = f"""{_WITH}
 SELECT subject_id, date, sum(value) FILTER (data_type = 'steps') AS steps,
        sum(minutes) FILTER (data_type = 'sleep') / 60 AS sleep_hours,
@@ -43,7 +55,8 @@ FROM months m LEFT JOIN months p
 
 STEPS_AGAINST_SLEEP = f"""{_WITH}
 SELECT subject_id, (z.date - s.date)::INT AS lag_days, count(*) AS pairs,
-       if(count(DISTINCT steps) > 1 AND count(DISTINCT metric_value) > 1, corr(steps, metric_value), NULL) AS correlation
+       CASE WHEN count(DISTINCT steps) > 1 AND count(DISTINCT metric_value) > 1
+            THEN corr(steps, metric_value) END AS correlation
 FROM daily_steps s JOIN daily z USING (subject_id)
 WHERE data_type = 'sleep' AND z.date - s.date BETWEEN 0 AND 2 AND steps IS NOT NULL AND metric_value IS NOT NULL
 GROUP BY ALL HAVING pairs >= 7
@@ -102,17 +115,17 @@ FROM segments s ASOF JOIN openers o ON s.subject_id = o.subject_id AND start_tim
 GROUP BY s.subject_id, night_start
 """
 
-HOURS_WITHOUT_OVERLAP = f"""{_WITH},
-pieces AS (
-    SELECT subject_id, edge, lead(edge) OVER (PARTITION BY subject_id ORDER BY edge) AS next_edge
-    FROM (SELECT DISTINCT subject_id, unnest([start_time, end_time]) AS edge FROM segments)
-),
-owned AS (
-    SELECT DISTINCT ON (subject_id, edge) * FROM pieces JOIN segments USING (subject_id)
-    WHERE start_time <= edge AND edge < end_time ORDER BY start_time DESC
-)
-SELECT subject_id, date, stage AS sleep_stage, sum(date_sub('microsecond', edge, next_edge)) / 3.6e9 AS hours
-FROM owned GROUP BY ALL
+HOURS_WITHOUT_OVERLAP = f"""{_WITH}, {_owned_pieces("segments")}
+SELECT subject_id, date, stage AS sleep_stage, sum(micros) / 3.6e9 AS hours FROM owned GROUP BY ALL
+"""
+
+STEPS_COUNTED_ONCE = f"""{_WITH},
+counted AS (FROM staged WHERE data_type = 'steps' AND value IS NOT NULL),
+{_owned_pieces("counted")},
+kept AS (SELECT subject_id, start_time, sum(micros) AS micros FROM owned GROUP BY ALL)
+SELECT subject_id, date, sum(value) AS reported_steps,
+       sum(value * coalesce(micros / date_sub('microsecond', start_time, end_time), 1)) AS steps
+FROM counted LEFT JOIN kept USING (subject_id, start_time) GROUP BY ALL
 """
 
 STAGE_TRANSITIONS = f"""{_WITH},
@@ -164,6 +177,19 @@ SELECT subject_id, make_timestamp(t), v0 + (v1 - v0) * (t - t0) / (t1 - t0), tru
 FROM ticks WHERE t < t1 AND t1 - t0 <= 3900000000
 """
 
+ZONE_MINUTES = f"""{_WITH},
+held AS (
+    SELECT subject_id, date, value, date_sub('microsecond', start_time, lead(start_time) OVER person) / 6e7 AS length
+    FROM pulses WINDOW person AS (PARTITION BY subject_id ORDER BY start_time)
+)
+SELECT subject_id, date, sum(length) AS worn_minutes, sum(value * length) / sum(length) AS weighted_bpm,
+       sum(if(value < 70, length, 0)) AS resting_minutes,
+       sum(if(value >= 70 AND value < 100, length, 0)) AS light_minutes,
+       sum(if(value >= 100 AND value < 130, length, 0)) AS moderate_minutes,
+       sum(if(value >= 130, length, 0)) AS vigorous_minutes
+FROM held WHERE length <= 65 GROUP BY ALL
+"""
+
 RESTING_TREND = f"""{_WITH},
 resting AS (SELECT subject_id, date, quantile_cont(value, 0.1) AS resting_bpm FROM pulses GROUP BY ALL)
 SELECT *, avg(resting_bpm) OVER (PARTITION BY subject_id ORDER BY date RANGE INTERVAL 6 DAY PRECEDING) AS trend_7d
@@ -205,12 +231,14 @@ WHERE amount IS NOT NULL GROUP BY ALL
 """
 
 # DuckDB's list of zones also has abbreviations and other names that the IANA database lacks.
-_LOCAL = f"""{_WITH},
-zones AS (
+_ZONES = """zones AS (
     SELECT subject_id, time_zone FROM subjects JOIN pg_timezone_names() ON name = time_zone
     WHERE name NOT LIKE 'SystemV/%'
-      AND (length(name) != 3 OR name IN ('CET', 'EET', 'EST', 'GMT', 'HST', 'MET', 'MST', 'PRC', 'ROC', 'ROK', 'UCT', 'UTC', 'WET'))
-),
+      AND (length(name) != 3
+           OR name IN ('CET', 'EET', 'EST', 'GMT', 'HST', 'MET', 'MST', 'PRC', 'ROC', 'ROK', 'UCT', 'UTC', 'WET'))
+)"""
+
+_LOCAL = f"""{_WITH}, {_ZONES},
 local AS (
     SELECT *, coalesce(time_zone, 'UTC') AS zone_used, timezone(zone_used, timezone('UTC', start_time)) AS clock
     FROM staged LEFT JOIN zones USING (subject_id)
@@ -229,3 +257,18 @@ SELECT subject_id, isodow(clock)::INT AS iso_weekday, hour(clock)::INT AS local_
 FROM local WHERE data_type IN ('steps', 'heart_rate') AND value > 0
 GROUP BY subject_id, iso_weekday, local_hour
 """
+
+SLEEP_REGULARITY = f"""
+WITH {_ZONES},
+middles AS (
+    SELECT subject_id, coalesce(time_zone, 'UTC') AS zone_used,
+           date_sub('microsecond', night_start, night_end) AS micros,
+           timezone(zone_used, timezone('UTC', night_start + to_microseconds(micros // 2))) AS clock,
+           2 * pi() * date_sub('microsecond', clock::DATE, clock) / 8.64e10 AS angle
+    FROM ({NIGHTS}) LEFT JOIN zones USING (subject_id)
+)
+SELECT subject_id, zone_used, count(*) AS nights, avg(micros) / 3.6e9 AS mean_hours,
+       (12 * atan2(sum(sin(angle)), sum(cos(angle))) / pi() + 24) % 24 AS midpoint_hour,
+       sqrt(avg(sin(angle)) ^ 2 + avg(cos(angle)) ^ 2) AS regularity
+FROM middles WHERE micros / 3.6e9 BETWEEN 3 AND 16 GROUP BY ALL
+"""

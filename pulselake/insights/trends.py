@@ -7,8 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from pulselake.functions.daily import days_ending
 from pulselake.functions.points import is_any_metric, is_metric
-from pulselake.insights.calendar import days_ending
 from pulselake.metrics import HEART_RATE, SERIES_KEY, SLEEP, STEPS
 
 OVERVIEW_COLUMNS = {STEPS: "steps", SLEEP: "sleep_hours", HEART_RATE: "avg_bpm"}

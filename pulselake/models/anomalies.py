@@ -7,11 +7,11 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from pulselake.functions.numbers import clamp, name_of_greatest
 from pulselake.functions.points import has_plausible_clock
 from pulselake.functions.times import HOUR, elapsed_micros, micros, utc_date
 from pulselake.insights.heart import resting_readings
 from pulselake.insights.sleep import nights
-from pulselake.models.logistic import clamp
 from pulselake.operators.reports import daily_steps
 from pulselake.session import materialize
 
@@ -40,9 +40,9 @@ def unusual_days(points: DataFrame, threshold: float = UNUSUAL_SCORE) -> DataFra
     # The cube root of a chi-squared value is close to normal (Wilson and Hilferty, 1931).
     variance = 2 / (9 * F.col("figures"))
     score = (F.cbrt(_squared_distance(deviations) / F.col("figures")) - 1 + variance) / F.sqrt(variance)
-    furthest = F.greatest(*(F.struct(F.abs(f"{name}_z").alias("size"), F.lit(name).alias("name")) for name in _MIN_SPREAD))
+    main_factor = name_of_greatest({name: F.abs(f"{name}_z") for name in _MIN_SPREAD})
     return deviations.withColumn("score", score).withColumns(
-        {"main_factor": furthest["name"], "is_unusual": F.col("score") >= threshold}
+        {"main_factor": main_factor, "is_unusual": F.col("score") >= threshold}
     )
 
 

@@ -10,11 +10,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def clamp(value: Column, low: Column | float, high: Column | float) -> Column:
-    """``value`` held between two bounds, so that an absurd reading weighs no more than an extreme one."""
-    return F.when(value < low, low).when(value > high, high).otherwise(value)
-
-
 def fit_scores(examples: DataFrame, features: Sequence[Column], label: Column, classes: int) -> list[Column]:
     """For each class from 0, an expression for its log-probability up to a constant.
 
@@ -27,7 +22,8 @@ def fit_scores(examples: DataFrame, features: Sequence[Column], label: Column, c
     model = LogisticRegression(family="multinomial", regParam=1e-3, maxIter=30).fit(
         training.withColumn("features", array_to_vector(F.col("features")))
     )
+    coefficients, intercepts = model.coefficientMatrix.toArray().tolist(), model.interceptVector.toArray().tolist()
     return [
         sum((weight * value for weight, value in zip(weights, inputs)), F.lit(intercept))
-        for weights, intercept in zip(model.coefficientMatrix.toArray().tolist(), model.interceptVector.toArray().tolist())
+        for weights, intercept in zip(coefficients, intercepts)
     ]

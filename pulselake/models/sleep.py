@@ -7,21 +7,13 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from pulselake.functions.numbers import clamp, name_of_greatest
 from pulselake.functions.points import has_plausible_clock, is_metric, is_pulse, is_segment, sleep_stage, start_date
-from pulselake.functions.times import (
-    HOUR,
-    MINUTE,
-    dates_touched,
-    elapsed_micros,
-    micros,
-    shifted,
-    slot,
-    slot_start,
-)
+from pulselake.functions.times import HOUR, MINUTE, dates_touched, elapsed_micros, micros, shifted, slot, slot_start
 from pulselake.insights.heart import GRID_STEP, resample
 from pulselake.insights.sleep import nights
 from pulselake.metrics import STEPS
-from pulselake.models.logistic import clamp, fit_scores
+from pulselake.models.logistic import fit_scores
 from pulselake.operators.running import running
 from pulselake.operators.spans import merge_spans
 from pulselake.session import materialize
@@ -58,10 +50,8 @@ def classify_stages(points: DataFrame, trained_before: datetime) -> DataFrame:
     is_example = F.col("recorded_stage").isNotNull() & (F.col("start_time") < trained_before)
     label = F.array_position(stages, F.col("recorded_stage")) - 1
     scores = fit_scores(segments.where(is_example), features, label, len(LEARNED_STAGES))
-    likeliest = F.greatest(*(F.struct(score.alias("score"), F.lit(stage).alias("stage")) for score, stage in zip(scores, LEARNED_STAGES)))
-    return segments.where(~is_example).select(
-        "subject_id", "start_time", "samples", "recorded_stage", likeliest["stage"].alias("predicted_stage")
-    )
+    likeliest = name_of_greatest(dict(zip(LEARNED_STAGES, scores))).alias("predicted_stage")
+    return segments.where(~is_example).select("subject_id", "start_time", "samples", "recorded_stage", likeliest)
 
 
 def _segment_pulses(points: DataFrame) -> DataFrame:
@@ -138,10 +128,12 @@ def unrecorded_sleep(points: DataFrame) -> DataFrame:
 def _restful_quarters(points: DataFrame) -> DataFrame:
     """The restful quarter hours, each centred on a grid time, with their ``bpm``."""
     nearest_grid_time = slot_start(slot(shifted("start_time", GRID_STEP / 2), GRID_STEP), GRID_STEP)
-    steps = points.where(is_metric(STEPS) & (F.col("value") > 0) & (elapsed_micros() <= micros(MIN_INFERRED_SLEEP)))
+    # A total that spans hours, such as a hand-typed one, does not say when the steps were taken.
+    walks = points.where(is_metric(STEPS) & (F.col("value") > 0) & (elapsed_micros() < micros(MIN_INFERRED_SLEEP)))
+    steps = walks.select("subject_id", nearest_grid_time.alias("grid_time"), "value")
     quarters = materialize(
         resample(points)
-        .unionByName(steps.select("subject_id", nearest_grid_time.alias("grid_time"), "value"), allowMissingColumns=True)
+        .unionByName(steps, allowMissingColumns=True)
         .groupBy("subject_id", F.col("grid_time").alias("start_time"))
         .agg(F.max("bpm").alias("bpm"), F.coalesce(F.sum("value"), F.lit(0.0)).alias("steps"))
         .where(F.col("bpm").isNotNull())
@@ -156,5 +148,6 @@ def _restful_quarters(points: DataFrame) -> DataFrame:
     return (
         quarters.join(levels, ["subject_id", "date"])
         .where((F.col("steps") <= _MAX_SLEEPING_STEPS) & (2 * F.col("bpm") < F.col("lowest") + F.col("waking")))
-        .withColumns({"start_time": shifted("start_time", -GRID_STEP / 2), "end_time": shifted("start_time", GRID_STEP / 2)})
+        .withColumn("start_time", shifted("start_time", -GRID_STEP / 2))
+        .withColumn("end_time", shifted("start_time", GRID_STEP))
     )

@@ -8,11 +8,12 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from pulselake.functions.daily import days_before
+from pulselake.functions.numbers import clamp
 from pulselake.functions.points import is_metric, start_date
 from pulselake.functions.times import DAY, utc_hour
-from pulselake.insights.calendar import days_before
 from pulselake.metrics import DAILY_STEP_GOAL, STEPS
-from pulselake.models.logistic import clamp, fit_scores
+from pulselake.models.logistic import fit_scores
 from pulselake.operators.reports import daily_steps
 from pulselake.session import materialize
 
@@ -41,48 +42,48 @@ def forecast(points: DataFrame, first_day: date, days: int = 7) -> DataFrame:
     The model is a recent level plus a weekend effect, both in log steps, so it aims at the typical
     day and not at the mean. ``actual_steps`` shows what happened, where that is known.
     """
-    daily = daily_steps(points).where(F.col("steps").isNotNull())
+    last_day = first_day + (days - 1) * DAY
+    daily = daily_steps(points).where(F.col("steps").isNotNull() & (F.col("date") <= last_day))
     log_steps = F.col("level") + F.when(_is_weekend(), F.col("weekend_effect")).otherwise(0)
     return (
-        _step_habits(daily.where(F.col("date") < first_day))
-        .withColumn("date", F.explode(F.sequence(F.lit(first_day), F.lit(first_day + (days - 1) * DAY))))
-        .join(daily, ["subject_id", "date"], "left")
+        _step_habits(daily, is_history=F.col("date") < first_day)
+        .where(F.col("history_days") >= MIN_HISTORY_DAYS)
+        .withColumn("date", F.explode(F.sequence(F.lit(first_day), F.lit(last_day))))
         .select(
             "subject_id",
             "date",
             "history_days",
-            F.col("steps").alias("actual_steps"),
+            F.try_element_at("later_steps", "date").alias("actual_steps"),
             F.greatest(F.expm1(log_steps), F.lit(0.0)).alias("predicted_steps"),
         )
     )
 
 
-def _step_habits(history: DataFrame) -> DataFrame:
-    """Per person with enough ``history``: the weekday ``level`` and the ``weekend_effect``."""
-    newest_first = Window.partitionBy("subject_id").orderBy(F.desc("date"))
-    log_steps = F.log1p(F.greatest("steps", F.lit(0.0)))
-    typical, leeway = F.median(log_steps).over(Window.partitionBy("subject_id")), math.log(_OUTLIER_FACTOR)
-    days = history.withColumns(
+def _step_habits(daily: DataFrame, is_history: Column) -> DataFrame:
+    """Per person: the history's weekday ``level`` and ``weekend_effect``, and the other days' steps by date."""
+    person = Window.partitionBy("subject_id")
+    log_steps = F.when(is_history, F.log1p(F.greatest("steps", F.lit(0.0))))
+    typical, leeway = F.median(log_steps).over(person), math.log(_OUTLIER_FACTOR)
+    age = F.count_if(is_history).over(person.orderBy(F.desc("date")))
+    days = daily.withColumns(
         {
             "log_steps": clamp(log_steps, typical - leeway, typical + leeway),
-            "weight": F.pow(0.5, F.row_number().over(newest_first) / _HALF_LIFE_DAYS),
+            "weight": F.when(is_history, F.pow(0.5, age / _HALF_LIFE_DAYS)),
         }
     )
 
     def recent_mean(value: Column) -> Column:
         return F.sum(F.col("weight") * value) / F.sum("weight")
 
-    weekend, weekend_days = _is_weekend(), F.count_if(_is_weekend())
+    weekend = _is_weekend()
+    weekend_days = F.count_if(weekend & is_history)
     contrast = F.avg(F.when(weekend, F.col("log_steps"))) - F.avg(F.when(~weekend, F.col("log_steps")))
     effect = F.coalesce(contrast, F.lit(0.0)) * weekend_days / (weekend_days + _WEEKEND_PRIOR_DAYS)
-    return (
-        days.groupBy("subject_id")
-        .agg(
-            F.count("*").alias("history_days"),
-            (recent_mean(F.col("log_steps")) - effect * recent_mean(weekend.cast("int"))).alias("level"),
-            effect.alias("weekend_effect"),
-        )
-        .where(F.col("history_days") >= MIN_HISTORY_DAYS)
+    return days.groupBy("subject_id").agg(
+        F.count_if(is_history).alias("history_days"),
+        (recent_mean(F.col("log_steps")) - effect * recent_mean(weekend.cast("int"))).alias("level"),
+        effect.alias("weekend_effect"),
+        F.map_from_entries(F.collect_list(F.when(~is_history, F.struct("date", "steps")))).alias("later_steps"),
     )
 
 

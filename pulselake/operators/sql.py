@@ -25,7 +25,8 @@ def staged_from(raw: str) -> str:
     WHERE start_time IS NOT NULL"""
 
 
-METRIC_VALUE = "CASE data_type WHEN 'heart_rate' THEN avg(value) WHEN 'sleep' THEN sum(minutes) / 60 ELSE sum(value) END"
+METRIC_VALUE = """
+    CASE data_type WHEN 'heart_rate' THEN avg(value) WHEN 'sleep' THEN sum(minutes) / 60 ELSE sum(value) END"""
 
 
 def daily_from(staged: str) -> str:

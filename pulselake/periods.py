@@ -12,7 +12,7 @@ from datetime import UTC, date, datetime, time, timedelta
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from pulselake.functions.times import DAY, MICROSECOND, WEEK, utc_date
+from pulselake.functions.times import DAY, MICROSECOND, WEEK
 
 Moment = datetime | date | str
 
@@ -30,6 +30,13 @@ def _monday(day: date) -> date:
     return day - timedelta(days=day.weekday())
 
 
+def _any_of(conditions: list[Column]) -> Column:
+    """``conditions`` joined by OR, as a balanced tree, so that a long list does not nest deeply."""
+    if len(conditions) <= 1:
+        return conditions[0] if conditions else F.lit(False)
+    return _any_of(conditions[::2]) | _any_of(conditions[1::2])
+
+
 @dataclass(frozen=True)
 class RunWindow:
     """The instants from ``start`` up to, but not including, ``end``. A missing bound is open."""
@@ -91,7 +98,11 @@ class DaySet:
 
     def holds(self, instant: Column) -> Column:
         """Whether a timestamp lies on one of the days. Null never does."""
-        return instant.isNotNull() & utc_date(instant).isin(sorted(self.days))
+        return instant.isNotNull() & self.meets(instant, instant)
+
+    def meets(self, first: Column, last: Column) -> Column:
+        """Whether any instant from ``first`` to ``last`` lies on one of the days, in a form that scans can use."""
+        return _any_of([(last >= window.start) & (first < window.end) for window in self.windows()])
 
     def __contains__(self, day: date) -> bool:
         return day in self.days
@@ -108,9 +119,10 @@ class DaySet:
 
     def windows(self) -> list[RunWindow]:
         """The unbroken runs of days, in order."""
-        firsts = sorted(day for day in self.days if day - DAY not in self.days)
-        lasts = sorted(day for day in self.days if day + DAY not in self.days)
-        return [RunWindow.between(first, last + DAY) for first, last in zip(firsts, lasts)]
+        numbers = {day.toordinal() for day in self.days}
+        firsts = sorted(day for day in self.days if day.toordinal() - 1 not in numbers)
+        lasts = sorted(day for day in self.days if day.toordinal() + 1 not in numbers)
+        return [RunWindow.between(first, last + DAY if last < date.max else None) for first, last in zip(firsts, lasts)]
 
     def __str__(self) -> str:
         return ",".join(map(str, self.windows()))

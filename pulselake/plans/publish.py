@@ -8,16 +8,12 @@ from pyspark.sql import functions as F
 from pulselake.functions.points import metric_value, start_date
 from pulselake.periods import ALL_TIME, Period
 from pulselake.quality.rules import check_table, no_duplicate_records, non_negative, require_passed
-from pulselake.session import materialize, run_together
+from pulselake.session import materialize
 from pulselake.warehouse.layout import DAILY, STAGING, Warehouse
 from pulselake.warehouse.table import Table, TableSpec
 
 QUARANTINE = TableSpec(
-    "quarantined_points",
-    f"{STAGING.columns}, failed_checks ARRAY<STRING>",
-    STAGING.day,
-    STAGING.time,
-    key=STAGING.key,
+    "quarantined_points", f"{STAGING.columns}, failed_checks ARRAY<STRING>", STAGING.day, STAGING.time
 )
 
 CHECKED_DAILY = TableSpec(
@@ -50,11 +46,8 @@ def publish_checked_daily(warehouse: Warehouse, staged: DataFrame, period: Perio
         F.count_if(passes).alias("passed_points"),
         F.count_if(~passes).alias("quarantined_points"),
     )
-    run_together(
-        warehouse.spark,
-        lambda: warehouse[QUARANTINE].replace(materialize(failing), days),
-        lambda: publish(warehouse[CHECKED_DAILY], report, days),
-    )
+    warehouse[QUARANTINE].replace(failing, days)
+    publish(warehouse[CHECKED_DAILY], report, days)
 
 
 def publish(table: Table, rows: DataFrame, period: Period) -> None:

@@ -129,6 +129,13 @@ def late_data_sweep(
     return swept.unionByName(daily.read().where(~run.period.holds(DAILY.row_instant())).withColumns(as_before))
 
 
+def refresh_changed_days(spark: SparkSession, data_dir: str, last_refresh: Moment = "2026-04-01") -> DataFrame:
+    """Refresh the days that gained rows since ``last_refresh``, also beyond a sweep's reach. Returns the reports."""
+    warehouse = _awaiting_refresh(Dataset(spark, data_dir), last_refresh)
+    refresh(warehouse, Run.changed_since(warehouse[RAW].read(), last_refresh))
+    return all_reports(warehouse)
+
+
 def refresh_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     """A recovery drill: stop a load once staging is written and start it again. Returns the daily report."""
 
@@ -169,7 +176,8 @@ def refresh_requested_windows(spark: SparkSession, data_dir: str) -> DataFrame:
 def publish_checked_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the points that fail a staging check and publish the daily report without them."""
     warehouse = Warehouse.scratch(spark)
-    publish_checked_daily(warehouse, Dataset(spark, data_dir).points())
+    with cached(Dataset(spark, data_dir).points()) as staged:
+        publish_checked_daily(warehouse, staged)
     return warehouse[CHECKED_DAILY].read()
 
 

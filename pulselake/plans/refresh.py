@@ -17,13 +17,13 @@ from pyspark.sql import functions as F
 
 from pulselake.functions.points import is_any_metric
 from pulselake.metrics import SLEEP
-from pulselake.operators.frames import stack
+from pulselake.operators.frames import days_of, split_by_extraction, stack
 from pulselake.operators.reports import daily_metrics, sleep_stage_hours, weekly_metrics
 from pulselake.operators.staging import staged_points
 from pulselake.periods import ALL_TIME, Moment, Period, RunWindow, to_instant
 from pulselake.plans.ingest import ingest
 from pulselake.quality.rules import check_table, require_passed
-from pulselake.session import materialize, run_together
+from pulselake.session import run_together
 from pulselake.sources.feeds import Feed, feeds_of
 from pulselake.warehouse.layout import (
     CHECK_RESULTS,
@@ -67,6 +67,12 @@ class Run:
         """The scheduled run, which covers the day before ``run_date``."""
         return cls.sweep(run_date, 1)
 
+    @classmethod
+    def changed_since(cls, raw: DataFrame, last_refresh: Moment) -> Run:
+        """Exactly the days that have had rows extracted since ``last_refresh``, however far back they lie."""
+        _, arrived = split_by_extraction(raw, last_refresh)
+        return cls(days_of(arrived, RAW.row_day()))
+
 
 def _log_written(table: str) -> None:
     log.info("wrote %s", table)
@@ -92,17 +98,16 @@ def refresh(
 ) -> DataFrame:
     """Refresh staging from the raw log and the reports from staging. Returns the recorded checks.
 
-    Failed checks do not stop the run, unless it is ``strict``: then a failed staging check leaves
-    the reports as they were. ``on_written`` is told of each layer as soon as it is stored.
+    Failed checks do not stop the run, unless it is ``strict``: then a failed staging check raises and
+    leaves the reports as they were. ``on_written`` is told of each layer as soon as it is stored.
     """
     refresh_staging(warehouse, run)
     on_written(STAGING.name)
-    staging_checks = record_checks(warehouse, [STAGING], run.period)
     if strict:
-        require_passed(staging_checks)
+        require_passed(check_warehouse(warehouse, [STAGING], run.period))
     refresh_reports(warehouse, run)
     on_written("reports")
-    return staging_checks.union(record_checks(warehouse, [DAILY, WEEKLY], run.period))
+    return record_checks(warehouse, CHECKED_TABLES, run.period)
 
 
 def bootstrap(warehouse: Warehouse, raw: DataFrame) -> Warehouse:
@@ -150,7 +155,8 @@ def check_warehouse(
 
 def record_checks(warehouse: Warehouse, tables: Sequence[TableSpec], period: Period) -> DataFrame:
     """:func:`check_warehouse`, with the results added to the ``check_results`` table."""
-    results = materialize(check_warehouse(warehouse, tables, period))
+    # One row per check. Held as values, they stay readable after a later run has replaced the files.
+    results = warehouse.spark.createDataFrame(check_warehouse(warehouse, tables, period).toArrow())
     stamp = {"checked_at": F.lit(datetime.now(UTC)), "period": F.lit(str(period))}
     warehouse[CHECK_RESULTS].append(results.withColumns(stamp))
     return results

@@ -58,6 +58,8 @@ WITH {LAYERS}, {_STAGED_IN_MARCH}, {_spliced("earlier", "staged", "2026-03-31",
 {all_reports_from("spliced")}
 """
 
+ALL_REPORTS = f"""WITH {LAYERS} {all_reports_from("staged")}"""
+
 DAILY_AROUND_SWEEP = f"""
 WITH {LAYERS}, {_STAGED_IN_MARCH}, {_spliced("earlier", "staged", "2026-03-29", "2026-03-31")}
 SELECT new.*, old.metric_value AS value_before, coalesce(old.points, 0) AS points_before

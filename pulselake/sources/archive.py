@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 from pulselake import schemas
 from pulselake.functions.times import MICROSECOND, utc_date
 from pulselake.periods import RunWindow
-from pulselake.sources.folders import list_names, read_folders
+from pulselake.sources.folders import Folder, read_folders
 
 ARCHIVE_COLUMNS = f"{schemas.RAW_POINTS}, file_month STRING"
 _FOLDER_COLUMNS = ("data_type", "file_month")
@@ -48,7 +48,7 @@ def read_archive(spark: SparkSession, root: str, metrics: Collection[str], windo
 
 def _partitions(spark: SparkSession, folder: str) -> dict[str, str]:
     """The path of each ``column=value`` folder in ``folder``, by value."""
-    return {unquote(name.partition("=")[2]): f"{folder}/{name}" for name in list_names(spark, folder)}
+    return {unquote(name.partition("=")[2]): f"{folder}/{name}" for name in Folder(spark, folder).names()}
 
 
 def _reaches_month(window: RunWindow, month: str) -> bool:

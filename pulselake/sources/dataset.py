@@ -1,4 +1,8 @@
-"""A folder of exported input tables, each a Parquet file or folder called ``<table>.parquet``."""
+"""A folder of input tables, each a Parquet file or folder called ``<table>.parquet``.
+
+The folder may also be the root of a warehouse. Its raw log and staging table are then read in place
+of ``raw_points.parquet``, so that a query opens only the days it needs and skips the deduplication.
+"""
 
 from __future__ import annotations
 
@@ -10,6 +14,9 @@ from pulselake import schemas
 from pulselake.operators.staging import staged_points
 from pulselake.periods import ALL_TIME, Period
 from pulselake.sources.feeds import Feed, read_feeds
+from pulselake.sources.folders import Folder
+from pulselake.warehouse.layout import RAW, STAGING
+from pulselake.warehouse.table import Table, TableSpec
 
 
 @dataclass(frozen=True)
@@ -21,11 +28,13 @@ class Dataset:
 
     def raw_points(self) -> DataFrame:
         """The append-only log: one row per point per extraction."""
-        return self._read("raw_points", schemas.RAW_POINTS)
+        stored = self._stored(RAW)
+        return stored.read() if stored else self._read("raw_points", schemas.RAW_POINTS)
 
     def points(self, period: Period = ALL_TIME) -> DataFrame:
         """The current version of every point in the log that starts in ``period``, as staging holds it."""
-        return staged_points(self.raw_points(), period)
+        stored = self._stored(STAGING)
+        return stored.read(period) if stored else staged_points(self.raw_points(), period)
 
     def feed_responses(self) -> DataFrame:
         """The service's answers. A redelivered one repeats as an identical row."""
@@ -51,5 +60,8 @@ class Dataset:
         """The feeds that ingestion loads."""
         return read_feeds(self._read("metric_feeds", schemas.METRIC_FEEDS))
 
+    def _stored(self, spec: TableSpec) -> Table | None:
+        return Table(self.spark, self.folder, spec) if spec.name in Folder(self.spark, self.folder) else None
+
     def _read(self, table: str, columns: str) -> DataFrame:
         return self.spark.read.schema(columns).parquet(f"{self.folder}/{table}.parquet")

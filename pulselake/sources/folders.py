@@ -9,14 +9,28 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
-def list_names(spark: SparkSession, folder: str) -> list[str]:
-    """The names directly inside ``folder`` that Spark does not hide; none if it does not exist."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
-    file_system = path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
-    if not file_system.exists(path):
-        return []
-    names = (status.getPath().getName() for status in file_system.listStatus(path))
-    return sorted(name for name in names if not name.startswith(("_", ".")))
+class Folder:
+    """A folder that may not exist yet. It can be looked into but not changed."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self._to_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._path = self._to_path(path)
+        self._file_system = self._path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+
+    def names(self) -> list[str]:
+        """The names directly inside that Spark does not hide."""
+        if not self._file_system.exists(self._path):
+            return []
+        names = (status.getPath().getName() for status in self._file_system.listStatus(self._path))
+        return sorted(name for name in names if not name.startswith(("_", ".")))
+
+    def any_file_in(self, name: str) -> str | None:
+        """The relative path of one file in the subfolder ``name``, if it has any."""
+        files = self._file_system.listStatusIterator(self._to_path(self._path, name))
+        return f"{name}/{files.next().getPath().getName()}" if files.hasNext() else None
+
+    def __contains__(self, relative_path: str) -> bool:
+        return self._file_system.exists(self._to_path(self._path, relative_path))
 
 
 def read_folders(spark: SparkSession, root: str, folders: Sequence[str], columns: str) -> DataFrame:

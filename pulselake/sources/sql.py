@@ -28,7 +28,8 @@ elements AS (
            make_timestamp({_nanos("(point ->> 'endTimeNanos')")} // 1000) AS end_time,
            point -> '$.value[0]' AS first_value
     FROM (
-        SELECT * EXCLUDE (doc, points), unnest(points) AS point, (generate_subscripts(points, 1) - 1)::INT AS point_index
+        SELECT * EXCLUDE (doc, points), unnest(points) AS point,
+               (generate_subscripts(points, 1) - 1)::INT AS point_index
         FROM (SELECT *, doc -> '$.point[*]' AS points FROM responses)
     )
 ),

@@ -13,16 +13,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from pulselake.functions.points import is_any_metric, is_metric, is_segment, start_date
+from pulselake.functions.points import is_any_metric, is_segment, start_date
 from pulselake.functions.times import MICROSECOND, midnight, shifted, utc_date
 from pulselake.insights.activity import goal_reached
 from pulselake.insights.heart import by_sleep_stage
 from pulselake.insights.sleep import NIGHT_GAP, nights
 from pulselake.metrics import DAILY_STEP_GOAL, HEART_RATE, SLEEP, STEPS
-from pulselake.operators.frames import days_of
+from pulselake.operators.frames import days_of, stack
 from pulselake.operators.staging import current_points
 from pulselake.periods import DaySet
-from pulselake.session import materialize
+from pulselake.session import cached, run_together
 from pulselake.streaming.runner import for_each_batch
 from pulselake.warehouse.layout import RAW, Warehouse
 from pulselake.warehouse.table import Table, TableSpec
@@ -31,7 +31,7 @@ from pulselake.warehouse.upserts import replace_keys
 _PERSON_DAY = ["subject_id", "date"]
 
 GOALS_REACHED = TableSpec(
-    "goals_reached", "subject_id BIGINT, date DATE, steps DOUBLE, reached_at TIMESTAMP", "date", key=(*_PERSON_DAY,)
+    "goals_reached", "subject_id BIGINT, date DATE, steps DOUBLE, reached_at TIMESTAMP", "date", key=tuple(_PERSON_DAY)
 )
 
 NIGHTS = TableSpec(
@@ -57,15 +57,15 @@ _OVERNIGHT_INDEX = TableSpec(
 
 def track_step_goal(raw: DataFrame, warehouse: Warehouse, goal: int = DAILY_STEP_GOAL) -> DataStreamWriter:
     """Keep the days that meet ``goal`` and when they did. A revision may move that time or withdraw the day."""
-    log = _input_log(warehouse, GOALS_REACHED)
+    log, table = _input_log(warehouse, GOALS_REACHED), warehouse[GOALS_REACHED]
 
     def apply(batch: DataFrame) -> None:
         log.append(batch)
-        changed = materialize(batch.select("subject_id", start_date()).distinct())
-        days = days_of(changed, F.col("date"))
-        replace_keys(warehouse[GOALS_REACHED], changed, goal_reached(_points_on(log, changed, days), goal), days)
+        with cached(_person_days(batch)) as changed:
+            days = days_of(changed, F.col("date"))
+            replace_keys(table, changed, goal_reached(_points_on(log, changed, days), goal), days)
 
-    return for_each_batch(_placed(raw, is_metric(STEPS)), warehouse, GOALS_REACHED.name, apply)
+    return for_each_batch(_placed(raw, [STEPS]), warehouse, GOALS_REACHED.name, apply)
 
 
 def track_nights(raw: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
@@ -74,19 +74,14 @@ def track_nights(raw: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
 
     def apply(batch: DataFrame) -> None:
         log.append(batch)
-        stretches = materialize(_stretches_to_redo(batch, table))
-        if not (days := days_of(stretches, F.col("date"))):
-            return
+        with cached(_stretches_to_redo(batch, table)) as stretches:
+            days = days_of(stretches, F.col("date"))
+            segments = current_points(_mark_redone(log.read(days), "start_time", stretches).where("redo"))
+            kept = _mark_redone(table.read(days), "night_start", stretches).where(~F.col("redo"))
+            content = stack(rows.select(*table.schema.names) for rows in (kept, nights(segments)))
+            table.rewrite_days(days, table.spread(content))
 
-        def with_verdict(rows: DataFrame, start: str) -> DataFrame:
-            placed = rows.withColumn("date", utc_date(start)).join(stretches, _PERSON_DAY, "left")
-            return placed.withColumn("redo", F.col(start).between(F.col("first"), F.col("last")).eqNullSafe(True))
-
-        redone = nights(current_points(with_verdict(log.read(days), "start_time").where("redo")))
-        kept = with_verdict(table.read(days), "night_start").where(~F.col("redo"))
-        table.rewrite_days(kept.select(*table.schema.names).union(redone.select(*table.schema.names)), days)
-
-    return for_each_batch(_placed(raw, is_metric(SLEEP)), warehouse, NIGHTS.name, apply)
+    return for_each_batch(_placed(raw, [SLEEP]), warehouse, NIGHTS.name, apply)
 
 
 def _stretches_to_redo(batch: DataFrame, table: Table) -> DataFrame:
@@ -95,68 +90,83 @@ def _stretches_to_redo(batch: DataFrame, table: Table) -> DataFrame:
     That is each whole day within a night's gap of a changed segment, and every stored night that
     reaches such a day, for all of its length. No other night can gain or lose a segment.
     """
-    reach = _dates(shifted("start_time", -NIGHT_GAP), shifted(F.greatest("start_time", "end_time"), NIGHT_GAP))
-    near = batch.select("subject_id", F.explode(reach).alias("date")).distinct()
+    reach = _each_date(shifted("start_time", -NIGHT_GAP), shifted(F.greatest("start_time", "end_time"), NIGHT_GAP))
+    near = batch.select("subject_id", reach).distinct()
     # Nights have no longest length, so all are searched; the files' ranges of times rule out most.
-    may_reach = F.lit(False)
-    for window in days_of(near, F.col("date")).windows():
-        may_reach |= (F.col("night_start") < window.end) & (F.col("night_end") >= window.start)
-    night_dates = F.explode(_dates("night_start", "night_end")).alias("date")
-    reopened = table.read().where(may_reach).select("*", night_dates).join(near, _PERSON_DAY, "left_semi")
+    stored = table.read().where(days_of(near, F.col("date")).meets(F.col("night_start"), F.col("night_end")))
+    night_dates = _each_date("night_start", "night_end")
+    reopened = stored.select("*", night_dates).join(near, _PERSON_DAY, "left_semi").drop("date").distinct()
     whole_days = near.select("*", midnight("date"), shifted(midnight(F.date_add("date", 1)), -MICROSECOND))
     return (
-        reopened.drop("date")
-        .distinct()
-        .select("subject_id", night_dates, "night_start", "night_end")
+        reopened.select("subject_id", night_dates, "night_start", "night_end")
         .union(whole_days)
         .groupBy(*_PERSON_DAY)
         .agg(F.min("night_start").alias("first"), F.max("night_end").alias("last"))
     )
 
 
+def _mark_redone(rows: DataFrame, start: str, stretches: DataFrame) -> DataFrame:
+    """Add ``redo``: whether the timestamp ``start`` lies in one of the person's ``stretches``."""
+    placed = rows.withColumn("date", utc_date(start)).join(stretches, _PERSON_DAY, "left")
+    return placed.withColumn("redo", F.col(start).between(F.col("first"), F.col("last")).eqNullSafe(True))
+
+
 def track_heart_rate_by_stage(raw: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
-    """Keep the mean heart rate per person, day and sleep stage, whichever side arrives or changes first.
+    """Keep the mean heart rate per person, day and sleep stage, whichever side arrives or changes first."""
+    log, table = _input_log(warehouse, STAGE_HEART_RATE), warehouse[STAGE_HEART_RATE]
+    index = warehouse[_OVERNIGHT_INDEX]
+
+    def apply(batch: DataFrame) -> None:
+        run_together(warehouse.spark, lambda: log.append(batch), lambda: index.append(_overnight(batch)))
+        with cached(_person_days(batch)) as changed, cached(_days_needed(changed, index)) as needed:
+            rows = by_sleep_stage(_points_on(log, needed, days_of(needed, F.col("date"))))
+            reopened = needed.where("reopened").select(*_PERSON_DAY)
+            days = days_of(reopened, F.col("date"))
+            replace_keys(table, reopened, rows.join(reopened, _PERSON_DAY, "left_semi"), days)
+
+    return for_each_batch(_placed(raw, [HEART_RATE, SLEEP]), warehouse, STAGE_HEART_RATE.name, apply)
+
+
+def _overnight(batch: DataFrame) -> DataFrame:
+    """The rows that a batch adds to the index of segments that cross midnight."""
+    return (
+        batch.where(is_segment())
+        .select("subject_id", utc_date("start_time").alias("first_date"), utc_date("end_time").alias("last_date"))
+        .where(F.col("first_date") < F.col("last_date"))
+        .distinct()
+        .withColumn("date", F.explode(F.sequence("first_date", "last_date")))
+    )
+
+
+def _days_needed(changed: DataFrame, index: Table) -> DataFrame:
+    """The people's days to read, and for each whether its own rows are ``reopened``.
 
     A day's rows depend on the days that its segments run into. So a change also reopens each earlier
-    day with a segment that reaches it, and a reopened day is computed with all days that it reaches.
+    day with a segment that reaches it, and a reopened day needs all the days that it reaches.
     """
-    log, overnight = _input_log(warehouse, STAGE_HEART_RATE), warehouse[_OVERNIGHT_INDEX]
-    dates_reached = F.explode(F.sequence("first_date", "last_date")).alias("date")
+    return (
+        index.read(days_of(changed, F.col("date")))
+        .join(changed, _PERSON_DAY, "left_semi")
+        .drop("date")
+        .distinct()
+        .withColumn("date", F.explode(F.sequence("first_date", "last_date")))
+        .select(*_PERSON_DAY, (F.col("date") == F.col("first_date")).alias("reopened"))
+        .union(changed.select("*", F.lit(True)))
+        .groupBy(*_PERSON_DAY)
+        .agg(F.bool_or("reopened").alias("reopened"))
+    )
 
-    def apply(batch: DataFrame) -> None:
-        log.append(batch)
-        overnight.append(
-            batch.where(is_segment())
-            .select("subject_id", utc_date("start_time").alias("first_date"), utc_date("end_time").alias("last_date"))
-            .where(F.col("first_date") < F.col("last_date"))
-            .distinct()
-            .select("*", dates_reached)
-        )
-        changed = batch.select("subject_id", start_date()).distinct()
-        reaching = overnight.read(days_of(changed, F.col("date"))).join(changed, _PERSON_DAY, "left_semi")
-        needed = materialize(
-            reaching.drop("date")
-            .distinct()
-            .select("*", dates_reached)
-            .select(*_PERSON_DAY, (F.col("date") == F.col("first_date")).alias("reopened"))
-            .union(changed.select("*", F.lit(True)))
-            .groupBy(*_PERSON_DAY)
-            .agg(F.bool_or("reopened").alias("reopened"))
-        )
-        reopened = needed.where("reopened").select(*_PERSON_DAY)
-        rows = by_sleep_stage(_points_on(log, needed, days_of(needed, F.col("date"))))
-        rows = rows.join(reopened, _PERSON_DAY, "left_semi")
-        replace_keys(warehouse[STAGE_HEART_RATE], reopened, rows, days_of(reopened, F.col("date")))
-
-    return for_each_batch(_placed(raw, is_any_metric([HEART_RATE, SLEEP])), warehouse, STAGE_HEART_RATE.name, apply)
-
-
-def _placed(raw: DataFrame, wanted: Column) -> DataFrame:
-    return raw.where(wanted & F.col("start_time").isNotNull())
-
-
-def _dates(first: Column | str, last: Column | str) -> Column:
-    return F.sequence(utc_date(first), utc_date(last))
+
+def _placed(raw: DataFrame, metrics: list[str]) -> DataFrame:
+    return raw.where(is_any_metric(metrics) & F.col("start_time").isNotNull())
+
+
+def _person_days(rows: DataFrame) -> DataFrame:
+    return rows.select("subject_id", start_date()).distinct()
+
+
+def _each_date(first: Column | str, last: Column | str) -> Column:
+    return F.explode(F.sequence(utc_date(first), utc_date(last))).alias("date")
 
 
 def _input_log(warehouse: Warehouse, result: TableSpec) -> Table:

@@ -59,7 +59,7 @@ def watch_freshness(raw: DataFrame, warehouse: Warehouse, stale_after: timedelta
             snapshot = everything.where(F.col("latest_start").isNotNull()).withColumns(
                 {"is_stale": F.col("latest_start") < clock - stale_after, "as_of": F.lit(clock.date())}
             )
-            warehouse[FEED_FRESHNESS].rewrite_days(snapshot, DaySet(frozenset([clock.date()])))
+            warehouse[FEED_FRESHNESS].replace(snapshot, DaySet(frozenset([clock.date()])))
 
     return for_each_batch(series, warehouse, FEED_FRESHNESS.name, apply).outputMode("complete")
 

@@ -9,9 +9,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from pulselake import schemas
 from pulselake.sources.landing import Landing
 from pulselake.streaming.runner import catch_up
-from pulselake.warehouse.layout import RAW, Warehouse
+from pulselake.warehouse.layout import Warehouse
 
 Job = Callable[[DataFrame, Warehouse], DataStreamWriter]
 
@@ -20,17 +21,18 @@ DELIVERIES = 3
 
 def deliveries(rows: DataFrame, count: int = DELIVERIES) -> list[DataFrame]:
     """All ``rows`` in the order in which they came in, as ``count`` equal stretches of extraction time."""
-    first, last = (found or 0 for found in rows.agg(*(F.unix_micros(end("extracted_at")) for end in (F.min, F.max))).first())
-    cuts = (F.timestamp_micros(F.lit(first + (last + 1 - first) * part // count)) for part in range(count + 1))
     extracted_at = F.col("extracted_at")
+    first, last = rows.agg(F.unix_micros(F.min(extracted_at)), F.unix_micros(F.max(extracted_at))).fillna(0).first()
+    cuts = (F.timestamp_micros(F.lit(first + (last + 1 - first) * part // count)) for part in range(count + 1))
     return [rows.where((extracted_at >= start) & (extracted_at < end)) for start, end in pairwise(cuts)]
 
 
 def replay_raw(parts: Iterable[DataFrame], warehouse: Warehouse, job: Job) -> Warehouse:
-    """Append each part to the raw log, and after each start ``job`` anew from its saved progress."""
+    """Land each part of a raw log as Parquet files, and after each start ``job`` anew from its saved progress."""
+    folder = f"{warehouse.root}/landing"
     for part in parts:
-        warehouse[RAW].append(part)
-        catch_up(job(warehouse[RAW].stream(), warehouse))
+        part.write.mode("append").parquet(folder)
+        catch_up(job(warehouse.spark.readStream.schema(schemas.RAW_POINTS).parquet(folder), warehouse))
     return warehouse
 
 

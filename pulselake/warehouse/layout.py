@@ -10,9 +10,7 @@ from pulselake.quality.rules import no_duplicate_records, non_negative, not_null
 from pulselake.session import scratch_folder
 from pulselake.warehouse.table import Table, TableSpec
 
-RAW = TableSpec(
-    "raw", schemas.RAW_POINTS, "start_date", "start_time", cluster=("data_type", "subject_id", "start_time")
-)
+RAW = TableSpec("raw", schemas.RAW_POINTS, "start_date", "start_time", cluster=("data_type",))
 
 STAGING = TableSpec(
     "staging",

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +19,8 @@ from pulselake.warehouse.table import Table
 from pulselake.warehouse.upserts import delete_insert, merge
 from pulselake.warehouse.views import publish_current_points, run_windowed_sql
 
+AUDITED_STAGING = replace(STAGING, columns=f"{STAGING.columns}, merge_action STRING")
+
 RELOADED_WINDOW = RunWindow.between("2026-03-17 06:30", "2026-03-21 18:00")
 WITHDRAWN_WINDOW = RunWindow.between("2026-03-08", "2026-03-09 12:00")
 MIDWEEK_WINDOW = RunWindow.between("2026-03-18", "2026-03-24")
@@ -63,15 +67,11 @@ def replace_weekly_interval(
 
 def merge_staging_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the responses' points into staging, newer extractions only. Returns each row's fate."""
-    data = Dataset(spark, data_dir)
-    staging = _staging_of(data.points())
+    data, staging = Dataset(spark, data_dir), Warehouse.scratch(spark)[AUDITED_STAGING]
+    staging.append(data.points().withColumn("merge_action", F.lit("kept")))
     landed = accepted(decode_responses(data.feed_responses(), data.feeds()))
-    applied = merge(staging, staged_points(landed), newer_by=["extracted_at"])
-    return (
-        staging.read()
-        .join(applied.select(*POINT_KEY, "merge_action"), list(POINT_KEY), "left")
-        .select(*_VERSION_COLUMNS, F.coalesce("merge_action", F.lit("kept")).alias("merge_action"))
-    )
+    merge(staging, staged_points(landed), newer_by=["extracted_at"])
+    return staging.read().select(*_VERSION_COLUMNS, "merge_action")
 
 
 def delete_insert_subject_days(spark: SparkSession, data_dir: str) -> DataFrame:

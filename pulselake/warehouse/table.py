@@ -11,14 +11,15 @@ from dataclasses import dataclass
 from datetime import date
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from pulselake.functions.times import midnight, utc_date
+from pulselake.operators.frames import stack
 from pulselake.periods import ALL_TIME, Period
 from pulselake.quality.rules import Rule
-from pulselake.sources.folders import list_names, read_folders
+from pulselake.sources.folders import Folder, read_folders
 
 # Spark's name for the partition of rows whose partition column is null.
 _NO_DAY = "__HIVE_DEFAULT_PARTITION__"
@@ -45,6 +46,10 @@ class TableSpec:
     def stored_columns(self) -> str:
         return f"{self.columns}, {self.day} DATE" if self.time else self.columns
 
+    @property
+    def order(self) -> list[str]:
+        return list(dict.fromkeys([self.day, *self.cluster, *self.key]))
+
     def row_day(self) -> Column:
         return utc_date(self.time) if self.time else F.col(self.day)
 
@@ -82,9 +87,18 @@ class Table:
         stored = (date.fromisoformat(value) for value in self._partitions() if value != _NO_DAY)
         return sorted(day for day in stored if day in period)
 
+    def spread(self, rows: DataFrame) -> DataFrame:
+        """``rows`` with their partition column, dealt out so that a large day is written by many tasks.
+
+        Ranges of a key are even whatever the skew, and keep a person's rows side by side. A log may
+        repeat one row without end, so its days are cut by size instead.
+        """
+        rows = rows.withColumn(self.spec.day, self.spec.row_day())
+        return rows.repartitionByRange(*self.spec.order) if self.spec.key else rows.hint("rebalance", self.spec.day)
+
     def append(self, rows: DataFrame) -> None:
         """Add ``rows`` and leave the stored ones alone."""
-        self._writer(rows).mode("append").parquet(self.path)
+        self._writer(self.spread(rows)).mode("append").parquet(self.path)
 
     def create(self) -> None:
         """Give a table that was never written a file without rows, for readers that need a schema."""
@@ -94,39 +108,36 @@ class Table:
     def rebuild(self, rows: DataFrame) -> None:
         """Make ``rows``, which must not be read from this table, its whole content."""
         mode = "overwrite" if self._partitions() else "append"
-        self._writer(rows).mode(mode).option("partitionOverwriteMode", "static").parquet(self.path)
+        self._writer(self.spread(rows)).mode(mode).option("partitionOverwriteMode", "static").parquet(self.path)
 
     def replace(self, rows: DataFrame, period: Period, only: Column | None = None) -> None:
         """Swap the stored rows that lie in ``period`` and meet ``only`` for such rows among ``rows``.
 
-        The period may begin or end within a day, and ``rows`` may be empty. All other rows stay.
+        The period may begin or end within a day, and ``rows`` may be empty. All other rows stay;
+        those that share a day with the period are copied over without a shuffle.
         """
         in_scope = period.holds(self.spec.row_instant())
         if only is not None:
-            in_scope &= F.coalesce(only, F.lit(False))
-        rows = rows.where(in_scope).select(*self.schema.names)
+            in_scope &= only.eqNullSafe(True)
         days = period.whole_days()
-        if only is not None or period != days:
-            rows = rows.unionByName(self.read(days).where(~in_scope))
-        self.rewrite_days(rows, days)
-
-    def rewrite_days(self, rows: DataFrame, days: Period) -> None:
-        """Make ``rows``, which must all lie in ``days``, the whole content of those days."""
-        stored = self.days(days)
-        if not stored:
-            self.append(rows)
-            return
-        written = Observation()
-        writer = self._writer(rows, written).option("partitionOverwriteMode", "dynamic")
-        writer.mode("overwrite").parquet(self.path)
-        # A dynamic overwrite passes over the partitions that receive no rows.
-        for day in set(stored) - set(written.get["days"]):
-            self._write_no_rows(day, "overwrite")
+        kept = [] if only is None and period == days else [self.read(days).where(~in_scope)]
+        self.rewrite_days(days, self.spread(rows.where(in_scope)), *kept)
+
+    def rewrite_days(self, days: Period, *parts: DataFrame) -> None:
+        """Make ``parts`` the whole content of ``days``. They must lie in those days and be :meth:`spread`."""
+        folder = Folder(self.spark, self.path)
+        old_files = {day: folder.any_file_in(f"{self.spec.day}={day}") for day in self.days(days)}
+        writer = self._writer(*parts).option("partitionOverwriteMode", "dynamic")
+        writer.mode("overwrite" if old_files else "append").parquet(self.path)
+        # A dynamic overwrite passes over the days that receive no rows, so their old files are still there.
+        for day, old_file in old_files.items():
+            if old_file and old_file in folder:
+                self._write_no_rows(day, "overwrite")
 
     def _partitions(self) -> list[str]:
         """The partition values. Refuses a folder that holds anything else, so that none is overwritten."""
         prefix = f"{self.spec.day}="
-        names = list_names(self.spark, self.path)
+        names = Folder(self.spark, self.path).names()
         if foreign := [name for name in names if not name.startswith(prefix)]:
             raise ValueError(f"{self.path} is not a table partitioned by {self.spec.day}: it holds {foreign[0]}")
         return [name.removeprefix(prefix) for name in names]
@@ -135,21 +146,15 @@ class Table:
         return f"{self.path}/{self.spec.day}={day}"
 
     def _read(self, folders: list[str]) -> DataFrame:
-        rows = read_folders(self.spark, self.path, folders, self.spec.stored_columns)
-        return rows.select(*self.schema.names)
+        return read_folders(self.spark, self.path, folders, self.spec.stored_columns).select(*self.schema.names)
 
     def _write_no_rows(self, day: date | str, mode: str) -> None:
         self._read([]).drop(self.spec.day).write.mode(mode).parquet(self._folder(day))
 
-    def _writer(self, rows: DataFrame, written: Observation | None = None) -> DataFrameWriter:
-        spec = self.spec
-        order = list(dict.fromkeys([spec.day, *spec.cluster, *spec.key]))
-        rows = rows.select(*self.schema.names).to(self.schema).withColumn(spec.day, spec.row_day())
-        # Either way a large day is written by many tasks. Ranges of a unique key are even whatever the
-        # skew and keep a person's rows side by side; a log may repeat one row without end, so is cut by size.
-        rows = rows.repartitionByRange(*order) if spec.key else rows.hint("rebalance", spec.day)
-        if written is not None:
-            rows = rows.observe(written, F.collect_set(spec.day).alias("days"))
+    def _writer(self, *parts: DataFrame) -> DataFrameWriter:
+        spec, stored = self.spec, StructType.fromDDL(self.spec.stored_columns)
+        dated = (part if spec.day in part.columns else part.withColumn(spec.day, spec.row_day()) for part in parts)
+        rows = stack(part.select(*stored.names) for part in dated).to(stored)
         # The default timestamp encoding has no minimum and maximum for a filter to skip files by.
         rows.sparkSession.conf.set("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
-        return rows.sortWithinPartitions(*order).write.partitionBy(spec.day)
+        return rows.sortWithinPartitions(*spec.order).write.partitionBy(spec.day)

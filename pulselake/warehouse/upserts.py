@@ -4,18 +4,18 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pulselake.operators.frames import days_of
 from pulselake.periods import DaySet
-from pulselake.session import cached, materialize
+from pulselake.session import cached
 from pulselake.warehouse.table import Table
 
 
 def without_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """The ``rows`` that equal no row of ``keys`` in its columns. Null equals null here."""
-    unwanted = keys.distinct().toDF(*(f"_{name}" for name in keys.columns))
+    unwanted = keys.toDF(*(f"_{name}" for name in keys.columns))
     matches = [F.col(name).eqNullSafe(F.col(f"_{name}")) for name in keys.columns]
     return rows.join(unwanted, matches, "left_anti")
 
@@ -28,14 +28,15 @@ def replace_keys(table: Table, keys: DataFrame, rows: DataFrame, days: DaySet) -
     if days:
         stored = table.read(days).withColumn(table.spec.day, table.spec.row_day())
         columns = table.schema.names
-        table.rewrite_days(without_keys(stored, keys).select(*columns).union(rows.select(*columns)), days)
+        content = without_keys(stored, keys).select(*columns).union(rows.select(*columns))
+        table.rewrite_days(days, table.spread(content))
 
 
 def delete_insert(table: Table, rows: DataFrame, on: Sequence[str]) -> None:
     """Delete every stored row that shares its day and its ``on`` columns with a new row; insert ``rows``."""
     day = table.spec.day
     with cached(rows.withColumn(day, table.spec.row_day())) as dated:
-        replace_keys(table, dated.select(*dict.fromkeys([*on, day])), dated, days_of(dated, F.col(day)))
+        replace_keys(table, dated.select(*dict.fromkeys([*on, day])).distinct(), dated, days_of(dated, F.col(day)))
 
 
 def insert_missing(table: Table, rows: DataFrame) -> None:
@@ -48,18 +49,19 @@ def insert_missing(table: Table, rows: DataFrame) -> None:
         table.append(without_keys(distinct, table.read(days).select(*table.spec.key)))
 
 
-def merge(table: Table, rows: DataFrame, newer_by: Sequence[str]) -> DataFrame:
+def merge(table: Table, rows: DataFrame, newer_by: Sequence[str]) -> None:
     """Insert the ``rows`` with new keys, and let those greater in ``newer_by`` replace stored rows.
 
-    ``rows`` has one row per key. Days on which nothing changes are not rewritten. Returns the rows
-    that were applied, with ``merge_action`` set to ``inserted`` or ``updated``.
+    ``rows`` has one row per key, so a key has two rivals at most, and the one shuffle that lays the
+    files out also brings them together. If the table has a column ``merge_action``, the rows of the
+    rewritten days get ``inserted``, ``updated`` or ``kept`` there.
     """
-    key, day = list(table.spec.key), table.spec.row_day()
-    version = F.struct(*newer_by)
-    action = F.when(F.col("_stored").isNull(), "inserted").when(version > F.col("_stored"), "updated")
+    rivals = Window.partitionBy(*table.spec.order).orderBy(*map(F.desc, [*newer_by, "_stored"]))
+    has_rival = F.lead("_stored").over(rivals).isNotNull()
+    action = F.when(F.col("_stored"), "kept").when(has_rival, "updated").otherwise("inserted")
     with cached(rows):
-        stored = table.read(days_of(rows, day)).select(*key, version.alias("_stored"))
-        compared = rows.join(stored, key, "left").withColumn("merge_action", action).drop("_stored")
-        applied = materialize(compared.where(F.col("merge_action").isNotNull()))
-    replace_keys(table, applied.select(*key), applied, days_of(applied, day))
-    return applied
+        days = days_of(rows, table.spec.row_day())
+        stored = table.read(days).drop("merge_action").withColumn("_stored", F.lit(True))
+        both = table.spread(stored.unionByName(rows.withColumn("_stored", F.lit(False))))
+        ranked = both.withColumns({"merge_action": action, "_place": F.row_number().over(rivals)})
+        table.rewrite_days(days, ranked.where(F.col("_place") == 1))
