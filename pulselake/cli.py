@@ -176,7 +176,7 @@ def _parser() -> argparse.ArgumentParser:
     added = command(_extract, _landing_options)
     added.add_argument("--requests", required=True, help="Parquet table of run requests")
     added.add_argument("--fetch", required=True, metavar="MODULE:FUNCTION", help="the function that calls the service")
-    added.add_argument("--connections", type=int, help="calls at once; by default one per core")
+    added.add_argument("--connections", type=_positive, help="calls at once; by default one per core")
 
     command(_bootstrap, _warehouse_option).add_argument("--raw", required=True, help="Parquet table of raw points")
 
@@ -188,7 +188,7 @@ def _parser() -> argparse.ArgumentParser:
 
     added = command(_sweep, _run_options)
     added.add_argument("--as-of", type=to_instant, default=now, help="default: today")
-    added.add_argument("--lookback-days", type=int, default=DEFAULT_LOOKBACK_DAYS, help="default: %(default)s")
+    added.add_argument("--lookback-days", type=_positive, default=DEFAULT_LOOKBACK_DAYS, help="default: %(default)s")
 
     added = command(_changed, _warehouse_option)
     added.add_argument("--since", type=to_instant, required=True, help="when the last refresh began")
@@ -207,6 +207,12 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _positive(text: str) -> int:
+    if not text.isdecimal() or int(text) == 0:
+        raise argparse.ArgumentTypeError(f"{text!r} is not a positive whole number")
+    return int(text)
+
+
 def _warehouse_option(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--warehouse", required=True, help="root folder of the tables")
 
@@ -224,7 +230,7 @@ def _run_options(parser: argparse.ArgumentParser) -> None:
 
 def _stream_options(parser: argparse.ArgumentParser) -> None:
     _warehouse_option(parser)
-    parser.add_argument("--batch-bytes", type=int, default=2**40, help="input per batch; a backlog takes several")
+    parser.add_argument("--batch-bytes", type=_positive, default=2**40, help="most input to take in one batch")
 
 
 def _window_options(parser: argparse.ArgumentParser, required: bool = True) -> None:

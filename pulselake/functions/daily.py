@@ -22,6 +22,11 @@ def days_before(keys: Sequence[str], days: int) -> WindowSpec:
     return Window.partitionBy(*keys).orderBy(F.unix_date("date")).rangeBetween(-days, -1)
 
 
+def days_around(keys: Sequence[str], days: int) -> WindowSpec:
+    """The row's ``date`` and the ``days`` calendar days on either side of it."""
+    return Window.partitionBy(*keys).orderBy(F.unix_date("date")).rangeBetween(-days, days)
+
+
 def run_of_days(keys: Sequence[str]) -> Column:
     """A number that the rows of an unbroken run of dates share, as date and row number advance together."""
     return F.unix_date("date") - F.row_number().over(Window.partitionBy(*keys).orderBy("date"))

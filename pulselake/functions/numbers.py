@@ -1,4 +1,4 @@
-"""Small numeric expressions that the models share."""
+"""Small numeric expressions."""
 
 from __future__ import annotations
 
@@ -18,3 +18,8 @@ def clamp(value: Column, low: Column | float, high: Column | float) -> Column:
 def name_of_greatest(values: Mapping[str, Column]) -> Column:
     """The key under which the greatest of ``values`` stands. Nulls are least."""
     return F.greatest(*(F.struct(value, F.lit(name)).cast(_NAMED_VALUE) for name, value in values.items()))["name"]
+
+
+def count_distinct_small(number: Column) -> Column:
+    """Aggregate: how many different values from 0 to 63 occur. One bit each spares a distinct count's shuffle."""
+    return F.bit_count(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), number))).cast("long")

@@ -7,9 +7,9 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pulselake.functions.numbers import clamp, name_of_greatest
-from pulselake.functions.points import has_plausible_clock
-from pulselake.functions.times import HOUR, elapsed_micros, micros, utc_date
+from pulselake.functions.numbers import clamp, count_distinct_small, name_of_greatest
+from pulselake.functions.points import has_plausible_clock, is_pulse, start_date
+from pulselake.functions.times import HOUR, elapsed_micros, micros, utc_date, utc_hour
 from pulselake.insights.heart import resting_readings
 from pulselake.insights.sleep import nights
 from pulselake.operators.reports import daily_steps
@@ -24,6 +24,9 @@ _MAD_TO_SIGMA = 1.4826
 # Correlations are pulled this far toward zero, which keeps their matrix invertible.
 _CORRELATION_SHRINKAGE = 0.1
 
+_MIN_NIGHT = 2 * HOUR
+_MIN_HOURS_WORN = 17
+
 MIN_HISTORY_DAYS = 7
 UNUSUAL_SCORE = 3.0
 
@@ -47,14 +50,25 @@ def unusual_days(points: DataFrame, threshold: float = UNUSUAL_SCORE) -> DataFra
 
 
 def _daily_figures(points: DataFrame) -> DataFrame:
-    """Steps, resting heart rate and the sleep that ended on each day, so that no night is cut in two."""
-    day = ["subject_id", "date"]
+    """Each day's steps, the night that ended on it, and its resting heart rate.
+
+    A nap is not taken for a short night, nor the pulse of a few waking hours for a high resting rate.
+    """
+    day, length = ["subject_id", "date"], elapsed_micros("night_start", "night_end")
     sleep = (
         nights(points)
+        .where(length >= micros(_MIN_NIGHT))
         .groupBy("subject_id", utc_date("night_end").alias("date"))
-        .agg((F.sum(elapsed_micros("night_start", "night_end")) / micros(HOUR)).alias("sleep_hours"))
+        .agg((F.max(length) / micros(HOUR)).alias("sleep_hours"))
+    )
+    well_worn = (
+        points.where(is_pulse())
+        .groupBy("subject_id", start_date())
+        .agg(count_distinct_small(utc_hour("start_time")).alias("hours"))
+        .where(F.col("hours") >= _MIN_HOURS_WORN)
     )
-    return daily_steps(points).join(sleep, day, "full").join(resting_readings(points), day, "full")
+    resting = resting_readings(points).join(well_worn, day, "left_semi")
+    return daily_steps(points).join(sleep, day, "full").join(resting, day, "full")
 
 
 def _deviations(daily: DataFrame) -> DataFrame:

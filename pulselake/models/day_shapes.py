@@ -62,7 +62,8 @@ def _fit(profiles: DataFrame, clusters: int) -> tuple[list[Shape], list[Shape]]:
     if profiles.isEmpty():
         return [], []
     vectors = profiles.select(array_to_vector(F.col("profile")).alias("features"))
-    model = KMeans(k=clusters, seed=_SEED, maxIter=40, tol=1e-3).fit(vectors)
+    # The default solver fails when there are fewer distinct profiles than clusters.
+    model = KMeans(k=clusters, seed=_SEED, maxIter=40, tol=1e-3, solver="row").fit(vectors)
     means = [centre.tolist() for centre in model.clusterCenters()]
     for _ in range(_MAX_PASSES):
         centres, means = means, _cluster_means(profiles, means)

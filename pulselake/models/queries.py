@@ -6,7 +6,8 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pulselake.models import anomalies, day_shapes, habits, sleep, steps
+from pulselake.models import anomalies, day_shapes, habits, sleep_stages, steps
+from pulselake.models.unrecorded_sleep import unrecorded_sleep
 from pulselake.periods import to_instant
 from pulselake.session import scratch_folder
 from pulselake.sources.dataset import Dataset
@@ -43,12 +44,12 @@ def predict_step_goal(spark: SparkSession, data_dir: str, cutoff: date = CUTOFF)
 
 def classify_sleep_stages(spark: SparkSession, data_dir: str, cutoff: date = CUTOFF) -> DataFrame:
     """Light, deep or REM from heart rate, for the plain sleep of simpler devices and for held-out segments."""
-    return sleep.classify_stages(Dataset(spark, data_dir).points(), to_instant(cutoff))
+    return sleep_stages.classify_stages(Dataset(spark, data_dir).points(), to_instant(cutoff))
 
 
 def infer_unrecorded_sleep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sleep inferred from a low pulse and no steps, on nights for which no segment synced."""
-    return sleep.unrecorded_sleep(Dataset(spark, data_dir).points())
+    return unrecorded_sleep(Dataset(spark, data_dir).points())
 
 
 def unusual_health_days(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pulselake.functions.numbers import count_distinct_small
 from pulselake.functions.points import is_metric, metric_value, sleep_stage, start_date
 from pulselake.functions.times import elapsed_minutes, week_start
 from pulselake.metrics import SLEEP, STEPS
@@ -22,9 +23,7 @@ def daily_metrics(points: DataFrame) -> DataFrame:
 
 def weekly_metrics(points: DataFrame) -> DataFrame:
     """Per person and week from Monday: total steps, mean of all heart rates, and sleep per recorded day."""
-    # One bit per weekday counts the distinct dates exactly, without the shuffle of a distinct count.
-    weekday_bit = F.call_function("shiftleft", F.lit(1), F.weekday(start_date()))
-    days = F.bit_count(F.bit_or(weekday_bit)).cast("long")
+    days = count_distinct_small(F.weekday(start_date()))
     return points.groupBy("subject_id", week_start(start_date()).alias("week_start"), "data_type").agg(
         F.try_divide(metric_value(), F.when(is_metric(SLEEP), days).otherwise(1)).alias("metric_value"),
         days.alias("days_with_data"),

@@ -12,7 +12,7 @@ from contextlib import suppress
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pulselake.metrics import DEFAULT_METRICS, HEART_RATE, SLEEP
+from pulselake.metrics import HEART_RATE, SLEEP
 from pulselake.operators.frames import split_by_extraction, stack
 from pulselake.periods import ALL_TIME, Moment, RunWindow
 from pulselake.plans.ingest import ingest
@@ -152,20 +152,15 @@ def refresh_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def refresh_selected_metrics(
-    spark: SparkSession, data_dir: str, metrics: Collection[str] = DEFAULT_METRICS
+    spark: SparkSession, data_dir: str, metrics: Collection[str] = (HEART_RATE, SLEEP)
 ) -> DataFrame:
-    """Load only ``metrics`` and leave the rows of all others as they are. Returns the daily report."""
+    """Load only some metrics, by default those that sync late, and leave the rest be. Returns the daily report."""
     data = Dataset(spark, data_dir)
     warehouse = bootstrap(Warehouse.scratch(spark), data.raw_points())
-    load(warehouse, _landed(data), data.feeds(), Run(metrics=metrics))
+    load(warehouse, _landed(data), data.feeds(), Run.of_metrics(metrics))
     return warehouse[DAILY].read().drop("points")
 
 
-def refresh_late_syncing_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load only heart rate and sleep, which sync days after steps do. Returns the daily report."""
-    return refresh_selected_metrics(spark, data_dir, (HEART_RATE, SLEEP))
-
-
 def refresh_requested_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply every account's own run requests, in order, to one staging table. Returns that table."""
     data, warehouse = Dataset(spark, data_dir), Warehouse.scratch(spark)

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pulselake.functions.points import is_any_metric
-from pulselake.metrics import SLEEP
+from pulselake.metrics import DEFAULT_METRICS, SLEEP
 from pulselake.operators.frames import days_of, split_by_extraction, stack
 from pulselake.operators.reports import daily_metrics, sleep_stage_hours, weekly_metrics
 from pulselake.operators.staging import staged_points
@@ -57,6 +57,11 @@ class Run:
     metrics: Collection[str] | None = None
     full_refresh: bool = False
 
+    @classmethod
+    def of_metrics(cls, metrics: Collection[str] = DEFAULT_METRICS, period: Period = ALL_TIME) -> Run:
+        """Only ``metrics``. The rows of every other metric stay, also on the days that are rewritten."""
+        return cls(period, metrics)
+
     @classmethod
     def sweep(cls, as_of: Moment, lookback_days: int = DEFAULT_LOOKBACK_DAYS) -> Run:
         """The whole days before ``as_of``, to pick up points that synced late or were revised."""

@@ -27,7 +27,8 @@ def test_active_subjects(spark, request, data):
     sql = f"""WITH {LAYERS}
         SELECT grain, date_trunc(grain, date)::DATE AS period_start, data_type, count(DISTINCT subject_id) AS subjects
         FROM (SELECT *, unnest(['day', 'week', 'month']) AS grain FROM staged) GROUP BY ALL"""
-    exact, found = by_key(run_sql(folder, sql), *key), by_key(queries.approx_active_subjects(spark, folder).toArrow(), *key)
+    exact = by_key(run_sql(folder, sql), *key)
+    found = by_key(queries.approx_active_subjects(spark, folder).toArrow(), *key)
     assert found.keys() == exact.keys()
     assert all(is_close(found[period]["subjects"], exact[period]["subjects"]) for period in exact)
 
@@ -39,7 +40,8 @@ def test_raw_redundancy(spark, request, data):
         SELECT date_trunc('week', start_time)::DATE AS week_start, data_type, count(*) AS raw_rows,
                count(DISTINCT (subject_id, start_time)) AS points
         FROM raw WHERE start_time IS NOT NULL GROUP BY ALL"""
-    exact, found = by_key(run_sql(folder, sql), *key), by_key(queries.approx_raw_redundancy(spark, folder).toArrow(), *key)
+    exact = by_key(run_sql(folder, sql), *key)
+    found = by_key(queries.approx_raw_redundancy(spark, folder).toArrow(), *key)
     assert found.keys() == exact.keys()
     for week, row in found.items():
         assert is_close(row["points"], exact[week]["points"])

@@ -52,7 +52,9 @@ def test_running_values(spark, spans, width, combine, brute, include_own):
 
     values = {"so_far": F.col("end")}
     result = running(frame_of(spark, spans), ["subject_id"], combine, values, include_own=include_own, width=width)
-    assert rows_in(result, "subject_id", "start", "so_far") == [(*span[:2], expected(*span[:2])) for span in sorted(spans)]
+    assert rows_in(result, "subject_id", "start", "so_far") == [
+        (subject, start, expected(subject, start)) for subject, start, _ in sorted(spans)
+    ]
 
 
 @slice_widths
@@ -74,7 +76,7 @@ def test_each_covered_minute_has_the_latest_span_as_its_one_owner(spark, spans,
 
     pieces = owned_pieces(frame_of(spark, spans), "start", width).groupBy("subject_id", "start")
     lengths = Counter((subject, start) for subject, _, start in owned)
-    assert rows_in(pieces.agg(F.sum(elapsed_minutes()).alias("minutes"))) == sorted((*key, n) for key, n in lengths.items())
+    assert {row[:2]: row[2] for row in pieces.agg(F.sum(elapsed_minutes())).collect()} == lengths
 
     samples = frame_of(spark, [(*place, place[1]) for place in minutes]).select("subject_id", "start_time", "end")
     matched = match_covering_span(samples, frame_of(spark, spans), "start", width)
@@ -98,13 +100,14 @@ def test_the_sweep_lists_every_covered_instant_once_and_in_order(lengths):
     spans = [(0, start, start + length) for start, length in sorted(lengths.items())]
     pieces = sweep((0, 0, start, end, start, None) for _, start, end in spans)
     instants = [(instant, started) for _, _, begins, ends, started, _ in pieces for instant in range(begins, ends)]
-    assert instants == [(instant, owner(spans, 0, instant)) for instant in range(60) if owner(spans, 0, instant) is not None]
+    owners = [(instant, owner(spans, 0, instant)) for instant in range(60)]
+    assert instants == [(instant, start) for instant, start in owners if start is not None]
 
 
 @pytest.mark.parametrize("band_width", [0.1, 7, 1e9])
 def test_percentiles_and_ranks_are_exact_whatever_the_bands(spark, band_width):
-    random = Random(2)
-    groups = {size: [random.choice([0.0, random.uniform(-50, 50)]) for _ in range(size)] for size in (1, 2, 11, 21, 300)}
+    random, sizes = Random(2), (1, 2, 11, 21, 300)
+    groups = {size: [random.choice([0.0, random.uniform(-50, 50)]) for _ in range(size)] for size in sizes}
     rows = spark.createDataFrame([(size, x) for size, values in groups.items() for x in values], "size INT, x DOUBLE")
     banded = rows.withColumn("band", F.floor(F.col("x") / band_width))
     bands = rank_bands(banded, ["size"])

@@ -29,7 +29,7 @@ def test_a_tie_goes_to_the_later_end_then_the_greater_value_and_nulls_lose(spark
 
 def test_durations_drop_their_seconds_toward_zero_and_ignore_clock_changes(spark):
     ends = ["2024-04-06 11:58:30", "2024-04-06 11:59:01", "2024-04-06 12:01:59", "2024-04-07 12:00:00", None]
-    raw = raw_of(spark, [(number, "sleep", "2024-05-01", "2024-04-06 12:00", end, 4) for number, end in enumerate(ends)])
+    raw = raw_of(spark, [(who, "sleep", "2024-05-01", "2024-04-06 12:00", end, 4) for who, end in enumerate(ends)])
     durations = [hours for _, hours in rows_in(staged_points(raw), "subject_id", "duration_hours")]
     assert durations == [-1 / 60, 0, 1 / 60, 24, None]
 
@@ -69,7 +69,10 @@ def test_sleep_stage_report(staged):
 
 
 def test_a_pulse_on_the_boundary_belongs_to_the_stage_that_begins(staged):
-    assert rows_in(heart.by_sleep_stage(staged)) == [(1, "2024-01-01", "light", 70, 2), (1, "2024-01-02", "deep", 52, 1)]
+    assert rows_in(heart.by_sleep_stage(staged)) == [
+        (1, "2024-01-01", "light", 70, 2),
+        (1, "2024-01-02", "deep", 52, 1),
+    ]
 
 
 def test_exactly_the_goal_meets_it(staged):
@@ -90,8 +93,8 @@ def test_a_walk_loses_the_half_that_a_later_point_also_covers(staged):
 
 
 def test_a_burst_of_readings_weighs_no_more_than_its_time(spark):
-    readings = {"10:00": 60, "10:57": 140, "10:58": 140, "10:59": 140, "11:00": 60, "15:00": 60}
-    raw = raw_of(spark, [(1, "heart_rate", "2024-01-02", f"2024-01-01 {at}", None, bpm) for at, bpm in readings.items()])
+    pulses = {"10:00": 60, "10:57": 140, "10:58": 140, "10:59": 140, "11:00": 60, "15:00": 60}
+    raw = raw_of(spark, [(1, "heart_rate", "2024-01-02", f"2024-01-01 {at}", None, bpm) for at, bpm in pulses.items()])
     assert rows_in(heart.zone_minutes(raw)) == [(1, "2024-01-01", 60, 64, 57, 0, 0, 3)]
 
 

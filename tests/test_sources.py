@@ -48,8 +48,9 @@ def test_a_bad_point_is_rejected_with_its_content_and_spares_its_neighbours(spar
     bad = [{"value": []}, POINT | {"endTimeNanos": str(2**63)}, POINT | {"value": []}]
     points = decode(spark, *bad, POINT)
     assert rows_in(accepted(points), "point_index") == [(3,)]
-    found = [(reason, json.loads(text)) for _, reason, text in rows_in(rejected(points), "point_index", "reason", "content")]
-    assert found == list(zip(["bad_start", "bad_end", "no_value"], bad))
+    found = rows_in(rejected(points), "point_index", "reason", "content")
+    assert [reason for _, reason, _ in found] == ["bad_start", "bad_end", "no_value"]
+    assert [json.loads(content) for *_, content in found] == bad
 
 
 def test_no_point_is_salvaged_from_a_body_that_is_cut_off_anywhere(spark):
@@ -145,7 +146,8 @@ def test_a_lookup_with_swapped_columns_is_refused(spark, tmp_path):
 def test_the_archive_opens_only_the_wanted_metrics_and_months(spark, tmp_path):
     starts = ["2023-12-31 23:59:59", "2024-01-01", "2024-01-20", "2024-03-31 23:59:59", "2024-04-01", None]
     metrics = ["steps", "Steps", "a/b*[c]{d}%"]
-    write_archive(raw_of(spark, [(1, name, "2024-05-01", at, at, 1) for name in metrics for at in starts]), f"{tmp_path}/a")
+    raw = raw_of(spark, [(1, name, "2024-05-01", at, at, 1) for name in metrics for at in starts])
+    write_archive(raw, f"{tmp_path}/a")
     for metric in ("steps", "a/b*[c]{d}%"):
         rows = read_archive(spark, f"{tmp_path}/a", [metric, "sleep"], RunWindow.between("2024-01-15", "2024-04-01"))
         assert rows_in(rows, "data_type", "file_month") == [(metric, "2024-01"), (metric, "2024-03")]

@@ -71,9 +71,9 @@ def test_replacing_part_of_a_day_keeps_the_rest_and_does_not_touch_other_days(sp
 
 def test_a_replacement_that_fails_changes_nothing(staging):
     before = rows_in(staging.read())
-    failing = staging.read().withColumn("value", F.when(F.col("value") == 700, F.raise_error(F.lit("lost"))).otherwise(1))
-    with pytest.raises(Exception, match="lost"):
-        staging.rewrite_days(ALL_TIME, failing)
+    failing = F.when(F.col("value") == 700, F.raise_error(F.lit("power cut"))).otherwise(1)
+    with pytest.raises(Exception, match="power cut"):
+        staging.rewrite_days(ALL_TIME, staging.read().withColumn("value", failing))
     assert rows_in(staging.read()) == before
 
 
