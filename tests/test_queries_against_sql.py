@@ -35,7 +35,7 @@ STATEMENTS = {
     plans.late_data_sweep: plans_sql.DAILY_AROUND_SWEEP,
     plans.refresh_changed_days: plans_sql.ALL_REPORTS,
     plans.refresh_after_stop: plans_sql.DAILY_FROM_RESPONSES,
-    plans.refresh_late_syncing_metrics: plans_sql.DAILY_AFTER_HEART_RATE_AND_SLEEP,
+    plans.refresh_selected_metrics: plans_sql.DAILY_AFTER_HEART_RATE_AND_SLEEP,
     plans.refresh_requested_windows: plans_sql.POINTS_AFTER_REQUESTS,
     plans.publish_checked_report: plans_sql.DAILY_OF_PASSING_POINTS,
     warehouse.replace_staging_interval: warehouse_sql.STAGING_AFTER_REPLACEMENTS,
