@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pulselake.operators.components import connected_components
+from pulselake.operators.skew import over_group
 from pulselake.sources.catalogs import catalog_entries, parse_catalogs, sources_of_type
 from pulselake.sources.feeds import Feed, is_from
 
@@ -37,15 +38,11 @@ def device_groups(catalogs: DataFrame) -> DataFrame:
     """Each account's group: all accounts that a chain of shared devices links it to, named by the least."""
     uses = catalog_entries(catalogs).where(F.col("device_uid") != "").select("subject_id", "device_uid").distinct()
     # Linking a device's users to one of them connects them as well as linking every pair would.
-    first_users = uses.groupBy("device_uid").agg(F.min("subject_id").alias("first_user"))
-    followers = connected_components(uses.join(first_users, "device_uid").select("subject_id", "first_user"))
-    followers = followers.toDF("subject_id", "group_id")
-    sizes = followers.groupBy("group_id").agg((F.count("*") + 1).alias("group_size"))
-    return (
+    links = over_group(uses, "device_uid", "subject_id", "first_user", F.min, F.col("subject_id")).drop("device_uid")
+    members = (
         catalogs.select("subject_id")
         .distinct()
-        .join(followers, "subject_id", "left")
+        .join(connected_components(links).toDF("subject_id", "group_id"), "subject_id", "left")
         .withColumn("group_id", F.coalesce("group_id", "subject_id"))
-        .join(sizes, "group_id", "left")
-        .select("subject_id", "group_id", F.coalesce("group_size", F.lit(1)).alias("group_size"))
     )
+    return over_group(members, "group_id", "subject_id", "group_size", F.sum, F.lit(1))

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from pulselake.functions.points import is_any_metric, start_date
 from pulselake.functions.times import DAY, HOUR, MINUTE, elapsed_micros, micros, utc_date
 from pulselake.metrics import DEFAULT_METRICS, POINT_KEY, SERIES_KEY, VERSION_ORDER
-from pulselake.operators.lookups import attach
 from pulselake.operators.ranking import holds_percentile, percentile, rank_bands, rank_within_bands
+from pulselake.operators.skew import attach
 from pulselake.periods import RunWindow
 
 

@@ -1,7 +1,7 @@
 """How points change from one extraction to the next, and where they contradict or overlap each other.
 
-Rows are reduced to one per point and extraction before any window, so a point that was loaded a
-million times weighs no more than the runs that fetched it.
+Copies are folded together before any window, so a row that was loaded a million times weighs no
+more than one.
 """
 
 from __future__ import annotations
@@ -23,28 +23,23 @@ def _per_extraction(raw: DataFrame) -> DataFrame:
 
 
 def conflicts(raw: DataFrame) -> DataFrame:
-    """The points whose newest extraction holds differing rows, so that only the tie-break picks one.
-
-    The greatest and least content of that extraction reveal a conflict in one aggregation. Only the
-    few points that have one go on to have their variants counted.
-    """
-    content = F.struct(*_CONTENT).alias("content")
-    disputed = (
+    """The points whose newest extraction holds differing rows, so that only the tie-break picks one."""
+    newest_first = Window.partitionBy(*POINT_KEY).orderBy(F.desc("extracted_at"))
+    kept = F.max(F.struct(*_CONTENT))
+    return (
         raw.where(F.col("start_time").isNotNull())
+        .groupBy(*POINT_KEY, "extracted_at", *_CONTENT)
+        .count()
+        .withColumn("age", F.rank().over(newest_first))
+        .where(F.col("age") == 1)
         .groupBy(*POINT_KEY)
         .agg(
-            F.max(F.struct("extracted_at", content)).alias("kept"),
-            F.min(F.struct(-F.unix_micros("extracted_at"), content)).alias("least"),
+            F.max("extracted_at").alias("extracted_at"),
+            F.sum("count").alias("tied_rows"),
+            F.count("*").alias("variants"),
+            *(kept[name].alias(f"kept_{name}") for name in _CONTENT),
         )
-        .where(F.col("kept.content") != F.col("least.content"))
-        .select(*POINT_KEY, "kept.extracted_at", F.col("kept.content").alias("kept"))
-    )
-    return (
-        raw.join(disputed, [*POINT_KEY, "extracted_at"])
-        .groupBy(*POINT_KEY, "extracted_at", "kept")
-        .agg(F.count("*").alias("tied_rows"), F.count_distinct(content).alias("variants"))
-        .withColumns({f"kept_{name}": F.col("kept")[name] for name in _CONTENT})
-        .drop("kept")
+        .where(F.col("variants") > 1)
     )
 
 

@@ -39,11 +39,6 @@ def slot_start(number: Column, width: timedelta) -> Column:
     return F.timestamp_seconds(number.cast("long") * (width // SECOND))
 
 
-def slots_touched(start: Column | str, end: Column | str, width: timedelta) -> Column:
-    """The numbers of all slots that the non-empty half-open span from ``start`` to ``end`` reaches."""
-    return F.sequence(slot(start, width), slot(shifted(end, -MICROSECOND), width))
-
-
 def utc_date(instant: Column | str) -> Column:
     return F.date_from_unix_date(slot(instant, DAY).cast("int"))
 

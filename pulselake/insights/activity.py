@@ -13,6 +13,7 @@ from pulselake.operators.ranking import rank_bands, rank_within_bands
 from pulselake.operators.reports import daily_steps, weekly_metrics
 from pulselake.operators.running import running
 from pulselake.operators.spans import owned_pieces
+from pulselake.session import materialize
 
 SEDENTARY_BELOW_STEPS = 5_000
 
@@ -96,7 +97,8 @@ def weekly_ranks(points: DataFrame) -> DataFrame:
     A week holds every account, so it is ranked band by band and never sorted in one task.
     """
     week = ["week_start"]
-    totals = (
+    # Totals are matched by value below, and a sum of doubles may differ in its last digit if recomputed.
+    totals = materialize(
         weekly_metrics(points.where(is_metric(STEPS)))
         .select("subject_id", "week_start", F.col("metric_value").alias("steps"))
         .where(F.col("steps").isNotNull())

@@ -9,7 +9,7 @@ from pulselake.functions.points import has_length, is_any_metric, is_metric, is_
 from pulselake.functions.times import HOUR, dates_touched, elapsed_micros, micros, midnight, utc_date, utc_hour
 from pulselake.functions.zones import DEFAULT_ZONE, wall_clock, zone_or_default
 from pulselake.metrics import HEART_RATE, SLEEP, STEPS
-from pulselake.operators.lookups import attach
+from pulselake.operators.skew import attach
 
 
 def split_at_midnight(points: DataFrame) -> DataFrame:

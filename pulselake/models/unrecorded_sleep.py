@@ -48,6 +48,9 @@ _MAX_SLEEPING_PULSE = 0.87
 # It takes about a week of walks to see in which hours a person takes none.
 _MIN_WALKS = 40
 
+# What is added up over a stretch: its restful quarter hours, those of them with a pulse, and those pulses.
+_TOTALS = ("quarters", "pulses", "bpm")
+
 
 def unrecorded_sleep(points: DataFrame) -> DataFrame:
     """The restful stretches of at least three hours that overlap no recorded night.
@@ -61,8 +64,8 @@ def unrecorded_sleep(points: DataFrame) -> DataFrame:
     return (
         stretches.withColumn("date", F.explode(dates_touched("start_time", "end_time")))
         .join(recorded, ["subject_id", "date"], "left")
-        .groupBy(*stretches.columns)
-        .agg(F.count_if(overlaps).alias("recorded_nights"))
+        .groupBy("subject_id", "start_time", "end_time")
+        .agg(F.count_if(overlaps).alias("recorded_nights"), *(F.max(name).alias(name) for name in _TOTALS))
         .where(F.col("recorded_nights") == 0)
         .select(
             "subject_id",
@@ -76,7 +79,7 @@ def unrecorded_sleep(points: DataFrame) -> DataFrame:
 
 
 def _restful_stretches(points: DataFrame) -> DataFrame:
-    """Restful quarter hours joined across short interruptions, with their counts and summed ``bpm``."""
+    """Restful quarter hours joined across short interruptions."""
     walks = materialize(_walking_quarters(points))
     verdicts = (
         _pulse_quarters(points)
@@ -92,7 +95,7 @@ def _restful_stretches(points: DataFrame) -> DataFrame:
         .withColumn("quarters", F.lit(1))
     )
     return (
-        merge_spans(restful, _MAX_INTERRUPTION, ["quarters", "pulses", "bpm"])
+        merge_spans(restful, _MAX_INTERRUPTION, _TOTALS)
         .where(elapsed_micros() >= micros(MIN_SLEEP))
         .where(F.col("quarters") * micros(QUARTER) >= _MIN_RESTFUL_SHARE * elapsed_micros())
     )

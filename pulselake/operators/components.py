@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pulselake.operators.skew import over_group
 from pulselake.session import materialize
 
 
@@ -18,32 +19,35 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     Nodes that are the least of their component get no row.
     """
-    one, other = links.columns
-    edges = links.select(F.greatest(one, other).alias("high"), F.least(one, other).alias("low"))
-    edges = materialize(edges.where(F.col("high") != F.col("low")).distinct())
+    edges = materialize(_as_edges(links))
     while not _only_stars(edges):
         edges = materialize(_small_star(_large_star(edges)))
     return edges.toDF("node", "least")
 
 
-def _least_neighbours(edges: DataFrame) -> DataFrame:
-    return edges.groupBy("high").agg(F.min("low").alias("least"))
+def _as_edges(pairs: DataFrame) -> DataFrame:
+    """Each link between two different nodes once, as ``high, low``."""
+    links = pairs.toDF("one", "other").where(F.col("one") != F.col("other"))
+    return links.select(F.greatest("one", "other").alias("high"), F.least("one", "other").alias("low")).distinct()
+
+
+def _both_ends(edges: DataFrame) -> DataFrame:
+    return edges.select(F.stack(F.lit(2), "high", "low", "low", "high").alias("node", "neighbour"))
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Link every node's greater neighbours to the least of itself and its neighbours."""
-    onward = _least_neighbours(edges).withColumnRenamed("high", "low")
-    return edges.join(onward, "low", "left").select("high", F.coalesce("least", "low").alias("low")).distinct()
+    ends = over_group(_both_ends(edges), "node", "neighbour", "least", F.min, F.least("node", "neighbour"))
+    return _as_edges(ends.where(F.col("neighbour") > F.col("node")).select("neighbour", "least"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Link every node and its smaller neighbours to the least of those."""
     relinked = F.when(F.col("low") == F.col("least"), F.col("high")).otherwise(F.col("low"))
-    return edges.join(_least_neighbours(edges), "high").select(relinked, "least").toDF("high", "low").distinct()
+    return _as_edges(over_group(edges, "high", "low", "least", F.min, F.col("low")).select(relinked, "least"))
 
 
 def _only_stars(edges: DataFrame) -> bool:
     """Whether every node that has a smaller neighbour has no other neighbour."""
-    ends = edges.select(F.posexplode(F.array("low", "high")).alias("is_high", "node"))
-    degrees = ends.groupBy("node").agg(F.max("is_high").alias("is_high"), F.count("*").alias("degree"))
-    return degrees.where((F.col("is_high") == 1) & (F.col("degree") > 1)).isEmpty()
+    nodes = _both_ends(edges).groupBy("node").agg(F.min("neighbour").alias("least"), F.count("*").alias("degree"))
+    return nodes.where((F.col("least") < F.col("node")) & (F.col("degree") > 1)).isEmpty()

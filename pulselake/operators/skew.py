@@ -1,12 +1,17 @@
-"""Attach a lookup to rows among which one key may be far more common than the rest."""
+"""Give rows something that belongs to their key, where one key may be far more common than the rest."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 BROADCAST_LIMIT_BYTES = 128 * 2**20
-SALTS = 64
+
+# A lookup is copied once per salt. A group gets only the salts that its rows have, so it can afford more.
+LOOKUP_SALTS = 64
+GROUP_SALTS = 4096
 
 
 def _size_as_text(rows: DataFrame) -> int:
@@ -29,6 +34,19 @@ def attach(
     """
     if _size_as_text(lookup) <= broadcast_limit:
         return rows.join(F.broadcast(lookup), key, "left")
-    salted = rows.withColumn("_salt", F.pmod(F.hash(spread_by), SALTS))
-    copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    salted = rows.withColumn("_salt", F.pmod(F.hash(spread_by), LOOKUP_SALTS))
+    copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(LOOKUP_SALTS - 1))))
     return salted.join(copies.hint("merge"), [key, "_salt"], "left").drop("_salt")
+
+
+def over_group(
+    rows: DataFrame, key: str, spread_by: str, name: str, combine: Callable[[str], Column], value: Column
+) -> DataFrame:
+    """Add ``name``: ``value`` combined, by ``F.min``, ``F.max`` or ``F.sum``, over all rows of the same ``key``.
+
+    This is what a window over the non-null ``key`` gives, but only one row per salt of a group ever meets.
+    """
+    salted = rows.withColumn("_salt", F.pmod(F.hash(spread_by), GROUP_SALTS))
+    parts = salted.withColumn(name, value).groupBy(key, "_salt").agg(combine(name).alias(name))
+    wholes = parts.withColumn(name, combine(name).over(Window.partitionBy(key)))
+    return salted.join(wholes, [key, "_salt"]).select(*rows.columns, name)

@@ -7,15 +7,22 @@ another or with samples, so deep overlaps cost no more than a sort.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import timedelta
+from datetime import UTC, datetime, timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pulselake.functions.times import elapsed_micros, micros, slot, slots_touched
+from pulselake.functions.times import MICROSECOND, elapsed_micros, micros, shifted, slot
 from pulselake.operators.running import SLICE
 from pulselake.operators.sweep import sweep_batches
 
+# All time from here on is one slice, so that a span with a placeholder for an end is not cut up for millennia.
+_FAR_FUTURE = datetime(2100, 1, 1, tzinfo=UTC)
+
+
+def _slice_of(instant: Column | str, width: timedelta) -> Column:
+    return slot(F.least(instant, F.lit(_FAR_FUTURE)), width)
+
 
 def merge_spans(
     spans: DataFrame, gap: timedelta, sums: Sequence[str] = (), width: timedelta = SLICE
@@ -51,12 +58,14 @@ def owned_pieces(spans: DataFrame, label: str, width: timedelta = SLICE) -> Data
     Returns pieces that never overlap or leave their slice: ``subject_id, start_time, end_time`` and
     the owning span's ``span_start`` and ``label``. A subject's spans must start at different times.
     """
+    slices = F.sequence(_slice_of("start_time", width), _slice_of(shifted("end_time", -MICROSECOND), width))
     slice_start = F.col("_slice") * micros(width)
-    clipped = spans.withColumn("_slice", F.explode(slots_touched("start_time", "end_time", width))).select(
+    slice_end = F.when(F.col("_slice") < slot(F.lit(_FAR_FUTURE), width), slice_start + micros(width))
+    clipped = spans.withColumn("_slice", F.explode(slices)).select(
         "subject_id",
         "_slice",
         F.greatest(F.unix_micros("start_time"), slice_start).alias("_from"),
-        F.least(F.unix_micros("end_time"), slice_start + micros(width)).alias("_until"),
+        F.least(F.unix_micros("end_time"), slice_end).alias("_until"),
         F.unix_micros("start_time").alias("_started"),
         label,
     )
@@ -86,7 +95,7 @@ def match_covering_span(
         "subject_id", "start_time", F.struct("end_time", "span_start", label).alias("_piece")
     )
     so_far = (
-        Window.partitionBy("subject_id", slot("start_time", width))
+        Window.partitionBy("subject_id", _slice_of("start_time", width))
         .orderBy("start_time", F.asc_nulls_first("_is_sample"))
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )

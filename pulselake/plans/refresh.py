@@ -117,6 +117,8 @@ def refresh(
 
 def bootstrap(warehouse: Warehouse, raw: DataFrame) -> Warehouse:
     """Fill an empty warehouse from a raw log that was kept elsewhere."""
+    if warehouse[RAW].days():
+        raise ValueError(f"the warehouse at {warehouse.root} already has a raw log")
     run_together(
         warehouse.spark,
         lambda: warehouse[RAW].append(raw),

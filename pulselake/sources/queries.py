@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from pulselake import schemas
 from pulselake.metrics import SERIES_KEY, SLEEP, STEPS
-from pulselake.operators.lookups import attach
+from pulselake.operators.skew import attach
 from pulselake.periods import RunWindow
 from pulselake.session import scratch_folder
 from pulselake.sources.archive import read_archive, write_archive

@@ -7,7 +7,9 @@ changed, and runs the batch computation on just those. Frames of ``subject_id, d
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import replace
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,7 +24,7 @@ from pulselake.metrics import DAILY_STEP_GOAL, HEART_RATE, SLEEP, STEPS
 from pulselake.operators.frames import days_of, stack
 from pulselake.operators.staging import current_points
 from pulselake.periods import DaySet
-from pulselake.session import cached, run_together
+from pulselake.session import cached
 from pulselake.streaming.runner import for_each_batch
 from pulselake.warehouse.layout import RAW, Warehouse
 from pulselake.warehouse.table import Table, TableSpec
@@ -49,52 +51,49 @@ STAGE_HEART_RATE = TableSpec(
     key=(*_PERSON_DAY, "sleep_stage"),
 )
 
-# The sleep segments that cross midnight, listed under every date that they reach.
-_OVERNIGHT_INDEX = TableSpec(
-    "stage_heart_rate_overnight", "subject_id BIGINT, first_date DATE, last_date DATE, date DATE", "date"
+# The few sleep segments that cross midnight, so that finding them takes no scan of all points.
+_OVERNIGHT = TableSpec(
+    "stage_heart_rate_overnight", "subject_id BIGINT, start_time TIMESTAMP, end_time TIMESTAMP, month DATE", "month"
 )
 
 
 def track_step_goal(raw: DataFrame, warehouse: Warehouse, goal: int = DAILY_STEP_GOAL) -> DataStreamWriter:
     """Keep the days that meet ``goal`` and when they did. A revision may move that time or withdraw the day."""
-    log, table = _input_log(warehouse, GOALS_REACHED), warehouse[GOALS_REACHED]
 
-    def apply(batch: DataFrame) -> None:
-        log.append(batch)
-        with cached(_person_days(batch)) as changed:
+    def update(arrived: DataFrame, log: Table) -> None:
+        with cached(_person_days(arrived)) as changed:
             days = days_of(changed, F.col("date"))
-            replace_keys(table, changed, goal_reached(_points_on(log, changed, days), goal), days)
+            replace_keys(warehouse[GOALS_REACHED], changed, goal_reached(_points_on(log, changed, days), goal), days)
 
-    return for_each_batch(_placed(raw, [STEPS]), warehouse, GOALS_REACHED.name, apply)
+    return _track(raw, warehouse, GOALS_REACHED, [STEPS], update)
 
 
 def track_nights(raw: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     """Keep each person's nights. A late segment may join two, and a revised one may split a night."""
-    log, table = _input_log(warehouse, NIGHTS), warehouse[NIGHTS]
+    table = warehouse[NIGHTS]
 
-    def apply(batch: DataFrame) -> None:
-        log.append(batch)
-        with cached(_stretches_to_redo(batch, table)) as stretches:
+    def update(arrived: DataFrame, log: Table) -> None:
+        with cached(_stretches_to_redo(arrived, table.read(), log.days()[-1])) as stretches:
             days = days_of(stretches, F.col("date"))
             segments = current_points(_mark_redone(log.read(days), "start_time", stretches).where("redo"))
             kept = _mark_redone(table.read(days), "night_start", stretches).where(~F.col("redo"))
             content = stack(rows.select(*table.schema.names) for rows in (kept, nights(segments)))
             table.rewrite_days(days, table.spread(content))
 
-    return for_each_batch(_placed(raw, [SLEEP]), warehouse, NIGHTS.name, apply)
+    return _track(raw, warehouse, NIGHTS, [SLEEP], update)
 
 
-def _stretches_to_redo(batch: DataFrame, table: Table) -> DataFrame:
+def _stretches_to_redo(arrived: DataFrame, stored: DataFrame, last_day: date) -> DataFrame:
     """Per person and day, the ``first`` and ``last`` instant of what must be grouped into nights anew.
 
-    That is each whole day within a night's gap of a changed segment, and every stored night that
+    That is each whole day within a night's gap of a changed segment, and every ``stored`` night that
     reaches such a day, for all of its length. No other night can gain or lose a segment.
     """
-    reach = _each_date(shifted("start_time", -NIGHT_GAP), shifted(F.greatest("start_time", "end_time"), NIGHT_GAP))
-    near = batch.select("subject_id", reach).distinct()
+    reach = shifted("start_time", -NIGHT_GAP), shifted(F.greatest("start_time", "end_time"), NIGHT_GAP)
+    near = arrived.select("subject_id", _each_date(*reach, last_day)).distinct()
     # Nights have no longest length, so all are searched; the files' ranges of times rule out most.
-    stored = table.read().where(days_of(near, F.col("date")).meets(F.col("night_start"), F.col("night_end")))
-    night_dates = _each_date("night_start", "night_end")
+    stored = stored.where(days_of(near, F.col("date")).meets(F.col("night_start"), F.col("night_end")))
+    night_dates = _each_date("night_start", "night_end", last_day)
     reopened = stored.select("*", night_dates).join(near, _PERSON_DAY, "left_semi").drop("date").distinct()
     whole_days = near.select("*", midnight("date"), shifted(midnight(F.date_add("date", 1)), -MICROSECOND))
     return (
@@ -113,65 +112,70 @@ def _mark_redone(rows: DataFrame, start: str, stretches: DataFrame) -> DataFrame
 
 def track_heart_rate_by_stage(raw: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     """Keep the mean heart rate per person, day and sleep stage, whichever side arrives or changes first."""
-    log, table = _input_log(warehouse, STAGE_HEART_RATE), warehouse[STAGE_HEART_RATE]
-    index = warehouse[_OVERNIGHT_INDEX]
+    overnight = warehouse[_OVERNIGHT]
 
-    def apply(batch: DataFrame) -> None:
-        run_together(warehouse.spark, lambda: log.append(batch), lambda: index.append(_overnight(batch)))
-        with cached(_person_days(batch)) as changed, cached(_days_needed(changed, index)) as needed:
+    def update(arrived: DataFrame, log: Table) -> None:
+        crossing = arrived.where(is_segment() & (utc_date("start_time") < utc_date("end_time")))
+        overnight.append(crossing.withColumn("month", F.trunc(start_date(), "month")))
+        with cached(_days_needed(_person_days(arrived), overnight.read(), log.days()[-1])) as needed:
             rows = by_sleep_stage(_points_on(log, needed, days_of(needed, F.col("date"))))
             reopened = needed.where("reopened").select(*_PERSON_DAY)
             days = days_of(reopened, F.col("date"))
-            replace_keys(table, reopened, rows.join(reopened, _PERSON_DAY, "left_semi"), days)
+            replace_keys(warehouse[STAGE_HEART_RATE], reopened, rows.join(reopened, _PERSON_DAY, "left_semi"), days)
 
-    return for_each_batch(_placed(raw, [HEART_RATE, SLEEP]), warehouse, STAGE_HEART_RATE.name, apply)
+    return _track(raw, warehouse, STAGE_HEART_RATE, [HEART_RATE, SLEEP], update)
 
 
-def _overnight(batch: DataFrame) -> DataFrame:
-    """The rows that a batch adds to the index of segments that cross midnight."""
-    return (
-        batch.where(is_segment())
-        .select("subject_id", utc_date("start_time").alias("first_date"), utc_date("end_time").alias("last_date"))
-        .where(F.col("first_date") < F.col("last_date"))
-        .distinct()
-        .withColumn("date", F.explode(F.sequence("first_date", "last_date")))
-    )
-
-
-def _days_needed(changed: DataFrame, index: Table) -> DataFrame:
+def _days_needed(changed: DataFrame, overnight: DataFrame, last_day: date) -> DataFrame:
     """The people's days to read, and for each whether its own rows are ``reopened``.
 
     A day's rows depend on the days that its segments run into. So a change also reopens each earlier
     day with a segment that reaches it, and a reopened day needs all the days that it reaches.
     """
+    segment_dates = _each_date("start_time", "end_time", last_day)
     return (
-        index.read(days_of(changed, F.col("date")))
+        overnight.where(days_of(changed, F.col("date")).meets(F.col("start_time"), F.col("end_time")))
+        .select("*", segment_dates)
         .join(changed, _PERSON_DAY, "left_semi")
         .drop("date")
         .distinct()
-        .withColumn("date", F.explode(F.sequence("first_date", "last_date")))
-        .select(*_PERSON_DAY, (F.col("date") == F.col("first_date")).alias("reopened"))
+        .select("*", segment_dates)
+        .select(*_PERSON_DAY, (F.col("date") == utc_date("start_time")).alias("reopened"))
         .union(changed.select("*", F.lit(True)))
         .groupBy(*_PERSON_DAY)
         .agg(F.bool_or("reopened").alias("reopened"))
     )
 
 
-def _placed(raw: DataFrame, metrics: list[str]) -> DataFrame:
-    return raw.where(is_any_metric(metrics) & F.col("start_time").isNotNull())
+def _track(
+    raw: DataFrame,
+    warehouse: Warehouse,
+    result: TableSpec,
+    metrics: list[str],
+    update: Callable[[DataFrame, Table], None],
+) -> DataStreamWriter:
+    """Log each batch's newest versions of ``metrics``, then call ``update`` with those and the log.
 
+    A replayed batch only adds copies to the log, which change no current point.
+    """
+    log = warehouse[replace(RAW, name=f"{result.name}_input")]
+
+    def apply(batch: DataFrame) -> None:
+        with cached(current_points(batch)) as arrived:
+            log.append(arrived)
+            if log.days():
+                update(arrived, log)
 
-def _person_days(rows: DataFrame) -> DataFrame:
-    return rows.select("subject_id", start_date()).distinct()
+    return for_each_batch(raw.where(is_any_metric(metrics)), warehouse, result.name, apply)
 
 
-def _each_date(first: Column | str, last: Column | str) -> Column:
-    return F.explode(F.sequence(utc_date(first), utc_date(last))).alias("date")
+def _person_days(points: DataFrame) -> DataFrame:
+    return points.select("subject_id", start_date()).distinct()
 
 
-def _input_log(warehouse: Warehouse, result: TableSpec) -> Table:
-    """The raw rows that the job behind ``result`` has seen. Replayed rows are just further copies."""
-    return warehouse[replace(RAW, name=f"{result.name}_input")]
+def _each_date(first: Column | str, last: Column | str, last_day: date) -> Column:
+    """A row per ``date`` between two instants. No point starts after ``last_day``, so later ones are left out."""
+    return F.explode(F.sequence(utc_date(first), F.least(utc_date(last), F.lit(last_day)))).alias("date")
 
 
 def _points_on(log: Table, person_days: DataFrame, days: DaySet) -> DataFrame:

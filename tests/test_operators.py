@@ -7,14 +7,15 @@ import numpy as np
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from pulselake.diagnostics.versions import restatements
 from pulselake.functions.times import DAY, MINUTE, elapsed_minutes
 from pulselake.operators.components import connected_components
-from pulselake.operators.lookups import attach
 from pulselake.operators.ranking import holds_percentile, percentile, rank_bands, rank_values, rank_within_bands
 from pulselake.operators.running import running
+from pulselake.operators.skew import attach, over_group
 from pulselake.operators.spans import match_covering_span, merge_spans, owned_pieces
 from pulselake.operators.sweep import sweep
 from tests.comparing import assert_same_rows
@@ -95,6 +96,16 @@ def test_a_slice_of_deeply_nested_spans_may_fill_many_batches(spark):
     assert rows_in(owned_pieces(nested, "id").groupBy("id").agg(owned).groupBy("micros").count()) == [(2, depth)]
 
 
+def test_a_span_without_a_real_end_is_not_sliced_for_millennia(spark):
+    open_ended = raw_of(spark, [(1, "sleep", "2024-01-01", "2099-12-31", "9999-12-31", 4)])
+    assert rows_in(owned_pieces(open_ended, "value", DAY), "start_time", "end_time") == [
+        ("2099-12-31 00:00:00", "2100-01-01 00:00:00"),
+        ("2100-01-01 00:00:00", "9999-12-31 00:00:00"),
+    ]
+    sample = raw_of(spark, [(1, "heart_rate", "2024-01-01", "2500-01-01", None, None)]).drop("value")
+    assert rows_in(match_covering_span(sample, open_ended, "value"), "value") == [(4,)]
+
+
 @given(st.dictionaries(st.integers(0, 30), st.integers(1, 30)))
 def test_the_sweep_lists_every_covered_instant_once_and_in_order(lengths):
     spans = [(0, start, start + length) for start, length in sorted(lengths.items())]
@@ -128,6 +139,12 @@ def test_a_lookup_too_large_to_broadcast_gives_the_same_rows(spark, capsys):
         assert_same_rows(attached, rows.join(lookup, "key", "left"))
 
 
+def test_a_salted_group_aggregate_equals_the_plain_window(spark):
+    rows = spark.range(9000).withColumn("key", F.least(F.floor(F.col("id") / 3), F.lit(1000)))
+    plain = rows.withColumn("total", F.sum("id").over(Window.partitionBy("key")))
+    assert_same_rows(over_group(rows, "key", "id", "total", F.sum, F.col("id")), plain)
+
+
 @pytest.mark.parametrize("seed", range(3))
 def test_components_of_a_long_chain_a_hub_and_random_links(spark, seed):
     random = Random(seed)

@@ -63,6 +63,11 @@ def test_a_full_refresh_of_one_metric_leaves_the_others_as_they_were(spark, fill
     assert rows_in(all_reports(filled).where("label IS DISTINCT FROM 'steps'")) == others
 
 
+def test_a_filled_warehouse_cannot_be_bootstrapped_again(spark, filled):
+    with pytest.raises(ValueError, match="already has a raw log"):
+        bootstrap(filled, raw_of(spark, [LATE_STEPS]))
+
+
 def test_the_changed_days_are_those_of_rows_extracted_since(spark):
     run = Run.changed_since(raw_of(spark, [*FORTNIGHT, LATE_STEPS]), "2024-01-17")
     assert sorted(map(str, run.period.days)) == ["2024-01-01", "2024-01-03"]
