@@ -158,42 +158,58 @@ def diagnose_metric(
     starts in ``window``, or ``ok``. ``latest_point`` is the last such point that was sent.
     """
     listing = F.when(F.col("feeds").isNotNull(), F.struct("listed_at", "listing_id", "feeds"))
-    offered = (
+    listings = (
         parse_catalogs(catalogs)
         .withColumn("feeds", F.array_size(sources_of_type(metric)))
-        .groupBy("subject_id")
-        .agg(F.max(listing).alias("listing"))
+        .select("subject_id", listing.alias("listing"))
     )
-    last_point, sent = F.try_element_at("recent", F.lit(-1)), ("extracted_at", "response_id")
-    summaries = materialize(
-        parse_responses(responses.where(is_from(feeds_of(feeds, [metric]))))
-        .withColumn("recent", _points_in(window))
-        .select(
-            "subject_id",
-            F.struct(*sent, has_failed().alias("failed")).alias("newest"),
-            F.when(last_point.isNotNull(), F.struct(*sent, last_point.alias("point"))).alias("latest"),
-            F.transform("recent", _start_nanos).alias("starts"),
-        )
-    )
-    answers = summaries.groupBy("subject_id").agg(F.max("newest").alias("newest"), F.max("latest").alias("latest"))
-    counts = (
-        summaries.select("subject_id", F.explode("starts").alias("start"))
-        .groupBy("subject_id")
-        .agg(F.count_distinct("start").alias("points"))
+    is_loaded = is_from(feeds_of(feeds, [metric]))
+    evidence = (
+        _answer_evidence(responses.where(is_loaded), window)
+        .unionByName(listings, allowMissingColumns=True)
+        .unionByName(responses.where(~is_loaded).select("subject_id"), allowMissingColumns=True)
     )
     status = (
         F.when(F.col("newest").isNull(), "no_response")
         .when(F.col("newest.failed"), "error")
-        .when(F.col("points").isNull(), "empty")
+        .when(F.col("points") == 0, "empty")
         .otherwise("ok")
     )
-    return offered.join(answers.join(counts, "subject_id", "left"), "subject_id", "full").select(
-        "subject_id",
-        F.coalesce("listing.feeds", F.lit(0)).cast("long").alias(f"{metric}_feeds"),
-        status.alias("status"),
-        F.coalesce("points", F.lit(0)).alias("points"),
-        _start_nanos(F.col("latest.point")).alias("latest_start_nanos"),
-        F.to_json("latest.point").alias("latest_point"),
+    return (
+        evidence.groupBy("subject_id")
+        .agg(
+            *(F.max(name).alias(name) for name in ("listing", "newest", "latest")),
+            F.count_distinct("start").alias("points"),
+        )
+        .select(
+            "subject_id",
+            F.coalesce("listing.feeds", F.lit(0)).cast("long").alias(f"{metric}_feeds"),
+            status.alias("status"),
+            "points",
+            _start_nanos(F.col("latest.point")).alias("latest_start_nanos"),
+            F.to_json("latest.point").alias("latest_point"),
+        )
+    )
+
+
+def _answer_evidence(responses: DataFrame, window: RunWindow) -> DataFrame:
+    """A row per ``start`` in ``window``, and at least one per response.
+
+    A response's last row also has its outcome as ``newest`` and its last such point as ``latest``.
+    """
+    sent = ("extracted_at", "response_id")
+    is_last = F.col("index") == F.col("found") - 1
+    return (
+        parse_responses(responses)
+        .select("subject_id", *sent, has_failed().alias("failed"), _points_in(window).alias("recent"))
+        .withColumn("found", F.array_size("recent"))
+        .select("*", F.posexplode_outer("recent").alias("index", "point"))
+        .select(
+            "subject_id",
+            _start_nanos(F.col("point")).alias("start"),
+            F.when(is_last | F.col("index").isNull(), F.struct(*sent, "failed")).alias("newest"),
+            F.when(is_last, F.struct(*sent, "point")).alias("latest"),
+        )
     )
 
 

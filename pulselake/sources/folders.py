@@ -10,27 +10,37 @@ from pyspark.sql.types import StructType
 
 
 class Folder:
-    """A folder that may not exist yet. It can be looked into but not changed."""
+    """A folder that may not exist yet. Nothing in it can be altered or removed from here."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
+        self.path = path
         self._to_path = spark._jvm.org.apache.hadoop.fs.Path
-        self._path = self._to_path(path)
-        self._file_system = self._path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+        self._root = self._to_path(path)
+        self._file_system = self._root.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
     def names(self) -> list[str]:
         """The names directly inside that Spark does not hide."""
-        if not self._file_system.exists(self._path):
+        if not self._file_system.exists(self._root):
             return []
-        names = (status.getPath().getName() for status in self._file_system.listStatus(self._path))
+        names = (status.getPath().getName() for status in self._file_system.listStatus(self._root))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
+    def names_starting(self, prefix: str) -> list[str]:
+        """The names directly inside that begin with ``prefix``, hidden or not."""
+        found = self._file_system.globStatus(self._to_path(self._root, f"{prefix}*"))
+        return [status.getPath().getName() for status in found or []]
+
     def any_file_in(self, name: str) -> str | None:
         """The relative path of one file in the subfolder ``name``, if it has any."""
-        files = self._file_system.listStatusIterator(self._to_path(self._path, name))
+        files = self._file_system.listStatusIterator(self._to_path(self._root, name))
         return f"{name}/{files.next().getPath().getName()}" if files.hasNext() else None
 
+    def mark(self, name: str) -> None:
+        """Add an empty file, unless one of that name exists."""
+        self._file_system.createNewFile(self._to_path(self._root, name))
+
     def __contains__(self, relative_path: str) -> bool:
-        return self._file_system.exists(self._to_path(self._path, relative_path))
+        return self._file_system.exists(self._to_path(self._root, relative_path))
 
 
 def read_folders(spark: SparkSession, root: str, folders: Sequence[str], columns: str) -> DataFrame:

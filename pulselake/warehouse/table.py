@@ -2,11 +2,14 @@
 
 Changes go through Spark's own writer, which swaps a partition only after every task has finished.
 A job may therefore read the days that it rewrites, and a lost executor costs a retry and no data.
-The swap is not atomic across partitions, so a table must have one writer at a time.
+The swap is not atomic across partitions, so a table must have one writer at a time. If that writer
+is killed, the next one completes a swap that had begun and ignores all other leftovers.
 """
 
 from __future__ import annotations
 
+import logging
+import secrets
 from dataclasses import dataclass
 from datetime import date
 from functools import cached_property
@@ -21,9 +24,15 @@ from pulselake.periods import ALL_TIME, Period
 from pulselake.quality.rules import Rule
 from pulselake.sources.folders import Folder, read_folders
 
+log = logging.getLogger(__name__)
+
 # Spark's name for the partition of rows whose partition column is null.
 _NO_DAY = "__HIVE_DEFAULT_PARTITION__"
 
+# Spark gathers new partitions in a hidden folder of this prefix and marks it complete before it swaps them in.
+_SWAP_FOLDER, _COMPLETE = ".spark-staging-", "_SUCCESS"
+_RECOVERED = "_RECOVERED"
+
 
 @dataclass(frozen=True)
 class TableSpec:
@@ -69,12 +78,19 @@ class Table:
     def schema(self) -> StructType:
         return StructType.fromDDL(self.spec.columns)
 
-    def read(self, period: Period = ALL_TIME) -> DataFrame:
-        """The rows in ``period``. Only the partitions that it touches are listed and opened."""
+    def read(self, period: Period = ALL_TIME, *, with_day: bool = False) -> DataFrame:
+        """The rows in ``period``. Only the partitions that it touches are listed and opened.
+
+        ``with_day`` keeps a hidden partition column, so that a later filter on it can skip days too.
+        """
         if period == ALL_TIME:
-            return self._read([self.path] if self._partitions() else [])
-        rows = self._read([self._folder(day) for day in self.days(period)])
-        return rows if period == period.whole_days() else rows.where(period.holds(self.spec.row_instant()))
+            folders = [self.path] if self._partitions() else []
+        else:
+            folders = [f"{self.path}/{self._partition(day)}" for day in self.days(period)]
+        rows = read_folders(self.spark, self.path, folders, self.spec.stored_columns)
+        if period != period.whole_days():
+            rows = rows.where(period.holds(self.spec.row_instant()))
+        return rows.select(*(self._stored_schema if with_day else self.schema).names)
 
     def stream(self, **options: str | int) -> DataFrame:
         """The rows of a table that is only appended to, as they arrive. ``options`` are the file source's."""
@@ -90,14 +106,17 @@ class Table:
     def spread(self, rows: DataFrame) -> DataFrame:
         """``rows`` with their partition column, dealt out so that a large day is written by many tasks.
 
-        Ranges of a key are even whatever the skew, and keep a person's rows side by side. A log may
-        repeat one row without end, so its days are cut by size instead.
+        Days are cut by size. Only a clustered table with a key pays for the extra pass that finds even
+        ranges, because a person's points then lie side by side and readers can sum them before a shuffle.
         """
         rows = rows.withColumn(self.spec.day, self.spec.row_day())
-        return rows.repartitionByRange(*self.spec.order) if self.spec.key else rows.hint("rebalance", self.spec.day)
+        if self.spec.key and self.spec.cluster:
+            return rows.repartitionByRange(*self.spec.order)
+        return rows.hint("rebalance", self.spec.day)
 
     def append(self, rows: DataFrame) -> None:
         """Add ``rows`` and leave the stored ones alone."""
+        self.recover()
         self._writer(self.spread(rows)).mode("append").parquet(self.path)
 
     def create(self) -> None:
@@ -107,6 +126,7 @@ class Table:
 
     def rebuild(self, rows: DataFrame) -> None:
         """Make ``rows``, which must not be read from this table, its whole content."""
+        self.recover()
         mode = "overwrite" if self._partitions() else "append"
         self._writer(self.spread(rows)).mode(mode).option("partitionOverwriteMode", "static").parquet(self.path)
 
@@ -116,6 +136,7 @@ class Table:
         The period may begin or end within a day, and ``rows`` may be empty. All other rows stay;
         those that share a day with the period are copied over without a shuffle.
         """
+        self.recover()
         in_scope = period.holds(self.spec.row_instant())
         if only is not None:
             in_scope &= only.eqNullSafe(True)
@@ -124,37 +145,61 @@ class Table:
         self.rewrite_days(days, self.spread(rows.where(in_scope)), *kept)
 
     def rewrite_days(self, days: Period, *parts: DataFrame) -> None:
-        """Make ``parts`` the whole content of ``days``. They must lie in those days and be :meth:`spread`."""
-        folder = Folder(self.spark, self.path)
-        old_files = {day: folder.any_file_in(f"{self.spec.day}={day}") for day in self.days(days)}
-        writer = self._writer(*parts).option("partitionOverwriteMode", "dynamic")
-        writer.mode("overwrite" if old_files else "append").parquet(self.path)
+        """Make ``parts`` the whole content of ``days``. They must lie in those days and be :meth:`spread`.
+
+        Call :meth:`recover` first, before reading any stored rows that go into ``parts``.
+        """
+        old_files = {day: self._folder.any_file_in(self._partition(day)) for day in self.days(days)}
+        self._writer(*parts).mode("overwrite" if old_files else "append").parquet(self.path)
         # A dynamic overwrite passes over the days that receive no rows, so their old files are still there.
         for day, old_file in old_files.items():
-            if old_file and old_file in folder:
+            if old_file and old_file in self._folder:
                 self._write_no_rows(day, "overwrite")
 
+    def recover(self) -> None:
+        """Complete the swap of a writer that was killed, as it may have removed a day without replacing it."""
+        for name in self._folder.names_starting(_SWAP_FOLDER):
+            swap = Folder(self.spark, f"{self.path}/{name}")
+            if _COMPLETE in swap and _RECOVERED not in swap:
+                log.warning("completing the interrupted write %s", swap.path)
+                waiting = [f"{swap.path}/{partition}" for partition in swap.names()]
+                rows = read_folders(self.spark, swap.path, waiting, self.spec.stored_columns)
+                self._writer(rows).mode("overwrite").parquet(self.path)
+                swap.mark(_RECOVERED)
+
+    @cached_property
+    def _folder(self) -> Folder:
+        return Folder(self.spark, self.path)
+
+    @cached_property
+    def _stored_schema(self) -> StructType:
+        return StructType.fromDDL(self.spec.stored_columns)
+
+    def _partition(self, day: date | str) -> str:
+        return f"{self.spec.day}={day}"
+
     def _partitions(self) -> list[str]:
         """The partition values. Refuses a folder that holds anything else, so that none is overwritten."""
-        prefix = f"{self.spec.day}="
-        names = Folder(self.spark, self.path).names()
+        prefix, names = self._partition(""), self._folder.names()
         if foreign := [name for name in names if not name.startswith(prefix)]:
             raise ValueError(f"{self.path} is not a table partitioned by {self.spec.day}: it holds {foreign[0]}")
         return [name.removeprefix(prefix) for name in names]
 
-    def _folder(self, day: date | str) -> str:
-        return f"{self.path}/{self.spec.day}={day}"
-
-    def _read(self, folders: list[str]) -> DataFrame:
-        return read_folders(self.spark, self.path, folders, self.spec.stored_columns).select(*self.schema.names)
-
     def _write_no_rows(self, day: date | str, mode: str) -> None:
-        self._read([]).drop(self.spec.day).write.mode(mode).parquet(self._folder(day))
+        no_rows = read_folders(self.spark, self.path, [], self.spec.stored_columns).drop(self.spec.day)
+        no_rows.write.mode(mode).parquet(f"{self.path}/{self._partition(day)}")
 
     def _writer(self, *parts: DataFrame) -> DataFrameWriter:
-        spec, stored = self.spec, StructType.fromDDL(self.spec.stored_columns)
+        spec, stored = self.spec, self._stored_schema
         dated = (part if spec.day in part.columns else part.withColumn(spec.day, spec.row_day()) for part in parts)
         rows = stack(part.select(*stored.names) for part in dated).to(stored)
-        # The default timestamp encoding has no minimum and maximum for a filter to skip files by.
+        # The default timestamp encoding has no minimum and maximum for a filter to skip files by,
+        # and Spark takes this setting only from the session.
         rows.sparkSession.conf.set("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
-        return rows.sortWithinPartitions(*spec.order).write.partitionBy(spec.day)
+        return (
+            rows.sortWithinPartitions(*spec.order)
+            .write.partitionBy(spec.day)
+            .option("partitionOverwriteMode", "dynamic")
+            # Writes share attempt 0 by default, and would then publish the finished tasks of a killed one.
+            .option("mapreduce.job.application.attempt.id", secrets.randbits(31))
+        )

@@ -26,7 +26,8 @@ def replace_keys(table: Table, keys: DataFrame, rows: DataFrame, days: DaySet) -
     ``keys`` may hold any of the table's columns, its partition column included.
     """
     if days:
-        stored = table.read(days).withColumn(table.spec.day, table.spec.row_day())
+        table.recover()
+        stored = table.read(days, with_day=True)
         columns = table.schema.names
         content = without_keys(stored, keys).select(*columns).union(rows.select(*columns))
         table.rewrite_days(days, table.spread(content))
@@ -45,6 +46,7 @@ def insert_missing(table: Table, rows: DataFrame) -> None:
     ``rows`` is evaluated twice, so callers cache what is costly to compute.
     """
     if days := days_of(rows, table.spec.row_day()):
+        table.recover()
         distinct = rows.select(*table.schema.names).distinct()
         table.append(without_keys(distinct, table.read(days).select(*table.spec.key)))
 
@@ -59,6 +61,7 @@ def merge(table: Table, rows: DataFrame, newer_by: Sequence[str]) -> None:
     rivals = Window.partitionBy(*table.spec.order).orderBy(*map(F.desc, [*newer_by, "_stored"]))
     has_rival = F.lead("_stored").over(rivals).isNotNull()
     action = F.when(F.col("_stored"), "kept").when(has_rival, "updated").otherwise("inserted")
+    table.recover()
     with cached(rows):
         days = days_of(rows, table.spec.row_day())
         stored = table.read(days).drop("merge_action").withColumn("_stored", F.lit(True))

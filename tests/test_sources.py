@@ -71,6 +71,14 @@ def test_inspected_points_are_valid_json(spark):
     assert json.loads(diagnose_metric(catalogs, responses, FEEDS, "steps", window).first().latest_point) == POINT
 
 
+def test_an_account_known_only_from_other_feeds_is_diagnosed_too(spark):
+    window, catalogs = RunWindow.trailing("2024-01-02", 14), table_of(spark, "source_catalogs", [])
+    only_steps = responses_of(spark, [json.dumps({"point": [POINT]})], "feed:steps")
+    assert rows_in(diagnose_metric(catalogs, only_steps, FEEDS, "heart_rate", window)) == [
+        (1, 0, "no_response", 0, None, None)
+    ]
+
+
 def test_landing_changes_neither_bodies_nor_times(spark):
     responses = responses_of(spark, [None, "", "null", '{\n"a": "é\\n"}\r\n', " \x00"])
     assert_same_rows(Landing.scratch(spark).land(responses).read(), responses)

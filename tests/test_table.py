@@ -1,3 +1,4 @@
+import shutil
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -77,6 +78,43 @@ def test_a_replacement_that_fails_changes_nothing(staging):
     assert rows_in(staging.read()) == before
 
 
+def test_the_finished_tasks_of_a_killed_append_are_never_published(spark, staging):
+    rows = steps(spark, (2, "2024-02-01", "2024-01-08", 2))
+    rows.write.parquet(f"{staging.path}/_temporary/0/task_202401010000_0001_m_000000/start_date=2024-01-08")
+    insert_missing(staging, rows)
+    assert step_values(staging) == [2, 300, 700, 999, 4500, 5500]
+
+
+def interrupt_swap(table, day):
+    """Leave what a rewrite of ``day`` leaves if it is killed between removing the old files and adding the new."""
+    swap = Path(table.path, ".spark-staging-killed")
+    swap.mkdir()
+    (swap / "_SUCCESS").touch()
+    shutil.move(Path(table.path, f"start_date={day}"), swap)
+
+
+@pytest.mark.parametrize(
+    "change",
+    [
+        pytest.param(lambda table, rows: merge(table, rows, ["extracted_at"]), id="merge"),
+        pytest.param(lambda table, rows: delete_insert(table, rows, SERIES_KEY), id="delete_insert"),
+        pytest.param(lambda table, rows: table.replace(rows, ALL_TIME, F.col("subject_id") == 2), id="replace"),
+    ],
+)
+def test_a_day_that_a_killed_swap_had_removed_is_restored_once(spark, staging, change):
+    interrupt_swap(staging, "2024-01-08")
+    change(staging, steps(spark, (2, "2024-02-01", "2024-01-08", 2)))
+    staging.append(steps(spark, (3, "2024-02-01", "2024-01-15", 3)))
+    assert step_values(staging) == [2, 3, 300, 700, 999, 4500, 5500]
+
+
+def test_a_rewrite_that_was_killed_before_its_swap_is_ignored(spark, staging):
+    half_written = steps(spark, (2, "2024-02-01", "2024-01-08", 2))
+    half_written.write.parquet(f"{staging.path}/.spark-staging-killed/start_date=2024-01-08")
+    staging.recover()
+    assert step_values(staging) == [300, 700, 999, 4500, 5500]
+
+
 def test_a_folder_with_other_content_is_never_overwritten(spark, tmp_path):
     notes = tmp_path / STAGING.name / "notes.txt"
     notes.parent.mkdir()
