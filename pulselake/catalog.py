@@ -3,12 +3,16 @@
 from __future__ import annotations
 
 import inspect
-from collections.abc import Callable
+from collections.abc import Callable, Collection, Mapping
+from datetime import date
 from importlib import import_module
+from typing import get_type_hints
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
-Query = Callable[[SparkSession, str], DataFrame]
+from pulselake.periods import Moment, RunWindow, to_instant
+
+Query = Callable[..., DataFrame]
 
 _PACKAGES = ("sources", "plans", "warehouse", "quality", "diagnostics", "insights", "models", "streaming")
 
@@ -19,6 +23,31 @@ def ready_made_queries() -> dict[str, Query]:
     return {name: value for module in modules for name, value in vars(module).items() if _is_query(value)}
 
 
+def read_settings(query: Query, texts: Mapping[str, str]) -> dict[str, object]:
+    """Keyword arguments for ``query`` from text, each read as the type that the query declares for it."""
+    readers = {
+        str: str,
+        str | None: str,
+        int: int,
+        float: float,
+        bool: _read_switch,
+        date: date.fromisoformat,
+        Moment: to_instant,
+        RunWindow: RunWindow.parse,
+        Collection[str]: lambda text: text.split(","),
+    }
+    types = {name: kind for name, kind in get_type_hints(query).items() if kind in readers and name != "data_dir"}
+    if unknown := sorted(texts.keys() - types.keys()):
+        raise ValueError(f"{query.__name__} has no setting {unknown[0]}; it has {', '.join(types) or 'none'}")
+    return {name: readers[types[name]](text) for name, text in texts.items()}
+
+
+def _read_switch(text: str) -> bool:
+    if text not in ("true", "false"):
+        raise ValueError(f"{text!r} is neither true nor false")
+    return text == "true"
+
+
 def _is_query(value: object) -> bool:
     if not inspect.isfunction(value):
         return False

@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pulselake.functions.points import is_any_metric, start_date
-from pulselake.functions.times import DAY, HOUR, MINUTE, elapsed_micros, micros, utc_date
-from pulselake.metrics import DEFAULT_METRICS, POINT_KEY, SERIES_KEY, VERSION_ORDER
-from pulselake.operators.ranking import holds_percentile, percentile, rank_bands, rank_within_bands
+from pulselake.functions.times import HOUR, elapsed_micros, micros, utc_date
+from pulselake.metrics import DEFAULT_METRICS, OVERDUE_AFTER, POINT_KEY, SERIES_KEY, VERSION_ORDER
+from pulselake.operators.ranking import band_of, holds_percentile, percentile, rank_bands, rank_within_bands
 from pulselake.operators.skew import attach
 from pulselake.periods import RunWindow
 
@@ -18,26 +18,27 @@ from pulselake.periods import RunWindow
 def sync_lag(raw: DataFrame, subjects: DataFrame, device_models: DataFrame) -> DataFrame:
     """Per kind of device and metric, the exact median and 95th percentile of the hours until first seen.
 
-    One group can hold most of the table. A histogram by minute locates each percentile, and only
-    the lags in those few minutes are ever sorted.
+    One group can hold most of the table. A histogram locates each percentile, and only the lags in
+    those few bands are ever sorted.
     """
     group = ["device_kind", "data_type"]
     kinds = attach(subjects, device_models.select("model_code", "device_kind"), "model_code", "subject_id")
     first_seen = (
         raw.where(F.col("start_time").isNotNull()).groupBy(*POINT_KEY).agg(F.min("extracted_at").alias("first_seen"))
     )
-    lag = elapsed_micros("start_time", "first_seen")
+    hours = elapsed_micros("start_time", "first_seen") / micros(HOUR)
     lags = attach(first_seen, kinds.select("subject_id", "device_kind"), "subject_id", "start_time").select(
         F.coalesce("device_kind", F.lit("unknown")).alias("device_kind"),
         "data_type",
-        (lag / micros(HOUR)).alias("hours"),
-        F.ceil(lag / micros(MINUTE)).alias("band"),
+        hours.alias("hours"),
+        # Overdue lags get the odd bands, so that none straddles the limit and the histogram can count them.
+        (2 * band_of(hours) + (hours > OVERDUE_AFTER / HOUR).cast("int")).alias("band"),
     )
     bands = rank_bands(lags, group)
     in_band = F.col("through") - F.col("below")
     counts = bands.groupBy(*group).agg(
         F.sum(in_band).alias("points"),
-        F.sum(F.when(F.col("band") > 3 * DAY // MINUTE, in_band).otherwise(0)).alias("over_3_days"),
+        F.sum(F.when(F.col("band") % 2 == 1, in_band).otherwise(0)).alias("over_3_days"),
     )
     return (
         rank_within_bands(lags, bands.where(holds_percentile(0.5) | holds_percentile(0.95)), group, "hours")
@@ -58,7 +59,7 @@ def lookback_yield(raw: DataFrame, longest: int = 14) -> DataFrame:
     )
     points = contents.groupBy(*POINT_KEY).agg(
         F.min("first_seen").alias("caught"),
-        F.max(F.struct(*VERSION_ORDER, "first_seen"))["first_seen"].alias("settled")
+        F.max(F.struct(*VERSION_ORDER, "first_seen"))["first_seen"].alias("settled"),
     )
     outcomes = ("caught", "settled")
     delays = (F.datediff(utc_date(name), start_date()).alias(name) for name in outcomes)

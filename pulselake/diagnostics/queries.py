@@ -97,7 +97,7 @@ def lookback_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def missing_data_gaps(spark: SparkSession, data_dir: str, window: RunWindow = GAP_WINDOW) -> DataFrame:
     """The date ranges in which a person's metric is missing, as windows to backfill."""
-    return arrival.gaps(Dataset(spark, data_dir).raw_points(), window)
+    return arrival.gaps(Dataset(spark, data_dir).raw_points(window.whole_days()), window)
 
 
 def approx_active_subjects(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,7 +13,9 @@ from pulselake.functions.points import amount, figure, has_length, start_date
 from pulselake.functions.times import SECOND, elapsed_micros, micros
 from pulselake.metrics import POINT_KEY, SERIES_KEY
 from pulselake.operators.running import running
+from pulselake.operators.skew import broadcast_if_small
 from pulselake.operators.staging import keep_greatest
+from pulselake.session import materialize
 
 _CONTENT = ("end_time", "value")
 
@@ -23,23 +25,32 @@ def _per_extraction(raw: DataFrame) -> DataFrame:
 
 
 def conflicts(raw: DataFrame) -> DataFrame:
-    """The points whose newest extraction holds differing rows, so that only the tie-break picks one."""
-    newest_first = Window.partitionBy(*POINT_KEY).orderBy(F.desc("extracted_at"))
+    """The points whose newest extraction holds differing rows, so that only the tie-break picks one.
+
+    A first pass finds them by their greatest and least such row, and only their rows are then counted.
+    """
+    versions = raw.where(F.col("start_time").isNotNull())
+    content = F.struct(*_CONTENT).alias("content")
+    disputed = materialize(
+        versions.groupBy(*POINT_KEY)
+        .agg(
+            F.max(F.struct("extracted_at", content)).alias("greatest"),
+            F.min(F.struct(-F.unix_micros("extracted_at"), content)).alias("least"),
+        )
+        .where(F.col("greatest.content") != F.col("least.content"))
+        .select(*POINT_KEY, "greatest.extracted_at")
+    )
     kept = F.max(F.struct(*_CONTENT))
     return (
-        raw.where(F.col("start_time").isNotNull())
-        .groupBy(*POINT_KEY, "extracted_at", *_CONTENT)
+        versions.join(broadcast_if_small(disputed), disputed.columns, "left_semi")
+        .groupBy(*disputed.columns, *_CONTENT)
         .count()
-        .withColumn("age", F.rank().over(newest_first))
-        .where(F.col("age") == 1)
-        .groupBy(*POINT_KEY)
+        .groupBy(*disputed.columns)
         .agg(
-            F.max("extracted_at").alias("extracted_at"),
             F.sum("count").alias("tied_rows"),
             F.count("*").alias("variants"),
             *(kept[name].alias(f"kept_{name}") for name in _CONTENT),
         )
-        .where(F.col("variants") > 1)
     )
 
 

@@ -1,4 +1,7 @@
-"""Steps: the daily goal, streaks, and how a person compares with everyone else."""
+"""Steps: the daily goal, streaks, and how a person compares with everyone else.
+
+A function takes the ``daily`` or ``weekly`` report where that is enough, and current ``points`` otherwise.
+"""
 
 from __future__ import annotations
 
@@ -9,21 +12,18 @@ from pulselake.functions.daily import run_of_days
 from pulselake.functions.points import has_length, is_metric, start_date
 from pulselake.functions.times import elapsed_micros, utc_date
 from pulselake.metrics import DAILY_STEP_GOAL, STEPS
-from pulselake.operators.ranking import rank_bands, rank_within_bands
-from pulselake.operators.reports import daily_steps, weekly_metrics
+from pulselake.operators.ranking import band_of, rank_bands, rank_within_bands
+from pulselake.operators.reports import daily_steps
 from pulselake.operators.running import running
 from pulselake.operators.spans import owned_pieces
 from pulselake.session import materialize
 
 SEDENTARY_BELOW_STEPS = 5_000
 
-# Weekly totals are ranked in bands of this many steps. It spreads the work and does not affect the ranks.
-_RANK_BAND_STEPS = 250
-
 
-def goal_progress(points: DataFrame, goal: int = DAILY_STEP_GOAL) -> DataFrame:
+def goal_progress(daily: DataFrame, goal: int = DAILY_STEP_GOAL) -> DataFrame:
     """Each day's steps, their uncapped ratio to ``goal``, and whether they meet it."""
-    return daily_steps(points).withColumns({"goal_ratio": F.col("steps") / goal, "met": F.col("steps") >= goal})
+    return daily_steps(daily).withColumns({"goal_ratio": F.col("steps") / goal, "met": F.col("steps") >= goal})
 
 
 def goal_reached(points: DataFrame, goal: int = DAILY_STEP_GOAL) -> DataFrame:
@@ -42,7 +42,7 @@ def goal_reached(points: DataFrame, goal: int = DAILY_STEP_GOAL) -> DataFrame:
 
 
 def day_levels(
-    points: DataFrame, sedentary_below: int = SEDENTARY_BELOW_STEPS, active_from: int = DAILY_STEP_GOAL
+    daily: DataFrame, sedentary_below: int = SEDENTARY_BELOW_STEPS, active_from: int = DAILY_STEP_GOAL
 ) -> DataFrame:
     """Each day with steps as ``sedentary``, ``moderate`` or ``active``."""
     steps = F.col("steps")
@@ -51,13 +51,13 @@ def day_levels(
         .when(steps < active_from, "moderate")
         .when(steps >= active_from, "active")
     )
-    return daily_steps(points).withColumn("activity_level", level)
+    return daily_steps(daily).withColumn("activity_level", level)
 
 
-def goal_streaks(points: DataFrame, goal: int = DAILY_STEP_GOAL) -> DataFrame:
+def goal_streaks(daily: DataFrame, goal: int = DAILY_STEP_GOAL) -> DataFrame:
     """The unbroken runs of days that meet ``goal``. A day without data ends a run."""
     return (
-        daily_steps(points)
+        daily_steps(daily)
         .where(F.col("steps") >= goal)
         .withColumn("run", run_of_days(["subject_id"]))
         .groupBy("subject_id", "run")
@@ -91,7 +91,7 @@ def steps_counted_once(points: DataFrame) -> DataFrame:
     )
 
 
-def weekly_ranks(points: DataFrame) -> DataFrame:
+def weekly_ranks(weekly: DataFrame) -> DataFrame:
     """Each person's exact place among everyone by steps in the week. Ties share a place.
 
     A week holds every account, so it is ranked band by band and never sorted in one task.
@@ -99,11 +99,11 @@ def weekly_ranks(points: DataFrame) -> DataFrame:
     week = ["week_start"]
     # Totals are matched by value below, and a sum of doubles may differ in its last digit if recomputed.
     totals = materialize(
-        weekly_metrics(points.where(is_metric(STEPS)))
+        weekly.where(is_metric(STEPS))
         .select("subject_id", "week_start", F.col("metric_value").alias("steps"))
         .where(F.col("steps").isNotNull())
     )
-    banded = totals.withColumn("band", F.floor(F.col("steps") / _RANK_BAND_STEPS))
+    banded = totals.withColumn("band", band_of(F.col("steps")))
     ranking = rank_within_bands(banded, rank_bands(banded, week), week, "steps")
     return totals.join(ranking, [*week, "steps"]).select(
         *totals.columns,

@@ -1,4 +1,4 @@
-"""Ready-made dashboard tables, each computed from the raw log among the exported tables in ``data_dir``."""
+"""Ready-made dashboard tables, from the exported tables or the warehouse in ``data_dir``."""
 
 from __future__ import annotations
 
@@ -6,47 +6,46 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pulselake.insights import activity, days, heart, sleep, trends
 from pulselake.metrics import DAILY_STEP_GOAL
-from pulselake.operators.reports import daily_metrics
 from pulselake.periods import Moment, RunWindow
 from pulselake.sources.dataset import Dataset
+from pulselake.warehouse.layout import DAILY, SLEEP_STAGE_HOURS, WEEKLY
 
 OVERVIEW_DAYS = 30
 
 
 def last_month_overview(spark: SparkSession, data_dir: str, as_of: Moment = "2026-04-01") -> DataFrame:
     """The main dashboard: daily steps, sleep hours and mean heart rate on the 30 days before ``as_of``."""
-    points = Dataset(spark, data_dir).points(RunWindow.trailing(as_of, OVERVIEW_DAYS))
-    return trends.overview(daily_metrics(points))
+    return trends.overview(Dataset(spark, data_dir).report(DAILY, RunWindow.days_before(as_of, OVERVIEW_DAYS)))
 
 
 def rolling_metric_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every daily figure smoothed over 7 and 28 days, for long-term trend lines."""
-    return trends.rolling_means(daily_metrics(Dataset(spark, data_dir).points()))
+    return trends.rolling_means(Dataset(spark, data_dir).report(DAILY))
 
 
 def monthly_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each person's daily figures summed up by month and set beside the month before."""
-    return trends.by_month(daily_metrics(Dataset(spark, data_dir).points()))
+    return trends.by_month(Dataset(spark, data_dir).report(DAILY))
 
 
 def steps_sleep_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether, for each person, more steps go with more sleep on the same day or the next two."""
-    return trends.steps_against_sleep(daily_metrics(Dataset(spark, data_dir).points()))
+    return trends.steps_against_sleep(Dataset(spark, data_dir).report(DAILY))
 
 
 def step_goal_progress(spark: SparkSession, data_dir: str, goal: int = DAILY_STEP_GOAL) -> DataFrame:
     """Each person's daily steps against the goal."""
-    return activity.goal_progress(Dataset(spark, data_dir).points(), goal)
+    return activity.goal_progress(Dataset(spark, data_dir).report(DAILY), goal)
 
 
 def step_goal_streaks(spark: SparkSession, data_dir: str, goal: int = DAILY_STEP_GOAL) -> DataFrame:
     """Step consistency, as the unbroken runs of days that meet the goal."""
-    return activity.goal_streaks(Dataset(spark, data_dir).points(), goal)
+    return activity.goal_streaks(Dataset(spark, data_dir).report(DAILY), goal)
 
 
 def activity_day_levels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each person's days as sedentary, moderate or active by their steps."""
-    return activity.day_levels(Dataset(spark, data_dir).points())
+    return activity.day_levels(Dataset(spark, data_dir).report(DAILY))
 
 
 def steps_without_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,22 +55,22 @@ def steps_without_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def weekly_step_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each person's place among everyone by steps in the same week."""
-    return activity.weekly_ranks(Dataset(spark, data_dir).points())
+    return activity.weekly_ranks(Dataset(spark, data_dir).report(WEEKLY))
 
 
 def sleep_stage_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stacked sleep chart: the hours of each stage side by side, per person and day."""
-    return sleep.stage_timeline(Dataset(spark, data_dir).points())
+    return sleep.stage_timeline(Dataset(spark, data_dir).report(SLEEP_STAGE_HOURS))
 
 
 def sleep_stage_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sleep quality, as each stage's share of a person's recorded hours."""
-    return sleep.stage_shares(Dataset(spark, data_dir).points())
+    return sleep.stage_shares(Dataset(spark, data_dir).report(SLEEP_STAGE_HOURS))
 
 
 def deep_rem_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deep sleep against REM sleep, per person and day."""
-    return sleep.deep_to_rem(Dataset(spark, data_dir).points())
+    return sleep.deep_to_rem(Dataset(spark, data_dir).report(SLEEP_STAGE_HOURS))
 
 
 def sleep_nights(spark: SparkSession, data_dir: str) -> DataFrame:

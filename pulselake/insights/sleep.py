@@ -1,4 +1,7 @@
-"""Sleep: its stages, whole nights, and the time that is left once overlaps count only once."""
+"""Sleep: its stages, whole nights, and the time that is left once overlaps count only once.
+
+A function takes the sleep-stage report, ``stage_hours``, where that is enough, and current ``points`` otherwise.
+"""
 
 from __future__ import annotations
 
@@ -25,35 +28,41 @@ MAIN_SLEEP_LENGTHS = (3 * HOUR, 16 * HOUR)
 TRANSITION_TOLERANCE = MINUTE
 
 
-def stage_timeline(points: DataFrame) -> DataFrame:
+def stage_timeline(stage_hours: DataFrame) -> DataFrame:
     """Per person and day, a column of hours for each stage; zero where a stage is absent."""
-    stages = (*SLEEP_STAGES.values(), UNKNOWN_STAGE)
-    return (
-        points.where(is_metric(SLEEP))
-        .groupBy("subject_id", start_date())
-        .agg(*((F.sum(stage_minutes(stage)) / 60).alias(f"{stage}_hours") for stage in stages))
-    )
+    hours = {
+        f"{stage}_hours": F.when(F.col("sleep_stage") == stage, F.col("duration_hours")).otherwise(0.0)
+        for stage in (*SLEEP_STAGES.values(), UNKNOWN_STAGE)
+    }
+    by_day = _without_nulls(stage_hours).groupBy("subject_id", "date")
+    return by_day.agg(*(F.sum(part).alias(name) for name, part in hours.items()))
 
 
-def deep_to_rem(points: DataFrame) -> DataFrame:
+def deep_to_rem(stage_hours: DataFrame) -> DataFrame:
     """Per person and day, hours of deep and of REM sleep and their ratio, which is null without REM."""
-    return stage_timeline(points).select(
+    return stage_timeline(stage_hours).select(
         "subject_id", "date", "deep_hours", "rem_hours", F.try_divide("deep_hours", "rem_hours").alias("ratio")
     )
 
 
-def stage_shares(points: DataFrame) -> DataFrame:
+def stage_shares(stage_hours: DataFrame) -> DataFrame:
     """Per person and stage, the hours over all time and their share of the person's recorded sleep."""
+    # The report's hours are whole minutes, and only as such do reversed segments cancel to exactly zero.
+    minutes = F.sum(F.rint(60 * F.col("duration_hours")))
     all_stages = F.sum("minutes").over(Window.partitionBy("subject_id"))
     return (
-        points.where(is_metric(SLEEP))
-        .groupBy("subject_id", stage_or_unknown())
-        .agg(F.coalesce(F.sum(elapsed_minutes()), F.lit(0)).alias("minutes"))
+        _without_nulls(stage_hours)
+        .groupBy("subject_id", "sleep_stage")
+        .agg(minutes.alias("minutes"))
         .withColumns({"hours": F.col("minutes") / 60, "share": F.try_divide("minutes", all_stages)})
         .drop("minutes")
     )
 
 
+def _without_nulls(stage_hours: DataFrame) -> DataFrame:
+    return stage_hours.fillna({"sleep_stage": UNKNOWN_STAGE, "duration_hours": 0.0})
+
+
 def nights(points: DataFrame, gap: timedelta = NIGHT_GAP) -> DataFrame:
     """Sleep segments grouped into nights and naps, across midnight and of any length."""
     counts = {

@@ -1,6 +1,6 @@
 """The vocabulary of the data: metric names, sleep stages and the keys that identify a reading."""
 
-from datetime import UTC, datetime
+from datetime import UTC, datetime, timedelta
 
 STEPS = "steps"
 HEART_RATE = "heart_rate"
@@ -13,6 +13,9 @@ UNKNOWN_STAGE = "unknown"
 
 DAILY_STEP_GOAL = 10_000
 
+# Heart rate and sleep often reach the service two or three days after they were measured. Later is overdue.
+OVERDUE_AFTER = timedelta(days=3)
+
 # No account has real readings from before this instant.
 RECORDS_BEGIN = datetime(2025, 1, 1, tzinfo=UTC)
 

@@ -12,7 +12,7 @@ from pulselake.functions.points import has_plausible_clock, is_pulse, start_date
 from pulselake.functions.times import HOUR, elapsed_micros, micros, utc_date, utc_hour
 from pulselake.insights.heart import resting_readings
 from pulselake.insights.sleep import nights
-from pulselake.operators.reports import daily_steps
+from pulselake.operators.reports import daily_metrics, daily_steps
 from pulselake.session import materialize
 
 # The daily figures, each with the least spread that is assumed for a person who hardly varies.
@@ -68,7 +68,7 @@ def _daily_figures(points: DataFrame) -> DataFrame:
         .where(F.col("hours") >= _MIN_HOURS_WORN)
     )
     resting = resting_readings(points).join(well_worn, day, "left_semi")
-    return daily_steps(points).join(sleep, day, "full").join(resting, day, "full")
+    return daily_steps(daily_metrics(points)).join(sleep, day, "full").join(resting, day, "full")
 
 
 def _deviations(daily: DataFrame) -> DataFrame:

@@ -51,15 +51,15 @@ def resting_lines(points: DataFrame) -> DataFrame:
     )
 
 
-def step_periods(points: DataFrame, min_days: int = MIN_DAYS, penalty: float = PERIOD_PENALTY) -> DataFrame:
-    """Each person's days with steps, cut into the periods of steady activity that fit them best."""
+def step_periods(daily: DataFrame, min_days: int = MIN_DAYS, penalty: float = PERIOD_PENALTY) -> DataFrame:
+    """Each person's days with steps in the ``daily`` report, cut into the steady periods that fit them best."""
 
     @F.pandas_udf("ARRAY<INT>")
     def period_numbers(steps: pd.Series) -> pd.Series:
         return pd.Series([steady_periods(np.log(history), min_days, penalty) for history in steps])
 
     return (
-        _histories(daily_steps(points).where(F.col("steps") > 0), "steps", min_days)
+        _histories(daily_steps(daily).where(F.col("steps") > 0), "steps", min_days)
         .withColumn("period", period_numbers("history.steps"))
         .select("subject_id", F.inline(F.arrays_zip("history", "period")).alias("day", "period"))
         .groupBy("subject_id", "period")

@@ -1,4 +1,4 @@
-"""Ready-made model runs, each fitted to the raw log among the exported tables in ``data_dir``."""
+"""Ready-made model runs, each fitted to the exported tables or the warehouse in ``data_dir``."""
 
 from __future__ import annotations
 
@@ -11,6 +11,7 @@ from pulselake.models.unrecorded_sleep import unrecorded_sleep
 from pulselake.periods import to_instant
 from pulselake.session import scratch_folder
 from pulselake.sources.dataset import Dataset
+from pulselake.warehouse.layout import DAILY
 
 # By default, models learn from the days before this one and predict from it on.
 CUTOFF = date(2026, 3, 25)
@@ -23,7 +24,7 @@ def robust_resting_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def step_level_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each person's step history as periods of steady activity, which show when habits changed."""
-    return habits.step_periods(Dataset(spark, data_dir).points())
+    return habits.step_periods(Dataset(spark, data_dir).report(DAILY))
 
 
 def activity_day_clusters(spark: SparkSession, data_dir: str, shapes_path: str | None = None) -> DataFrame:
@@ -34,7 +35,7 @@ def activity_day_clusters(spark: SparkSession, data_dir: str, shapes_path: str |
 
 def forecast_daily_steps(spark: SparkSession, data_dir: str, cutoff: date = CUTOFF) -> DataFrame:
     """Each person's predicted and actual steps for the week that begins at ``cutoff``."""
-    return steps.forecast(Dataset(spark, data_dir).points(), cutoff)
+    return steps.forecast(Dataset(spark, data_dir).report(DAILY), cutoff)
 
 
 def predict_step_goal(spark: SparkSession, data_dir: str, cutoff: date = CUTOFF) -> DataFrame:

@@ -36,17 +36,17 @@ def _is_weekend() -> Column:
     return F.weekday("date") >= 5
 
 
-def forecast(points: DataFrame, first_day: date, days: int = 7) -> DataFrame:
-    """Each person's steps on ``days`` days from ``first_day``, predicted from earlier days alone.
+def forecast(daily: DataFrame, first_day: date, days: int = 7) -> DataFrame:
+    """Each person's steps on ``days`` days from ``first_day``, predicted from the ``daily`` report before it.
 
     The model is a recent level plus a weekend effect, both in log steps, so it aims at the typical
     day and not at the mean. ``actual_steps`` shows what happened, where that is known.
     """
     last_day = first_day + (days - 1) * DAY
-    daily = daily_steps(points).where(F.col("steps").isNotNull() & (F.col("date") <= last_day))
+    steps = daily_steps(daily).where(F.col("steps").isNotNull() & (F.col("date") <= last_day))
     log_steps = F.col("level") + F.when(_is_weekend(), F.col("weekend_effect")).otherwise(0)
     return (
-        _step_habits(daily, is_history=F.col("date") < first_day)
+        _step_habits(steps, is_history=F.col("date") < first_day)
         .where(F.col("history_days") >= MIN_HISTORY_DAYS)
         .withColumn("date", F.explode(F.sequence(F.lit(first_day), F.lit(last_day))))
         .select(
@@ -59,13 +59,13 @@ def forecast(points: DataFrame, first_day: date, days: int = 7) -> DataFrame:
     )
 
 
-def _step_habits(daily: DataFrame, is_history: Column) -> DataFrame:
+def _step_habits(steps: DataFrame, is_history: Column) -> DataFrame:
     """Per person: the history's weekday ``level`` and ``weekend_effect``, and the other days' steps by date."""
     person = Window.partitionBy("subject_id")
     log_steps = F.when(is_history, F.log1p(F.greatest("steps", F.lit(0.0))))
     typical, leeway = F.median(log_steps).over(person), math.log(_OUTLIER_FACTOR)
     age = F.count_if(is_history).over(person.orderBy(F.desc("date")))
-    days = daily.withColumns(
+    days = steps.withColumns(
         {
             "log_steps": clamp(log_steps, typical - leeway, typical + leeway),
             "weight": F.when(is_history, F.pow(0.5, age / _HALF_LIFE_DAYS)),

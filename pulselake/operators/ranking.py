@@ -13,6 +13,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+# Neighbouring bands differ by about one part in this many, so values up to a million need 14,000 of them.
+_BAND_RESOLUTION = 1000
+
 
 def _count_up(keys: Sequence[str], value: str) -> Column:
     so_far = Window.partitionBy(*keys).orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
@@ -30,6 +33,11 @@ def rank_values(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     )
 
 
+def band_of(value: Column) -> Column:
+    """A band for any finite ``value``. They widen with its size, so even absurd values add few."""
+    return F.floor(F.signum(value) * F.log1p(F.abs(value)) * _BAND_RESOLUTION)
+
+
 def rank_bands(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The ranking of the column ``band``, a coarse number that never falls as the value grows."""
     return rank_values(rows, keys, "band")

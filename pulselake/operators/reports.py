@@ -39,8 +39,6 @@ def sleep_stage_hours(points: DataFrame) -> DataFrame:
     )
 
 
-def daily_steps(points: DataFrame) -> DataFrame:
-    """The step rows of :func:`daily_metrics`, as ``subject_id, date, steps``."""
-    return daily_metrics(points.where(is_metric(STEPS))).select(
-        "subject_id", "date", F.col("metric_value").alias("steps")
-    )
+def daily_steps(daily: DataFrame) -> DataFrame:
+    """The step rows of the ``daily`` report, as ``subject_id, date, steps``."""
+    return daily.where(is_metric(STEPS)).select("subject_id", "date", F.col("metric_value").alias("steps"))

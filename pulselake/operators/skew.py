@@ -20,6 +20,11 @@ def _size_as_text(rows: DataFrame) -> int:
     return rows.agg(F.sum(size)).first()[0] or 0
 
 
+def broadcast_if_small(rows: DataFrame, limit: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
+    """``rows`` as a side of a join: broadcast if they measure at most ``limit``, and otherwise shuffled."""
+    return F.broadcast(rows) if _size_as_text(rows) <= limit else rows.hint("merge")
+
+
 def attach(
     rows: DataFrame,
     lookup: DataFrame,

@@ -54,12 +54,25 @@ class RunWindow:
     def between(cls, start: Moment | None, end: Moment | None) -> RunWindow:
         return cls(*(None if bound is None else to_instant(bound) for bound in (start, end)))
 
+    @classmethod
+    def parse(cls, text: str) -> RunWindow:
+        """Read ``START/END`` as ``str`` writes it, with ``..`` for an open bound."""
+        bounds = text.split("/")
+        if len(bounds) != 2:
+            raise ValueError(f"{text!r} is not a window of the form START/END")
+        return cls.between(*(None if bound == ".." else bound for bound in bounds))
+
     @classmethod
     def trailing(cls, as_of: Moment, days: int) -> RunWindow:
         """The ``days`` times 24 hours that end at ``as_of``."""
         end = to_instant(as_of)
         return cls(end - days * DAY, end)
 
+    @classmethod
+    def days_before(cls, as_of: Moment, days: int) -> RunWindow:
+        """The ``days`` whole days before the one that ``as_of`` falls on."""
+        return cls.trailing(to_instant(as_of).date(), days)
+
     def holds(self, instant: Column) -> Column:
         """Whether a timestamp lies inside. Null never does."""
         inside = instant.isNotNull()

@@ -16,32 +16,34 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pulselake.functions.points import is_any_metric
-from pulselake.metrics import DEFAULT_METRICS, SLEEP
+from pulselake.metrics import DEFAULT_METRICS, OVERDUE_AFTER, SLEEP
 from pulselake.operators.frames import days_of, split_by_extraction, stack
-from pulselake.operators.reports import daily_metrics, sleep_stage_hours, weekly_metrics
 from pulselake.operators.staging import staged_points
-from pulselake.periods import ALL_TIME, Moment, Period, RunWindow, to_instant
+from pulselake.periods import ALL_TIME, Moment, Period, RunWindow
 from pulselake.plans.ingest import ingest
 from pulselake.quality.rules import check_table, require_passed
 from pulselake.session import run_together
+from pulselake.sources.extraction import DEFAULT_POLICY, CallPolicy, Fetch, extract
 from pulselake.sources.feeds import Feed, feeds_of
+from pulselake.sources.landing import Landing
+from pulselake.sources.requests import requests_for
 from pulselake.warehouse.layout import (
     CHECK_RESULTS,
     DAILY,
     RAW,
+    REPORTS,
     SLEEP_STAGE_HOURS,
     STAGING,
     WEEKLY,
     Warehouse,
+    widened,
 )
 from pulselake.warehouse.table import Table, TableSpec
 
 log = logging.getLogger(__name__)
 
-# Heart rate and sleep often reach the service two or three days after they were measured.
-DEFAULT_LOOKBACK_DAYS = 3
+DEFAULT_LOOKBACK_DAYS = OVERDUE_AFTER.days
 
-REPORTS = {DAILY: daily_metrics, WEEKLY: weekly_metrics, SLEEP_STAGE_HOURS: sleep_stage_hours}
 CHECKED_TABLES = (STAGING, DAILY, WEEKLY)
 
 
@@ -65,7 +67,7 @@ class Run:
     @classmethod
     def sweep(cls, as_of: Moment, lookback_days: int = DEFAULT_LOOKBACK_DAYS) -> Run:
         """The whole days before ``as_of``, to pick up points that synced late or were revised."""
-        return cls(RunWindow.trailing(to_instant(as_of).date(), lookback_days))
+        return cls(RunWindow.days_before(as_of, lookback_days))
 
     @classmethod
     def daily(cls, run_date: Moment) -> Run:
@@ -83,6 +85,27 @@ def _log_written(table: str) -> None:
     log.info("wrote %s", table)
 
 
+def fetch_and_load(
+    warehouse: Warehouse,
+    subjects: DataFrame,
+    feeds: Sequence[Feed],
+    fetch: Fetch,
+    run: Run,
+    *,
+    policy: CallPolicy = DEFAULT_POLICY,
+    strict: bool = False,
+) -> DataFrame:
+    """The whole job: ask the service for the run's days of all ``subjects``, then :func:`load` the answers.
+
+    They are kept in a folder of this run under ``landing``, from which they can be loaded again.
+    """
+    now, feeds = datetime.now(UTC), feeds_of(feeds, run.metrics)
+    landing = Landing(warehouse.spark, f"{warehouse.root}/landing/{now:%Y%m%dT%H%M%S%f}")
+    extract(requests_for(subjects, run.period, {feed.data_type for feed in feeds}, now), feeds, fetch, landing, policy)
+    _log_written(landing.path)
+    return load(warehouse, landing.read(), feeds, run, strict=strict)
+
+
 def load(
     warehouse: Warehouse,
     responses: DataFrame,
@@ -138,7 +161,7 @@ def refresh_report(warehouse: Warehouse, report: TableSpec, run: Run, points: Da
     """Recompute the days or weeks that the run touches, from ``points`` or by default stored staging."""
     if report == SLEEP_STAGE_HOURS and run.metrics is not None and SLEEP not in run.metrics:
         return
-    period = _affected(report, run.period)
+    period = widened(run.period, report)
     points = warehouse[STAGING].read(period) if points is None else points.where(period.holds(F.col("start_time")))
     _store(warehouse[report], REPORTS[report](points), run)
 
@@ -155,9 +178,7 @@ def check_warehouse(
 
     Every key includes the time, so duplicates cannot span periods and history needs no second look.
     """
-    return stack(
-        check_table(spec.name, warehouse[spec].read(_affected(spec, period)), spec.rules) for spec in tables
-    )
+    return stack(check_table(spec.name, warehouse[spec].read(widened(period, spec)), spec.rules) for spec in tables)
 
 
 def record_checks(warehouse: Warehouse, tables: Sequence[TableSpec], period: Period) -> DataFrame:
@@ -169,17 +190,10 @@ def record_checks(warehouse: Warehouse, tables: Sequence[TableSpec], period: Per
     return results
 
 
-def _affected(table: TableSpec, period: Period) -> Period:
-    """A report row sums up a whole day or week, so it is never rebuilt from a part of one."""
-    if table == STAGING:
-        return period
-    return period.whole_weeks() if table == WEEKLY else period.whole_days()
-
-
 def _store(table: Table, rows: DataFrame, run: Run) -> None:
     by_metric = run.metrics is not None and "data_type" in table.schema.names
     if run.full_refresh and not by_metric:
         table.rebuild(rows)
     else:
-        period = ALL_TIME if run.full_refresh else _affected(table.spec, run.period)
+        period = ALL_TIME if run.full_refresh else widened(run.period, table.spec)
         table.replace(rows, period, is_any_metric(run.metrics) if by_metric else None)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tomllib
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
@@ -49,9 +50,17 @@ class SqlCheck:
     expected: int | float = 0
 
 
-def run_sql_checks(
-    spark: SparkSession, tables: Mapping[str, DataFrame], checks: Iterable[SqlCheck]
-) -> DataFrame:
+def parse_sql_checks(toml: str) -> list[SqlCheck]:
+    """Checks from TOML text that has a section per check, with its ``sql`` and, unless that is 0, ``expected``."""
+    checks = []
+    for name, section in tomllib.loads(toml).items():
+        if not isinstance(section, dict) or section.keys() - {"expected"} != {"sql"}:
+            raise ValueError(f"the check {name} must have sql, may have expected, and takes nothing else")
+        checks.append(SqlCheck(name, **section))
+    return checks
+
+
+def run_sql_checks(spark: SparkSession, tables: Mapping[str, DataFrame], checks: Iterable[SqlCheck]) -> DataFrame:
     """One row per check, whose SQL may read ``tables`` by name. No row or a null fails a check."""
     register_tables(tables)
     return stack(_run_sql_check(spark, check) for check in checks)

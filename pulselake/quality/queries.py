@@ -8,12 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pulselake.metrics import DEFAULT_METRICS, POINT_KEY
 from pulselake.operators.frames import stack
-from pulselake.plans.refresh import REPORTS, Run, check_warehouse, refresh_reports, refresh_staging
+from pulselake.plans.refresh import Run, check_warehouse, refresh_reports, refresh_staging
 from pulselake.quality.audits import SqlCheck, check_key, run_sql_checks, table_extent
 from pulselake.quality.rules import Rule, accepted_values, check_tables, not_null, positive, unique
 from pulselake.sources.dataset import Dataset
 from pulselake.warehouse.layout import RAW, STAGING, Warehouse
-from pulselake.warehouse.table import TableSpec
 
 INPUT_RULES = {
     "raw_points": (
@@ -69,13 +68,13 @@ def quality_check_suite(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_primary_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check each layer's key for repeats and nulls. The raw log is held to the key of a point."""
-    layers = _layers(Dataset(spark, data_dir))
+    layers = Dataset(spark, data_dir).layers()
     return stack(check_key(spec.name, rows, spec.key or POINT_KEY) for spec, rows in layers.items())
 
 
 def layer_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The row count and date span of every layer, from the raw log to the reports."""
-    layers = _layers(Dataset(spark, data_dir))
+    layers = Dataset(spark, data_dir).layers()
     return stack(table_extent(spec.name, rows, spec.row_day()) for spec, rows in layers.items())
 
 
@@ -95,8 +94,3 @@ def column_rule_checks(
     data = Dataset(spark, data_dir)
     tables = {"raw_points": data.raw_points(), "feed_responses": data.feed_responses(), "subjects": data.subjects()}
     return check_tables(tables, rules)
-
-
-def _layers(data: Dataset) -> dict[TableSpec, DataFrame]:
-    points = data.points()
-    return {RAW: data.raw_points(), STAGING: points, **{spec: build(points) for spec, build in REPORTS.items()}}

@@ -74,10 +74,8 @@ def check_tables(tables: Mapping[str, DataFrame], rules: Mapping[str, Sequence[R
 
 
 def require_passed(results: DataFrame) -> None:
-    """Raise :class:`ChecksFailed` if any row of a :func:`check_table` result failed."""
-    failures = [
-        f"{row.table_name}.{row.column_name} {row.check_name}: {row.observed}"
-        for row in results.where(~F.col("passed")).collect()
-    ]
+    """Raise :class:`ChecksFailed` if any row of a :func:`check_table` result failed. It has one per check."""
+    place = F.concat("table_name", F.lit("."), "column_name")
+    failures = results.where(~F.col("passed")).select(F.concat_ws(" ", place, "check_name"), "observed").collect()
     if failures:
-        raise ChecksFailed("; ".join(failures))
+        raise ChecksFailed("; ".join(f"{check}: {observed}" for check, observed in failures))

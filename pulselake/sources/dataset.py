@@ -1,7 +1,7 @@
 """A folder of input tables, each a Parquet file or folder called ``<table>.parquet``.
 
-The folder may also be the root of a warehouse. Its raw log and staging table are then read in place
-of ``raw_points.parquet``, so that a query opens only the days it needs and skips the deduplication.
+The folder may also be the root of a warehouse. Each layer that it stores is then read instead of
+being derived from ``raw_points.parquet``, so a dashboard opens a few days of a report and no points.
 """
 
 from __future__ import annotations
@@ -9,13 +9,13 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pulselake import schemas
 from pulselake.operators.staging import staged_points
 from pulselake.periods import ALL_TIME, Period
 from pulselake.sources.feeds import Feed, read_feeds
-from pulselake.sources.folders import Folder
-from pulselake.warehouse.layout import RAW, STAGING
+from pulselake.warehouse.layout import RAW, REPORTS, STAGING, widened
 from pulselake.warehouse.table import Table, TableSpec
 
 
@@ -26,15 +26,26 @@ class Dataset:
     spark: SparkSession
     folder: str
 
-    def raw_points(self) -> DataFrame:
-        """The append-only log: one row per point per extraction."""
-        stored = self._stored(RAW)
-        return stored.read() if stored else self._read("raw_points", schemas.RAW_POINTS)
+    def raw_points(self, period: Period = ALL_TIME) -> DataFrame:
+        """The append-only log: one row per point per extraction. Only all time has the rows without a start."""
+        if stored := self._stored(RAW):
+            return stored.read(period)
+        raw = self._read("raw_points", schemas.RAW_POINTS)
+        return raw if period == ALL_TIME else raw.where(period.holds(F.col("start_time")))
 
     def points(self, period: Period = ALL_TIME) -> DataFrame:
         """The current version of every point in the log that starts in ``period``, as staging holds it."""
         stored = self._stored(STAGING)
-        return stored.read(period) if stored else staged_points(self.raw_points(), period)
+        return stored.read(period) if stored else staged_points(self.raw_points(period))
+
+    def report(self, spec: TableSpec, period: Period = ALL_TIME) -> DataFrame:
+        """One of the three reports, for the whole days or weeks that ``period`` touches."""
+        stored, whole = self._stored(spec), widened(period, spec)
+        return stored.read(whole) if stored else REPORTS[spec](self.points(whole))
+
+    def layers(self) -> dict[TableSpec, DataFrame]:
+        """Every layer in full, from the raw log to the reports."""
+        return {RAW: self.raw_points(), STAGING: self.points()} | {spec: self.report(spec) for spec in REPORTS}
 
     def feed_responses(self) -> DataFrame:
         """The service's answers. A redelivered one repeats as an identical row."""
@@ -61,7 +72,8 @@ class Dataset:
         return read_feeds(self._read("metric_feeds", schemas.METRIC_FEEDS))
 
     def _stored(self, spec: TableSpec) -> Table | None:
-        return Table(self.spark, self.folder, spec) if spec.name in Folder(self.spark, self.folder) else None
+        table = Table(self.spark, self.folder, spec)
+        return table if table.exists() else None
 
     def _read(self, table: str, columns: str) -> DataFrame:
         return self.spark.read.schema(columns).parquet(f"{self.folder}/{table}.parquet")

@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import time
 from collections.abc import Callable, Iterator, Sequence
+from dataclasses import dataclass
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 from pulselake.session import ship_with_tasks
 from pulselake.sources.feeds import Feed
 from pulselake.sources.landing import Landing
-from pulselake.sources.requests import is_valid, plan_requests
+from pulselake.sources.requests import is_valid, plan_requests, split_ranges
 
 ship_with_tasks(__name__)
 
@@ -21,48 +22,58 @@ Fetch = Callable[[int, str, str], str | None]
 """``fetch(subject_id, source_id, range_id)`` returns the body of the service's answer.
 
 It holds the credentials and the HTTP client. It must be picklable and only read, because a task
-that is retried calls it again.
+that is retried calls it again. A refusal by the service, such as of a revoked token, is a body like
+any other. ``OSError`` means network trouble and is retried; any other exception fails the job.
 """
 
 # A body can run to megabytes, so few are held in a task at a time.
 _CALLS_PER_BATCH = 64
 
 
+@dataclass(frozen=True)
+class CallPolicy:
+    """How the service is called.
+
+    At most ``connections`` calls run at once, by default one per core. A call asks for at most
+    ``days_per_call`` days, by default for a request's whole window. It gets ``attempts`` tries, the
+    second after ``pause_seconds`` and each further one after twice the pause before.
+    """
+
+    connections: int | None = None
+    days_per_call: int | None = None
+    attempts: int = 3
+    pause_seconds: float = 1.0
+
+
+DEFAULT_POLICY = CallPolicy()
+
+
 def extract(
-    requests: DataFrame,
-    feeds: Sequence[Feed],
-    fetch: Fetch,
-    landing: Landing,
-    *,
-    connections: int | None = None,
-    attempts: int = 3,
-    pause_seconds: float = 1.0,
+    requests: DataFrame, feeds: Sequence[Feed], fetch: Fetch, landing: Landing, policy: CallPolicy = DEFAULT_POLICY
 ) -> None:
     """Fetch every feed and range that the valid ``requests`` ask for, and land the answers.
 
-    At most ``connections`` calls run at once, by default one per core. They are spread by request
-    and feed, so an account with many requests does not hold up one task.
+    Calls are dealt out one by one, so an account with many requests does not hold up one task.
     """
-    calls = (
-        plan_requests(requests, feeds)
-        .where(is_valid())
-        .select(
-            F.xxhash64("request_id", "source_id").alias("response_id"),
-            "subject_id",
-            "source_id",
-            "range_id",
-            F.col("requested_at").alias("extracted_at"),
-            "request_id",
-        )
-        .repartition(connections or requests.sparkSession.sparkContext.defaultParallelism, "response_id")
-    )
+    planned = plan_requests(requests, feeds).where(is_valid())
+    if policy.days_per_call:
+        planned = split_ranges(planned, policy.days_per_call)
+    calls = planned.select(
+        F.xxhash64("request_id", "source_id", "range_id").alias("response_id"),
+        "subject_id",
+        "source_id",
+        "range_id",
+        F.col("requested_at").alias("extracted_at"),
+        "request_id",
+    ).repartition(policy.connections or requests.sparkSession.sparkContext.defaultParallelism, "response_id")
+    retries = policy.attempts, policy.pause_seconds
 
     def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for offset in range(0, batch.num_rows, _CALLS_PER_BATCH):
                 some = batch.slice(offset, _CALLS_PER_BATCH)
                 arguments = zip(*some.select(["subject_id", "source_id", "range_id"]).to_pydict().values())
-                bodies = [_fetch_with_retries(fetch, call, attempts, pause_seconds) for call in arguments]
+                bodies = [_fetch_with_retries(fetch, call, *retries) for call in arguments]
                 yield some.append_column("body", pa.array(bodies, pa.string()))
 
     landing.land(calls.mapInArrow(answer, f"{calls.schema.toDDL()}, body STRING"))

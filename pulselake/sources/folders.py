@@ -18,9 +18,12 @@ class Folder:
         self._root = self._to_path(path)
         self._file_system = self._root.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
+    def exists(self) -> bool:
+        return self._file_system.exists(self._root)
+
     def names(self) -> list[str]:
         """The names directly inside that Spark does not hide."""
-        if not self._file_system.exists(self._root):
+        if not self.exists():
             return []
         names = (status.getPath().getName() for status in self._file_system.listStatus(self._root))
         return sorted(name for name in names if not name.startswith(("_", ".")))

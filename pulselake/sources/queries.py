@@ -19,7 +19,7 @@ from pulselake.sources.extraction import Fetch, extract
 from pulselake.sources.landing import Landing
 from pulselake.sources.requests import plan_requests
 from pulselake.sources.responses import accepted, decode_responses
-from pulselake.sources.seeds import read_seed, write_seed
+from pulselake.sources.seeds import load_seed, write_seed
 
 ARCHIVE_WINDOW = RunWindow.between("2026-01-15", "2026-03-29")
 
@@ -50,13 +50,12 @@ def list_source_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def enrich_from_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each person's points per metric, with their device's description from the lookup's CSV form."""
-    data, seed = Dataset(spark, data_dir), scratch_folder(spark, "seed")
-    write_seed(data.device_models(), seed)
+    data, folder = Dataset(spark, data_dir), scratch_folder(spark, "lookup")
+    write_seed(data.device_models(), f"{folder}/csv")
+    models = load_seed(spark, f"{folder}/csv", schemas.DEVICE_MODELS, f"{folder}/device_models")
     series = data.points().groupBy(*SERIES_KEY).agg(F.count("*").alias("points"))
     with_code = series.join(data.subjects().select("subject_id", "model_code"), "subject_id", "left")
-    return attach(with_code, read_seed(spark, seed, schemas.DEVICE_MODELS), "model_code", "subject_id").select(
-        *SERIES_KEY, "points", "model_code", "maker", "model_name", "device_kind"
-    )
+    return attach(with_code, models, "model_code", "subject_id").select(*SERIES_KEY, "points", *models.columns)
 
 
 def load_monthly_files(

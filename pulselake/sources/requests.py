@@ -2,17 +2,35 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pulselake.functions.times import date_to_nanos
+from pulselake.functions.times import DAY, NANOS_PER_MICRO, date_to_nanos, micros
 from pulselake.functions.wire import format_range, parse_run_date
 from pulselake.metrics import DEFAULT_METRICS
+from pulselake.periods import Period, RunWindow
 from pulselake.sources.feeds import Feed, feed_setting, feed_values
 
 
+def requests_for(subjects: DataFrame, period: Period, metrics: Collection[str], requested_at: datetime) -> DataFrame:
+    """One run request per account, for ``metrics`` on the whole days that ``period`` touches."""
+    if not (isinstance(period, RunWindow) and period.start and period.end):
+        raise ValueError("the service can only be asked for a window with both bounds")
+    days = period.whole_days()
+    return subjects.select(
+        F.xxhash64("subject_id", F.lit(requested_at)).alias("request_id"),
+        "subject_id",
+        F.lit(requested_at).alias("requested_at"),
+        F.lit(days.start.date().isoformat()).alias("start_date"),
+        F.lit(days.end.date().isoformat()).alias("end_date"),
+        F.lit(sorted(metrics)).cast("array<string>").alias("data_types"),
+        F.lit(False).alias("full_refresh"),
+    )
+
+
 def is_valid() -> Column:
     """Whether a row of :func:`plan_requests` is a call to make."""
     return F.col("status") == "ok"
@@ -53,3 +71,14 @@ def plan_requests(requests: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
             F.when(is_valid(), format_range(start, end)).alias("range_id"),
         )
     )
+
+
+def split_ranges(calls: DataFrame, days: int) -> DataFrame:
+    """Valid rows of :func:`plan_requests`, each cut into consecutive ranges of at most ``days`` days."""
+    longest = F.lit(days * micros(DAY) * NANOS_PER_MICRO)
+    start, end = F.col("start_nanos"), F.col("end_nanos")
+    return (
+        calls.withColumn("start_nanos", F.explode(F.sequence(start, end - 1, longest)))
+        .withColumn("end_nanos", start + F.least(longest, end - start))
+        .withColumn("range_id", format_range(start, end))
+    )

@@ -28,3 +28,9 @@ def read_seed(spark: SparkSession, path: str, columns: str) -> DataFrame:
     return spark.read.options(**_DIALECT).csv(
         path, columns, multiLine=True, nullValue=unused_marker, enforceSchema=False, mode="FAILFAST"
     )
+
+
+def load_seed(spark: SparkSession, path: str, columns: str, table_path: str) -> DataFrame:
+    """Check and store a lookup as a Parquet table in the new folder ``table_path``. Returns that table."""
+    read_seed(spark, path, columns).write.parquet(table_path)
+    return spark.read.schema(columns).parquet(table_path)

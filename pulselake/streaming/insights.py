@@ -73,8 +73,7 @@ def track_nights(raw: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     table = warehouse[NIGHTS]
 
     def update(arrived: DataFrame, log: Table) -> None:
-        table.recover()
-        with cached(_stretches_to_redo(arrived, table.read(), log.days()[-1])) as stretches:
+        with cached(_stretches_to_redo(arrived, table.read_for_update(), log.days()[-1])) as stretches:
             days = days_of(stretches, F.col("date"))
             segments = current_points(_mark_redone(log.read(days), "start_time", stretches).where("redo"))
             kept = _mark_redone(table.read(days), "night_start", stretches).where(~F.col("redo"))

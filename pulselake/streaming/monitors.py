@@ -10,17 +10,14 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from pulselake.functions.points import is_any_metric
 from pulselake.functions.times import HOUR, elapsed_micros, micros, slot, slot_start
-from pulselake.metrics import DEFAULT_METRICS, SERIES_KEY
+from pulselake.metrics import DEFAULT_METRICS, OVERDUE_AFTER, SERIES_KEY
 from pulselake.operators.frames import latest_instant
 from pulselake.periods import DaySet
 from pulselake.session import cached
 from pulselake.streaming.runner import for_each_batch
 from pulselake.warehouse.layout import Warehouse
 from pulselake.warehouse.table import TableSpec
-from pulselake.warehouse.upserts import delete_insert
-
-# Beyond this, the default three-day sweep no longer catches a point.
-OVERDUE_AFTER = 72 * HOUR
+from pulselake.warehouse.upserts import merge
 
 FEED_FRESHNESS = TableSpec(
     "feed_freshness",
@@ -84,6 +81,6 @@ def count_load_quality(raw: DataFrame, warehouse: Warehouse, late_after: timedel
     )
 
     def apply(changed: DataFrame) -> None:
-        delete_insert(warehouse[LOAD_QUALITY], changed, on=LOAD_QUALITY.key)
+        merge(warehouse[LOAD_QUALITY], changed, newer_by=["row_count"])
 
     return for_each_batch(totals, warehouse, LOAD_QUALITY.name, apply).outputMode("update")

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from pulselake import schemas
 from pulselake.metrics import POINT_KEY
+from pulselake.operators.reports import daily_metrics, sleep_stage_hours, weekly_metrics
+from pulselake.periods import ALL_TIME, Period
 from pulselake.quality.rules import no_duplicate_records, non_negative, not_null
 from pulselake.session import scratch_folder
 from pulselake.warehouse.table import Table, TableSpec
@@ -70,7 +72,17 @@ CHECK_RESULTS = TableSpec(
     "checked_at",
 )
 
-LAYERS = (RAW, STAGING, DAILY, WEEKLY, SLEEP_STAGE_HOURS)
+# Each report, and the function that makes it from staged points.
+REPORTS = {DAILY: daily_metrics, WEEKLY: weekly_metrics, SLEEP_STAGE_HOURS: sleep_stage_hours}
+
+LAYERS = (RAW, STAGING, *REPORTS)
+
+
+def widened(period: Period, table: TableSpec) -> Period:
+    """The part of ``table`` that the points of ``period`` bear on. A report's row sums up a whole day or week."""
+    if table not in REPORTS:
+        return period
+    return period.whole_weeks() if table == WEEKLY else period.whole_days()
 
 
 class Warehouse:
@@ -87,3 +99,7 @@ class Warehouse:
 
     def __getitem__(self, spec: TableSpec) -> Table:
         return Table(self.spark, self.root, spec)
+
+    def layers_by_name(self, period: Period = ALL_TIME) -> dict[str, DataFrame]:
+        """What each layer holds for ``period``, with its partition column, for users' SQL to read."""
+        return {spec.name: self[spec].read(widened(period, spec), with_day=True) for spec in LAYERS}

@@ -59,6 +59,11 @@ class TableSpec:
     def order(self) -> list[str]:
         return list(dict.fromkeys([self.day, *self.cluster, *self.key]))
 
+    @property
+    def is_ranged(self) -> bool:
+        """Whether each file holds its own range of :attr:`order`. A log may repeat a row too often for that."""
+        return bool(self.key and self.cluster)
+
     def row_day(self) -> Column:
         return utc_date(self.time) if self.time else F.col(self.day)
 
@@ -72,7 +77,7 @@ class Table:
     def __init__(self, spark: SparkSession, root: str, spec: TableSpec) -> None:
         self.spark = spark
         self.spec = spec
-        self.path = f"{root.rstrip('/')}/{spec.name}"
+        self.path = f"{str(root).rstrip('/')}/{spec.name}"
 
     @cached_property
     def schema(self) -> StructType:
@@ -92,12 +97,21 @@ class Table:
             rows = rows.where(period.holds(self.spec.row_instant()))
         return rows.select(*(self._stored_schema if with_day else self.schema).names)
 
+    def read_for_update(self, period: Period = ALL_TIME, *, with_day: bool = False) -> DataFrame:
+        """:meth:`read` for the writer that is about to change the table by what it finds."""
+        self._recover()
+        return self.read(period, with_day=with_day)
+
     def stream(self, **options: str | int) -> DataFrame:
         """The rows of a table that is only appended to, as they arrive. ``options`` are the file source's."""
         self.create()
         reader = self.spark.readStream.schema(self.spec.stored_columns).options(**options)
         return reader.parquet(self.path).select(*self.schema.names)
 
+    def exists(self) -> bool:
+        """Whether the table was ever written, if only with no rows."""
+        return self._folder.exists()
+
     def days(self, period: Period = ALL_TIME) -> list[date]:
         """The days of ``period`` that have a partition."""
         stored = (date.fromisoformat(value) for value in self._partitions() if value != _NO_DAY)
@@ -110,13 +124,13 @@ class Table:
         ranges, because a person's points then lie side by side and readers can sum them before a shuffle.
         """
         rows = rows.withColumn(self.spec.day, self.spec.row_day())
-        if self.spec.key and self.spec.cluster:
+        if self.spec.is_ranged:
             return rows.repartitionByRange(*self.spec.order)
         return rows.hint("rebalance", self.spec.day)
 
     def append(self, rows: DataFrame) -> None:
         """Add ``rows`` and leave the stored ones alone."""
-        self.recover()
+        self._recover()
         self._writer(self.spread(rows)).mode("append").parquet(self.path)
 
     def create(self) -> None:
@@ -126,7 +140,7 @@ class Table:
 
     def rebuild(self, rows: DataFrame) -> None:
         """Make ``rows``, which must not be read from this table, its whole content."""
-        self.recover()
+        self._recover()
         mode = "overwrite" if self._partitions() else "append"
         self._writer(self.spread(rows)).mode(mode).option("partitionOverwriteMode", "static").parquet(self.path)
 
@@ -136,19 +150,19 @@ class Table:
         The period may begin or end within a day, and ``rows`` may be empty. All other rows stay;
         those that share a day with the period are copied over without a shuffle.
         """
-        self.recover()
         in_scope = period.holds(self.spec.row_instant())
         if only is not None:
             in_scope &= only.eqNullSafe(True)
         days = period.whole_days()
-        kept = [] if only is None and period == days else [self.read(days).where(~in_scope)]
+        kept = [] if only is None and period == days else [self.read_for_update(days).where(~in_scope)]
         self.rewrite_days(days, self.spread(rows.where(in_scope)), *kept)
 
     def rewrite_days(self, days: Period, *parts: DataFrame) -> None:
         """Make ``parts`` the whole content of ``days``. They must lie in those days and be :meth:`spread`.
 
-        Call :meth:`recover` first, before reading any stored rows that go into ``parts``.
+        Stored rows that go into ``parts`` must come from :meth:`read_for_update`.
         """
+        self._recover()
         old_files = {day: self._folder.any_file_in(self._partition(day)) for day in self.days(days)}
         self._writer(*parts).mode("overwrite" if old_files else "append").parquet(self.path)
         # A dynamic overwrite passes over the days that receive no rows, so their old files are still there.
@@ -156,7 +170,7 @@ class Table:
             if old_file and old_file in self._folder:
                 self._write_no_rows(day, "overwrite")
 
-    def recover(self) -> None:
+    def _recover(self) -> None:
         """Complete the swap of a writer that was killed, as it may have removed a day without replacing it."""
         for name in self._folder.names_starting(_SWAP_FOLDER):
             swap = Folder(self.spark, f"{self.path}/{name}")

@@ -26,9 +26,7 @@ def replace_keys(table: Table, keys: DataFrame, rows: DataFrame, days: DaySet) -
     ``keys`` may hold any of the table's columns, its partition column included.
     """
     if days:
-        table.recover()
-        stored = table.read(days, with_day=True)
-        columns = table.schema.names
+        stored, columns = table.read_for_update(days, with_day=True), table.schema.names
         content = without_keys(stored, keys).select(*columns).union(rows.select(*columns))
         table.rewrite_days(days, table.spread(content))
 
@@ -46,25 +44,28 @@ def insert_missing(table: Table, rows: DataFrame) -> None:
     ``rows`` is evaluated twice, so callers cache what is costly to compute.
     """
     if days := days_of(rows, table.spec.row_day()):
-        table.recover()
         distinct = rows.select(*table.schema.names).distinct()
-        table.append(without_keys(distinct, table.read(days).select(*table.spec.key)))
+        table.append(without_keys(distinct, table.read_for_update(days).select(*table.spec.key)))
 
 
 def merge(table: Table, rows: DataFrame, newer_by: Sequence[str]) -> None:
     """Insert the ``rows`` with new keys, and let those greater in ``newer_by`` replace stored rows.
 
-    ``rows`` has one row per key, so a key has two rivals at most, and the one shuffle that lays the
-    files out also brings them together. If the table has a column ``merge_action``, the rows of the
-    rewritten days get ``inserted``, ``updated`` or ``kept`` there.
+    ``rows`` has one row per key, so a key has two rivals at most. In a clustered table, the one shuffle
+    that lays the files out also brings them together. If the table has a column ``merge_action``, the
+    rows of the rewritten days get ``inserted``, ``updated`` or ``kept`` there.
     """
-    rivals = Window.partitionBy(*table.spec.order).orderBy(*map(F.desc, [*newer_by, "_stored"]))
-    has_rival = F.lead("_stored").over(rivals).isNotNull()
-    action = F.when(F.col("_stored"), "kept").when(has_rival, "updated").otherwise("inserted")
-    table.recover()
     with cached(rows):
         days = days_of(rows, table.spec.row_day())
-        stored = table.read(days).drop("merge_action").withColumn("_stored", F.lit(True))
+        stored = table.read_for_update(days).select(*rows.columns).withColumn("_stored", F.lit(True))
         both = table.spread(stored.unionByName(rows.withColumn("_stored", F.lit(False))))
-        ranked = both.withColumns({"merge_action": action, "_place": F.row_number().over(rivals)})
-        table.rewrite_days(days, ranked.where(F.col("_place") == 1))
+        winners = _winners(both, table.spec.order, newer_by)
+        table.rewrite_days(days, winners if table.spec.is_ranged else table.spread(winners))
+
+
+def _winners(both: DataFrame, key: Sequence[str], newer_by: Sequence[str]) -> DataFrame:
+    rivals = Window.partitionBy(*key).orderBy(*map(F.desc, [*newer_by, "_stored"]))
+    has_rival = F.lead("_stored").over(rivals).isNotNull()
+    action = F.when(F.col("_stored"), "kept").when(has_rival, "updated").otherwise("inserted")
+    ranked = both.withColumns({"merge_action": action, "_place": F.row_number().over(rivals)})
+    return ranked.where(F.col("_place") == 1)

@@ -17,31 +17,39 @@ def register_tables(tables: Mapping[str, DataFrame]) -> None:
         rows.createOrReplaceTempView(name)
 
 
-def run_windowed_sql(
-    spark: SparkSession, sql: str, window: RunWindow, tables: Mapping[str, DataFrame]
-) -> DataFrame:
+def run_windowed_sql(spark: SparkSession, sql: str, window: RunWindow, tables: Mapping[str, DataFrame]) -> DataFrame:
     """Run a user's SQL over ``tables``, with ``:start_datetime`` and ``:end_datetime`` bound to ``window``.
 
-    The bounds are typed parameters and not pasted text, so they reach the scan as literals.
+    ``:start_date`` and ``:end_date`` are the half-open whole days around it, to pick partitions by.
+    All are typed parameters and not pasted text, so they reach the scan as literals.
     """
     if window.start is None or window.end is None:
         raise ValueError("SQL parameters need a window with both bounds")
     register_tables(tables)
-    return spark.sql(sql, args={"start_datetime": window.start, "end_datetime": window.end})
+    days = window.whole_days()
+    bounds = {
+        "start_datetime": window.start,
+        "end_datetime": window.end,
+        "start_date": days.start.date(),
+        "end_date": days.end.date(),
+    }
+    return spark.sql(sql, args=bounds)
 
 
-def publish_current_points(raw: Table, name: str = "current_points") -> None:
+def publish_current_points(raw: Table, name: str = "current_points", *, temporary: bool = True) -> None:
     """Publish a view of the newest version of every point, which stores nothing.
 
     A view made from a DataFrame would remember the files of the moment. This one is kept as SQL
-    text over the folder, so every query through it sees what has been appended since.
+    text over the folder, so every query through it sees what has been appended since. It shows the
+    log's partition column, and a filter on that skips the other days. A view that is not
+    ``temporary`` goes into Spark's catalog, and its ``name`` may begin with a database and a dot.
     """
     raw.create()
-    key = ", ".join(POINT_KEY)
+    key = ", ".join([*POINT_KEY, raw.spec.day])
     raw.spark.sql(
         f"""
-        CREATE OR REPLACE TEMPORARY VIEW {_quoted(name)} AS
-        SELECT {key}, newest.*
+        CREATE OR REPLACE {"TEMPORARY" if temporary else ""} VIEW {".".join(map(_quoted, name.split(".")))} AS
+        SELECT {", ".join(POINT_KEY)}, newest.*, CAST({raw.spec.day} AS DATE) AS {raw.spec.day}
         FROM (
             SELECT {key}, max(struct({", ".join(VERSION_ORDER)})) AS newest
             FROM parquet.{_quoted(raw.path)}

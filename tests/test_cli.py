@@ -1,8 +1,14 @@
 import shlex
+from datetime import date
 
 import pytest
 
 from pulselake import cli
+from pulselake.catalog import read_settings, ready_made_queries
+from pulselake.cli import commands
+from pulselake.periods import RunWindow, to_instant
+from pulselake.plans.publish import CHECKED_DAILY
+from pulselake.plans.requested import REQUESTED_STAGING
 from pulselake.streaming.insights import NIGHTS
 from pulselake.warehouse.layout import DAILY, RAW, Warehouse
 from tests.rows import FORTNIGHT, body_of, raw_of, rows_in, table_of
@@ -15,7 +21,7 @@ def offline_fetch(subject_id, source_id, range_id):
 @pytest.fixture
 def run(spark, tmp_path, monkeypatch):
     """Run a command line, in which ``@`` stands for the test's folder."""
-    monkeypatch.setattr(cli, "build_session", lambda master: spark)
+    monkeypatch.setattr(commands, "build_session", lambda master: spark)
     (tmp_path / "feeds.csv").write_text("source_id,data_type,value_field\nfeed:steps,steps,intVal\n")
     return lambda line: cli.main(shlex.split(line.replace("@", f"{tmp_path}/")))
 
@@ -25,6 +31,23 @@ def lake(spark, tmp_path):
     return Warehouse(spark, f"{tmp_path}/lake")
 
 
+@pytest.fixture
+def filled_lake(spark, tmp_path, run, lake):
+    raw_of(spark, FORTNIGHT).write.parquet(f"{tmp_path}/raw")
+    assert run("bootstrap --warehouse @lake --raw @raw") == 0
+    return lake
+
+
+def test_one_command_fetches_loads_and_reports_every_account(spark, tmp_path, run, lake):
+    accounts = [(subject, None, None, "2024-01-01") for subject in (7, 8)]
+    table_of(spark, "subjects", accounts).write.parquet(f"{tmp_path}/subjects")
+    source = "--fetch tests.test_cli:offline_fetch --subjects @subjects --feeds @feeds.csv --days-per-call 2"
+    for runs in (1, 2):
+        assert run(f"sweep --warehouse @lake --as-of 2024-01-04 {source}") == 0
+        assert rows_in(lake[DAILY].read(), "subject_id", "metric_value") == [(7, 10), (7, 20), (8, 10), (8, 20)]
+        assert len(list((tmp_path / "lake" / "landing").iterdir())) == runs
+
+
 def test_from_requests_to_checked_reports(spark, tmp_path, run, lake, capsys):
     request = (1, 7, "2024-01-06", "2024-01-01", "2024-01-06", None, None)
     table_of(spark, "run_requests", [request]).write.parquet(f"{tmp_path}/requests")
@@ -62,6 +85,72 @@ def test_from_an_existing_log_to_queries(spark, tmp_path, run, lake):
     assert rows_in(lake[NIGHTS].read(), "segments") == [(7,)]
 
 
+def test_a_users_own_checks_decide_the_exit_status(tmp_path, run, filled_lake, capsys):
+    (tmp_path / "checks.toml").write_text(
+        """
+        [one_account]
+        sql = "SELECT count(DISTINCT subject_id) FROM weekly"
+        expected = 1
+
+        [no_lost_pulses]
+        sql = "SELECT count_if(data_type = 'heart_rate' AND value = 0) FROM staging"
+        """
+    )
+    assert run("check --warehouse @lake --custom @checks.toml --end-date 2024-01-03") == 0
+    assert run("check --warehouse @lake --custom @checks.toml") == 1
+    assert "failed checks: no_lost_pulses: 1" in capsys.readouterr().err
+
+
+def test_a_query_takes_its_settings_from_the_command_line(spark, tmp_path, run, filled_lake):
+    assert run("query last_month_overview --data @lake --set as_of=2024-01-02 --output @overview") == 0
+    assert rows_in(spark.read.parquet(f"{tmp_path}/overview")) == [(1, "2024-01-01", 10000, 1.5, 70)]
+
+
+@pytest.mark.parametrize(
+    "query, name, text, value",
+    [
+        ("step_goal_progress", "goal", "8000", 8000),
+        ("resting_heart_rate_alerts", "margin", "2.5", 2.5),
+        ("backfill_full_refresh", "full_refresh", "false", False),
+        ("forecast_daily_steps", "cutoff", "2024-01-08", date(2024, 1, 8)),
+        ("late_data_sweep", "as_of", "2024-01-08", to_instant("2024-01-08")),
+        ("daily_report", "window", "2024-01-08/..", RunWindow.between("2024-01-08", None)),
+        ("load_monthly_files", "metrics", "steps,sleep", ["steps", "sleep"]),
+        ("activity_day_clusters", "shapes_path", "shapes", "shapes"),
+    ],
+)
+def test_a_setting_is_read_as_its_declared_type(query, name, text, value):
+    assert read_settings(ready_made_queries()[query], {name: text}) == {name: value}
+
+
+def test_an_archived_window_can_be_restored_elsewhere(spark, tmp_path, run, filled_lake):
+    window = "--archive @archive --start-date 2024-01-07 --end-date"
+    assert run(f"archive --warehouse @lake {window} 2024-02-01") == 0
+    assert run(f"restore --warehouse @other {window} 2024-01-15") == 0
+    assert rows_in(Warehouse(spark, f"{tmp_path}/other")[DAILY].read(), "metric_value") == [(300,), (700,)]
+
+
+def test_the_checked_report_and_the_requested_staging_are_built_beside_the_layers(spark, tmp_path, run, filled_lake):
+    assert run("publish --warehouse @lake --start-date 2024-01-08 --end-date 2024-01-09") == 0
+    assert rows_in(filled_lake[CHECKED_DAILY].read()) == [(1, "2024-01-08", "steps", 700, 1, 0)]
+
+    request = (1, 1, "2024-01-20", "2024-01-15", "2024-01-16", None, None)
+    table_of(spark, "run_requests", [request]).write.parquet(f"{tmp_path}/requests")
+    assert run("requested --warehouse @lake --requests @requests --feeds @feeds.csv") == 0
+    assert rows_in(filled_lake[REQUESTED_STAGING].read(), "value") == [(999,)]
+
+
+def test_a_published_view_is_there_for_other_sessions(spark, run, filled_lake):
+    assert run("view --warehouse @lake --name default.shared_points") == 0
+    assert spark.newSession().table("shared_points").count() == 16
+
+
+@pytest.mark.parametrize("setting", ["goal", "goal=many", "target=1", "data_dir=elsewhere"])
+def test_a_bad_setting_is_refused(run, setting):
+    with pytest.raises(SystemExit, match="2"):
+        run(f"query step_goal_progress --data @lake --set {setting}")
+
+
 @pytest.mark.parametrize(
     "line",
     [
@@ -69,6 +158,9 @@ def test_from_an_existing_log_to_queries(spark, tmp_path, run, lake):
         "refresh --start-date yesterday --end-date 2024-01-02",
         "sweep --lookback-days 0",
         "daily --landing @landing",
+        "daily --fetch tests.test_cli:offline_fetch --feeds @feeds.csv",
+        "check --custom @missing.toml",
+        "check --custom @feeds.csv",
     ],
 )
 def test_bad_arguments_are_refused_before_anything_is_written(tmp_path, run, line):

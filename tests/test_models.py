@@ -18,6 +18,7 @@ from pulselake.models.series import robust_line, steady_periods
 from pulselake.models.sleep_stages import classify_stages
 from pulselake.models.steps import forecast, goal_outlook
 from pulselake.models.unrecorded_sleep import unrecorded_sleep
+from pulselake.operators.reports import daily_metrics
 from pulselake.operators.sql import LAYERS
 from pulselake.periods import to_instant
 from pulselake.sources.dataset import Dataset
@@ -167,14 +168,15 @@ def test_the_forecast_learns_weekends_and_shrugs_off_faults_and_later_days(spark
     calendar = [JANUARY + offset * DAY for offset in range(40)]
     only_negative = [(2, "steps", day, day, day, -50) for day in calendar]
     raw = raw_of(spark, [(1, "steps", day, day, day, steps(day)) for day in calendar] + only_negative)
-    predicted = rows_in(forecast(raw, date(2026, 2, 1), days=2), "subject_id", "date", "predicted_steps")
+    two_days = forecast(daily_metrics(raw), date(2026, 2, 1), days=2)
+    predicted = rows_in(two_days, "subject_id", "date", "predicted_steps")
     assert [steps for *_, steps in predicted] == pytest.approx([3000, 6000, 0, 0], rel=0.2)
 
 
 def test_later_points_do_not_affect_a_forecast(spark, small_data):
     points = Dataset(spark, small_data).points()
     earlier = points.where(points.start_time < CUTOFF)
-    with_later, without = (forecast(rows, queries.CUTOFF) for rows in (points, earlier))
+    with_later, without = (forecast(daily_metrics(rows), queries.CUTOFF) for rows in (points, earlier))
     assert_same_rows(with_later.drop("actual_steps"), without.drop("actual_steps"))
 
 

@@ -13,7 +13,14 @@ from pyspark.sql import functions as F
 from pulselake.diagnostics.versions import restatements
 from pulselake.functions.times import DAY, MINUTE, elapsed_minutes
 from pulselake.operators.components import connected_components
-from pulselake.operators.ranking import holds_percentile, percentile, rank_bands, rank_values, rank_within_bands
+from pulselake.operators.ranking import (
+    band_of,
+    holds_percentile,
+    percentile,
+    rank_bands,
+    rank_values,
+    rank_within_bands,
+)
 from pulselake.operators.running import running
 from pulselake.operators.skew import attach, over_group
 from pulselake.operators.spans import match_covering_span, merge_spans, owned_pieces
@@ -129,6 +136,13 @@ def test_percentiles_and_ranks_are_exact_whatever_the_bands(spark, band_width):
         assert found == pytest.approx({size: np.quantile(values, fraction) for size, values in groups.items()})
 
 
+def test_bands_never_fall_and_stay_few_however_large_the_values(spark):
+    sizes = [0.0, 5e-324, 1e-9, *np.geomspace(1e-3, 1e308, 2000).tolist()]
+    values = spark.createDataFrame([(sign * size,) for size in sizes for sign in (-1, 1)], "x DOUBLE")
+    bands = [band for _, band in rows_in(values.withColumn("band", band_of(F.col("x"))))]
+    assert bands == sorted(bands) and bands[-1] - bands[0] < 1_500_000
+
+
 def test_a_lookup_too_large_to_broadcast_gives_the_same_rows(spark, capsys):
     rows = spark.range(500).withColumn("key", F.when(F.col("id") < 400, 1).when(F.col("id") < 490, F.col("id")))
     lookup = spark.range(450).select(F.col("id").alias("key"), (F.col("id") * 2).alias("twice"))

@@ -2,7 +2,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from pulselake.operators.staging import staged_points
-from pulselake.quality.audits import SqlCheck, check_key, run_sql_checks
+from pulselake.quality.audits import SqlCheck, check_key, parse_sql_checks, run_sql_checks
 from pulselake.quality.rules import accepted_values, check_table, positive, unique
 from pulselake.warehouse.layout import STAGING
 from tests.rows import FORTNIGHT, raw_of, rows_in
@@ -56,3 +56,9 @@ def test_sql_checks_compare_exactly_and_fail_without_a_value(spark, staged):
     ]
     results = run_sql_checks(spark, {"points": staged}, checks)
     assert rows_in(results) == [("a", 16, 16, True), ("b", 0.5, 0, False), ("c", None, 0, False)]
+
+
+@pytest.mark.parametrize("toml", ["sql = 'SELECT 0'", "[a]\nexpected = 1", "[a]\nsql = 'SELECT 1'\nexpect = 1"])
+def test_a_misspelt_check_is_refused(toml):
+    with pytest.raises(ValueError, match="must have sql"):
+        parse_sql_checks(toml)

@@ -1,7 +1,9 @@
 from contextlib import suppress
+from pathlib import Path
 
 import pytest
 
+from pulselake.insights import queries as insights
 from pulselake.operators.staging import staged_points
 from pulselake.periods import ALL_TIME, RunWindow
 from pulselake.plans.publish import CHECKED_DAILY, QUARANTINE, publish, publish_checked_daily
@@ -10,7 +12,17 @@ from pulselake.plans.refresh import Run, bootstrap, check_warehouse, load, refre
 from pulselake.plans.requested import REJECTED_REQUESTS, REQUESTED_STAGING, apply_requests
 from pulselake.quality.rules import ChecksFailed
 from pulselake.sources.dataset import Dataset
-from pulselake.warehouse.layout import CHECK_RESULTS, DAILY, LAYERS, RAW, REJECTED_POINTS, STAGING, WEEKLY, Warehouse
+from pulselake.warehouse.layout import (
+    CHECK_RESULTS,
+    DAILY,
+    LAYERS,
+    RAW,
+    REJECTED_POINTS,
+    SLEEP_STAGE_HOURS,
+    STAGING,
+    WEEKLY,
+    Warehouse,
+)
 from tests.comparing import assert_same_rows
 from tests.rows import FEEDS, FORTNIGHT, body_of, raw_of, responses_of, rows_in, table_of
 
@@ -114,6 +126,26 @@ def test_queries_on_a_warehouse_read_its_stored_tables(spark, filled):
     assert set(data.points().inputFiles()) == set(filled[STAGING].read().inputFiles())
 
 
+@pytest.mark.parametrize(
+    "query, table",
+    [
+        (insights.step_goal_progress, DAILY),
+        (insights.monthly_trends, DAILY),
+        (insights.sleep_stage_timeline, SLEEP_STAGE_HOURS),
+        (insights.sleep_stage_share, SLEEP_STAGE_HOURS),
+    ],
+)
+def test_a_dashboard_reads_only_the_stored_report_and_gets_what_the_log_gives(spark, tmp_path, filled, query, table):
+    raw_of(spark, FORTNIGHT).write.parquet(f"{tmp_path}/raw_points.parquet")
+    assert set(query(spark, filled.root).inputFiles()) == set(filled[table].read().inputFiles())
+    assert_same_rows(query(spark, filled.root), query(spark, str(tmp_path)))
+
+
+def test_the_overview_opens_only_the_days_that_it_shows(spark, filled):
+    overview = insights.last_month_overview(spark, filled.root, as_of="2024-02-07 09:00")
+    assert {Path(file).parent.name for file in overview.inputFiles()} == {"date=2024-01-08", "date=2024-01-15"}
+
+
 def test_failing_points_are_quarantined_and_a_failing_report_is_not_published(spark, warehouse):
     publish_checked_daily(warehouse, staged_points(raw_of(spark, [LATE_STEPS, BAD_STEPS])))
     assert rows_in(warehouse[QUARANTINE].read(), "failed_checks") == [(["not_null:end_time", "non_negative:value"],)]

@@ -76,11 +76,19 @@ def test_a_pulse_on_the_boundary_belongs_to_the_stage_that_begins(staged):
 
 
 def test_exactly_the_goal_meets_it(staged):
-    assert rows_in(activity.goal_progress(staged).where("met"), "date", "goal_ratio") == [("2024-01-01", 1)]
+    progress = activity.goal_progress(daily_metrics(staged))
+    assert rows_in(progress.where("met"), "date", "goal_ratio") == [("2024-01-01", 1)]
 
 
 def test_there_is_no_ratio_without_rem_sleep(staged):
-    assert rows_in(sleep.deep_to_rem(staged), "date", "ratio") == [("2024-01-01", None), ("2024-01-02", 2)]
+    ratios = sleep.deep_to_rem(sleep_stage_hours(staged))
+    assert rows_in(ratios, "date", "ratio") == [("2024-01-01", None), ("2024-01-02", 2)]
+
+
+def test_there_are_no_shares_of_sleep_whose_minutes_cancel_out(spark):
+    spans = [("01 10:00", "01 10:06"), ("02 10:00", "02 10:12"), ("03 10:18", "03 10:00")]
+    raw = raw_of(spark, [(1, "sleep", "2024-02-01", f"2024-01-{start}", f"2024-01-{end}", 4) for start, end in spans])
+    assert rows_in(sleep.stage_shares(sleep_stage_hours(raw))) == [(1, "light", 0, None)]
 
 
 def test_a_night_runs_across_midnight(staged):

@@ -10,7 +10,7 @@ from pulselake import schemas
 from pulselake.diagnostics.feeds import diagnose_metric, latest_points
 from pulselake.periods import RunWindow
 from pulselake.sources.archive import read_archive, write_archive
-from pulselake.sources.extraction import extract
+from pulselake.sources.extraction import CallPolicy, extract
 from pulselake.sources.feeds import MAX_FEEDS, Feed, read_feeds
 from pulselake.sources.landing import Landing
 from pulselake.sources.requests import plan_requests
@@ -117,11 +117,21 @@ def test_network_trouble_is_retried_and_landed_as_an_error_if_it_lasts(spark):
         return json.dumps({"asked": [source_id, range_id]})
 
     landing, valid = Landing.scratch(spark), ("1970-01-01", "1970-01-02")
-    extract(requests_for(spark, valid, valid, valid, valid[::-1]), FEEDS, fetch, landing, attempts=3, pause_seconds=0)
+    requests = requests_for(spark, valid, valid, valid, valid[::-1])
+    extract(requests, FEEDS, fetch, landing, CallPolicy(attempts=3, pause_seconds=0))
     answer, error = {"asked": ["feed:steps", "0-86400000000000"]}, {"error": {"code": 0, "message": "TimeoutError"}}
     assert [json.loads(body) for _, body in rows_in(landing.read(), "subject_id", "body")] == [answer, answer, error]
 
 
+def test_a_long_window_is_fetched_in_parts_that_leave_no_gap(spark):
+    landing, day = Landing.scratch(spark), 86_400 * 10**9
+    requests = requests_for(spark, ("1970-01-01", "1970-01-08"), ("2261-12-28", "2261-12-31"))
+    extract(requests, FEEDS, lambda *call: "{}", landing, CallPolicy(days_per_call=3))
+    asked = [(0, 3), (3, 6), (6, 7), (106647, 106650)]
+    assert rows_in(landing.read(), "range_id") == [(f"{start * day}-{end * day}",) for start, end in asked]
+    assert len(set(rows_in(landing.read(), "response_id"))) == len(asked)
+
+
 def test_a_task_that_dies_lands_its_answers_once(spark):
     def fetch(subject_id, source_id, range_id):
         if TaskContext.get().attemptNumber() == 0 and subject_id == 150:
@@ -129,7 +139,7 @@ def test_a_task_that_dies_lands_its_answers_once(spark):
         return "{}"
 
     landing = Landing.scratch(spark)
-    extract(requests_for(spark, *[("2024-01-01", "2024-01-02")] * 200), FEEDS, fetch, landing, connections=1)
+    extract(requests_for(spark, *[("2024-01-01", "2024-01-02")] * 200), FEEDS, fetch, landing, CallPolicy(connections=1))
     assert rows_in(landing.read(), "subject_id") == [(number,) for number in range(200)]
 
 

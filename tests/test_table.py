@@ -1,3 +1,4 @@
+import re
 import shutil
 from pathlib import Path
 
@@ -111,8 +112,8 @@ def test_a_day_that_a_killed_swap_had_removed_is_restored_once(spark, staging, c
 def test_a_rewrite_that_was_killed_before_its_swap_is_ignored(spark, staging):
     half_written = steps(spark, (2, "2024-02-01", "2024-01-08", 2))
     half_written.write.parquet(f"{staging.path}/.spark-staging-killed/start_date=2024-01-08")
-    staging.recover()
-    assert step_values(staging) == [300, 700, 999, 4500, 5500]
+    merge(staging, steps(spark, (3, "2024-02-01", "2024-01-08", 3)), ["extracted_at"])
+    assert step_values(staging) == [3, 300, 700, 999, 4500, 5500]
 
 
 def test_a_folder_with_other_content_is_never_overwritten(spark, tmp_path):
@@ -158,6 +159,21 @@ def test_a_view_of_an_empty_log_sees_every_later_append(spark, warehouse):
         assert spark.table("live").count() == points
 
 
+def test_a_filter_on_the_views_day_reaches_the_partitions(spark, warehouse, capsys):
+    publish_current_points(warehouse[RAW], "live")
+    warehouse[RAW].append(raw_of(spark, FORTNIGHT))
+    one_day = spark.table("live").where("start_date = DATE '2024-01-08'")
+    one_day.explain("formatted")
+    assert re.search(r"PartitionFilters: .*2024-01-08", capsys.readouterr().out)
+    assert rows_in(one_day, "value") == [(700,)]
+
+
+def test_sql_gets_the_whole_days_around_its_window_too(spark):
+    window = RunWindow.between("2024-01-01 23:00", "2024-01-03 00:01")
+    days = run_windowed_sql(spark, "SELECT :start_date AS first, :end_date AS after", window, {})
+    assert rows_in(days) == [("2024-01-01", "2024-01-04")]
+
+
 def test_one_sql_text_serves_any_window(spark, staging):
     sql = "SELECT count(*) AS points FROM staging WHERE start_time >= :start_datetime AND start_time < :end_datetime"
     for end, points in (("2024-01-01 00:30", 1), ("2024-01-15", 15)):
