@@ -22,12 +22,12 @@ def sync_lag(raw: DataFrame, subjects: DataFrame, device_models: DataFrame) -> D
     those few bands are ever sorted.
     """
     group = ["device_kind", "data_type"]
-    kinds = attach(subjects, device_models.select("model_code", "device_kind"), "model_code", "subject_id")
+    kinds = attach(subjects, device_models.select("model_code", "device_kind"), "model_code")
     first_seen = (
         raw.where(F.col("start_time").isNotNull()).groupBy(*POINT_KEY).agg(F.min("extracted_at").alias("first_seen"))
     )
     hours = elapsed_micros("start_time", "first_seen") / micros(HOUR)
-    lags = attach(first_seen, kinds.select("subject_id", "device_kind"), "subject_id", "start_time").select(
+    lags = attach(first_seen, kinds.select("subject_id", "device_kind"), "subject_id").select(
         F.coalesce("device_kind", F.lit("unknown")).alias("device_kind"),
         "data_type",
         hours.alias("hours"),

@@ -13,17 +13,14 @@ from pulselake.functions.points import amount, figure, has_length, start_date
 from pulselake.functions.times import SECOND, elapsed_micros, micros
 from pulselake.metrics import POINT_KEY, SERIES_KEY
 from pulselake.operators.running import running
-from pulselake.operators.skew import broadcast_if_small
-from pulselake.operators.staging import keep_greatest
+from pulselake.operators.skew import attach
+from pulselake.operators.staging import point_versions
 from pulselake.session import materialize
 
+_EXTRACTION_KEY = (*POINT_KEY, "extracted_at")
 _CONTENT = ("end_time", "value")
 
 
-def _per_extraction(raw: DataFrame) -> DataFrame:
-    return keep_greatest(raw.where(F.col("start_time").isNotNull()), [*POINT_KEY, "extracted_at"], _CONTENT)
-
-
 def conflicts(raw: DataFrame) -> DataFrame:
     """The points whose newest extraction holds differing rows, so that only the tie-break picks one.
 
@@ -38,14 +35,15 @@ def conflicts(raw: DataFrame) -> DataFrame:
             F.min(F.struct(-F.unix_micros("extracted_at"), content)).alias("least"),
         )
         .where(F.col("greatest.content") != F.col("least.content"))
-        .select(*POINT_KEY, "greatest.extracted_at")
+        .select(*POINT_KEY, "greatest.extracted_at", F.lit(True).alias("disputed"))
     )
     kept = F.max(F.struct(*_CONTENT))
     return (
-        versions.join(broadcast_if_small(disputed), disputed.columns, "left_semi")
-        .groupBy(*disputed.columns, *_CONTENT)
+        attach(versions, disputed, *_EXTRACTION_KEY)
+        .where("disputed")
+        .groupBy(*_EXTRACTION_KEY, *_CONTENT)
         .count()
-        .groupBy(*disputed.columns)
+        .groupBy(*_EXTRACTION_KEY)
         .agg(
             F.sum("count").alias("tied_rows"),
             F.count("*").alias("variants"),
@@ -65,7 +63,7 @@ def history(raw: DataFrame) -> DataFrame:
         "past_last": F.count("*").over(all_extractions) + 1,
     }
     return (
-        _per_extraction(raw)
+        point_versions(raw)
         .withColumns(marks)
         .where("is_revision")
         .select(
@@ -94,7 +92,7 @@ def restatements(raw: DataFrame) -> DataFrame:
     so_far = Window.partitionBy(*day).orderBy("extracted_at").rowsBetween(Window.unboundedPreceding, 0)
     total = F.col("total").cast("double") + F.when(F.col("outsized") > 0, F.col("outsized_total")).otherwise(0)
     return (
-        _per_extraction(raw)
+        point_versions(raw)
         .select(*POINT_KEY, "extracted_at", amount().alias("amount"))
         .withColumns({"amount_before": F.lag("amount").over(versions), "position": F.row_number().over(versions)})
         .groupBy("subject_id", start_date(), "data_type", "extracted_at")

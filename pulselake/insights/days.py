@@ -36,7 +36,7 @@ def with_local_time(points: DataFrame, subjects: DataFrame) -> DataFrame:
     """Add ``zone_used``, UTC if unknown, and the start's ``local_time``, ``local_date`` and ``local_hour``."""
     zones = subjects.select("subject_id", zone_or_default(F.col("time_zone")).alias("zone_used"))
     return (
-        attach(points, zones, "subject_id", spread_by="start_time")
+        attach(points, zones, "subject_id")
         .fillna({"zone_used": DEFAULT_ZONE})
         .withColumn("local_time", wall_clock("start_time", F.col("zone_used")))
         .withColumns({"local_date": utc_date("local_time"), "local_hour": utc_hour("local_time")})

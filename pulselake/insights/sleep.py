@@ -82,6 +82,11 @@ def nights(points: DataFrame, gap: timedelta = NIGHT_GAP) -> DataFrame:
     )
 
 
+def main_nights(points: DataFrame) -> DataFrame:
+    """The :func:`nights` that are about as long as a night's sleep."""
+    return nights(points).where(elapsed_micros("night_start", "night_end").between(*map(micros, MAIN_SLEEP_LENGTHS)))
+
+
 def regularity(points: DataFrame, subjects: DataFrame) -> DataFrame:
     """Per person, the local hour of the middle of their typical night, and how closely they keep to it.
 
@@ -89,15 +94,11 @@ def regularity(points: DataFrame, subjects: DataFrame) -> DataFrame:
     noon. ``regularity`` is 1 for the same time every night and near 0 for any time of day.
     """
     length = elapsed_micros("night_start", "night_end")
-    middles = (
-        nights(points)
-        .where(length.between(*map(micros, MAIN_SLEEP_LENGTHS)))
-        .withColumn("start_time", F.timestamp_micros(F.unix_micros("night_start") + whole_units(length, 2)))
-    )
+    middle = F.timestamp_micros(F.unix_micros("night_start") + whole_units(length, 2))
     angle = math.tau * F.pmod(F.unix_micros("local_time"), micros(DAY)) / micros(DAY)
     across, up = F.avg(F.sin(angle)), F.avg(F.cos(angle))
     return (
-        with_local_time(middles, subjects)
+        with_local_time(main_nights(points).withColumn("start_time", middle), subjects)
         .groupBy("subject_id", "zone_used")
         .agg(
             F.count("*").alias("nights"),

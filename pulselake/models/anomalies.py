@@ -7,16 +7,18 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pulselake.functions.numbers import clamp, count_distinct_small, name_of_greatest
-from pulselake.functions.points import has_plausible_clock, is_pulse, start_date
-from pulselake.functions.times import HOUR, elapsed_micros, micros, utc_date, utc_hour
-from pulselake.insights.heart import resting_readings
-from pulselake.insights.sleep import nights
+from pulselake.functions.numbers import clamp, name_of_greatest
+from pulselake.functions.points import has_plausible_clock, is_metric
+from pulselake.functions.times import HOUR, elapsed_micros, micros, utc_date
+from pulselake.insights.heart import by_sleep_stage
+from pulselake.insights.sleep import main_nights
+from pulselake.metrics import SLEEP, SLEEPING_BPM
 from pulselake.operators.reports import daily_metrics, daily_steps
 from pulselake.session import materialize
 
 # The daily figures, each with the least spread that is assumed for a person who hardly varies.
-_MIN_SPREAD = {"steps": 500.0, "sleep_hours": 0.25, "resting_bpm": 1.5}
+# Steps are compared by their logarithm, so that half the usual is as unusual as twice.
+_MIN_SPREAD = {"steps": 0.1, "sleep_hours": 0.25, "resting_bpm": 1.5}
 
 # Turns a median absolute deviation into the standard deviation of normal data.
 _MAD_TO_SIGMA = 1.4826
@@ -24,8 +26,8 @@ _MAD_TO_SIGMA = 1.4826
 # Correlations are pulled this far toward zero, which keeps their matrix invertible.
 _CORRELATION_SHRINKAGE = 0.1
 
-_MIN_NIGHT = 2 * HOUR
-_MIN_HOURS_WORN = 17
+# Fewer pulses in a day's sleep are too noisy to judge it by.
+_MIN_SLEEPING_PULSES = 3
 
 MIN_HISTORY_DAYS = 7
 UNUSUAL_SCORE = 3.0
@@ -50,37 +52,45 @@ def unusual_days(points: DataFrame, threshold: float = UNUSUAL_SCORE) -> DataFra
 
 
 def _daily_figures(points: DataFrame) -> DataFrame:
-    """Each day's steps, the night that ended on it, and its resting heart rate.
-
-    A nap is not taken for a short night, nor the pulse of a few waking hours for a high resting rate.
-    """
-    day, length = ["subject_id", "date"], elapsed_micros("night_start", "night_end")
-    sleep = (
-        nights(points)
-        .where(length >= micros(_MIN_NIGHT))
+    """Each day's steps, the length of the night that ended on it, and its resting heart rate."""
+    day = ["subject_id", "date"]
+    night = (
+        main_nights(points)
         .groupBy("subject_id", utc_date("night_end").alias("date"))
-        .agg((F.max(length) / micros(HOUR)).alias("sleep_hours"))
+        .agg((F.max(elapsed_micros("night_start", "night_end")) / micros(HOUR)).alias("sleep_hours"))
     )
-    well_worn = (
-        points.where(is_pulse())
-        .groupBy("subject_id", start_date())
-        .agg(count_distinct_small(utc_hour("start_time")).alias("hours"))
-        .where(F.col("hours") >= _MIN_HOURS_WORN)
+    return daily_steps(daily_metrics(points)).join(night, day, "full").join(_resting_pulse(points), day, "full")
+
+
+def _resting_pulse(points: DataFrame) -> DataFrame:
+    """Each day's mean pulse in sleep, less what the person's pulse usually gains or loses in each stage.
+
+    A low percentile of the whole day would not do: without a recorded night, that is a waking pulse.
+    """
+    by_stage = by_sleep_stage(points.where(is_metric(SLEEP) | F.col("value").between(*SLEEPING_BPM)))
+    usual = F.median("avg_bpm").over(Window.partitionBy("subject_id"))
+    usual_in_stage = F.median("avg_bpm").over(Window.partitionBy("subject_id", "sleep_stage"))
+    return (
+        by_stage.withColumn("bpm", F.col("avg_bpm") + usual - usual_in_stage)
+        .groupBy("subject_id", "date")
+        .agg(F.sum(F.col("bpm") * F.col("samples")).alias("total"), F.sum("samples").alias("samples"))
+        .where(F.col("samples") >= _MIN_SLEEPING_PULSES)
+        .select("subject_id", "date", (F.col("total") / F.col("samples")).alias("resting_bpm"))
     )
-    resting = resting_readings(points).join(well_worn, day, "left_semi")
-    return daily_steps(daily_metrics(points)).join(sleep, day, "full").join(resting, day, "full")
 
 
 def _deviations(daily: DataFrame) -> DataFrame:
     """Add each figure's ``_z`` and the number of ``figures`` that have one; drop days without any."""
     person = Window.partitionBy("subject_id")
+    levels = {name: F.log1p(name) if name == "steps" else F.col(name) for name in _MIN_SPREAD}
 
     def standardised(name: str) -> Column:
-        spread = F.greatest(_MAD_TO_SIGMA * F.median(F.abs(f"{name}_z")).over(person), F.lit(_MIN_SPREAD[name]))
-        return F.when(F.count(name).over(person) >= MIN_HISTORY_DAYS, F.col(f"{name}_z") / spread)
+        offset = F.col(f"{name}_z")
+        spread = F.greatest(_MAD_TO_SIGMA * F.median(F.abs(offset)).over(person), F.lit(_MIN_SPREAD[name]))
+        return F.when(F.count(offset).over(person) >= MIN_HISTORY_DAYS, offset / spread)
 
     return (
-        daily.withColumns({f"{name}_z": F.col(name) - F.median(name).over(person) for name in _MIN_SPREAD})
+        daily.withColumns({f"{name}_z": level - F.median(level).over(person) for name, level in levels.items()})
         .withColumns({f"{name}_z": standardised(name) for name in _MIN_SPREAD})
         .withColumn("figures", sum(F.col(f"{name}_z").isNotNull().cast("int") for name in _MIN_SPREAD))
         .where(F.col("figures") > 0)

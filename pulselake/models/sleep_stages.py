@@ -11,6 +11,7 @@ from pulselake.functions.daily import days_around
 from pulselake.functions.numbers import clamp, name_of_greatest
 from pulselake.functions.points import is_pulse, is_segment, sleep_stage, start_date
 from pulselake.functions.times import HOUR, elapsed_micros, micros
+from pulselake.metrics import SLEEPING_BPM
 from pulselake.models.logistic import fit_scores
 from pulselake.operators.running import running
 from pulselake.session import materialize
@@ -18,9 +19,6 @@ from pulselake.session import materialize
 LEARNED_STAGES = ("light", "deep", "rem")
 PLAIN_SLEEP = "sleep"
 
-# A sleeping pulse outside these bounds is a sensor fault and counts as the bound.
-_SLEEPING_BPM = (25, 130)
-
 
 def classify_stages(points: DataFrame, trained_before: datetime) -> DataFrame:
     """Predict light, deep or REM for plain sleep segments, and for staged ones from ``trained_before`` on.
@@ -60,7 +58,7 @@ def _segment_pulses(points: DataFrame) -> DataFrame:
         .select("subject_id", "segment", both_ends)
     )
     samples = points.where(is_pulse()).select("subject_id", "start_time", "value")
-    totals = {"samples": F.col("value").isNotNull().cast("int"), "bpm": clamp(F.col("value"), *_SLEEPING_BPM)}
+    totals = {"samples": F.col("value").isNotNull().cast("int"), "bpm": clamp(F.col("value"), *SLEEPING_BPM)}
     events = edges.unionByName(samples, allowMissingColumns=True)
     return (
         running(events, ["subject_id"], F.sum, totals, ties=[F.asc_nulls_first("value")])

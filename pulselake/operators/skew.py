@@ -14,34 +14,23 @@ LOOKUP_SALTS = 64
 GROUP_SALTS = 4096
 
 
-def _size_as_text(rows: DataFrame) -> int:
-    """The bytes that ``rows`` take as JSON, which is close to what they take in a hash table."""
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether ``rows`` are within the limit as JSON text, which is close to what they take in a hash table."""
     size = F.octet_length(F.to_json(F.struct("*"), {"ignoreNullFields": "false"}))
-    return rows.agg(F.sum(size)).first()[0] or 0
+    return (rows.agg(F.sum(size)).first()[0] or 0) <= BROADCAST_LIMIT_BYTES
 
 
-def broadcast_if_small(rows: DataFrame, limit: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
-    """``rows`` as a side of a join: broadcast if they measure at most ``limit``, and otherwise shuffled."""
-    return F.broadcast(rows) if _size_as_text(rows) <= limit else rows.hint("merge")
-
-
-def attach(
-    rows: DataFrame,
-    lookup: DataFrame,
-    key: str,
-    spread_by: str,
-    broadcast_limit: int = BROADCAST_LIMIT_BYTES,
-) -> DataFrame:
+def attach(rows: DataFrame, lookup: DataFrame, *key: str) -> DataFrame:
     """Left-join ``lookup``, which has one row per ``key``; no row is dropped or multiplied.
 
-    The lookup is measured first and broadcast only if it is small. Otherwise each key is salted
-    by the column ``spread_by``, so that a hot key's rows go to many tasks.
+    The lookup is measured first and broadcast only if it is small. Otherwise rows are salted by the
+    partition that they come from, which spreads even identical rows and is the same for a retried task.
     """
-    if _size_as_text(lookup) <= broadcast_limit:
-        return rows.join(F.broadcast(lookup), key, "left")
-    salted = rows.withColumn("_salt", F.pmod(F.hash(spread_by), LOOKUP_SALTS))
+    if fits_broadcast(lookup):
+        return rows.join(F.broadcast(lookup), list(key), "left")
+    salted = rows.withColumn("_salt", F.spark_partition_id() % LOOKUP_SALTS)
     copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(LOOKUP_SALTS - 1))))
-    return salted.join(copies.hint("merge"), [key, "_salt"], "left").drop("_salt")
+    return salted.join(copies.hint("merge"), [*key, "_salt"], "left").drop("_salt")
 
 
 def over_group(

@@ -24,6 +24,11 @@ def keep_greatest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
     return greatest.select(*keys, "greatest.*").select(*rows.columns)
 
 
+def point_versions(raw: DataFrame) -> DataFrame:
+    """One row per point and extraction: the one that would be current if nothing had been extracted since."""
+    return keep_greatest(raw.where(F.col("start_time").isNotNull()), [*POINT_KEY, "extracted_at"], VERSION_ORDER[1:])
+
+
 def current_points(raw: DataFrame, period: Period = ALL_TIME) -> DataFrame:
     """The newest version of every point that starts in ``period``."""
     versions = raw.where(period.holds(F.col("start_time")))

@@ -16,8 +16,9 @@ from pulselake.functions.points import start_date
 from pulselake.functions.times import dates_touched
 from pulselake.functions.wire import parse_range
 from pulselake.metrics import POINT_KEY, SERIES_KEY, VERSION_ORDER
-from pulselake.operators.staging import keep_greatest
-from pulselake.session import run_together
+from pulselake.operators.skew import fits_broadcast
+from pulselake.operators.staging import keep_greatest, point_versions
+from pulselake.session import materialize, run_together
 from pulselake.sources.feeds import Feed
 from pulselake.sources.requests import is_valid, plan_requests
 from pulselake.warehouse.layout import STAGING, Warehouse
@@ -50,13 +51,19 @@ def apply_requests(warehouse: Warehouse, raw: DataFrame, requests: DataFrame, fe
 
 def requested_points(raw: DataFrame, calls: DataFrame) -> DataFrame:
     """The points left staged after ``calls`` ran in order, each with the request that wrote it last."""
+    last_requests = materialize(_last_request_per_day(calls))
+    if fits_broadcast(last_requests):
+        versions, last_requests = raw, F.broadcast(last_requests)
+    else:
+        # The join now gathers a series' day in one task, so copies are folded first.
+        versions, last_requests = point_versions(raw), last_requests.hint("merge")
     visible = (
-        raw.withColumn("date", start_date())
-        .join(_last_request_per_day(calls), [*SERIES_KEY, "date"])
+        versions.withColumn("date", start_date())
+        .join(last_requests, [*SERIES_KEY, "date"])
         .where(F.col("extracted_at") <= F.col("requested_at"))
-        .select(*POINT_KEY, "end_time", "value", "extracted_at", "request_id")
+        .select(*POINT_KEY, "date", "end_time", "value", "extracted_at", "request_id")
     )
-    return keep_greatest(visible, POINT_KEY, VERSION_ORDER)
+    return keep_greatest(visible, [*SERIES_KEY, "date", "start_time"], VERSION_ORDER).drop("date")
 
 
 def _last_request_per_day(calls: DataFrame) -> DataFrame:

@@ -55,7 +55,7 @@ def enrich_from_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     models = load_seed(spark, f"{folder}/csv", schemas.DEVICE_MODELS, f"{folder}/device_models")
     series = data.points().groupBy(*SERIES_KEY).agg(F.count("*").alias("points"))
     with_code = series.join(data.subjects().select("subject_id", "model_code"), "subject_id", "left")
-    return attach(with_code, models, "model_code", "subject_id").select(*SERIES_KEY, "points", *models.columns)
+    return attach(with_code, models, "model_code").select(*SERIES_KEY, "points", *models.columns)
 
 
 def load_monthly_files(

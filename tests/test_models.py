@@ -9,6 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from pulselake.functions.points import is_pulse
 from pulselake.functions.times import DAY, HOUR
 from pulselake.insights.sleep import nights
 from pulselake.models import queries
@@ -20,7 +21,7 @@ from pulselake.models.steps import forecast, goal_outlook
 from pulselake.models.unrecorded_sleep import unrecorded_sleep
 from pulselake.operators.reports import daily_metrics
 from pulselake.operators.sql import LAYERS
-from pulselake.periods import to_instant
+from pulselake.periods import RunWindow, to_instant
 from pulselake.sources.dataset import Dataset
 from tests.comparing import assert_same_rows, run_sql
 from tests.rows import raw_of, rows_in
@@ -272,6 +273,26 @@ def test_a_day_is_unusual_by_its_own_persons_standard(spark):
     assert rows_in(scored.where("score > 4 AND subject_id = 2"), "main_factor", "is_unusual") == [("resting_bpm", True)]
 
 
+def test_neither_an_unrecorded_night_nor_a_tracker_left_running_makes_a_day_unusual(spark):
+    rows, extracted = [], JANUARY + 40 * DAY
+    for number in range(15):
+        start = JANUARY + number * DAY
+        hours, bpm = {5: (None, 70), 14: (80, 50)}.get(number, (7, 50))
+        rows += [(1, "heart_rate", extracted, start + hour * HOUR, None, bpm) for hour in range(24)]
+        rows += [(1, "steps", extracted, start + 12 * HOUR, None, 8000)]
+        rows += [(1, "sleep", extracted, start, start + hours * HOUR, 2)] if hours else []
+    assert rows_in(unusual_days(raw_of(spark, rows)), "is_unusual") == [(False,)] * 15
+
+
+def test_days_of_illness_stand_out_while_few_others_do(spark, large_data):
+    points, day = Dataset(spark, large_data).points(), RunWindow.between("2026-03-11", "2026-03-12")
+    when_ill = F.when(points.data_type == "steps", 0.4 * points.value).when(is_pulse(), points.value + 10)
+    altered = points.withColumn("value", F.coalesce(F.when(day.holds(points.start_time), when_ill), "value"))
+    days = pandas_of(unusual_days(altered))
+    is_ill = days.date == day.start.date()
+    assert days[is_ill].dropna().is_unusual.mean() >= 0.9 and days[~is_ill].is_unusual.mean() <= 0.05
+
+
 def test_awkward_points_give_only_finite_scores(spark, odd_data):
     rows = rows_in(queries.unusual_health_days(spark, odd_data))
     assert rows and np.isfinite([value for row in rows for value in row if isinstance(value, float)]).all()

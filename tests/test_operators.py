@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from pulselake.diagnostics.versions import restatements
 from pulselake.functions.times import DAY, MINUTE, elapsed_minutes
+from pulselake.operators import skew
 from pulselake.operators.components import connected_components
 from pulselake.operators.ranking import (
     band_of,
@@ -143,11 +144,12 @@ def test_bands_never_fall_and_stay_few_however_large_the_values(spark):
     assert bands == sorted(bands) and bands[-1] - bands[0] < 1_500_000
 
 
-def test_a_lookup_too_large_to_broadcast_gives_the_same_rows(spark, capsys):
+def test_a_lookup_too_large_to_broadcast_gives_the_same_rows(spark, capsys, monkeypatch):
     rows = spark.range(500).withColumn("key", F.when(F.col("id") < 400, 1).when(F.col("id") < 490, F.col("id")))
     lookup = spark.range(450).select(F.col("id").alias("key"), (F.col("id") * 2).alias("twice"))
     for limit, join in ((10**6, "BroadcastHashJoin"), (10, "SortMergeJoin")):
-        attached = attach(rows, lookup, "key", "id", limit)
+        monkeypatch.setattr(skew, "BROADCAST_LIMIT_BYTES", limit)
+        attached = attach(rows, lookup, "key")
         attached.explain()
         assert join in capsys.readouterr().out
         assert_same_rows(attached, rows.join(lookup, "key", "left"))

@@ -6,6 +6,7 @@ from pulselake.diagnostics import queries as diagnostics
 from pulselake.diagnostics import sql as diagnostics_sql
 from pulselake.insights import queries as insights
 from pulselake.insights import sql as insights_sql
+from pulselake.operators import skew
 from pulselake.plans import queries as plans
 from pulselake.plans import sql as plans_sql
 from pulselake.quality import queries as quality
@@ -112,3 +113,19 @@ def test_query_equals_its_sql(spark, request, query, data):
     expected = run_sql(folder, STATEMENTS[query])
     assert expected.num_rows > 0 or data == "no_data", "the tables do not exercise this query"
     assert_same_rows(query(spark, folder).drop(*FREE_LAYOUT_COLUMNS), expected)
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        sources.enrich_from_lookup,
+        plans.refresh_requested_windows,
+        diagnostics.conflicting_versions,
+        diagnostics.sync_lag_by_device,
+        insights.local_day_report,
+    ],
+    ids=lambda query: query.__name__,
+)
+def test_query_equals_its_sql_where_nothing_can_be_broadcast(spark, odd_data, monkeypatch, query):
+    monkeypatch.setattr(skew, "BROADCAST_LIMIT_BYTES", 0)
+    assert_same_rows(query(spark, odd_data), run_sql(odd_data, STATEMENTS[query]))
