@@ -5,14 +5,17 @@ from __future__ import annotations
 import inspect
 import pkgutil
 from argparse import Namespace
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
 from pulselake import schemas
 from pulselake.catalog import ready_made_queries
 from pulselake.plans.publish import publish_checked_daily
-from pulselake.plans.refresh import Run, bootstrap, check_warehouse, fetch_and_load, load, refresh
+from pulselake.plans.refresh import bootstrap, check_warehouse, load, refresh
 from pulselake.plans.requested import apply_requests
+from pulselake.plans.runs import Run
+from pulselake.plans.sync import fill_gaps, sync
 from pulselake.quality.audits import run_sql_checks
 from pulselake.quality.rules import require_passed
 from pulselake.session import build_session, cached
@@ -71,6 +74,13 @@ def refresh_changed(options: Namespace) -> None:
     refresh(warehouse, Run.changed_since(warehouse[RAW].read(), options.since)).show(truncate=False)
 
 
+def refetch_gaps(options: Namespace) -> None:
+    """Fetch again only the days of a window that an account's metric lacks, and load what turns up."""
+    warehouse, fetch = _warehouse(options), pkgutil.resolve_name(options.fetch)
+    feeds = _feeds(warehouse.spark, options.feeds)
+    fill_gaps(warehouse, feeds, fetch, options.window, policy=options.call_policy).show(truncate=False)
+
+
 def refresh_requested(options: Namespace) -> None:
     """Build requested_staging from the accounts' own run requests, and list the invalid ones."""
     warehouse = _warehouse(options)
@@ -159,12 +169,12 @@ def _feeds(spark: SparkSession, path: str) -> list[Feed]:
 
 def _run(options: Namespace, run: Run) -> None:
     """Carry out ``run`` from the service, from landed responses or from the raw log, as the options say."""
-    warehouse = _warehouse(options)
+    warehouse, run = _warehouse(options), replace(run, name=options.run_name)
     spark, strict = warehouse.spark, options.strict
     feeds = _feeds(spark, options.feeds) if options.feeds else []
     if options.fetch:
         subjects, fetch = _read(spark, options.subjects, schemas.SUBJECTS), pkgutil.resolve_name(options.fetch)
-        checks = fetch_and_load(warehouse, subjects, feeds, fetch, run, policy=options.call_policy, strict=strict)
+        checks = sync(warehouse, subjects, feeds, fetch, run, policy=options.call_policy, strict=strict)
     elif options.landing:
         checks = load(warehouse, Landing(spark, options.landing).read(), feeds, run, strict=strict)
     else:

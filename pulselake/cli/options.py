@@ -11,7 +11,7 @@ from pulselake.catalog import read_settings, ready_made_queries
 from pulselake.cli import commands
 from pulselake.metrics import DEFAULT_METRICS
 from pulselake.periods import RunWindow, to_instant
-from pulselake.plans.refresh import DEFAULT_LOOKBACK_DAYS
+from pulselake.plans.runs import DEFAULT_LOOKBACK_DAYS
 from pulselake.quality.audits import SqlCheck, parse_sql_checks
 from pulselake.sources.extraction import CallPolicy
 
@@ -78,12 +78,13 @@ def _refresh_commands(add: AddCommand) -> None:
     changed = add("changed", commands.refresh_changed, _warehouse_option)
     changed.add_argument("--since", type=to_instant, required=True, help="when the last refresh began")
 
+    add("gaps", commands.refetch_gaps, _warehouse_option, _window_options, _fetch_options)
     add("requested", commands.refresh_requested, _warehouse_option, _requests_option, _feeds_option)
     add("publish", commands.publish_checked, _warehouse_option, _window_options)
 
 
 def _loading_commands(add: AddCommand) -> None:
-    add("extract", commands.extract_requested, _requests_option, _feeds_option, _extraction_options)
+    add("extract", commands.extract_requested, _requests_option, _fetch_options, _landing_option)
 
     bootstrap = add("bootstrap", commands.start_warehouse, _warehouse_option)
     bootstrap.add_argument("--raw", required=True, help="Parquet table of raw points")
@@ -139,9 +140,9 @@ def _landing_option(parser: ArgumentParser) -> None:
     parser.add_argument("--landing", required=True, help="folder of landed responses")
 
 
-def _extraction_options(parser: ArgumentParser) -> None:
+def _fetch_options(parser: ArgumentParser) -> None:
     parser.add_argument("--fetch", required=True, metavar="MODULE:FUNCTION", help="the function that calls the service")
-    _landing_option(parser)
+    _feeds_option(parser)
     _call_options(parser)
 
 
@@ -159,6 +160,7 @@ def _run_options(parser: ArgumentParser) -> None:
     _feeds_option(parser, required=False)
     _call_options(parser)
     parser.add_argument("--strict", action="store_true", help="stop before the reports if a staging check fails")
+    parser.add_argument("--run-name", help="lets a restart under the same name skip the steps that were finished")
 
 
 def _stream_options(parser: ArgumentParser) -> None:

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Collection
 from contextlib import suppress
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,17 +18,9 @@ from pulselake.operators.frames import split_by_extraction, stack
 from pulselake.periods import ALL_TIME, Moment, RunWindow
 from pulselake.plans.ingest import ingest
 from pulselake.plans.publish import CHECKED_DAILY, publish_checked_daily
-from pulselake.plans.refresh import (
-    DEFAULT_LOOKBACK_DAYS,
-    Run,
-    bootstrap,
-    load,
-    record_checks,
-    refresh,
-    refresh_report,
-    refresh_staging,
-)
+from pulselake.plans.refresh import bootstrap, load, record_checks, refresh, refresh_report, refresh_staging
 from pulselake.plans.requested import REQUESTED_STAGING, apply_requests
+from pulselake.plans.runs import DEFAULT_LOOKBACK_DAYS, Run
 from pulselake.session import cached, materialize
 from pulselake.sources.dataset import Dataset
 from pulselake.sources.landing import Landing
@@ -40,6 +33,7 @@ from pulselake.warehouse.layout import (
     STAGING,
     WEEKLY,
     Warehouse,
+    widened,
 )
 from pulselake.warehouse.table import TableSpec
 from pulselake.warehouse.upserts import insert_missing
@@ -64,7 +58,7 @@ def rejected_points(spark: SparkSession, data_dir: str) -> DataFrame:
 def stage_points(spark: SparkSession, data_dir: str, window: RunWindow = ALL_TIME) -> DataFrame:
     """Build and check the staging table: each point's newest version, with duration and sleep stage."""
     warehouse = Warehouse.scratch(spark)
-    refresh_staging(warehouse, Run(window), Dataset(spark, data_dir).raw_points())
+    refresh_staging(warehouse, Run(window), Dataset(spark, data_dir).raw_points(window))
     record_checks(warehouse, [STAGING], window)
     return warehouse[STAGING].read()
 
@@ -144,10 +138,10 @@ def refresh_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
             raise InterruptedError
 
     data, warehouse = Dataset(spark, data_dir), Warehouse.scratch(spark)
-    responses, feeds = _landed(data), data.feeds()
+    attempt = partial(load, warehouse, _landed(data), data.feeds(), Run(name="drill"))
     with suppress(InterruptedError):
-        load(warehouse, responses, feeds, Run(), on_written=stop_after_staging)
-    load(warehouse, responses, feeds, Run())
+        attempt(on_written=stop_after_staging)
+    attempt()
     return warehouse[DAILY].read()
 
 
@@ -198,7 +192,7 @@ def _landed(data: Dataset) -> DataFrame:
 
 def _published(data: Dataset, report: TableSpec, window: RunWindow) -> DataFrame:
     warehouse = Warehouse.scratch(data.spark)
-    refresh_report(warehouse, report, Run(window), data.points())
+    refresh_report(warehouse, report, Run(window), data.points(widened(window, report)))
     if report.rules:
         record_checks(warehouse, [report], window)
     return warehouse[report].read()

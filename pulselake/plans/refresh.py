@@ -6,9 +6,7 @@ that stopped at any point is recovered by starting it again.
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Callable, Collection, Sequence
-from dataclasses import dataclass
 from datetime import UTC, datetime
 from functools import partial
 
@@ -16,17 +14,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pulselake.functions.points import is_any_metric
-from pulselake.metrics import DEFAULT_METRICS, OVERDUE_AFTER, SLEEP
-from pulselake.operators.frames import days_of, split_by_extraction, stack
+from pulselake.metrics import SLEEP
+from pulselake.operators.frames import stack
 from pulselake.operators.staging import staged_points
-from pulselake.periods import ALL_TIME, Moment, Period, RunWindow
+from pulselake.periods import ALL_TIME, Period
 from pulselake.plans.ingest import ingest
+from pulselake.plans.runs import Run, do_step
 from pulselake.quality.rules import check_table, require_passed
 from pulselake.session import run_together
-from pulselake.sources.extraction import DEFAULT_POLICY, CallPolicy, Fetch, extract
 from pulselake.sources.feeds import Feed, feeds_of
-from pulselake.sources.landing import Landing
-from pulselake.sources.requests import requests_for
 from pulselake.warehouse.layout import (
     CHECK_RESULTS,
     DAILY,
@@ -40,70 +36,15 @@ from pulselake.warehouse.layout import (
 )
 from pulselake.warehouse.table import Table, TableSpec
 
-log = logging.getLogger(__name__)
+CHECKED_REPORTS = (DAILY, WEEKLY)
+CHECKED_TABLES = (STAGING, *CHECKED_REPORTS)
 
-DEFAULT_LOOKBACK_DAYS = OVERDUE_AFTER.days
+OnWritten = Callable[[str], object]
+"""Is told ``raw``, ``staging`` and ``reports`` as soon as each is stored, say to start what depends on it."""
 
-CHECKED_TABLES = (STAGING, DAILY, WEEKLY)
 
-
-@dataclass(frozen=True)
-class Run:
-    """What to refresh: the points of ``metrics`` (``None`` for all) that start in ``period``.
-
-    A ``full_refresh`` also discards those metrics' staged and reported rows outside the period. The
-    raw log always keeps everything.
-    """
-
-    period: Period = ALL_TIME
-    metrics: Collection[str] | None = None
-    full_refresh: bool = False
-
-    @classmethod
-    def of_metrics(cls, metrics: Collection[str] = DEFAULT_METRICS, period: Period = ALL_TIME) -> Run:
-        """Only ``metrics``. The rows of every other metric stay, also on the days that are rewritten."""
-        return cls(period, metrics)
-
-    @classmethod
-    def sweep(cls, as_of: Moment, lookback_days: int = DEFAULT_LOOKBACK_DAYS) -> Run:
-        """The whole days before ``as_of``, to pick up points that synced late or were revised."""
-        return cls(RunWindow.days_before(as_of, lookback_days))
-
-    @classmethod
-    def daily(cls, run_date: Moment) -> Run:
-        """The scheduled run, which covers the day before ``run_date``."""
-        return cls.sweep(run_date, 1)
-
-    @classmethod
-    def changed_since(cls, raw: DataFrame, last_refresh: Moment) -> Run:
-        """Exactly the days that have had rows extracted since ``last_refresh``, however far back they lie."""
-        _, arrived = split_by_extraction(raw, last_refresh)
-        return cls(days_of(arrived, RAW.row_day()))
-
-
-def _log_written(table: str) -> None:
-    log.info("wrote %s", table)
-
-
-def fetch_and_load(
-    warehouse: Warehouse,
-    subjects: DataFrame,
-    feeds: Sequence[Feed],
-    fetch: Fetch,
-    run: Run,
-    *,
-    policy: CallPolicy = DEFAULT_POLICY,
-    strict: bool = False,
-) -> DataFrame:
-    """The whole job: ask the service for the run's days of all ``subjects``, then :func:`load` the answers.
-
-    They are kept in a folder of this run under ``landing``, from which they can be loaded again.
-    """
-    now, feeds = datetime.now(UTC), feeds_of(feeds, run.metrics)
-    landing = Landing(warehouse.spark, f"{warehouse.root}/landing/{now:%Y%m%dT%H%M%S%f}")
-    extract(requests_for(subjects, run.period, {feed.data_type for feed in feeds}, now), feeds, fetch, landing, policy)
-    _log_written(landing.path)
-    return load(warehouse, landing.read(), feeds, run, strict=strict)
+def _tell_nobody(layer: str) -> None:
+    pass
 
 
 def load(
@@ -113,41 +54,45 @@ def load(
     run: Run,
     *,
     strict: bool = False,
-    on_written: Callable[[str], None] = _log_written,
+    on_written: OnWritten = _tell_nobody,
 ) -> DataFrame:
     """Ingest the ``responses`` of the run's metrics, then :func:`refresh`."""
-    ingest(warehouse, responses, feeds_of(feeds, run.metrics))
+    do_step(warehouse, run, RAW.name, lambda: ingest(warehouse, responses, feeds_of(feeds, run.metrics)))
     on_written(RAW.name)
     return refresh(warehouse, run, strict=strict, on_written=on_written)
 
 
-def refresh(
-    warehouse: Warehouse, run: Run, *, strict: bool = False, on_written: Callable[[str], None] = _log_written
-) -> DataFrame:
+def refresh(warehouse: Warehouse, run: Run, *, strict: bool = False, on_written: OnWritten = _tell_nobody) -> DataFrame:
     """Refresh staging from the raw log and the reports from staging. Returns the recorded checks.
 
-    Failed checks do not stop the run, unless it is ``strict``: then a failed staging check raises and
-    leaves the reports as they were. ``on_written`` is told of each layer as soon as it is stored.
+    Failed checks do not stop the run, unless it is ``strict``: then a failed staging check is recorded
+    and raised, and the reports stay as they were.
     """
-    refresh_staging(warehouse, run)
+    do_step(warehouse, run, STAGING.name, lambda: refresh_staging(warehouse, run))
     on_written(STAGING.name)
+    results = []
     if strict:
-        require_passed(check_warehouse(warehouse, [STAGING], run.period))
-    refresh_reports(warehouse, run)
+        results.append(record_checks(warehouse, [STAGING], run.period))
+        require_passed(results[0])
+    do_step(warehouse, run, "reports", lambda: refresh_reports(warehouse, run))
     on_written("reports")
-    return record_checks(warehouse, CHECKED_TABLES, run.period)
+    results.append(record_checks(warehouse, CHECKED_REPORTS if strict else CHECKED_TABLES, run.period))
+    return stack(results)
 
 
 def bootstrap(warehouse: Warehouse, raw: DataFrame) -> Warehouse:
-    """Fill an empty warehouse from a raw log that was kept elsewhere."""
+    """Fill an empty warehouse from a raw log that was kept elsewhere.
+
+    If this stops after the log was stored, a :func:`refresh` of all time completes it.
+    """
     if warehouse[RAW].days():
         raise ValueError(f"the warehouse at {warehouse.root} already has a raw log")
-    run_together(
-        warehouse.spark,
-        lambda: warehouse[RAW].append(raw),
-        lambda: refresh_staging(warehouse, Run(), raw),
-    )
-    refresh_reports(warehouse, Run())
+
+    def derive_layers() -> None:
+        refresh_staging(warehouse, Run(), raw)
+        refresh_reports(warehouse, Run())
+
+    run_together(warehouse.spark, derive_layers, lambda: warehouse[RAW].append(raw))
     return warehouse
 
 
@@ -166,9 +111,9 @@ def refresh_report(warehouse: Warehouse, report: TableSpec, run: Run, points: Da
     _store(warehouse[report], REPORTS[report](points), run)
 
 
-def refresh_reports(warehouse: Warehouse, run: Run) -> None:
-    """:func:`refresh_report` for all three, side by side."""
-    run_together(warehouse.spark, *(partial(refresh_report, warehouse, report, run) for report in REPORTS))
+def refresh_reports(warehouse: Warehouse, run: Run, reports: Collection[TableSpec] = tuple(REPORTS)) -> None:
+    """:func:`refresh_report` for ``reports``, by default all three, side by side."""
+    run_together(warehouse.spark, *(partial(refresh_report, warehouse, report, run) for report in reports))
 
 
 def check_warehouse(

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pulselake.metrics import DEFAULT_METRICS, POINT_KEY
 from pulselake.operators.frames import stack
-from pulselake.plans.refresh import Run, check_warehouse, refresh_reports, refresh_staging
+from pulselake.plans.refresh import CHECKED_REPORTS, check_warehouse, refresh_reports, refresh_staging
+from pulselake.plans.runs import Run
 from pulselake.quality.audits import SqlCheck, check_key, run_sql_checks, table_extent
 from pulselake.quality.rules import Rule, accepted_values, check_tables, not_null, positive, unique
 from pulselake.sources.dataset import Dataset
@@ -59,10 +60,12 @@ PLAUSIBILITY_CHECKS = (
 
 
 def quality_check_suite(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store staging and the reports, then run only their eight declared checks."""
-    warehouse = Warehouse.scratch(spark)
-    refresh_staging(warehouse, Run(), Dataset(spark, data_dir).raw_points())
-    refresh_reports(warehouse, Run())
+    """Run the eight declared checks on stored tables. Unless ``data_dir`` is a warehouse, those are built first."""
+    warehouse = Warehouse(spark, data_dir)
+    if not warehouse[STAGING].exists():
+        warehouse = Warehouse.scratch(spark)
+        refresh_staging(warehouse, Run(), Dataset(spark, data_dir).raw_points())
+        refresh_reports(warehouse, Run(), CHECKED_REPORTS)
     return check_warehouse(warehouse)
 
 

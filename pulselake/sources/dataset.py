@@ -15,7 +15,7 @@ from pulselake import schemas
 from pulselake.operators.staging import staged_points
 from pulselake.periods import ALL_TIME, Period
 from pulselake.sources.feeds import Feed, read_feeds
-from pulselake.warehouse.layout import RAW, REPORTS, STAGING, widened
+from pulselake.warehouse.layout import RAW, REPORTS, STAGING, Warehouse, widened
 from pulselake.warehouse.table import Table, TableSpec
 
 
@@ -72,7 +72,7 @@ class Dataset:
         return read_feeds(self._read("metric_feeds", schemas.METRIC_FEEDS))
 
     def _stored(self, spec: TableSpec) -> Table | None:
-        table = Table(self.spark, self.folder, spec)
+        table = Warehouse(self.spark, self.folder)[spec]
         return table if table.exists() else None
 
     def _read(self, table: str, columns: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Sequence
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
@@ -11,22 +11,18 @@ from pyspark.sql import functions as F
 from pulselake.functions.times import DAY, NANOS_PER_MICRO, date_to_nanos, micros
 from pulselake.functions.wire import format_range, parse_run_date
 from pulselake.metrics import DEFAULT_METRICS
-from pulselake.periods import Period, RunWindow
 from pulselake.sources.feeds import Feed, feed_setting, feed_values
 
 
-def requests_for(subjects: DataFrame, period: Period, metrics: Collection[str], requested_at: datetime) -> DataFrame:
-    """One run request per account, for ``metrics`` on the whole days that ``period`` touches."""
-    if not (isinstance(period, RunWindow) and period.start and period.end):
-        raise ValueError("the service can only be asked for a window with both bounds")
-    days = period.whole_days()
-    return subjects.select(
-        F.xxhash64("subject_id", F.lit(requested_at)).alias("request_id"),
+def as_requests(rows: DataFrame, start: Column, end: Column, metrics: Column, requested_at: datetime) -> DataFrame:
+    """A run request per row: for its ``subject_id``, the array ``metrics`` and the dates from ``start`` to ``end``."""
+    return rows.select(
+        F.xxhash64("subject_id", start, end, metrics, F.lit(requested_at)).alias("request_id"),
         "subject_id",
         F.lit(requested_at).alias("requested_at"),
-        F.lit(days.start.date().isoformat()).alias("start_date"),
-        F.lit(days.end.date().isoformat()).alias("end_date"),
-        F.lit(sorted(metrics)).cast("array<string>").alias("data_types"),
+        start.cast("string").alias("start_date"),
+        end.cast("string").alias("end_date"),
+        metrics.cast("array<string>").alias("data_types"),
         F.lit(False).alias("full_refresh"),
     )
 

@@ -10,7 +10,8 @@ from pyspark.sql.streaming import DataStreamWriter
 from pulselake.metrics import VERSION_ORDER
 from pulselake.operators.staging import staged_points
 from pulselake.plans.ingest import ingest
-from pulselake.plans.refresh import Run, refresh
+from pulselake.plans.refresh import refresh
+from pulselake.plans.runs import Run
 from pulselake.session import cached, run_together
 from pulselake.sources.feeds import Feed
 from pulselake.sources.responses import accepted, decode_responses, rejected

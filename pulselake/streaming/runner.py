@@ -14,9 +14,8 @@ def for_each_batch(
     stream: DataFrame, warehouse: Warehouse, job: str, apply: Callable[[DataFrame], object]
 ) -> DataStreamWriter:
     """Hand every batch of ``stream`` to ``apply``. Progress is saved beside the tables, under ``job``."""
-    return stream.writeStream.option("checkpointLocation", f"{warehouse.root}/_progress/{job}").foreachBatch(
-        lambda batch, _: apply(batch)
-    )
+    writer = stream.writeStream.option("checkpointLocation", warehouse.progress_folder(job))
+    return writer.foreachBatch(lambda batch, _: apply(batch))
 
 
 def catch_up(job: DataStreamWriter) -> None:

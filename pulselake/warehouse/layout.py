@@ -90,7 +90,7 @@ class Warehouse:
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark = spark
-        self.root = root.rstrip("/")
+        self.root = str(root).rstrip("/")
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Warehouse:
@@ -100,6 +100,10 @@ class Warehouse:
     def __getitem__(self, spec: TableSpec) -> Table:
         return Table(self.spark, self.root, spec)
 
+    def progress_folder(self, job: str) -> str:
+        """Where ``job`` notes how far it has got. That belongs with the tables, and is copied or dropped with them."""
+        return f"{self.root}/_progress/{job}"
+
     def layers_by_name(self, period: Period = ALL_TIME) -> dict[str, DataFrame]:
         """What each layer holds for ``period``, with its partition column, for users' SQL to read."""
         return {spec.name: self[spec].read(widened(period, spec), with_day=True) for spec in LAYERS}

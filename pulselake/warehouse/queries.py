@@ -11,7 +11,8 @@ from pulselake.metrics import POINT_KEY, SERIES_KEY
 from pulselake.operators.frames import split_by_extraction
 from pulselake.operators.staging import staged_points
 from pulselake.periods import Moment, RunWindow
-from pulselake.plans.refresh import Run, refresh_report
+from pulselake.plans.refresh import refresh_report
+from pulselake.plans.runs import Run
 from pulselake.sources.dataset import Dataset
 from pulselake.sources.responses import accepted, decode_responses, in_requested_range
 from pulselake.warehouse.layout import RAW, STAGING, WEEKLY, Warehouse

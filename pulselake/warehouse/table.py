@@ -77,7 +77,7 @@ class Table:
     def __init__(self, spark: SparkSession, root: str, spec: TableSpec) -> None:
         self.spark = spark
         self.spec = spec
-        self.path = f"{str(root).rstrip('/')}/{spec.name}"
+        self.path = f"{root}/{spec.name}"
 
     @cached_property
     def schema(self) -> StructType:

@@ -101,6 +101,12 @@ def test_a_users_own_checks_decide_the_exit_status(tmp_path, run, filled_lake, c
     assert "failed checks: no_lost_pulses: 1" in capsys.readouterr().err
 
 
+def test_missing_days_are_fetched_again(run, filled_lake):
+    source = "--fetch tests.test_cli:offline_fetch --feeds @feeds.csv"
+    assert run(f"gaps --warehouse @lake {source} --start-date 2024-01-01 --end-date 2024-01-03") == 0
+    assert (1, "2024-01-02", "steps", 20, 1) in rows_in(filled_lake[DAILY].read())
+
+
 def test_a_query_takes_its_settings_from_the_command_line(spark, tmp_path, run, filled_lake):
     assert run("query last_month_overview --data @lake --set as_of=2024-01-02 --output @overview") == 0
     assert rows_in(spark.read.parquet(f"{tmp_path}/overview")) == [(1, "2024-01-01", 10000, 1.5, 70)]

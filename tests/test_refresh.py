@@ -2,16 +2,21 @@ from contextlib import suppress
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
+from pulselake.functions.wire import parse_range
 from pulselake.insights import queries as insights
 from pulselake.operators.staging import staged_points
 from pulselake.periods import ALL_TIME, RunWindow
 from pulselake.plans.publish import CHECKED_DAILY, QUARANTINE, publish, publish_checked_daily
 from pulselake.plans.queries import all_reports
-from pulselake.plans.refresh import Run, bootstrap, check_warehouse, load, refresh
+from pulselake.plans.refresh import bootstrap, check_warehouse, load, refresh
 from pulselake.plans.requested import REJECTED_REQUESTS, REQUESTED_STAGING, apply_requests
+from pulselake.plans.runs import Run
+from pulselake.plans.sync import fill_gaps, sync
 from pulselake.quality.rules import ChecksFailed
 from pulselake.sources.dataset import Dataset
+from pulselake.sources.landing import Landing
 from pulselake.warehouse.layout import (
     CHECK_RESULTS,
     DAILY,
@@ -91,6 +96,7 @@ def test_failed_checks_stop_only_a_strict_run(spark, filled):
     with pytest.raises(ChecksFailed, match="staging.value non_negative: 1"):
         refresh(filled, Run(), strict=True)
     assert rows_in(all_reports(filled)) == before
+    assert rows_in(filled[CHECK_RESULTS].read().where("NOT passed"), "column_name") == [("end_time",), ("value",)]
     failed = refresh(filled, Run()).where("NOT passed")
     assert rows_in(failed, "table_name", "column_name") == [
         ("daily", "metric_value"),
@@ -99,27 +105,74 @@ def test_failed_checks_stop_only_a_strict_run(spark, filled):
     ]
 
 
+def test_a_strict_run_that_passes_records_each_check_once(filled):
+    checks = refresh(filled, Run(), strict=True)
+    assert rows_in(checks, "passed") == rows_in(filled[CHECK_RESULTS].read(), "passed") == [(True,)] * 8
+
+
 def test_checking_changes_no_table(filled):
     files = files_of(filled, ALL_TIME)
     assert rows_in(check_warehouse(filled), "passed") == [(True,)] * 8
     assert files_of(filled, ALL_TIME) == files
 
 
+@pytest.mark.parametrize("name, raw_rows", [(None, 4), ("night/1", 2)])
 @pytest.mark.parametrize("last_layer", ["raw", "staging", "reports"])
-def test_a_load_that_stopped_anywhere_is_completed_by_starting_it_again(spark, warehouse, last_layer):
+def test_a_load_that_stopped_anywhere_is_completed_by_starting_it_again(spark, warehouse, last_layer, name, raw_rows):
     def stop(layer):
         if layer == last_layer:
             raise InterruptedError
 
     responses = responses_of(spark, [body_of(("2024-01-01", 5), ("2024-01-02", 7)), None])
     with suppress(InterruptedError):
-        load(warehouse, responses, FEEDS, Run(), on_written=stop)
+        load(warehouse, responses, FEEDS, Run(name=name), on_written=stop)
     assert warehouse[DAILY].read().isEmpty() == (last_layer != "reports")
-    load(Warehouse(spark, warehouse.root), responses, FEEDS, Run())
+    load(Warehouse(spark, warehouse.root), responses, FEEDS, Run(name=name))
+    assert warehouse[RAW].read().count() == raw_rows
     assert rows_in(all_reports(warehouse), "report", "amount") == [("daily", 5), ("daily", 7), ("weekly", 12)]
     assert rows_in(warehouse[REJECTED_POINTS].read(), "reason") == [("unreadable_body",)]
 
 
+def test_a_name_that_is_used_for_another_window_skips_nothing(spark, warehouse):
+    warehouse[RAW].append(raw_of(spark, FORTNIGHT))
+    for bounds in (("2024-01-08", "2024-01-09"), ("2024-01-15", "2024-01-16")):
+        refresh(warehouse, Run(RunWindow.between(*bounds), name="nightly"))
+    assert rows_in(warehouse[DAILY].read(), "metric_value") == [(700,), (999,)]
+
+
+def test_a_restarted_sync_does_not_call_the_service_again(spark, warehouse):
+    subjects, body = table_of(spark, "subjects", [(1, None, None, "2024-01-01")]), body_of(("2024-01-01", -5))
+    run = Run(RunWindow.between("2024-01-01", "2024-01-02"), ["steps"], name="first night")
+    with pytest.raises(ChecksFailed):
+        sync(warehouse, subjects, FEEDS, lambda *call: body, run, strict=True)
+    sync(warehouse, subjects, FEEDS, lambda *call: 1 / 0, run)
+    assert rows_in(warehouse[DAILY].read()) == [(1, "2024-01-01", "steps", -5, 1)]
+
+
+def test_a_sync_needs_a_window_with_both_bounds(spark, warehouse):
+    with pytest.raises(ValueError, match="both bounds"):
+        sync(warehouse, table_of(spark, "subjects", []), FEEDS, lambda *call: None, Run())
+
+
+def test_only_missing_days_are_asked_for_and_only_those_that_gain_points_are_redone(spark, filled):
+    body, first_days = body_of(("2024-01-04 08:00", 40)), RunWindow.between("2024-01-02", "2024-01-04")
+    files = files_of(filled, first_days)
+    fill_gaps(filled, FEEDS[:1], lambda *call: body, RunWindow.between("2024-01-01", "2024-01-10"))
+    asked = Landing(spark, f"{filled.root}/landing/*").read().select(*parse_range(F.col("range_id")))
+    assert rows_in(asked.toDF("start", "end")) == [
+        ("2024-01-02 00:00:00", "2024-01-07 00:00:00"),
+        ("2024-01-09 00:00:00", "2024-01-10 00:00:00"),
+    ]
+    assert rows_in(filled[DAILY].read().where("date = '2024-01-04'"), "metric_value") == [(40,)]
+    assert files_of(filled, first_days) == files
+
+
+def test_without_gaps_nothing_is_fetched_or_changed(filled):
+    files = files_of(filled, ALL_TIME)
+    fill_gaps(filled, FEEDS, lambda *call: 1 / 0, RunWindow.between("2024-01-01", "2024-01-02"))
+    assert files_of(filled, ALL_TIME) == files
+
+
 def test_queries_on_a_warehouse_read_its_stored_tables(spark, filled):
     data = Dataset(spark, filled.root)
     assert data.raw_points().count() == len(FORTNIGHT)
