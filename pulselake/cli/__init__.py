@@ -6,6 +6,7 @@ import logging
 import sys
 from collections.abc import Sequence
 
+from pulselake.cli.commands import NoWarehouse
 from pulselake.cli.options import parse
 from pulselake.quality.rules import ChecksFailed
 
@@ -20,4 +21,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     except ChecksFailed as error:
         print(f"failed checks: {error}", file=sys.stderr)
         return 1
+    except NoWarehouse as error:
+        print(error, file=sys.stderr)
+        return 2
     return 0

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import inspect
-import pkgutil
 from argparse import Namespace
 from dataclasses import replace
 
@@ -15,15 +14,14 @@ from pulselake.plans.publish import publish_checked_daily
 from pulselake.plans.refresh import bootstrap, check_warehouse, load, refresh
 from pulselake.plans.requested import apply_requests
 from pulselake.plans.runs import Run
-from pulselake.plans.sync import fill_gaps, sync
+from pulselake.plans.sync import fill_gaps, sync, sync_catalogs
 from pulselake.quality.audits import run_sql_checks
 from pulselake.quality.rules import require_passed
 from pulselake.session import build_session, cached
 from pulselake.sources.archive import read_archive, write_archive
 from pulselake.sources.extraction import extract
-from pulselake.sources.feeds import Feed, read_feeds
+from pulselake.sources.feeds import feeds_in
 from pulselake.sources.landing import Landing
-from pulselake.sources.seeds import read_seed
 from pulselake.streaming import insights, loads, monitors
 from pulselake.streaming.runner import catch_up
 from pulselake.warehouse.layout import RAW, STAGING, Warehouse
@@ -39,17 +37,28 @@ RAW_LOG_STREAMS = {
 }
 
 
+class NoWarehouse(FileNotFoundError):
+    """A mistyped path would otherwise count as an empty warehouse, which passes every check."""
+
+
 def extract_requested(options: Namespace) -> None:
     """Fetch what the valid run requests ask for and land the answers."""
     spark = build_session(options.master)
     requests = _read(spark, options.requests, schemas.RUN_REQUESTS)
-    fetch, landing = pkgutil.resolve_name(options.fetch), Landing(spark, options.landing)
-    extract(requests, _feeds(spark, options.feeds), fetch, landing, options.call_policy)
+    feeds, landing = feeds_in(spark, options.feeds), Landing(spark, options.landing)
+    extract(requests, feeds, options.fetch, landing, options.call_policy)
+
+
+def fetch_catalogs(options: Namespace) -> None:
+    """Ask which feeds each account offers, for source_diagnostic and the other catalog queries."""
+    warehouse = _warehouse(options, may_be_new=True)
+    subjects = _read(warehouse.spark, options.subjects, schemas.SUBJECTS)
+    sync_catalogs(warehouse, subjects, options.list_sources, policy=options.call_policy)
 
 
 def start_warehouse(options: Namespace) -> None:
     """Fill an empty warehouse from an existing raw log."""
-    warehouse = _warehouse(options)
+    warehouse = _warehouse(options, may_be_new=True)
     bootstrap(warehouse, _read(warehouse.spark, options.raw, schemas.RAW_POINTS))
 
 
@@ -76,16 +85,16 @@ def refresh_changed(options: Namespace) -> None:
 
 def refetch_gaps(options: Namespace) -> None:
     """Fetch again only the days of a window that an account's metric lacks, and load what turns up."""
-    warehouse, fetch = _warehouse(options), pkgutil.resolve_name(options.fetch)
-    feeds = _feeds(warehouse.spark, options.feeds)
-    fill_gaps(warehouse, feeds, fetch, options.window, policy=options.call_policy).show(truncate=False)
+    warehouse = _warehouse(options)
+    feeds = feeds_in(warehouse.spark, options.feeds)
+    fill_gaps(warehouse, feeds, options.fetch, options.window, policy=options.call_policy).show(truncate=False)
 
 
 def refresh_requested(options: Namespace) -> None:
     """Build requested_staging from the accounts' own run requests, and list the invalid ones."""
     warehouse = _warehouse(options)
     requests = _read(warehouse.spark, options.requests, schemas.RUN_REQUESTS)
-    apply_requests(warehouse, warehouse[RAW].read(), requests, _feeds(warehouse.spark, options.feeds))
+    apply_requests(warehouse, warehouse[RAW].read(), requests, feeds_in(warehouse.spark, options.feeds))
 
 
 def publish_checked(options: Namespace) -> None:
@@ -106,16 +115,16 @@ def archive_window(options: Namespace) -> None:
 
 def restore_window(options: Namespace) -> None:
     """Append a window of the monthly archive to the raw log and refresh it."""
-    warehouse = _warehouse(options)
+    warehouse = _warehouse(options, may_be_new=True)
     warehouse[RAW].append(read_archive(warehouse.spark, options.archive, options.metrics, options.window))
     refresh(warehouse, Run(options.window, options.metrics)).show(truncate=False)
 
 
 def stream_responses(options: Namespace) -> None:
     """Take newly landed responses through every layer."""
-    warehouse = _warehouse(options)
+    warehouse = _warehouse(options, may_be_new=True)
     responses = Landing(warehouse.spark, options.landing).stream(maxBytesPerTrigger=options.batch_bytes)
-    catch_up(loads.maintain_warehouse(responses, warehouse, _feeds(warehouse.spark, options.feeds)))
+    catch_up(loads.maintain_warehouse(responses, warehouse, feeds_in(warehouse.spark, options.feeds)))
 
 
 def follow_raw_log(options: Namespace) -> None:
@@ -154,27 +163,25 @@ def list_queries(_: Namespace) -> None:
         print(f"{name}: {inspect.getdoc(query)}")
 
 
-def _warehouse(options: Namespace) -> Warehouse:
-    return Warehouse(build_session(options.master), options.warehouse)
+def _warehouse(options: Namespace, may_be_new: bool = False) -> Warehouse:
+    warehouse = Warehouse(build_session(options.master), options.warehouse)
+    if not (may_be_new or warehouse[RAW].exists()):
+        raise NoWarehouse(f"there is no warehouse at {warehouse.root}")
+    return warehouse
 
 
 def _read(spark: SparkSession, path: str, columns: str) -> DataFrame:
     return spark.read.schema(columns).parquet(path)
 
 
-def _feeds(spark: SparkSession, path: str) -> list[Feed]:
-    read = read_seed if path.endswith(".csv") else _read
-    return read_feeds(read(spark, path, schemas.METRIC_FEEDS))
-
-
 def _run(options: Namespace, run: Run) -> None:
     """Carry out ``run`` from the service, from landed responses or from the raw log, as the options say."""
-    warehouse, run = _warehouse(options), replace(run, name=options.run_name)
-    spark, strict = warehouse.spark, options.strict
-    feeds = _feeds(spark, options.feeds) if options.feeds else []
+    warehouse = _warehouse(options, may_be_new=bool(options.fetch or options.landing))
+    spark, run, strict = warehouse.spark, replace(run, name=options.run_name), options.strict
+    feeds = feeds_in(spark, options.feeds) if options.feeds else []
     if options.fetch:
-        subjects, fetch = _read(spark, options.subjects, schemas.SUBJECTS), pkgutil.resolve_name(options.fetch)
-        checks = sync(warehouse, subjects, feeds, fetch, run, policy=options.call_policy, strict=strict)
+        subjects = _read(spark, options.subjects, schemas.SUBJECTS)
+        checks = sync(warehouse, subjects, feeds, options.fetch, run, policy=options.call_policy, strict=strict)
     elif options.landing:
         checks = load(warehouse, Landing(spark, options.landing).read(), feeds, run, strict=strict)
     else:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pkgutil
 from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
@@ -28,15 +29,17 @@ def parse(arguments: Sequence[str] | None = None) -> Namespace:
     try:
         options.window = RunWindow(given.get("start_date"), given.get("end_date"))
         options.call_policy = CallPolicy(connections=given.get("connections"), days_per_call=given.get("days_per_call"))
-        if "settings" in given:
-            options.settings = read_settings(ready_made_queries()[options.name], dict(options.settings))
-        if "subjects" in given:
-            _check_run_source(options)
+        if "complete" in given:
+            options.complete(options)
     except ValueError as error:
         parser.error(str(error))
     return options
 
 
+def _read_query_settings(options: Namespace) -> None:
+    options.settings = read_settings(ready_made_queries()[options.name], dict(options.settings))
+
+
 def _check_run_source(options: Namespace) -> None:
     if bool(options.fetch or options.landing) != bool(options.feeds):
         raise ValueError("--feeds goes together with --fetch or --landing")
@@ -86,6 +89,10 @@ def _refresh_commands(add: AddCommand) -> None:
 def _loading_commands(add: AddCommand) -> None:
     add("extract", commands.extract_requested, _requests_option, _fetch_options, _landing_option)
 
+    catalogs = add("catalogs", commands.fetch_catalogs, _warehouse_option)
+    catalogs.add_argument("--subjects", required=True, help="Parquet table of the accounts to ask about")
+    catalogs.add_argument("--list-sources", required=True, type=_function, help="MODULE:FUNCTION that asks the service")
+
     bootstrap = add("bootstrap", commands.start_warehouse, _warehouse_option)
     bootstrap.add_argument("--raw", required=True, help="Parquet table of raw points")
 
@@ -109,6 +116,7 @@ def _reading_commands(add: AddCommand) -> None:
     view.add_argument("--name", default="current_points", help="default: %(default)s")
 
     query = add("query", commands.run_query, _output_option)
+    query.set_defaults(complete=_read_query_settings)
     query.add_argument("name", choices=ready_made_queries(), metavar="NAME", help="see the list command")
     query.add_argument("--data", required=True, help="folder of input tables, or a warehouse")
     query.add_argument(
@@ -141,7 +149,7 @@ def _landing_option(parser: ArgumentParser) -> None:
 
 
 def _fetch_options(parser: ArgumentParser) -> None:
-    parser.add_argument("--fetch", required=True, metavar="MODULE:FUNCTION", help="the function that calls the service")
+    parser.add_argument("--fetch", required=True, type=_function, help="MODULE:FUNCTION that calls the service")
     _feeds_option(parser)
     _call_options(parser)
 
@@ -153,8 +161,9 @@ def _call_options(parser: ArgumentParser) -> None:
 
 def _run_options(parser: ArgumentParser) -> None:
     _warehouse_option(parser)
+    parser.set_defaults(complete=_check_run_source)
     source = parser.add_mutually_exclusive_group()
-    source.add_argument("--fetch", metavar="MODULE:FUNCTION", help="first fetch the days through this function")
+    source.add_argument("--fetch", type=_function, help="first fetch the days through this MODULE:FUNCTION")
     source.add_argument("--landing", help="first ingest the responses in this folder")
     parser.add_argument("--subjects", help="Parquet table of the accounts to fetch")
     _feeds_option(parser, required=False)
@@ -196,6 +205,13 @@ def _setting(text: str) -> tuple[str, str]:
     return name, value
 
 
+def _function(name: str) -> Callable:
+    try:
+        return pkgutil.resolve_name(name)
+    except (ImportError, AttributeError) as error:
+        raise ArgumentTypeError(str(error)) from error
+
+
 def _text_in(path: str) -> str:
     try:
         return Path(path).read_text(encoding="utf-8")

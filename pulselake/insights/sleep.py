@@ -11,10 +11,10 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pulselake.functions.points import is_metric, is_segment, stage_minutes, stage_or_unknown, start_date
-from pulselake.functions.times import DAY, HOUR, MINUTE, elapsed_micros, elapsed_minutes, micros, utc_date, whole_units
+from pulselake.functions.points import is_segment, stage_minutes, stage_or_unknown
+from pulselake.functions.times import DAY, HOUR, MINUTE, elapsed_micros, micros, utc_date, whole_units
 from pulselake.insights.days import with_local_time
-from pulselake.metrics import SLEEP, SLEEP_STAGES, UNKNOWN_STAGE
+from pulselake.metrics import SLEEP_STAGES, UNKNOWN_STAGE
 from pulselake.operators.running import with_previous
 from pulselake.operators.spans import merge_spans, owned_pieces
 

@@ -1,6 +1,6 @@
 """The jobs that begin at the service: fetch, land the answers, and take them through every layer.
 
-The answers stay in a folder of their own under the warehouse's ``landing``, to be inspected or loaded again.
+The answers stay in a folder of their own among the warehouse's ``responses``, to be inspected or loaded again.
 """
 
 from __future__ import annotations
@@ -16,9 +16,8 @@ from pulselake.periods import RunWindow
 from pulselake.plans.ingest import ingest
 from pulselake.plans.refresh import load, refresh
 from pulselake.plans.runs import Run, do_step
-from pulselake.sources.extraction import DEFAULT_POLICY, CallPolicy, Fetch, extract
+from pulselake.sources.extraction import DEFAULT_POLICY, CallPolicy, Fetch, ListSources, extract, extract_catalogs
 from pulselake.sources.feeds import Feed, feeds_of
-from pulselake.sources.landing import Landing
 from pulselake.sources.requests import as_requests
 from pulselake.warehouse.layout import RAW, Warehouse
 
@@ -39,7 +38,7 @@ def sync(
         raise ValueError("the service can only be asked for a window with both bounds")
     metrics = F.lit([feed.data_type for feed in feeds_of(feeds, run.metrics)])
     requests = as_requests(subjects, F.lit(days.start.date()), F.lit(days.end.date()), metrics, now)
-    landing = _landing(warehouse, now, run.key)
+    landing = warehouse.responses.subfolder(run.key or _folder_name(now))
     do_step(warehouse, run, "landing", lambda: extract(requests, feeds, fetch, landing, policy))
     return load(warehouse, landing.read(), feeds, run, strict=strict)
 
@@ -55,11 +54,17 @@ def fill_gaps(
     now = datetime.now(UTC)
     missing = gaps(warehouse[RAW].read(window.whole_days()), window, [feed.data_type for feed in feeds])
     requests = as_requests(missing, F.col("gap_start"), F.col("gap_end"), F.array("data_type"), now)
-    landing = _landing(warehouse, now)
+    landing = warehouse.responses.subfolder(_folder_name(now))
     extract(requests, feeds, fetch, landing, policy)
     return refresh(warehouse, Run(ingest(warehouse, landing.read(), feeds)))
 
 
-def _landing(warehouse: Warehouse, now: datetime, run_key: str | None = None) -> Landing:
-    name = run_key or f"{now:%Y%m%dT%H%M%S%f}"
-    return Landing(warehouse.spark, f"{warehouse.root}/landing/{name}")
+def sync_catalogs(
+    warehouse: Warehouse, subjects: DataFrame, list_sources: ListSources, *, policy: CallPolicy = DEFAULT_POLICY
+) -> None:
+    """Note which feeds each of ``subjects`` offers now, for the diagnostics to read."""
+    extract_catalogs(subjects, list_sources, warehouse.catalogs.subfolder(_folder_name(datetime.now(UTC))), policy)
+
+
+def _folder_name(started: datetime) -> str:
+    return f"{started:%Y%m%dT%H%M%S%f}"

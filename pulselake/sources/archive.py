@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 from pulselake import schemas
 from pulselake.functions.times import MICROSECOND, utc_date
 from pulselake.periods import RunWindow
-from pulselake.sources.folders import Folder, read_folders
+from pulselake.sources.folders import Folder, own_attempt, read_folders
 
 ARCHIVE_COLUMNS = f"{schemas.RAW_POINTS}, file_month STRING"
 _FOLDER_COLUMNS = ("data_type", "file_month")
@@ -25,6 +25,7 @@ def write_archive(raw: DataFrame, root: str) -> None:
         .withColumn("file_month", F.substring_index(utc_date("start_time").cast("string"), "-", 2))
         .hint("rebalance", *_FOLDER_COLUMNS)
         .write.mode("append")
+        .options(**own_attempt())
         .partitionBy(*_FOLDER_COLUMNS)
         .parquet(root)
     )

@@ -2,6 +2,7 @@
 
 The folder may also be the root of a warehouse. Each layer that it stores is then read instead of
 being derived from ``raw_points.parquet``, so a dashboard opens a few days of a report and no points.
+Likewise, the responses and catalogs that it has fetched stand in for those two tables.
 """
 
 from __future__ import annotations
@@ -14,7 +15,9 @@ from pyspark.sql import functions as F
 from pulselake import schemas
 from pulselake.operators.staging import staged_points
 from pulselake.periods import ALL_TIME, Period
-from pulselake.sources.feeds import Feed, read_feeds
+from pulselake.sources.feeds import Feed, feeds_in
+from pulselake.sources.folders import Folder
+from pulselake.sources.landing import Landing
 from pulselake.warehouse.layout import RAW, REPORTS, STAGING, Warehouse, widened
 from pulselake.warehouse.table import Table, TableSpec
 
@@ -49,7 +52,7 @@ class Dataset:
 
     def feed_responses(self) -> DataFrame:
         """The service's answers. A redelivered one repeats as an identical row."""
-        return self._read("feed_responses", schemas.FEED_RESPONSES)
+        return self._answers("feed_responses", self._warehouse.responses)
 
     def run_requests(self) -> DataFrame:
         """The parameters that extraction runs were started with, as typed."""
@@ -57,7 +60,7 @@ class Dataset:
 
     def source_catalogs(self) -> DataFrame:
         """The service's lists of each account's feeds, taken now and then."""
-        return self._read("source_catalogs", schemas.SOURCE_CATALOGS)
+        return self._answers("source_catalogs", self._warehouse.catalogs)
 
     def subjects(self) -> DataFrame:
         """One row per open account. Closed accounts are missing here but keep their points."""
@@ -68,12 +71,20 @@ class Dataset:
         return self._read("device_models", schemas.DEVICE_MODELS)
 
     def feeds(self) -> list[Feed]:
-        """The feeds that ingestion loads."""
-        return read_feeds(self._read("metric_feeds", schemas.METRIC_FEEDS))
+        """The feeds that ingestion loads. As they are kept by hand, ``metric_feeds.csv`` will do as well."""
+        name = "metric_feeds.csv" if "metric_feeds.csv" in Folder(self.spark, self.folder) else "metric_feeds.parquet"
+        return feeds_in(self.spark, f"{self.folder}/{name}")
+
+    @property
+    def _warehouse(self) -> Warehouse:
+        return Warehouse(self.spark, self.folder)
 
     def _stored(self, spec: TableSpec) -> Table | None:
-        table = Warehouse(self.spark, self.folder)[spec]
+        table = self._warehouse[spec]
         return table if table.exists() else None
 
+    def _answers(self, table: str, fetched: Landing) -> DataFrame:
+        return fetched.subfolder("*").read() if fetched.exists() else self._read(table, fetched.columns)
+
     def _read(self, table: str, columns: str) -> DataFrame:
         return self.spark.read.schema(columns).parquet(f"{self.folder}/{table}.parquet")

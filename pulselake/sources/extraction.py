@@ -6,6 +6,7 @@ import json
 import time
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from datetime import UTC, datetime
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -26,6 +27,9 @@ that is retried calls it again. A refusal by the service, such as of a revoked t
 any other. ``OSError`` means network trouble and is retried; any other exception fails the job.
 """
 
+ListSources = Callable[[int], str | None]
+"""``list_sources(subject_id)`` returns the body of the service's catalog, on the terms of :data:`Fetch`."""
+
 # A body can run to megabytes, so few are held in a task at a time.
 _CALLS_PER_BATCH = 64
 
@@ -65,26 +69,41 @@ def extract(
         "range_id",
         F.col("requested_at").alias("extracted_at"),
         "request_id",
-    ).repartition(policy.connections or requests.sparkSession.sparkContext.defaultParallelism, "response_id")
+    )
+    landing.land(_with_bodies(calls, fetch, ["subject_id", "source_id", "range_id"], policy))
+
+
+def extract_catalogs(
+    subjects: DataFrame, list_sources: ListSources, landing: Landing, policy: CallPolicy = DEFAULT_POLICY
+) -> None:
+    """Ask for the feeds that each of ``subjects`` offers now, and land the catalogs."""
+    now = F.lit(datetime.now(UTC))
+    calls = subjects.select(F.xxhash64("subject_id", now).alias("listing_id"), "subject_id", now.alias("listed_at"))
+    landing.land(_with_bodies(calls, list_sources, ["subject_id"], policy))
+
+
+def _with_bodies(calls: DataFrame, ask: Callable[..., str | None], columns: list[str], policy: CallPolicy) -> DataFrame:
+    """Add ``body``: what ``ask`` answers when it is called with a row's ``columns``."""
     retries = policy.attempts, policy.pause_seconds
 
     def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for offset in range(0, batch.num_rows, _CALLS_PER_BATCH):
                 some = batch.slice(offset, _CALLS_PER_BATCH)
-                arguments = zip(*some.select(["subject_id", "source_id", "range_id"]).to_pydict().values())
-                bodies = [_fetch_with_retries(fetch, call, *retries) for call in arguments]
+                rows = zip(*some.select(columns).to_pydict().values())
+                bodies = [_ask_with_retries(ask, arguments, *retries) for arguments in rows]
                 yield some.append_column("body", pa.array(bodies, pa.string()))
 
-    landing.land(calls.mapInArrow(answer, f"{calls.schema.toDDL()}, body STRING"))
+    tasks = policy.connections or calls.sparkSession.sparkContext.defaultParallelism
+    return calls.repartition(tasks, *calls.columns).mapInArrow(answer, f"{calls.schema.toDDL()}, body STRING")
 
 
-def _fetch_with_retries(fetch: Fetch, call: tuple, attempts: int, pause_seconds: float) -> str | None:
+def _ask_with_retries(ask: Callable[..., str | None], arguments: tuple, attempts: int, pause: float) -> str | None:
     """The body for one call. Lasting network trouble becomes an error body and spares the other accounts."""
     try:
-        return fetch(*call)
+        return ask(*arguments)
     except OSError as error:
         if attempts <= 1:
             return json.dumps({"error": {"code": error.errno or 0, "message": type(error).__name__}})
-    time.sleep(pause_seconds)
-    return _fetch_with_retries(fetch, call, attempts - 1, 2 * pause_seconds)
+    time.sleep(pause)
+    return _ask_with_retries(ask, arguments, attempts - 1, 2 * pause)

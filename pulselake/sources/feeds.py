@@ -5,9 +5,12 @@ from __future__ import annotations
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pulselake import schemas
+from pulselake.sources.seeds import read_seed
+
 # Feeds are settings that become literals in a plan. A longer list means that the wrong table was given.
 MAX_FEEDS = 1000
 
@@ -35,6 +38,13 @@ def read_feeds(metric_feeds: DataFrame) -> list[Feed]:
     return [Feed(*row) for row in sorted(rows)]
 
 
+def feeds_in(spark: SparkSession, path: str) -> list[Feed]:
+    """The feeds that a CSV file or a Parquet table lists."""
+    if path.endswith(".csv"):
+        return read_feeds(read_seed(spark, path, schemas.METRIC_FEEDS))
+    return read_feeds(spark.read.schema(schemas.METRIC_FEEDS).parquet(path))
+
+
 def feeds_of(feeds: Sequence[Feed], metrics: Collection[str] | None) -> list[Feed]:
     """The feeds that deliver one of ``metrics``; all of them for ``None``."""
     return [feed for feed in feeds if metrics is None or feed.data_type in metrics]

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import secrets
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,7 +16,7 @@ class Folder:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.path = path
         self._to_path = spark._jvm.org.apache.hadoop.fs.Path
-        self._root = self._to_path(path)
+        self._root = self._to_path(str(path))
         self._file_system = self._root.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
     def exists(self) -> bool:
@@ -52,3 +53,8 @@ def read_folders(spark: SparkSession, root: str, folders: Sequence[str], columns
         return spark.read.schema(columns).option("basePath", root).parquet(*folders)
     nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in StructType.fromDDL(columns))
     return spark.range(0).select(*nulls).limit(0)
+
+
+def own_attempt() -> dict[str, int]:
+    """Options for one write. By default all share attempt 0, and would publish the finished tasks of a killed one."""
+    return {"mapreduce.job.application.attempt.id": secrets.randbits(31)}

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
 from pulselake import schemas
 from pulselake.session import scratch_folder
+from pulselake.sources.folders import Folder, own_attempt
 
 # Spark writes milliseconds by default, which would let two extractions tie.
 _WRITE_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
@@ -29,9 +30,16 @@ class Landing:
         """A new landing folder in the session's shared folder."""
         return cls(spark, scratch_folder(spark, "landing"), columns)
 
+    def exists(self) -> bool:
+        return Folder(self.spark, self.path).exists()
+
+    def subfolder(self, name: str) -> Landing:
+        """The landing of one run inside this folder; ``*`` reads those of all runs."""
+        return replace(self, path=f"{self.path}/{name}")
+
     def land(self, answers: DataFrame) -> Landing:
         """Add ``answers`` as new files."""
-        answers.write.mode("append").options(**_WRITE_OPTIONS).json(self.path)
+        answers.write.mode("append").options(**_WRITE_OPTIONS, **own_attempt()).json(self.path)
         return self
 
     def read(self) -> DataFrame:

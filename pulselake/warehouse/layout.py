@@ -10,6 +10,7 @@ from pulselake.operators.reports import daily_metrics, sleep_stage_hours, weekly
 from pulselake.periods import ALL_TIME, Period
 from pulselake.quality.rules import no_duplicate_records, non_negative, not_null
 from pulselake.session import scratch_folder
+from pulselake.sources.landing import Landing
 from pulselake.warehouse.table import Table, TableSpec
 
 RAW = TableSpec("raw", schemas.RAW_POINTS, "start_date", "start_time", cluster=("data_type",))
@@ -86,11 +87,16 @@ def widened(period: Period, table: TableSpec) -> Period:
 
 
 class Warehouse:
-    """The tables under one root folder: ``warehouse[STAGING].read()``."""
+    """The tables under one root folder: ``warehouse[STAGING].read()``.
+
+    What the warehouse fetches itself is kept in ``responses`` and ``catalogs``, in a subfolder per run.
+    """
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark = spark
         self.root = str(root).rstrip("/")
+        self.responses = Landing(spark, f"{self.root}/responses")
+        self.catalogs = Landing(spark, f"{self.root}/catalogs", schemas.SOURCE_CATALOGS)
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Warehouse:

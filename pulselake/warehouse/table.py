@@ -9,7 +9,6 @@ is killed, the next one completes a swap that had begun and ignores all other le
 from __future__ import annotations
 
 import logging
-import secrets
 from dataclasses import dataclass
 from datetime import date
 from functools import cached_property
@@ -22,7 +21,7 @@ from pulselake.functions.times import midnight, utc_date
 from pulselake.operators.frames import stack
 from pulselake.periods import ALL_TIME, Period
 from pulselake.quality.rules import Rule
-from pulselake.sources.folders import Folder, read_folders
+from pulselake.sources.folders import Folder, own_attempt, read_folders
 
 log = logging.getLogger(__name__)
 
@@ -210,10 +209,5 @@ class Table:
         # The default timestamp encoding has no minimum and maximum for a filter to skip files by,
         # and Spark takes this setting only from the session.
         rows.sparkSession.conf.set("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
-        return (
-            rows.sortWithinPartitions(*spec.order)
-            .write.partitionBy(spec.day)
-            .option("partitionOverwriteMode", "dynamic")
-            # Writes share attempt 0 by default, and would then publish the finished tasks of a killed one.
-            .option("mapreduce.job.application.attempt.id", secrets.randbits(31))
-        )
+        writer = rows.sortWithinPartitions(*spec.order).write.partitionBy(spec.day)
+        return writer.options(partitionOverwriteMode="dynamic", **own_attempt())

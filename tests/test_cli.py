@@ -1,4 +1,6 @@
+import json
 import shlex
+import shutil
 from datetime import date
 
 import pytest
@@ -18,6 +20,11 @@ def offline_fetch(subject_id, source_id, range_id):
     return body_of(("2024-01-01 08:00", 10), ("2024-01-02 08:00", 20), ("2024-01-05 08:00", -1))
 
 
+def offline_catalog(subject_id):
+    pulse_feed = {"dataStreamId": "raw:band", "dataType": {"name": "x.heart_rate.bpm"}}
+    return json.dumps({"dataSource": [pulse_feed] if subject_id == 7 else []})
+
+
 @pytest.fixture
 def run(spark, tmp_path, monkeypatch):
     """Run a command line, in which ``@`` stands for the test's folder."""
@@ -38,14 +45,28 @@ def filled_lake(spark, tmp_path, run, lake):
     return lake
 
 
-def test_one_command_fetches_loads_and_reports_every_account(spark, tmp_path, run, lake):
+@pytest.fixture
+def service(spark, tmp_path):
+    """The options that fetch two accounts from the stand-in."""
     accounts = [(subject, None, None, "2024-01-01") for subject in (7, 8)]
     table_of(spark, "subjects", accounts).write.parquet(f"{tmp_path}/subjects")
-    source = "--fetch tests.test_cli:offline_fetch --subjects @subjects --feeds @feeds.csv --days-per-call 2"
+    return "--fetch tests.test_cli:offline_fetch --subjects @subjects --feeds @feeds.csv"
+
+
+def test_a_warehouse_is_diagnosed_from_what_it_has_fetched(spark, tmp_path, run, service):
+    assert run(f"daily --warehouse @lake {service}") == 0
+    assert run("catalogs --warehouse @lake --subjects @subjects --list-sources tests.test_cli:offline_catalog") == 0
+    shutil.copy(tmp_path / "feeds.csv", tmp_path / "lake" / "metric_feeds.csv")
+    assert run("query source_diagnostic --data @lake --output @diagnosis") == 0
+    found = rows_in(spark.read.parquet(f"{tmp_path}/diagnosis"), "subject_id", "heart_rate_feeds", "status")
+    assert found == [(7, 1, "no_response"), (8, 0, "no_response")]
+
+
+def test_one_command_fetches_loads_and_reports_every_account(tmp_path, run, lake, service):
     for runs in (1, 2):
-        assert run(f"sweep --warehouse @lake --as-of 2024-01-04 {source}") == 0
+        assert run(f"sweep --warehouse @lake --as-of 2024-01-04 {service} --days-per-call 2") == 0
         assert rows_in(lake[DAILY].read(), "subject_id", "metric_value") == [(7, 10), (7, 20), (8, 10), (8, 20)]
-        assert len(list((tmp_path / "lake" / "landing").iterdir())) == runs
+        assert len(list((tmp_path / "lake" / "responses").iterdir())) == runs
 
 
 def test_from_requests_to_checked_reports(spark, tmp_path, run, lake, capsys):
@@ -165,6 +186,7 @@ def test_a_bad_setting_is_refused(run, setting):
         "sweep --lookback-days 0",
         "daily --landing @landing",
         "daily --fetch tests.test_cli:offline_fetch --feeds @feeds.csv",
+        "daily --fetch tests.test_cli:missing --subjects @subjects --feeds @feeds.csv",
         "check --custom @missing.toml",
         "check --custom @feeds.csv",
     ],
@@ -175,6 +197,11 @@ def test_bad_arguments_are_refused_before_anything_is_written(tmp_path, run, lin
     assert stop.value.code == 2 and not (tmp_path / "lake").exists()
 
 
+@pytest.mark.parametrize("command", ["check", "sweep"])
+def test_a_mistyped_warehouse_does_not_pass_as_an_empty_one(tmp_path, run, command):
+    assert run(f"{command} --warehouse @mistyped") == 2 and not (tmp_path / "mistyped").exists()
+
+
 def test_every_listed_query_says_what_it_is_for(run, capsys):
     assert run("list") == 0
     purposes = dict(line.split(": ", 1) for line in capsys.readouterr().out.splitlines())

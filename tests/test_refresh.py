@@ -16,7 +16,6 @@ from pulselake.plans.runs import Run
 from pulselake.plans.sync import fill_gaps, sync
 from pulselake.quality.rules import ChecksFailed
 from pulselake.sources.dataset import Dataset
-from pulselake.sources.landing import Landing
 from pulselake.warehouse.layout import (
     CHECK_RESULTS,
     DAILY,
@@ -158,7 +157,7 @@ def test_only_missing_days_are_asked_for_and_only_those_that_gain_points_are_red
     body, first_days = body_of(("2024-01-04 08:00", 40)), RunWindow.between("2024-01-02", "2024-01-04")
     files = files_of(filled, first_days)
     fill_gaps(filled, FEEDS[:1], lambda *call: body, RunWindow.between("2024-01-01", "2024-01-10"))
-    asked = Landing(spark, f"{filled.root}/landing/*").read().select(*parse_range(F.col("range_id")))
+    asked = filled.responses.subfolder("*").read().select(*parse_range(F.col("range_id")))
     assert rows_in(asked.toDF("start", "end")) == [
         ("2024-01-02 00:00:00", "2024-01-07 00:00:00"),
         ("2024-01-09 00:00:00", "2024-01-10 00:00:00"),

@@ -138,8 +138,8 @@ def test_a_task_that_dies_lands_its_answers_once(spark):
             raise RuntimeError("the task is lost")
         return "{}"
 
-    landing = Landing.scratch(spark)
-    extract(requests_for(spark, *[("2024-01-01", "2024-01-02")] * 200), FEEDS, fetch, landing, CallPolicy(connections=1))
+    landing, requests = Landing.scratch(spark), requests_for(spark, *[("2024-01-01", "2024-01-02")] * 200)
+    extract(requests, FEEDS, fetch, landing, CallPolicy(connections=1))
     assert rows_in(landing.read(), "subject_id") == [(number,) for number in range(200)]
 
 
