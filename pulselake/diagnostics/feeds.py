@@ -17,6 +17,7 @@ from pulselake.functions.times import dates_touched, nanos_to_timestamp
 from pulselake.functions.wire import parse_nanos, parse_range
 from pulselake.metrics import POINT_KEY, SERIES_KEY
 from pulselake.operators.frames import days_of
+from pulselake.operators.skew import splittable
 from pulselake.periods import RunWindow
 from pulselake.session import materialize
 from pulselake.sources.bodies import parse_body
@@ -241,7 +242,7 @@ def deleted_upstream(points: DataFrame, responses: DataFrame, feeds: Sequence[Fe
     return (
         points.where(days_of(last_checks, F.col("date")).holds(F.col("start_time")))
         .withColumn("date", start_date())
-        .join(last_checks, [*SERIES_KEY, "date"])
+        .join(splittable(last_checks), [*SERIES_KEY, "date"])
         .where(F.col("checked_at") > F.col("extracted_at"))
         .join(held.select(*POINT_KEY, "checked_at").distinct(), [*POINT_KEY, "checked_at"], "left_anti")
         .select(*POINT_KEY, "value", "extracted_at", "checked_at")

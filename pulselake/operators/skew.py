@@ -33,6 +33,15 @@ def attach(rows: DataFrame, lookup: DataFrame, *key: str) -> DataFrame:
     return salted.join(copies.hint("merge"), [*key, "_salt"], "left").drop("_salt")
 
 
+def splittable(side: DataFrame) -> DataFrame:
+    """``side`` of a join, so that adaptive execution can split a key that is hot on the other side.
+
+    It does that only where both sides come straight from a shuffle, and one that was just grouped
+    by the join's key would get none.
+    """
+    return side.hint("rebalance")
+
+
 def over_group(
     rows: DataFrame, key: str, spread_by: str, name: str, combine: Callable[[str], Column], value: Column
 ) -> DataFrame:
