@@ -10,16 +10,22 @@ from pyspark.sql import functions as F
 
 from pulselake.functions.daily import run_of_days
 from pulselake.functions.points import has_length, is_metric, start_date
-from pulselake.functions.times import elapsed_micros, utc_date
+from pulselake.functions.times import HOUR, MINUTE, elapsed_micros, micros, utc_date
 from pulselake.metrics import DAILY_STEP_GOAL, STEPS
 from pulselake.operators.ranking import band_of, rank_bands, rank_within_bands
 from pulselake.operators.reports import daily_steps
 from pulselake.operators.running import running
-from pulselake.operators.spans import owned_pieces
+from pulselake.operators.spans import merge_spans, owned_pieces
 from pulselake.session import materialize
 
 SEDENTARY_BELOW_STEPS = 5_000
 
+# A walk lasts at least this long, and goes on after a pause of at most this long.
+MIN_WALK, MAX_PAUSE = 10 * MINUTE, 5 * MINUTE
+
+# Steps that are spread over this long or longer are a total, which does not say when they were walked.
+TOTAL_FROM = 3 * HOUR
+
 
 def goal_progress(daily: DataFrame, goal: int = DAILY_STEP_GOAL) -> DataFrame:
     """Each day's steps, their uncapped ratio to ``goal``, and whether they meet it."""
@@ -71,6 +77,12 @@ def goal_streaks(daily: DataFrame, goal: int = DAILY_STEP_GOAL) -> DataFrame:
     )
 
 
+def _step_pieces(steps: DataFrame) -> DataFrame:
+    """The :func:`owned_pieces` of the points that have a length, each with its share of their ``steps``."""
+    spans = steps.where(has_length()).withColumn("pace", F.try_divide("value", elapsed_micros()))
+    return owned_pieces(spans, "pace").withColumn("steps", F.col("pace") * elapsed_micros())
+
+
 def steps_counted_once(points: DataFrame) -> DataFrame:
     """Daily steps as reported, and without the double counting of a phone and a watch on the same walk.
 
@@ -78,10 +90,7 @@ def steps_counted_once(points: DataFrame) -> DataFrame:
     steps that it keeps of its time. A point without a length cannot overlap and counts in full.
     """
     counted = points.where(is_metric(STEPS) & F.col("value").isNotNull())
-    spans = counted.where(has_length()).withColumn("pace", F.try_divide("value", elapsed_micros()))
-    kept = owned_pieces(spans, "pace").select(
-        "subject_id", utc_date("span_start").alias("date"), (F.col("pace") * elapsed_micros()).alias("steps")
-    )
+    kept = _step_pieces(counted).select("subject_id", utc_date("span_start").alias("date"), "steps")
     return (
         counted.select("subject_id", start_date(), "value", F.when(has_length(), 0.0).otherwise(F.col("value")))
         .toDF("subject_id", "date", "reported_steps", "steps")
@@ -91,6 +100,22 @@ def steps_counted_once(points: DataFrame) -> DataFrame:
     )
 
 
+def walks(points: DataFrame) -> DataFrame:
+    """Each person's sustained walks, however their devices cut them up, with steps counted once and the pace."""
+    timed = points.where(is_metric(STEPS) & (F.col("value") > 0) & (elapsed_micros() < micros(TOTAL_FROM)))
+    return (
+        merge_spans(_step_pieces(timed), MAX_PAUSE, ["steps"])
+        .where(elapsed_micros() >= micros(MIN_WALK))
+        .select(
+            "subject_id",
+            F.col("start_time").alias("walk_start"),
+            F.col("end_time").alias("walk_end"),
+            "steps",
+            (F.col("steps") * micros(MINUTE) / elapsed_micros()).alias("steps_per_minute"),
+        )
+    )
+
+
 def weekly_ranks(weekly: DataFrame) -> DataFrame:
     """Each person's exact place among everyone by steps in the week. Ties share a place.
 

@@ -53,6 +53,11 @@ def steps_without_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     return activity.steps_counted_once(Dataset(spark, data_dir).points())
 
 
+def sustained_walks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Walks of ten minutes or more with their pace, to tell exercise from steps that merely add up."""
+    return activity.walks(Dataset(spark, data_dir).points())
+
+
 def weekly_step_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each person's place among everyone by steps in the same week."""
     return activity.weekly_ranks(Dataset(spark, data_dir).report(WEEKLY))
@@ -78,6 +83,11 @@ def sleep_nights(spark: SparkSession, data_dir: str) -> DataFrame:
     return sleep.nights(Dataset(spark, data_dir).points())
 
 
+def sleep_efficiency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each night a person really slept, without the time awake that the reports include."""
+    return sleep.efficiency(Dataset(spark, data_dir).points())
+
+
 def sleep_regularity(spark: SparkSession, data_dir: str) -> DataFrame:
     """When each person usually sleeps by their own clock, and how regularly."""
     data = Dataset(spark, data_dir)

@@ -24,6 +24,9 @@ NIGHT_GAP = HOUR
 # Shorter sleep is a nap, and longer a tracker that was left running.
 MAIN_SLEEP_LENGTHS = (3 * HOUR, 16 * HOUR)
 
+ASLEEP_STAGES = ("sleep", "light", "deep", "rem")
+AWAKE_STAGES = ("awake", "out_of_bed")
+
 # How far from one segment's end the next may start and still follow on from it.
 TRANSITION_TOLERANCE = MINUTE
 
@@ -109,16 +112,38 @@ def regularity(points: DataFrame, subjects: DataFrame) -> DataFrame:
     )
 
 
+def _stage_pieces(points: DataFrame) -> DataFrame:
+    return owned_pieces(points.where(is_segment()).withColumn("sleep_stage", stage_or_unknown()), "sleep_stage")
+
+
 def hours_without_overlap(points: DataFrame) -> DataFrame:
     """Exact hours per person, day and stage, each instant going to the segment that started last."""
-    segments = points.where(is_segment()).withColumn("sleep_stage", stage_or_unknown())
     return (
-        owned_pieces(segments, "sleep_stage")
+        _stage_pieces(points)
         .groupBy("subject_id", utc_date("span_start").alias("date"), "sleep_stage")
         .agg((F.sum(elapsed_micros()) / micros(HOUR)).alias("hours"))
     )
 
 
+def efficiency(points: DataFrame) -> DataFrame:
+    """For each of the :func:`nights`, the hours asleep and awake, and the share of the night spent asleep.
+
+    The reports count time awake as sleep, and overlaps twice. Here each instant counts once, for the
+    segment that started last. Breaks and unknown stages are part of the night but of neither total.
+    """
+    totals = {
+        name: F.when(F.col("sleep_stage").isin(*stages), elapsed_micros()).otherwise(0)
+        for name, stages in (("asleep", ASLEEP_STAGES), ("awake", AWAKE_STAGES))
+    }
+    return merge_spans(_stage_pieces(points).withColumns(totals), NIGHT_GAP, list(totals)).select(
+        "subject_id",
+        F.col("start_time").alias("night_start"),
+        F.col("end_time").alias("night_end"),
+        *((F.col(name) / micros(HOUR)).alias(f"{name}_hours") for name in totals),
+        (F.col("asleep") / elapsed_micros()).alias("efficiency"),
+    )
+
+
 def stage_transitions(points: DataFrame, tolerance: timedelta = TRANSITION_TOLERANCE) -> DataFrame:
     """Per person, how often one stage directly follows another, and how likely that is."""
     segments = points.where(is_segment()).select("subject_id", "start_time", "end_time", stage_or_unknown())

@@ -128,6 +128,35 @@ SELECT subject_id, date, sum(value) AS reported_steps,
 FROM counted LEFT JOIN kept USING (subject_id, start_time) GROUP BY ALL
 """
 
+NIGHT_EFFICIENCY = f"""{_WITH}, {_owned_pieces("segments")}
+SELECT subject_id, night_start, night_end,
+       sum(if(value IN (2, 4, 5, 6), micros, 0)) / 3.6e9 AS asleep_hours,
+       sum(if(value IN (1, 3), micros, 0)) / 3.6e9 AS awake_hours,
+       asleep_hours * 3.6e9 / date_sub('microsecond', night_start, night_end) AS efficiency
+FROM ({NIGHTS}) JOIN owned USING (subject_id) WHERE edge >= night_start AND edge < night_end
+GROUP BY subject_id, night_start, night_end
+"""
+
+WALKS = f"""{_WITH},
+timed AS (
+    FROM staged
+    WHERE data_type = 'steps' AND value > 0 AND end_time > start_time AND end_time < start_time + INTERVAL 3 HOUR
+),
+{_owned_pieces("timed")},
+openers AS (
+    SELECT subject_id, start_time AS walk_start FROM timed t
+    WHERE NOT EXISTS (
+        FROM timed WHERE subject_id = t.subject_id AND start_time < t.start_time
+                     AND end_time + INTERVAL 5 MINUTE >= t.start_time
+    )
+)
+SELECT o.subject_id, walk_start, max(end_time) AS walk_end,
+       sum(value * micros / date_sub('microsecond', start_time, end_time)) AS steps,
+       steps * 6e7 / date_sub('microsecond', walk_start, walk_end) AS steps_per_minute
+FROM owned ASOF JOIN openers o ON owned.subject_id = o.subject_id AND edge >= walk_start
+GROUP BY o.subject_id, walk_start HAVING walk_end >= walk_start + INTERVAL 10 MINUTE
+"""
+
 STAGE_TRANSITIONS = f"""{_WITH},
 steps AS (
     SELECT subject_id, stage AS from_stage, lead(stage) OVER person AS to_stage FROM segments

@@ -23,6 +23,7 @@ from pulselake.functions.times import (
     slot_start,
     utc_date,
 )
+from pulselake.insights.activity import TOTAL_FROM
 from pulselake.insights.heart import resample
 from pulselake.insights.sleep import nights
 from pulselake.metrics import STEPS
@@ -102,9 +103,9 @@ def _restful_stretches(points: DataFrame) -> DataFrame:
 
 
 def _walking_quarters(points: DataFrame) -> DataFrame:
-    """The quarter hours in which a walk starts. A total that spans hours does not say when it was walked."""
+    """The quarter hours in which a walk starts."""
     return (
-        points.where(is_metric(STEPS) & (elapsed_micros() < micros(MIN_SLEEP)))
+        points.where(is_metric(STEPS) & (elapsed_micros() < micros(TOTAL_FROM)))
         .groupBy("subject_id", slot("start_time", QUARTER).alias("quarter"))
         .agg(F.sum("value").alias("steps"))
         .where(F.col("steps") > _MAX_SLEEPING_STEPS)

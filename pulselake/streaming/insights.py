@@ -73,7 +73,12 @@ def track_nights(raw: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     table = warehouse[NIGHTS]
 
     def update(arrived: DataFrame, log: Table) -> None:
-        with cached(_stretches_to_redo(arrived, table.read_for_update(), log.days()[-1])) as stretches:
+        last_day = log.days()[-1]
+        reach = shifted("start_time", -NIGHT_GAP), shifted(F.greatest("start_time", "end_time"), NIGHT_GAP)
+        with (
+            cached(arrived.select("subject_id", _each_date(*reach, last_day)).distinct()) as near,
+            cached(_stretches_to_redo(near, table.read_for_update(), last_day)) as stretches,
+        ):
             days = days_of(stretches, F.col("date"))
             segments = current_points(_mark_redone(log.read(days), "start_time", stretches).where("redo"))
             kept = _mark_redone(table.read(days), "night_start", stretches).where(~F.col("redo"))
@@ -83,14 +88,12 @@ def track_nights(raw: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     return _track(raw, warehouse, NIGHTS, [SLEEP], update)
 
 
-def _stretches_to_redo(arrived: DataFrame, stored: DataFrame, last_day: date) -> DataFrame:
+def _stretches_to_redo(near: DataFrame, stored: DataFrame, last_day: date) -> DataFrame:
     """Per person and day, the ``first`` and ``last`` instant of what must be grouped into nights anew.
 
-    That is each whole day within a night's gap of a changed segment, and every ``stored`` night that
-    reaches such a day, for all of its length. No other night can gain or lose a segment.
+    That is each whole day that is ``near`` a changed segment, within a night's gap, and every ``stored``
+    night that reaches such a day, for all of its length. No other night can gain or lose a segment.
     """
-    reach = shifted("start_time", -NIGHT_GAP), shifted(F.greatest("start_time", "end_time"), NIGHT_GAP)
-    near = arrived.select("subject_id", _each_date(*reach, last_day)).distinct()
     # Nights have no longest length, so all are searched; the files' ranges of times rule out most.
     stored = stored.where(days_of(near, F.col("date")).meets(F.col("night_start"), F.col("night_end")))
     night_dates = _each_date("night_start", "night_end", last_day)
@@ -117,7 +120,10 @@ def track_heart_rate_by_stage(raw: DataFrame, warehouse: Warehouse) -> DataStrea
     def update(arrived: DataFrame, log: Table) -> None:
         crossing = arrived.where(is_segment() & (utc_date("start_time") < utc_date("end_time")))
         overnight.append(crossing.withColumn("month", F.trunc(start_date(), "month")))
-        with cached(_days_needed(_person_days(arrived), overnight.read(), log.days()[-1])) as needed:
+        with (
+            cached(_person_days(arrived)) as changed,
+            cached(_days_needed(changed, overnight.read(), log.days()[-1])) as needed,
+        ):
             rows = by_sleep_stage(_points_on(log, needed, days_of(needed, F.col("date"))))
             reopened = needed.where("reopened").select(*_PERSON_DAY)
             days = days_of(reopened, F.col("date"))

@@ -1,7 +1,9 @@
 import json
+import re
 import shlex
 import shutil
 from datetime import date
+from pathlib import Path
 
 import pytest
 
@@ -206,3 +208,9 @@ def test_every_listed_query_says_what_it_is_for(run, capsys):
     assert run("list") == 0
     purposes = dict(line.split(": ", 1) for line in capsys.readouterr().out.splitlines())
     assert "daily_report" in purposes and all(purpose.endswith(".") for purpose in purposes.values())
+
+
+def test_the_documentation_lists_every_query_with_its_purpose():
+    text = (Path(__file__).parent.parent / "docs" / "queries.md").read_text(encoding="utf-8")
+    documented = dict(re.findall(r"^\| `(\w+)` \| (.*?) \|", text, re.MULTILINE))
+    assert documented == {name: query.__doc__.replace("``", "`") for name, query in ready_made_queries().items()}

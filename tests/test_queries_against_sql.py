@@ -75,11 +75,13 @@ STATEMENTS = {
     insights.step_goal_streaks: insights_sql.GOAL_STREAKS,
     insights.activity_day_levels: insights_sql.DAY_LEVELS,
     insights.steps_without_overlap: insights_sql.STEPS_COUNTED_ONCE,
+    insights.sustained_walks: insights_sql.WALKS,
     insights.weekly_step_ranks: insights_sql.WEEKLY_RANKS,
     insights.sleep_stage_timeline: insights_sql.STAGE_TIMELINE,
     insights.sleep_stage_share: insights_sql.STAGE_SHARES,
     insights.deep_rem_ratio: insights_sql.DEEP_TO_REM,
     insights.sleep_nights: insights_sql.NIGHTS,
+    insights.sleep_efficiency: insights_sql.NIGHT_EFFICIENCY,
     insights.sleep_regularity: insights_sql.SLEEP_REGULARITY,
     insights.sleep_hours_without_overlap: insights_sql.HOURS_WITHOUT_OVERLAP,
     insights.sleep_stage_transitions: insights_sql.STAGE_TRANSITIONS,

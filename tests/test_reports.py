@@ -95,6 +95,20 @@ def test_a_night_runs_across_midnight(staged):
     assert rows_in(sleep.nights(staged)) == [(1, "2024-01-01 23:00:00", "2024-01-02 05:01:00", 7, 1, 1, 0.5)]
 
 
+def test_time_awake_and_unknown_stages_lower_a_nights_efficiency(staged):
+    asleep = 5 + 59 / 3600
+    night = rows_in(sleep.efficiency(staged), "asleep_hours", "awake_hours", "efficiency")
+    assert night == [pytest.approx((asleep, 0.5, asleep / (6 + 1 / 60)))]
+
+
+def test_a_walk_goes_on_after_a_short_pause_and_a_days_total_is_none(spark):
+    spans = [("00:00", "23:59", 9000), ("08:00", "08:04", 400), ("08:09", "08:10", 100), ("08:16", "08:25", 900)]
+    rows = [(1, "steps", "2024-01-02", f"2024-01-01 {start}", f"2024-01-01 {end}", n) for start, end, n in spans]
+    assert rows_in(activity.walks(raw_of(spark, rows))) == [
+        (1, "2024-01-01 08:00:00", "2024-01-01 08:10:00", pytest.approx(500), pytest.approx(50))
+    ]
+
+
 def test_a_walk_loses_the_half_that_a_later_point_also_covers(staged):
     first_day = rows_in(activity.steps_counted_once(staged))[0]
     assert first_day == (1, "2024-01-01", 10000, pytest.approx(4500 / 2 + 5500))
