@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import inspect
 from argparse import Namespace
+from contextlib import nullcontext
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,13 +28,14 @@ from pulselake.streaming.runner import catch_up
 from pulselake.warehouse.layout import RAW, STAGING, Warehouse
 from pulselake.warehouse.views import publish_current_points, run_windowed_sql
 
+MONITORS = {"freshness": monitors.watch_freshness, "load-quality": monitors.count_load_quality}
+
 RAW_LOG_STREAMS = {
     "staging": loads.maintain_staging,
     "step-goal": insights.track_step_goal,
     "nights": insights.track_nights,
     "heart-rate-by-stage": insights.track_heart_rate_by_stage,
-    "freshness": monitors.watch_freshness,
-    "load-quality": monitors.count_load_quality,
+    **MONITORS,
 }
 
 
@@ -130,7 +132,9 @@ def stream_responses(options: Namespace) -> None:
 def follow_raw_log(options: Namespace) -> None:
     """Bring one table up to date with what the raw log has gained."""
     warehouse = _warehouse(options)
-    catch_up(RAW_LOG_STREAMS[options.job](warehouse[RAW].stream(maxBytesPerTrigger=options.batch_bytes), warehouse))
+    raw = warehouse[RAW].stream(maxBytesPerTrigger=options.batch_bytes)
+    with monitors.small_state(warehouse.spark) if options.job in MONITORS else nullcontext():
+        catch_up(RAW_LOG_STREAMS[options.job](raw, warehouse))
 
 
 def check(options: Namespace) -> None:

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+from contextlib import AbstractContextManager
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -13,12 +14,15 @@ from pulselake.functions.times import HOUR, elapsed_micros, micros, slot, slot_s
 from pulselake.metrics import DEFAULT_METRICS, OVERDUE_AFTER, SERIES_KEY
 from pulselake.operators.frames import latest_instant
 from pulselake.periods import DaySet
-from pulselake.session import cached
+from pulselake.session import cached, setting
 from pulselake.streaming.runner import for_each_batch
 from pulselake.warehouse.layout import Warehouse
 from pulselake.warehouse.table import TableSpec
 from pulselake.warehouse.upserts import merge
 
+# A monitor has one row where the log has thousands, so this share of a session's shuffle partitions is ample.
+_STATE_SHARE = 1 / 25
+
 FEED_FRESHNESS = TableSpec(
     "feed_freshness",
     "subject_id BIGINT, data_type STRING, latest_start TIMESTAMP, last_extracted_at TIMESTAMP, "
@@ -37,6 +41,13 @@ LOAD_QUALITY = TableSpec(
 )
 
 
+def small_state(spark: SparkSession) -> AbstractContextManager:
+    """A block to start a monitor in. It keeps its first run's partitions for good, and saves each in every batch."""
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ample = max(int(partitions * _STATE_SHARE), spark.sparkContext.defaultParallelism)
+    return setting(spark, "spark.sql.shuffle.partitions", min(partitions, ample))
+
+
 def watch_freshness(raw: DataFrame, warehouse: Warehouse, stale_after: timedelta = OVERDUE_AFTER) -> DataStreamWriter:
     """Keep each series' latest point, and whether it lags the log's newest extraction by ``stale_after``.
 

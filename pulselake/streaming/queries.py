@@ -52,12 +52,14 @@ def stream_heart_rate_by_sleep_stage(spark: SparkSession, data_dir: str) -> Data
 
 def stream_feed_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which accounts' steps, heart rate or sleep have stopped syncing."""
-    return monitors.current_freshness(_on_raw_log(Dataset(spark, data_dir), monitors.watch_freshness))
+    with monitors.small_state(spark):
+        return monitors.current_freshness(_on_raw_log(Dataset(spark, data_dir), monitors.watch_freshness))
 
 
 def stream_load_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bad and late rows per extraction hour and metric, counted as the raw log grows."""
-    return _on_raw_log(Dataset(spark, data_dir), monitors.count_load_quality)[monitors.LOAD_QUALITY].read()
+    with monitors.small_state(spark):
+        return _on_raw_log(Dataset(spark, data_dir), monitors.count_load_quality)[monitors.LOAD_QUALITY].read()
 
 
 def _on_raw_log(data: Dataset, job: Job) -> Warehouse:

@@ -10,9 +10,10 @@ from pulselake.diagnostics import queries as diagnostics
 from pulselake.insights import queries as insights
 from pulselake.operators.running import running
 from pulselake.operators.staging import staged_points
-from pulselake.session import SHARED_FOLDER_SETTING, run_together, scratch_folder, shared_folder
+from pulselake.session import SHARED_FOLDER_SETTING, cached, run_together, scratch_folder, setting, shared_folder
 from pulselake.sources.dataset import Dataset
 from pulselake.sources.responses import accepted, decode_responses
+from pulselake.streaming.monitors import small_state
 from pulselake.warehouse.layout import STAGING
 from pulselake.warehouse.queries import windowed_user_sql
 from tests.rows import FEEDS
@@ -81,6 +82,15 @@ def test_one_large_account_is_spread_over_tasks(warehouse, one_account):
     assert largest_share(warehouse[STAGING].spread(staged_points(one_account))) < 0.34
 
 
+def test_small_caches_and_states_do_not_get_all_of_a_large_sessions_partitions(spark):
+    with setting(spark, "spark.sql.shuffle.partitions", 2000):
+        with cached(spark.range(100).select(F.col("id") % 10).distinct()) as few:
+            assert few.rdd.getNumPartitions() == 1
+        with small_state(spark):
+            assert int(spark.conf.get("spark.sql.shuffle.partitions")) == max(80, spark.sparkContext.defaultParallelism)
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "2000"
+
+
 def test_scratch_space_lies_in_the_sessions_shared_folder(spark):
     shared = spark.conf.get(SHARED_FOLDER_SETTING)
     assert scratch_folder(spark, "test").startswith(shared) and shared in spark.sparkContext.getCheckpointDir()
