@@ -12,17 +12,7 @@ from pyspark.sql import functions as F
 
 from pulselake.functions.daily import days_around
 from pulselake.functions.points import has_plausible_clock, is_metric, is_pulse, start_date
-from pulselake.functions.times import (
-    DAY,
-    HOUR,
-    MINUTE,
-    dates_touched,
-    elapsed_micros,
-    micros,
-    slot,
-    slot_start,
-    utc_date,
-)
+from pulselake.functions.times import DAY, HOUR, MINUTE, elapsed_micros, micros, slot, slot_start, utc_date
 from pulselake.insights.activity import TOTAL_FROM
 from pulselake.insights.heart import resample
 from pulselake.insights.sleep import nights
@@ -58,16 +48,16 @@ def unrecorded_sleep(points: DataFrame) -> DataFrame:
 
     ``evidence`` is ``heart_rate`` if most of a stretch has a pulse, and otherwise the weaker ``steps``.
     """
-    # Both sides are merged and lie apart, so a person's day holds only a handful of each.
     stretches = _restful_stretches(points.where(has_plausible_clock()))
-    recorded = nights(points).withColumn("date", F.explode(dates_touched("night_start", "night_end")))
-    overlaps = (F.col("night_start") < F.col("end_time")) & (F.col("start_time") < F.col("night_end"))
+    recorded = nights(points).withColumnsRenamed({"night_start": "start_time", "night_end": "end_time"})
+    # Each kind is merged already, so a day holds only a handful, and whatever overlaps a stretch is a night.
+    in_order = Window.partitionBy("subject_id").orderBy("start_time")
+    reached = F.max("end_time").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    overlaps = (reached > F.col("start_time")) | (F.lead("start_time").over(in_order) < F.col("end_time"))
     return (
-        stretches.withColumn("date", F.explode(dates_touched("start_time", "end_time")))
-        .join(recorded, ["subject_id", "date"], "left")
-        .groupBy("subject_id", "start_time", "end_time")
-        .agg(F.count_if(overlaps).alias("recorded_nights"), *(F.max(name).alias(name) for name in _TOTALS))
-        .where(F.col("recorded_nights") == 0)
+        stretches.unionByName(recorded, allowMissingColumns=True)
+        .withColumn("overlaps", overlaps.eqNullSafe(True))
+        .where(F.col("quarters").isNotNull() & ~F.col("overlaps"))
         .select(
             "subject_id",
             F.col("start_time").alias("sleep_start"),

@@ -43,6 +43,11 @@ def sweep_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     first = next(batches, None)
     if first is None:
         return
-    pieces = sweep(row for batch in chain([first], batches) for row in zip(*batch.to_pydict().values()))
+    pieces = sweep(row for batch in chain([first], batches) for row in zip(*map(_values, batch.columns)))
     while rows := list(islice(pieces, _ROWS_PER_BATCH)):
         yield pa.record_batch(list(zip(*rows)), schema=first.schema)
+
+
+def _values(column: pa.Array) -> list:
+    """The way through NumPy is ten times faster, but would turn a null number into NaN."""
+    return column.to_pylist() if column.null_count else column.to_numpy(zero_copy_only=False).tolist()

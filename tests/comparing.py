@@ -20,16 +20,16 @@ def run_sql(folder: str, sql: str) -> pa.Table:
         return pa.table(connection.sql(sql))
 
 
-def _comparable(table: pa.Table) -> pa.Table:
+def _comparable(rows: DataFrame | pa.Table) -> pa.Table:
+    table = rows if isinstance(rows, pa.Table) else rows.toArrow()
     fields = [(f.name, pa.timestamp("us") if pa.types.is_timestamp(f.type) else f.type) for f in table.schema]
     exact_first = sorted(fields, key=lambda field: pa.types.is_floating(field[1]))
     return table.cast(pa.schema(fields)).sort_by([(name, "ascending") for name, _ in exact_first])
 
 
-def assert_same_rows(actual: DataFrame, expected: DataFrame | pa.Table) -> None:
+def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """Sums of doubles depend on their order, so doubles need only agree to nine digits."""
-    got = _comparable(actual.toArrow())
-    wanted = _comparable(expected if isinstance(expected, pa.Table) else expected.toArrow())
+    got, wanted = _comparable(actual), _comparable(expected)
     assert [(f.name, f.type) for f in got.schema] == [(f.name, f.type) for f in wanted.schema]
     assert got.num_rows == wanted.num_rows, f"{got.num_rows} rows, expected {wanted.num_rows}"
     for name in got.column_names:

@@ -1,5 +1,7 @@
 """Every query that SQL can state is compared with that statement, on ordinary, awkward and empty tables."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from pulselake.diagnostics import queries as diagnostics
@@ -108,13 +110,24 @@ STATEMENTS = {
 FREE_LAYOUT_COLUMNS = ("latest_point", "point_json")
 
 
+@pytest.fixture(scope="module")
+def results(spark, query, small_data, odd_data, no_data):
+    """The future rows of ``query`` by folder. Small jobs mostly wait, so the three are run side by side."""
+
+    def rows(folder):
+        return query(spark.newSession(), folder).drop(*FREE_LAYOUT_COLUMNS).toArrow()
+
+    with ThreadPoolExecutor() as pool:
+        return {folder: pool.submit(rows, folder) for folder in (small_data, odd_data, no_data)}
+
+
 @pytest.mark.parametrize("data", ["small_data", "odd_data", "no_data"])
-@pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)
-def test_query_equals_its_sql(spark, request, query, data):
+@pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__, scope="module")
+def test_query_equals_its_sql(request, results, query, data):
     folder = request.getfixturevalue(data)
     expected = run_sql(folder, STATEMENTS[query])
     assert expected.num_rows > 0 or data == "no_data", "the tables do not exercise this query"
-    assert_same_rows(query(spark, folder).drop(*FREE_LAYOUT_COLUMNS), expected)
+    assert_same_rows(results[folder].result(), expected)
 
 
 @pytest.mark.parametrize(

@@ -1,7 +1,9 @@
 """A stream must end like the batch job, whatever the order of arrival and wherever it was interrupted."""
 
+from contextlib import contextmanager
 from functools import partial
 from pathlib import Path
+from unittest.mock import patch
 
 import pytest
 
@@ -28,7 +30,20 @@ def states(spark, warehouse, job, table, batches, *columns):
     return [rows_in(replay_raw([raw_of(spark, rows)], warehouse, job)[table].read(), *columns) for rows in batches]
 
 
-@pytest.mark.parametrize(
+@contextmanager
+def power_cut_after_writing():
+    """Make a stream fail once it has stored a batch, before it can note that it has."""
+    rewrite_days = Table.rewrite_days
+
+    def write_and_die(*arguments):
+        rewrite_days(*arguments)
+        raise RuntimeError("power cut")
+
+    with patch.object(Table, "rewrite_days", write_and_die), pytest.raises(Exception, match="power cut"):
+        yield
+
+
+jobs_with_sql = pytest.mark.parametrize(
     "job, table, statement",
     [
         pytest.param(loads.maintain_staging, STAGING, STAGED_POINTS, id="staging"),
@@ -38,11 +53,24 @@ def states(spark, warehouse, job, table, batches, *columns):
         pytest.param(monitors.count_load_quality, monitors.LOAD_QUALITY, sql.LOAD_QUALITY, id="quality"),
     ],
 )
+
+
+@jobs_with_sql
 def test_the_order_of_arrival_does_not_matter(spark, warehouse, odd_data, job, table, statement):
     replay_raw(scattered(Dataset(spark, odd_data).raw_points()), warehouse, job)
     assert_same_rows(warehouse[table].read(), run_sql(odd_data, statement))
 
 
+@jobs_with_sql
+def test_a_batch_that_is_replayed_after_a_crash_changes_nothing(spark, warehouse, odd_data, job, table, statement):
+    first, second = scattered(Dataset(spark, odd_data).raw_points(), 2)
+    replay_raw([first], warehouse, job)
+    with power_cut_after_writing():
+        replay_raw([second], warehouse, job)
+    replay_raw([second.limit(0)], warehouse, job)
+    assert_same_rows(warehouse[table].read(), run_sql(odd_data, statement))
+
+
 def test_responses_redelivered_in_later_batches_are_stored_once(spark, warehouse, odd_data):
     responses = Dataset(spark, odd_data).feed_responses()
     replay_responses([*scattered(responses, 2), responses], warehouse, partial(loads.receive_once, feeds=FEEDS))
@@ -57,16 +85,9 @@ def test_responses_in_any_order_lead_to_the_same_checked_reports(spark, warehous
     assert warehouse[CHECK_RESULTS].read().count() == 2 * 8
 
 
-def test_a_batch_that_was_stored_but_not_confirmed_is_not_counted_twice(spark, warehouse, monkeypatch):
-    rewrite_days = Table.rewrite_days
-
-    def write_and_die(*arguments):
-        rewrite_days(*arguments)
-        raise RuntimeError("power cut")
-
+def test_a_batch_that_was_stored_but_not_confirmed_is_not_counted_twice(spark, warehouse):
     warehouse[RAW].append(raw_of(spark, FORTNIGHT))
-    with monkeypatch.context() as patch, pytest.raises(Exception, match="power cut"):
-        patch.setattr(Table, "rewrite_days", write_and_die)
+    with power_cut_after_writing():
         catch_up(monitors.count_load_quality(warehouse[RAW].stream(), warehouse))
     catch_up(monitors.count_load_quality(warehouse[RAW].stream(), warehouse))
     assert rows_in(warehouse[monitors.LOAD_QUALITY].read(), "row_count") == [(1,), (4,), (5,), (7,)]
