@@ -31,14 +31,14 @@ def sync_lag(raw: DataFrame, subjects: DataFrame, device_models: DataFrame) -> D
         F.coalesce("device_kind", F.lit("unknown")).alias("device_kind"),
         "data_type",
         hours.alias("hours"),
-        # Overdue lags get the odd bands, so that none straddles the limit and the histogram can count them.
-        (2 * band_of(hours) + (hours > OVERDUE_AFTER / HOUR).cast("int")).alias("band"),
+        # Counted from the limit, so that no band straddles it and the histogram tells how many are overdue.
+        band_of(hours - OVERDUE_AFTER / HOUR).alias("band"),
     )
     bands = rank_bands(lags, group)
     in_band = F.col("through") - F.col("below")
     counts = bands.groupBy(*group).agg(
         F.sum(in_band).alias("points"),
-        F.sum(F.when(F.col("band") % 2 == 1, in_band).otherwise(0)).alias("over_3_days"),
+        F.sum(F.when(F.col("band") > 0, in_band).otherwise(0)).alias("over_3_days"),
     )
     return (
         rank_within_bands(lags, bands.where(holds_percentile(0.5) | holds_percentile(0.95)), group, "hours")

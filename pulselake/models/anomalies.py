@@ -26,7 +26,7 @@ _MAD_TO_SIGMA = 1.4826
 # Correlations are pulled this far toward zero, which keeps their matrix invertible.
 _CORRELATION_SHRINKAGE = 0.1
 
-# Fewer pulses in a day's sleep are too noisy to judge it by.
+# Fewer pulses in a day's sleep give too noisy a mean.
 _MIN_SLEEPING_PULSES = 3
 
 MIN_HISTORY_DAYS = 7

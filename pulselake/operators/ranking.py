@@ -34,8 +34,8 @@ def rank_values(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
 
 
 def band_of(value: Column) -> Column:
-    """A band for any finite ``value``. They widen with its size, so even absurd values add few."""
-    return F.floor(F.signum(value) * F.log1p(F.abs(value)) * _BAND_RESOLUTION)
+    """A band for a finite ``value``, above zero only if that is. They widen outward, so absurd values add few."""
+    return F.ceil(F.signum(value) * F.log1p(F.abs(value)) * _BAND_RESOLUTION)
 
 
 def rank_bands(rows: DataFrame, keys: Sequence[str]) -> DataFrame:

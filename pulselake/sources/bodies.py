@@ -16,13 +16,15 @@ def parse_body(answers: DataFrame, body_type: str) -> DataFrame:
     """Add ``payload``: the body as the struct or map ``body_type``; null unless it is one JSON object.
 
     Left alone, Spark salvages the front of a damaged text and ignores whatever follows an object.
-    So the body is parsed inside a wrapper, whose last field is reached only if the body is whole.
+    So the body is parsed as the only element of a list, inside a wrapper whose last field is reached
+    only if the body is whole.
     """
-    wrapped = F.concat(F.lit('{"payload":'), "body", F.lit(',"_whole":true}'))
-    parsed = F.from_json(wrapped, f"payload {body_type}, _whole BOOLEAN, _corrupt STRING", _STRICT)
+    wrapped = F.concat(F.lit('{"payload":['), "body", F.lit('],"_whole":true}'))
+    parsed = F.from_json(wrapped, f"payload ARRAY<{body_type}>, _whole BOOLEAN, _corrupt STRING", _STRICT)
+    is_whole = F.col("_whole") & F.col("_corrupt").isNull() & (F.size("payload") == 1)
     # Filters on the result cannot be pushed below a generator, where each would parse the text again.
     return (
         answers.select("*", F.inline_outer(F.array(parsed)))
-        .withColumn("payload", F.when(F.col("_whole") & F.col("_corrupt").isNull(), F.col("payload")))
+        .withColumn("payload", F.when(is_whole, F.get("payload", 0)))
         .drop("_whole", "_corrupt")
     )

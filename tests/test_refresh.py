@@ -14,6 +14,7 @@ from pulselake.plans.refresh import bootstrap, check_warehouse, load, refresh
 from pulselake.plans.requested import REJECTED_REQUESTS, REQUESTED_STAGING, apply_requests
 from pulselake.plans.runs import Run
 from pulselake.plans.sync import fill_gaps, sync
+from pulselake.quality.queries import quality_check_suite
 from pulselake.quality.rules import ChecksFailed
 from pulselake.sources.dataset import Dataset
 from pulselake.warehouse.layout import (
@@ -109,9 +110,10 @@ def test_a_strict_run_that_passes_records_each_check_once(filled):
     assert rows_in(checks, "passed") == rows_in(filled[CHECK_RESULTS].read(), "passed") == [(True,)] * 8
 
 
-def test_checking_changes_no_table(filled):
+def test_checking_changes_no_table(spark, filled):
     files = files_of(filled, ALL_TIME)
-    assert rows_in(check_warehouse(filled), "passed") == [(True,)] * 8
+    for checks in (check_warehouse(filled), quality_check_suite(spark, filled.root)):
+        assert rows_in(checks, "passed") == [(True,)] * 8 and set(checks.inputFiles()) <= files
     assert files_of(filled, ALL_TIME) == files
 
 

@@ -60,6 +60,12 @@ def test_no_point_is_salvaged_from_a_body_that_is_cut_off_anywhere(spark):
     assert rows_in(decoded, "reason", "content") == [("unreadable_body", body) for body in bodies]
 
 
+def test_no_point_is_salvaged_from_a_body_that_goes_on_after_its_object(spark):
+    whole = body_of(("2024-01-01", 1))
+    bodies = [whole + tail for tail in (",", ',"more":1', f",{whole}", whole, "]", "]}", "}")]
+    assert rows_in(decode_responses(responses_of(spark, bodies), FEEDS), "reason") == [("unreadable_body",)] * 7
+
+
 def test_nothing_is_decoded_without_feeds(spark):
     assert decode_responses(responses_of(spark, [body_of(("2024-01-01", 1))]), []).isEmpty()
 
