@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pulselake.functions.points import is_any_metric
+from pulselake.functions.times import midnight
 from pulselake.metrics import SLEEP
 from pulselake.operators.frames import stack
 from pulselake.operators.staging import staged_points
@@ -102,18 +103,23 @@ def refresh_staging(warehouse: Warehouse, run: Run, raw: DataFrame | None = None
     _store(warehouse[STAGING], staged_points(raw, run.period), run)
 
 
-def refresh_report(warehouse: Warehouse, report: TableSpec, run: Run, points: DataFrame | None = None) -> None:
-    """Recompute the days or weeks that the run touches, from ``points`` or by default stored staging."""
+def refresh_report(warehouse: Warehouse, report: TableSpec, run: Run, points: DataFrame) -> None:
+    """Recompute the days or weeks that the run touches from the staged ``points``."""
     if report == SLEEP_STAGE_HOURS and run.metrics is not None and SLEEP not in run.metrics:
         return
-    period = widened(run.period, report)
-    points = warehouse[STAGING].read(period) if points is None else points.where(period.holds(F.col("start_time")))
-    _store(warehouse[report], REPORTS[report](points), run)
+    touched = widened(run.period, report).holds(F.col("start_time"))
+    _store(warehouse[report], REPORTS[report](points.where(touched)), run)
 
 
 def refresh_reports(warehouse: Warehouse, run: Run, reports: Collection[TableSpec] = tuple(REPORTS)) -> None:
-    """:func:`refresh_report` for ``reports``, by default all three, side by side."""
-    run_together(warehouse.spark, *(partial(refresh_report, warehouse, report, run) for report in reports))
+    """Refresh ``reports`` side by side from stored staging. Its files are listed once; each opens only its days."""
+    weeks = warehouse[STAGING].read(run.period.whole_weeks(), with_day=True)
+
+    def refresh_one(report: TableSpec) -> None:
+        its_days = widened(run.period, report).holds(midnight(STAGING.day))
+        refresh_report(warehouse, report, run, weeks.where(its_days))
+
+    run_together(warehouse.spark, *(partial(refresh_one, report) for report in reports))
 
 
 def check_warehouse(

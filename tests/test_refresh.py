@@ -10,7 +10,7 @@ from pulselake.operators.staging import staged_points
 from pulselake.periods import ALL_TIME, RunWindow
 from pulselake.plans.publish import CHECKED_DAILY, QUARANTINE, publish, publish_checked_daily
 from pulselake.plans.queries import all_reports
-from pulselake.plans.refresh import bootstrap, check_warehouse, load, refresh
+from pulselake.plans.refresh import bootstrap, check_warehouse, load, refresh, refresh_reports
 from pulselake.plans.requested import REJECTED_REQUESTS, REQUESTED_STAGING, apply_requests
 from pulselake.plans.runs import Run
 from pulselake.plans.sync import fill_gaps, sync
@@ -56,6 +56,14 @@ def test_a_midweek_run_redoes_its_whole_week_and_touches_no_other(spark, filled)
     assert rows_in(checks, "passed") == rows_in(filled[CHECK_RESULTS].read(), "passed") == [(True,)] * 8
 
 
+def test_a_days_reports_do_not_open_the_rest_of_its_week(filled):
+    # A damaged file, made up for the test, which fails whoever reads it.
+    Path(filled[STAGING].path, "start_date=2024-01-01", "damaged.parquet").write_text("not Parquet")
+    refresh_reports(filled, Run.daily("2024-01-03"), [DAILY, SLEEP_STAGE_HOURS])
+    with pytest.raises(Exception, match="damaged.parquet"):
+        refresh_reports(filled, Run.daily("2024-01-03"), [WEEKLY])
+
+
 def test_windows_cut_anywhere_and_loaded_twice_add_up_to_one_full_run(spark, filled):
     piecewise = Warehouse.scratch(spark)
     piecewise[RAW].append(raw_of(spark, FORTNIGHT * 2))
