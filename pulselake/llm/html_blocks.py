@@ -9,8 +9,9 @@ from __future__ import annotations
 import html
 import re
 from collections import Counter
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 from dataclasses import dataclass, field
+from itertools import accumulate
 
 import xxhash
 
@@ -26,9 +27,11 @@ _OVERLONG_REFERENCE = re.compile(r"&#\d{20,};?")
 
 # HTML elements by their part in a page.
 _FURNITURE_TAGS = frozenset("aside button dialog footer form header menu nav object select svg template".split())
-_TEXT_TAGS = frozenset("address caption dd dt figcaption h1 h2 h3 h4 h5 h6 li p pre summary td th".split())
+_HEADING_TAGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+_TEXT_TAGS = _HEADING_TAGS | frozenset("address caption dd dt figcaption li p pre summary td th".split())
 _LAYOUT_TAGS = frozenset(
-    "article blockquote center details div dl fieldset figure hgroup main ol section table tbody tfoot thead tr ul".split()
+    """article blockquote center details div dl fieldset figure hgroup main ol section table tbody tfoot thead tr
+    ul""".split()
 )
 _CONTROL_TAGS = frozenset("button object select svg template".split())
 _BLOCK_TAGS = (_FURNITURE_TAGS - _CONTROL_TAGS) | _TEXT_TAGS | _LAYOUT_TAGS
@@ -36,15 +39,22 @@ _EMPTY_TAGS = frozenset("area base br col embed hr img input link meta source tr
 _PAGE_TAGS = frozenset("html head body".split())
 
 # A start tag ends an open element of these kinds.
-_ENDED_BY = {"li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "td": {"td", "th"}, "th": {"td", "th"}, "tr": {"td", "th", "tr"}}
-
-# Words in a class, id or role that mark what surrounds an article, and prefixes that only describe the page.
+_ENDED_BY = {
+    "li": {"li"},
+    "dd": {"dd", "dt"},
+    "dt": {"dd", "dt"},
+    "td": {"td", "th"},
+    "th": {"td", "th"},
+    "tr": {"td", "th", "tr"},
+}
+
+# Words in a class, id or role that mark what surrounds an article, and labels that have one but do not.
 _FURNITURE_WORDS = frozenset(
     """ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments complementary consent
-    contentinfo cookie cookies dialog footer masthead menu modal nav navbar navigation newsletter notice pagination popup
-    promo related replies search share sidebar social sponsor sponsored subscribe widget header""".split()
+    contentinfo cookie cookies dialog footer header masthead menu modal nav navbar navigation newsletter notice
+    pagination popup promo related replies search share sidebar social sponsor sponsored subscribe widget""".split()
 )
-_DESCRIBING_PREFIXES = ("has-", "no-", "with-", "tag-", "category-")
+_HARMLESS_LABEL = re.compile(r"(?:has|no|with|tag|category)-.*|(?:article|content|entry|post|story)[-_]+header")
 
 
 @dataclass(slots=True)
@@ -100,6 +110,11 @@ class Page:
             reach = max(reach, end)
         return inside
 
+    def measure(self, blocks: Collection[int]) -> Callable[[Element], int]:
+        """A function that tells at once how many characters of ``blocks`` an element holds."""
+        before = [0, *accumulate(len(text) * (block in blocks) for block, text in enumerate(self.blocks))]
+        return lambda element: before[element.end] - before[element.first]
+
     def _add_text(self, raw: str) -> None:
         if not self._hidden:
             self._words.append(html.unescape(_OVERLONG_REFERENCE.sub("\ufffd", raw)) if "&" in raw else raw)
@@ -112,11 +127,12 @@ class Page:
             elif tag == "br":
                 self._add_text(" ")
             return
-        hints = _hints(attributes) if attributes else set()
+        hints = _hints(tag, attributes) if attributes else set()
         if tag in _FURNITURE_TAGS:
             hints.add(tag)
         if self._open_tags["article"]:
-            hints.discard("header")
+            # An article's own header is part of it, and an article inside it is a comment on it.
+            hints = hints - {"header"} | {tag} & {"article"}
         if tag in _BLOCK_TAGS:
             self._end_block()
             while self._open[-1].tag == "p" or self._open[-1].tag in _ENDED_BY.get(tag, ()):
@@ -163,14 +179,19 @@ class Page:
                 self._open[-1].content.append(f"\t{element.digest}")
 
 
-def _hints(attributes: str) -> set[str]:
-    """The words by which attributes mark an element as furniture, or as the page's ``main`` part."""
+def _hints(tag: str, attributes: str) -> set[str]:
+    """The words by which attributes mark an element as furniture, or as the page's ``main`` part.
+
+    A heading's id is only its own words, for links to point at.
+    """
     hints = set()
     for name, quoted in _ATTRIBUTE.findall(attributes.lower()):
         value = quoted.strip("\"'")
-        if name in ("class", "id", "role"):
-            labels = " ".join(label for label in value.split() if not label.startswith(_DESCRIBING_PREFIXES))
-            hints |= {"main"} if (name, value) == ("role", "main") else _FURNITURE_WORDS & {*re.findall("[a-z]+", labels)}
+        if (name, value) == ("role", "main"):
+            hints.add("main")
+        elif name in ("class", "role") or name == "id" and tag not in _HEADING_TAGS:
+            labels = " ".join(label for label in value.split() if not _HARMLESS_LABEL.fullmatch(label))
+            hints |= _FURNITURE_WORDS.intersection(re.findall("[a-z]+", labels))
         elif name == "hidden" or (name, value) == ("aria-hidden", "true"):
             hints.add("hidden")
         elif name == "style" and "display:none" in value.replace(" ", ""):

@@ -12,7 +12,6 @@ from __future__ import annotations
 
 from collections.abc import Collection, Iterator
 from dataclasses import dataclass
-from itertools import accumulate
 
 import pyarrow as pa
 import xxhash
@@ -40,6 +39,9 @@ class Recurrence:
 AROUND_ARTICLE = Recurrence(pages=3, share=0.01)
 WITHIN_ARTICLE = Recurrence(pages=5, share=0.75)
 
+# Less of a page's prose beside a headline is a byline or a teaser, and the article goes on further out.
+_LEAST_ARTICLE_SHARE = 0.25
+
 
 def extract_main_text(
     pages: DataFrame, around: Recurrence = AROUND_ARTICLE, within: Recurrence = WITHIN_ARTICLE
@@ -83,47 +85,50 @@ def host_of(url: Column) -> Column:
 
 
 class _Layout:
-    """A page with the numbers of the blocks that its markup marks as ``furniture``, and of those in its ``article``.
+    """A page with the numbers of the blocks in its ``article``, and of those that its markup would ``allow``.
 
-    The article is all ``article`` elements, or else the main element. If neither is marked, it is taken to be the
-    element that holds the most prose.
+    The article is the ``article`` element with the headline, or else all of them, or else the main element. If none
+    is marked, it is the smallest element around the headline that has a good part of the page's prose. Without a
+    headline it is only guessed to be where prose is densest, so the prose around it is allowed too.
     """
 
     def __init__(self, markup: bytes) -> None:
         self.page = page = Page(markup.decode(errors="replace"))
-        self.furniture = page.blocks_in(list(_furniture(page)))
-        shown_before = [0, *accumulate(block not in self.furniture for block in range(len(page.blocks)))]
-        shown = [element for element in page.elements if shown_before[element.end] > shown_before[element.first]]
-        marked = [one for one in shown if one.tag == "article"] or [one for one in shown if one.is_main]
-        self.is_marked = bool(marked)
-        self.article = page.blocks_in(marked or sorted(shown, key=lambda element: element.prose)[-1:]) - self.furniture
+        shown = set(range(len(page.blocks))) - page.blocks_in(list(_furniture(page)))
+        elements = list(filter(page.measure(shown), page.elements))
+        headlines = page.blocks_in([element for element in elements if element.tag == "h1"])
+        articles = [element for element in elements if element.tag == "article"]
+        marked = list(filter(page.measure(headlines), articles)) or articles or [one for one in elements if one.is_main]
+        if marked:
+            self.article = self.allow = page.blocks_in(marked) & shown
+            return
+
+        prose = {block for block in shown if not page.is_mostly_links(block)}
+        body_in = page.measure(prose - headlines)
+        enough = _LEAST_ARTICLE_SHARE * max(map(body_in, elements), default=0)
+        headed = [element for element in filter(page.measure(headlines), elements) if body_in(element) >= enough]
+        self.article = page.blocks_in(headed[:1] or sorted(elements, key=lambda element: element.prose)[-1:]) & prose
+        self.allow = self.article if headed else prose
 
     def subtrees(self) -> Iterator[tuple[int, Element]]:
         """Each element with its hash as a signed number, which is odd if it holds part of the article."""
-        before = [0, *accumulate(block in self.article for block in range(len(self.page.blocks)))]
-        for element in self.page.elements:
-            yield (element.digest & ~1 | (before[element.end] > before[element.first])) - 2**63, element
+        article_in = self.page.measure(self.article)
+        return (((one.digest & ~1 | (article_in(one) > 0)) - 2**63, one) for one in self.page.elements)
 
     def main_text(self, template: Collection[int]) -> tuple[str, int]:
-        """The text without the subtrees in ``template`` and without furniture, and how many blocks the first had."""
-        page = self.page
-        deleted = page.blocks_in([element for digest, element in self.subtrees() if digest in template])
-
-        def belongs(block: int) -> bool:
-            return block in self.article or not (self.is_marked or block in self.furniture or page.is_mostly_links(block))
-
-        kept = (text for block, text in enumerate(page.blocks) if block not in deleted and belongs(block))
-        return "\n".join(kept), len(deleted)
+        """What the markup allows of the text outside the subtrees in ``template``, and how many blocks those had."""
+        deleted = self.page.blocks_in([element for digest, element in self.subtrees() if digest in template])
+        return "\n".join(self.page.blocks[block] for block in sorted(self.allow - deleted)), len(deleted)
 
 
 def _furniture(page: Page) -> Iterator[Element]:
     """The elements marked as furniture, but for wrappers: those around the main part, or the headline and most text."""
-    chars_before = [0, *accumulate(map(len, page.blocks))]
+    chars_in = page.measure(range(len(page.blocks)))
     main = next((element for element in page.elements if element.is_main), None)
     headline = next((element for element in reversed(page.elements) if element.tag == "h1"), None)
     for element in page.elements:
         if element.is_furniture:
-            is_most = 2 * (chars_before[element.end] - chars_before[element.first]) > chars_before[-1]
+            is_most = 2 * chars_in(element) > chars_in(page.elements[-1])
             core = main or (headline if is_most and element.tag != "header" else None)
             if not (core and element.first <= core.first and core.end <= element.end):
                 yield element

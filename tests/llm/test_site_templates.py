@@ -17,8 +17,12 @@ SINGLE_PAGES = {
     "just 1 < 2 words": "just 1 < 2 words",
     "<title>t</title><script>a='</p>'</script><p>a &amp;\n <b>b&#233;<br>c<p>d<!-- <p>x --></b>e": "a & bé c\nde",
     "<header>Site</header><article><header><h1>Head</h1></header><p>Body<span class='ad'>Buy</span>.</p>"
-    "<div id=comments><article>First!</article></div><form>Mail</form></article><aside>More</aside><p>Rest": "Head\nBody.",
-    "<div class='page has-sidebar'><ul><li><a href='/a>b'>Home</a><li><a>News</a></ul><div>See <a>this</a> story</div>": "See this story",
+    "<div id=comments>First!</div><form>Mail</form></article><aside>More</aside><p>Rest": "Head\nBody.",
+    "<article><h1 id=search>Search</h1><p>Body<article>Hi</article></article><article>Teaser": "Search\nBody",
+    "<div>Offer</div><div><div class=post-header><h1>Head</h1></div><section><p>One</section>"
+    "<section><p>Two and more</section></div><div><p>A reader says</div>": "Head\nOne\nTwo and more",
+    "<div class='page has-sidebar'><ul><li><a href='/a>b'>Home</a><li><a>News</a></ul>"
+    "<div>See <a>this</a> story</div>": "See this story",
     "<form><div class=menu>Home</div><main><table><tr><td>a<td>b<tr><td>c</table><p hidden>no</main></form>": "a\nb\nc",
     "<div>" * 5000 + "deep" + "</p>" * 5000 + "<a href='" + "x" * 100: "deep",
     "<article>" + "<p>again</p>" * 20_000: "\n".join(["again"] * 20_000),
@@ -43,19 +47,24 @@ def test_unmarked_subtrees_go_where_they_recur_on_their_host(spark, monkeypatch,
         return [f"The long story with the number {number}", *["A much quoted line"] * (number % 3 == 0)]
 
     def page(number: int) -> str:
-        return f"<div>Offer {number % 7}</div><div><p>{'<p>'.join(story(number))}<p>Do subscribe</div><div>Imprint</div>"
+        paragraphs = "<p>".join(story(number))
+        return f"<div>Offer {number % 7}</div><div><p>{paragraphs}<p>Do subscribe</div><div>Imprint</div>"
 
     rows = [(number, f"https://{'WWW.' * (number % 2)}big.example/{number}", page(number)) for number in range(600)]
     rows += [(600, "http://small.example/", page(601)), *[(601, "http://mirror.example/", page(602))] * 9]
     expected = {page(number): "\n".join(story(number)) for number in range(600)}
-    expected |= {page(number): f"Offer {number % 7}\n{story(number)[0]}\nDo subscribe\nImprint" for number in (601, 602)}
+    expected |= {
+        page(number): f"Offer {number % 7}\n{story(number)[0]}\nDo subscribe\nImprint" for number in (601, 602)
+    }
     assert texts_of(spark, rows) == expected
 
 
 def test_the_query_gives_every_article_whole(spark, small_data):
     def article(page: str) -> str:
         blocks = re.split("</?(?:p|h1)>", re.search("(?s)<article>(.*)</article>", page)[1])
-        return "\n".join(filter(None, (" ".join(html.unescape(re.sub("<.*?>", "", block)).split()) for block in blocks)))
+        return "\n".join(
+            filter(None, (" ".join(html.unescape(re.sub("<.*?>", "", block)).split()) for block in blocks))
+        )
 
     found = queries.page_main_text(spark, small_data).collect()
     expected = {page_id: article(page) for page_id, page in read_rows(small_data, "pages", "page_id", "html")}
