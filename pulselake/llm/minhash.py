@@ -69,7 +69,7 @@ class Similarity:
         return scrambled(np.arange(1, self.hashes + 1, dtype=np.uint64) * GOLDEN_GAMMA).astype(np.uint32) | 1
 
     def shingles(self, text: bytes) -> set[bytes]:
-        """Words are parted by ASCII white space, with A to Z in lower case. Too few make one shingle, none make none."""
+        """Words are parted by ASCII white space, with A to Z in lower case. Too few, if any, make one shingle."""
         words = text.lower().split()
         return set(map(b" ".join, zip(*(words[skip:] for skip in range(min(self.shingle_words, len(words)))))))
 
@@ -79,7 +79,8 @@ class Similarity:
         hashes = np.fromiter(map(xxhash.xxh32_intdigest, shingles), np.uint32, len(shingles)) | 1
         least = np.full(self.hashes, 2**32 - 1, np.uint32)
         for first in range(0, len(hashes), _SHINGLES_AT_ONCE):
-            least = np.minimum(least, (hashes[first : first + _SHINGLES_AT_ONCE, None] * self._permutations).min(axis=0))
+            permuted = hashes[first : first + _SHINGLES_AT_ONCE, None] * self._permutations
+            least = np.minimum(least, permuted.min(axis=0))
         return len(shingles), (least >> 1).astype("<u2").tobytes()
 
     def as_matrix(self, signatures: pa.Array) -> np.ndarray:

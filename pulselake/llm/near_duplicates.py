@@ -15,8 +15,6 @@ tiles, only for texts that share a bucket with very many others that they are no
 
 from __future__ import annotations
 
-from functools import partial
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
@@ -126,8 +124,8 @@ def _first_tiles(members: DataFrame) -> DataFrame:
     blocks = F.ceil(F.col("total") / FIRST_TILE_WEIGHT)
     own, second = (F.pmod(_draw(number), blocks) for number in (1, 2))
     joins = F.array_distinct(F.array(own, F.when(F.pmod(_draw(3), _BRIDGE_EVERY) == 0, second).otherwise(own)))
-    block = F.col("block")
-    return members.withColumn("block", F.explode(joins)).withColumns({"low": block, "high": block, "group": F.col("doc_id")})
+    tile = {"low": F.col("block"), "high": F.col("block"), "group": F.col("doc_id")}
+    return members.withColumn("block", F.explode(joins)).withColumns(tile)
 
 
 def _remaining_tiles(members: DataFrame, components: DataFrame) -> DataFrame:
@@ -154,9 +152,9 @@ def _draw(number: int) -> Column:
 
 def _links(tiles: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """Links between the groups of the similar texts in each tile, which is the blocks ``low`` and ``high``."""
-    filled = tiles.select("pivot", "low", "high", "block", "doc_id", "bands", "group").join(texts.hint("merge"), "doc_id")
-    link = partial(_link_tile, similarity)
-    return filled.groupBy("pivot", "low", "high").applyInArrow(lambda tile: link(tile), "group long, least long")
+    tile_key = "pivot", "low", "high"
+    filled = tiles.select(*tile_key, "block", "doc_id", "bands", "group").join(texts.hint("merge"), "doc_id")
+    return filled.groupBy(*tile_key).applyInArrow(lambda tile: _link_tile(similarity, tile), "group long, least long")
 
 
 def _link_tile(similarity: Similarity, tile: pa.Table) -> pa.Table:

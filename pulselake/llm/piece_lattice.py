@@ -60,30 +60,15 @@ class Vocabulary:
         byte_pieces = np.array(model.piece_to_id([f"<0x{byte:02X}>" for byte in range(256)]), np.int32)
         if not all(model.is_byte(byte_pieces.tolist())):
             raise ValueError(f"{path} has no byte fallback, so it cannot encode every text")
-        is_special = np.any([test(ids) for test in (model.is_byte, model.is_control, model.is_unknown, model.is_unused)], 0)
-        spellings = [b"" if special else piece.replace(_SPACE_MARK, " ").encode() for piece, special in zip(model.id_to_piece(ids), is_special)]
-
-        nodes: dict[int, int] = {}
-        ends, are_joined = [], np.zeros((256, 256), bool)
-        are_joined[:, 0x80:0xC0] = True
-        for spelling in spellings:
-            node = 0
-            for byte in spelling:
-                node = nodes.setdefault(256 * node + byte, len(nodes) + 1)
-            ends.append(node)
-            for pair in pairwise(spelling):
-                are_joined[pair] = True
-        piece_at_node = np.full(len(nodes) + 1, -1, np.int32)
-        piece_at_node[ends] = ids
-
+        tests = model.is_byte, model.is_control, model.is_unknown, model.is_unused
+        is_ordinary = ~np.any([test(ids) for test in tests], axis=0)
+        pieces = zip(model.id_to_piece(ids), is_ordinary)
+        spellings = [piece.replace(_SPACE_MARK, " ").encode() if ordinary else b"" for piece, ordinary in pieces]
+        trie, are_joined = _trie(spellings), _neighbours(spellings)
         for byte, piece in enumerate(byte_pieces):
             spellings[piece] = bytes([byte])
-        scores = np.array(model.get_score(ids))
-        if np.array_equal(scores, scores.round()):
-            shares = 1 / np.maximum(np.cumsum(~is_special), 1)
-            scores = np.log(shares / shares[~is_special].sum())
-        scores[is_special] = scores[~is_special].min()
-        return cls(pa.array(spellings, pa.large_binary()), scores, byte_pieces, pd.Index(list(nodes)), piece_at_node, are_joined)
+        log_probabilities = _log_probabilities(np.array(model.get_score(ids)), is_ordinary)
+        return cls(pa.array(spellings, pa.large_binary()), log_probabilities, byte_pieces, *trie, are_joined)
 
     def sample(self, texts: pa.Array, seeds: np.ndarray, alpha: float) -> pa.ListArray:
         """Ids for each text, drawn with probability proportional to the path's probability to the power ``alpha``.
@@ -165,6 +150,36 @@ class Vocabulary:
         return tuple(np.concatenate(column) for column in zip(*reversed(found), fallback))
 
 
+def _trie(spellings: list[bytes]) -> tuple[pd.Index, np.ndarray]:
+    nodes: dict[int, int] = {}
+    ends = []
+    for spelling in spellings:
+        node = 0
+        for byte in spelling:
+            node = nodes.setdefault(256 * node + byte, len(nodes) + 1)
+        ends.append(node)
+    piece_at_node = np.full(len(nodes) + 1, -1, np.int32)
+    piece_at_node[ends] = range(len(spellings))
+    return pd.Index(list(nodes)), piece_at_node
+
+
+def _neighbours(spellings: list[bytes]) -> np.ndarray:
+    """Whether one byte can follow another inside a piece or a character."""
+    are_joined = np.zeros((256, 256), bool)
+    are_joined[:, 0x80:0xC0] = True
+    for pair in {pair for spelling in spellings for pair in pairwise(spelling)}:
+        are_joined[pair] = True
+    return are_joined
+
+
+def _log_probabilities(scores: np.ndarray, is_ordinary: np.ndarray) -> np.ndarray:
+    """Scores that are all whole numbers are a BPE model's ranks."""
+    if np.array_equal(scores, scores.round()):
+        shares = 1 / np.maximum(np.cumsum(is_ordinary), 1)
+        scores = np.log(shares / shares[is_ordinary].sum())
+    return np.where(is_ordinary, scores, scores[is_ordinary].min())
+
+
 def _chosen(edges: _Edges, first: np.ndarray, draws: np.ndarray) -> np.ndarray:
     """From each ``first`` edge on, the one at which the chances add up to the draw. The last takes what is left."""
     edge = first.copy()

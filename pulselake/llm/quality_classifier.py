@@ -68,7 +68,7 @@ def fit(featured: DataFrame, trusted: DataFrame) -> QualityModel:
     name = unused_name(featured, "trusted")
     ids = splittable(trusted.select(F.col("doc_id").alias(name)).distinct())
     marked = featured.where(F.col("features").isNotNull()).join(ids, F.col("doc_id") == F.col(name), "left")
-    rows = materialize(marked.select(F.array_prepend("features", 1.0).alias("x"), F.col(name).isNotNull().alias("trusted")))
+    rows = materialize(marked.select(F.array_prepend("features", 1.0), F.col(name).isNotNull()).toDF("x", "trusted"))
     start = np.zeros(len(FEATURES) + 1)
     if rows.where("trusted").isEmpty():
         return QualityModel(tuple(start.tolist()), 0.5)

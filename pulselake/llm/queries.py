@@ -47,8 +47,8 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
         f"n_{kind}": F.size(F.filter("secrets.kind", F.lit(kind).eqNullSafe)).cast("long") for kind in secret_scan.KINDS
     }
     fixed = F.filter("secrets", lambda finding: finding["kind"].isin(*secret_scan.FIXED_KINDS))
-    spans = F.sha2(secret_scan.listed(fixed), 256).alias("base_sha256"), secret_scan.listed(F.col("secrets")).alias("spans")
-    return scanned.withColumns(counts).select("doc_id", "n_assign", "n_access", "n_hex", *spans, "n_guess")
+    spans = {"base_sha256": F.sha2(secret_scan.listed(fixed), 256), "spans": secret_scan.listed(F.col("secrets"))}
+    return scanned.withColumns(counts | spans).select("doc_id", "n_assign", "n_access", "n_hex", *spans, "n_guess")
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,9 +77,9 @@ def sampled_pieces(spark: SparkSession, data_dir: str, model_path: str | None =
 
 def balanced_shards(spark: SparkSession, data_dir: str, shards: int = 24) -> DataFrame:
     """Each document's shard and slot. Shards are balanced by bytes, so one more would move every bound."""
-    return assign_shards(read_table(spark, data_dir, "documents").withColumn("text_crc32", F.crc32(utf8("text"))), shards).select(
-        "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
-    )
+    documents = read_table(spark, data_dir, "documents").withColumn("text_crc32", F.crc32(utf8("text")))
+    law, grown = F.lit("bytes").alias("law"), F.lit(None).cast("int").alias("grown_shard")
+    return assign_shards(documents, shards).select("doc_id", "size", "text_crc32", law, "shard", "slot", grown)
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

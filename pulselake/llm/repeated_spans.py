@@ -49,7 +49,9 @@ _RANGES = pa.list_(pa.struct({"start": pa.int32(), "end": pa.int32()}))
 _RESULT = pa.struct({"n_bytes": pa.int64(), "n_removed": pa.int64(), "removed": _RANGES, "kept_bytes": pa.binary()})
 
 
-def remove_repeated_spans(documents: DataFrame, min_bytes: int = MIN_BYTES, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+def remove_repeated_spans(
+    documents: DataFrame, min_bytes: int = MIN_BYTES, block_bytes: int = BLOCK_BYTES
+) -> DataFrame:
     """Cut from each ``text`` every byte inside a string of ``min_bytes`` that also starts earlier.
 
     Earlier is in a document with a smaller ``doc_id``, or further up in the same one. Strings never cross
@@ -94,7 +96,7 @@ def _in_blocks(rows: DataFrame, block_bytes: int, least_blocks: int) -> tuple[Da
     weights = materialize(weights)
     total = weights.agg(F.sum("weight")).first()[0] or 0
     count = max(least_blocks, -(-total // block_bytes))
-    crowding = weights.where((F.col("copies") > 1) & (F.col("weight") > max(total / count / 2, total / _MOST_SCATTERED_TEXTS)))
+    crowding = weights.where((F.col("copies") > 1) & (F.col("weight") > total / min(2 * count, _MOST_SCATTERED_TEXTS)))
     marked = rows.join(F.broadcast(crowding.select("content", F.lit(True).alias("scattered"))), "content", "left")
     block = F.pmod(F.xxhash64("content", F.when(F.col("scattered"), F.col("doc_id"))), count).cast("int")
     return marked.select(block.alias("block"), *rows.columns).repartition("block"), total
@@ -190,8 +192,8 @@ class _Steps:
 
     def cut(self, rows: pa.Table, repeats: pa.Table) -> pa.Table:
         block, depth = _Block(rows), self.parser.depth
-        spans = defaultdict(list)
-        for doc_id, content, start, n_windows in zip(*repeats.drop_columns("block").sort_by("start").to_pydict().values()):
+        spans, runs = defaultdict(list), repeats.drop_columns("block").sort_by("start")
+        for doc_id, content, start, n_windows in zip(*runs.to_pydict().values()):
             own, end = spans[doc_id, content], start + n_windows - 1 + depth
             if own and start <= own[-1][1]:
                 own[-1] = own[-1][0], max(own[-1][1], end)

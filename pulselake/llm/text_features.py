@@ -42,7 +42,7 @@ def _kind_of(character: str) -> str:
     if character in "!?":
         return "exclamation"
     category = unicodedata.category(character)
-    if character in ".,;:'\"" or category in ("Pd", "Ps", "Pe", "Pi", "Pf") or category == "Po" and not character.isascii():
+    if category[0] == "P" and character not in "#%&*/@\\_":
         return "punctuation"
     return "upper" if category == "Lu" else {"L": "lower", "M": "lower", "N": "digit"}.get(category[0], "symbol")
 

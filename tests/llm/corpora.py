@@ -39,7 +39,9 @@ def as_arrow(rows: Sequence[tuple], schema: str) -> pa.Table:
     return pa.table([[row[at] for row in rows] for at in range(len(fields))], pa.schema(fields))
 
 
-def frame(spark: SparkSession, rows: Sequence[tuple], schema: str = "doc_id bigint, text string", *clashing: str) -> DataFrame:
+def frame(
+    spark: SparkSession, rows: Sequence[tuple], schema: str = "doc_id bigint, text string", *clashing: str
+) -> DataFrame:
     """``rows``, each with the word "mine" under all ``WORKING_NAMES`` and ``clashing`` names."""
     table = as_arrow(rows, schema)
     for name in (*WORKING_NAMES, *clashing):

@@ -14,7 +14,8 @@ ITEMS = "item_id bigint, text string"
 def test_hits_equal_brute_force_on_odd_rows(spark, monkeypatch, broadcast_limit):
     monkeypatch.setattr(skew, "BROADCAST_LIMIT_BYTES", broadcast_limit)
     question = " ".join(f"w{number}" for number in range(20))
-    items = [(10, question), (9, question), (9, "Short Émile"), (3, "x"), (None, "no id"), (4, None), (5, "?!"), (6, "ha " * 15)]
+    items = [(10, question), (9, question), (9, "Short Émile"), (3, "x")]
+    items += [(None, "no id"), (4, None), (5, "?!"), (6, "ha " * 15)]
     texts = [
         f"{prose(1, 40)} {question.upper().replace(' ', '_-')} {prose(2, 40)}",
         " ".join(question.split()[:12]),
@@ -26,7 +27,9 @@ def test_hits_equal_brute_force_on_odd_rows(spark, monkeypatch, broadcast_limit)
     rows = [*enumerate(texts), (0, "clean text under a repeated id"), (None, question), *odd_rows()]
     found = collected(mark_contamination(documents(spark, rows, "n_hit", "matches"), frame(spark, items, ITEMS)))
     assert len(found) == len(rows)
-    assert [(row["n_words"], row["n_hit"], row["item_ids"]) for row in found] == benchmark_hits([row["text"] for row in found], items)
+    assert [(row["n_words"], row["n_hit"], row["item_ids"]) for row in found] == benchmark_hits(
+        [row["text"] for row in found], items
+    )
     assert {row["text"] for row in found if row["contaminated"]} == {texts[0], texts[2], *texts[4:], question, "x"}
 
 
@@ -47,6 +50,8 @@ def test_the_query_equals_brute_force_without_python_in_its_plan(spark, small_da
     ids, texts = zip(*read_rows(small_data, "documents", "doc_id", "text"))
     expected = {
         (doc_id, words, hit, len(items), sha256(",".join(sorted(map(str, items)))), hit > 0 and 20 * hit >= words)
-        for doc_id, (words, hit, items) in zip(ids, benchmark_hits(texts, read_rows(small_data, "benchmark", "item_id", "text")))
+        for doc_id, (words, hit, items) in zip(
+            ids, benchmark_hits(texts, read_rows(small_data, "benchmark", "item_id", "text"))
+        )
     }
     assert set(map(tuple, result.collect())) == expected and any(row[-1] for row in expected)

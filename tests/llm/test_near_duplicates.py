@@ -52,7 +52,9 @@ def test_groups_equal_brute_force_on_odd_rows_and_at_the_threshold(spark):
     assert len(found) == len(rows)
     for row in found:
         least = expected.get(row["doc_id"])
-        assert (row["n_shingles"], row["component_id"], row["kept"]) == (len(shingles(row["text"])), least, least == row["doc_id"])
+        assert (row["n_shingles"], row["component_id"], row["kept"]) == (
+            len(shingles(row["text"])), least, least == row["doc_id"]
+        )
 
 
 def test_no_link_is_lost_in_neighbourhoods_of_many_tiles(spark, monkeypatch):
@@ -70,7 +72,9 @@ def test_no_link_is_lost_in_neighbourhoods_of_many_tiles(spark, monkeypatch):
 
 def test_one_row_of_each_group_stays(spark):
     text = prose(1, 200)
-    rows = [(5, text), (3, edited(text, 1, 1)), (3, edited(text, 1, 1)), (None, text), (7, None), (8, None), (None, "own")]
+    rows = [
+        (5, text), (3, edited(text, 1, 1)), (3, edited(text, 1, 1)), (None, text), (7, None), (8, None), (None, "own")
+    ]
     kept = collected(drop_near_duplicates(documents(spark, rows, "kept")))
     assert sorted(str(row["doc_id"]) for row in kept) == ["3", "7", "8", "None"]
     assert {row["kept"] for row in kept} == {"mine"}
@@ -78,4 +82,6 @@ def test_one_row_of_each_group_stays(spark):
 
 def test_the_query_equals_brute_force(spark, small_data):
     expected = near_duplicate_components(read_rows(small_data, "documents", "doc_id", "text"), 85)
-    assert {row.doc_id: row.component_id for row in queries.near_duplicate_groups(spark, small_data).collect()} == expected
+    assert {
+        row.doc_id: row.component_id for row in queries.near_duplicate_groups(spark, small_data).collect()
+    } == expected

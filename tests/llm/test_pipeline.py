@@ -43,6 +43,8 @@ def test_every_stage_takes_effect_and_leaves_the_rest_alone(spark, tmp_path):
     assert kept["quality_rules"] == [-1, 0, 1, 3, 4, 9005, 9007, 9007, 9007]
     assert kept["near_dedup"] == [-1, 0, 3, 4, 9005, 9007, 9007]
     assert kept["decontamination"] == kept["secret_scan"] == kept["sentencepiece"] == [-1, 0, 4, 9005, 9007, 9007]
-    decoded = {row["doc_id"]: (row["text"], row["n_chars"]) for row in collected(decode(docs, queries.default_piece_model()))}
+    decoded = {
+        row["doc_id"]: (row["text"], row["n_chars"]) for row in collected(decode(docs, queries.default_piece_model()))
+    }
     redacted = leaking.replace("0123456789abcdefgh", "[REDACTED]")
     assert (decoded[0], decoded[4]) == ((texts[0], None), (redacted, len(redacted)))

@@ -20,14 +20,20 @@ def counted(text: str | None) -> tuple:
     times = Counter(windows)
     repeated = len({start + step for start, window in enumerate(windows) if times[window] > 1 for step in range(8)})
     failed = len(words) < 20 or 100 * repeated > 30 * len(words)
-    return len(words), len("".join(words)), len(re.findall("[#*$%&|<>]", text or "")), len(lines) - len(set(lines)), repeated, failed
+    symbols = len(re.findall("[#*$%&|<>]", text or ""))
+    return len(words), len("".join(words)), symbols, len(lines) - len(set(lines)), repeated, failed
 
 
 def test_counts_equal_brute_force_on_odd_rows(spark):
-    rows = [*enumerate(["a " * 9, "a\n \na\n \na \n#|", prose(1, 19), prose(1, 20), prose(1, 30).replace(" ", " | ")]), *odd_rows()]
-    found = collected(judge(with_measures(frame(spark, [(*row, None) for row in rows], SOURCED, "kept", "n_words", "host"))))
+    texts = ["a " * 9, "a\n \na\n \na \n#|", prose(1, 19), prose(1, 20), prose(1, 30).replace(" ", " | ")]
+    rows = [*enumerate(texts), *odd_rows()]
+    found = collected(
+        judge(with_measures(frame(spark, [(*row, None) for row in rows], SOURCED, "kept", "n_words", "host")))
+    )
     assert len(found) == len(rows)
-    assert all(tuple(row[name] for name in COUNTS) == counted(row["text"]) and row["host_rate"] is None for row in found)
+    assert all(
+        tuple(row[name] for name in COUNTS) == counted(row["text"]) and row["host_rate"] is None for row in found
+    )
     assert [row["doc_id"] for row in found if row["kept"] and row["doc_id"] in range(5)] == [3]
 
 
@@ -35,7 +41,9 @@ def test_counts_equal_brute_force_on_odd_rows(spark):
 def test_a_host_is_rejected_only_on_enough_evidence(spark, monkeypatch, broadcast_limit):
     monkeypatch.setattr(skew, "BROADCAST_LIMIT_BYTES", broadcast_limit)
     hosts = {f"usual{number}": (1 + number % 3, 18) for number in range(20)} | {"spam": (400, 200), "unlucky": (2, 1)}
-    rows = [(0, text, host) for host, (bad, good) in hosts.items() for text in ["too short"] * bad + [prose(1, 30)] * good]
+    rows = [
+        (0, text, host) for host, (bad, good) in hosts.items() for text in ["too short"] * bad + [prose(1, 30)] * good
+    ]
     found = collected(judge(with_measures(frame(spark, [*rows, (0, prose(1, 30), None)], SOURCED))))
     assert len(found) == len(rows) + 1
     kept = Counter(row["source"] for row in found if row["kept"])

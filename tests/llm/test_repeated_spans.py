@@ -39,7 +39,8 @@ def removals(spark, rows, *settings):
 
 def test_removals_equal_brute_force_on_odd_rows(spark):
     passage = "".join(random.Random(0).choices("abcdefgh", k=300))
-    texts = [passage, f"<{passage[:100]}>", f"<{passage[150:249]}>", passage, "é" * 50, "é" * 51, passage[:60], passage[60:120]]
+    texts = [passage, f"<{passage[:100]}>", f"<{passage[150:249]}>", passage]
+    texts += ["é" * 50, "é" * 51, passage[:60], passage[60:120]]
     rows = [*enumerate(texts, -2), (5, passage[60:120]), *odd_rows(), (None, passage)]
     distinct = list(dict.fromkeys(rows))
     assert removals(spark, rows[::-1]) == dict(zip(distinct, repeated_ranges([text for _, text in distinct], 100)))

@@ -42,7 +42,7 @@ def test_values_are_cut_into_their_patterns(value, kinds):
 
 
 @settings(deadline=None)
-@given(st.lists(st.sampled_from(["pass", "word", "1999", "0312", "asd", "aa", "X", "7", "!", "é"]), max_size=6).map("".join))
+@given(st.lists(st.sampled_from("pass word 1999 0312 asd aa X 7 ! é".split()), max_size=6).map("".join))
 def test_no_segmentation_is_cheaper(value):
     patterns = list(MODEL.patterns(value))
 
@@ -76,7 +76,12 @@ def test_the_query_lists_every_fixed_shape(spark, small_data):
     texts = dict(read_rows(small_data, "documents", "doc_id", "text"))
     for row in queries.secret_findings(spark, small_data).collect():
         text = texts.pop(row.doc_id)
-        spans = [(kind, *one.span(1)) for kind, shape, least in shapes for one in re.finditer(shape, text) if len(one[1]) >= least]
+        spans = [
+            (kind, *one.span(1))
+            for kind, shape, least in shapes
+            for one in re.finditer(shape, text)
+            if len(one[1]) >= least
+        ]
         listed = ",".join(f"{kind}:{start}:{end}" for kind, start, end in sorted(spans, key=lambda span: span[1]))
         assert (row.n_assign + row.n_access + row.n_hex, row.base_sha256) == (len(spans), sha256(listed))
         assert ",".join(span for span in row.spans.split(",") if not span.startswith("guess")) == listed

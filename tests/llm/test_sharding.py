@@ -22,12 +22,16 @@ def test_odd_rows_are_placed_as_by_one_sequential_pass(spark):
     found = collected(assign_shards(documents(spark, rows, "shard", "size", "slot"), 7))
     found.sort(key=lambda row: (row["shard"], row["slot"]))
     assert [row["doc_id"] for row in found] == [None, None, *sorted(doc_id for doc_id, _ in rows if doc_id is not None)]
-    assert [(row["shard"], row["slot"]) for row in found] == places([len((row["text"] or "").encode()) + 8 for row in found], 7)
+    assert [(row["shard"], row["slot"]) for row in found] == places(
+        [len((row["text"] or "").encode()) + 8 for row in found], 7
+    )
 
 
 def test_written_shards_hold_their_rows(spark, tmp_path):
     write_shards(assign_shards(documents(spark, [(doc_id, "é") for doc_id in range(9)]), 3), f"{tmp_path}/shards")
-    assert sorted(spark.read.parquet(f"{tmp_path}/shards/shard=1").select("doc_id", "slot").collect()) == [(3, 0), (4, 1), (5, 2)]
+    assert sorted(
+        spark.read.parquet(f"{tmp_path}/shards/shard=1").select("doc_id", "slot").collect()
+    ) == [(3, 0), (4, 1), (5, 2)]
 
 
 def test_the_query_equals_a_sequential_pass(spark, small_data):

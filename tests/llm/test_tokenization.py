@@ -62,7 +62,8 @@ def test_the_key_and_the_seed_decide_the_sample(spark):
     corpus = documents(spark, [(doc_id, prose(0, 100)) for doc_id in range(6)])
 
     def sample(rows, seed):
-        return {row["doc_id"]: tuple(row["token_ids"]) for row in collected(encode(rows, queries.default_piece_model(), seed=seed))}
+        encoded = collected(encode(rows, queries.default_piece_model(), seed=seed))
+        return {row["doc_id"]: tuple(row["token_ids"]) for row in encoded}
 
     first = sample(corpus, 0)
     assert sample(corpus.repartition(3), 0) == first
