@@ -77,4 +77,4 @@ def _set_aside(docs: DataFrame, *needed: str) -> DataFrame:
 
 def _restored(rows: DataFrame, docs: DataFrame) -> DataFrame:
     """The columns of ``docs``, from rows that ``_set_aside`` began."""
-    return rows.select(*((F.col("text") if name == "text" else F.col("aside")[name]).alias(name) for name in docs.columns))
+    return rows.select(*(name if name == "text" else F.col("aside")[name].alias(name) for name in docs.columns))
