@@ -78,8 +78,9 @@ def _groups_by_text(documents: DataFrame, similarity: Similarity) -> DataFrame:
     alike = (F.min(column).alias(column) for column in ("doc_id", "n_shingles", "signature"))
     sketches = materialize(sketched.groupBy("text_key").agg(*alike))
 
-    members = materialize(_neighbourhoods(sketches, similarity))
-    texts = materialize(_texts_of(members, sketches, keyed))
+    linkable = sketches.where((F.col("n_shingles") > 0) & F.col("doc_id").isNotNull())
+    members = materialize(_neighbourhoods(linkable, similarity))
+    texts = materialize(_texts_of(members, linkable, keyed))
     sizes = splittable(members.groupBy("pivot").agg(F.sum("weight").alias("total")))
     members = members.join(sizes, "pivot")
     components = connected_components(_links(_first_tiles(members), texts, similarity))
@@ -95,15 +96,11 @@ def _groups_by_text(documents: DataFrame, similarity: Similarity) -> DataFrame:
 def _neighbourhoods(sketches: DataFrame, similarity: Similarity) -> DataFrame:
     """Each ``doc_id`` with the ``pivot``, or least member, of its shared buckets, and their ``bands`` as bits."""
     band, width = F.col("band"), similarity.band_hashes * BYTES_PER_HASH
-    entries = (
-        sketches.where((F.col("n_shingles") > 0) & F.col("doc_id").isNotNull())
-        .withColumn("band", F.explode(F.sequence(F.lit(0), F.lit(similarity.bands - 1))))
-        .select(
-            F.xxhash64(band, F.substr("signature", band * width + 1, F.lit(width))).alias("bucket"),
-            "doc_id",
-            "band",
-            F.ceil(F.col("n_shingles") / _SHINGLES_PER_WEIGHT).alias("weight"),
-        )
+    entries = sketches.withColumn("band", F.explode(F.sequence(F.lit(0), F.lit(similarity.bands - 1)))).select(
+        F.xxhash64(band, F.substr("signature", band * width + 1, F.lit(width))).alias("bucket"),
+        "doc_id",
+        "band",
+        F.ceil(F.col("n_shingles") / _SHINGLES_PER_WEIGHT).alias("weight"),
     )
     buckets = entries.groupBy("bucket").agg(F.min("doc_id").alias("pivot"), F.count("*").alias("size"))
     shared = splittable(buckets.where(F.col("size") > 1).drop("size"))

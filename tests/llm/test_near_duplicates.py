@@ -45,7 +45,7 @@ def test_groups_equal_brute_force_on_odd_rows_and_at_the_threshold(spark):
     chain = [numbered("c", shift, shift + 104) for shift in (14, 0, 7, 21)]
     edge = [numbered("a", 0, 104), numbered("a", 0, 89), numbered("b", 0, 104), numbered("b", 0, 88)]
     short = ["Two Words", "two\n\twords ", "two words more", "É", "é", "", ""]
-    rows = [*enumerate(chain + edge + short), *odd_rows()]
+    rows = [*enumerate(chain + edge + short), (6, None), (7, " "), *odd_rows()]
     found = collected(group_near_duplicates(documents(spark, rows, "kept", "text_key"), Similarity(85)))
     expected = near_duplicate_components(rows, 85)
     assert [expected[doc_id] for doc_id in range(15)] == [0, 0, 0, 0, 4, 4, 6, 7, 8, 8, 10, 11, 12, 13, 14]
