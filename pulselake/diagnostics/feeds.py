@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pulselake.functions.daily import run_of_days
 from pulselake.functions.points import start_date
 from pulselake.functions.times import dates_touched, nanos_to_timestamp
-from pulselake.functions.wire import parse_nanos, parse_range
+from pulselake.functions.wire import parse_nanos, parse_range, point_to_json
 from pulselake.metrics import POINT_KEY, SERIES_KEY
 from pulselake.operators.frames import days_of
 from pulselake.operators.skew import splittable
@@ -86,9 +86,9 @@ def latest_points(responses: DataFrame) -> DataFrame:
             "latest.response_id",
             F.col("latest.index").alias("point_index"),
             nanos_to_timestamp(F.col("latest.nanos")).alias("start_time"),
-            first_value["intVal"].alias("int_value"),
+            first_value["intVal"].try_cast("long").alias("int_value"),
             first_value["fpVal"].alias("fp_value"),
-            F.to_json("latest.point").alias("point_json"),
+            point_to_json(F.col("latest.point")).alias("point_json"),
         )
     )
 
@@ -188,7 +188,7 @@ def diagnose_metric(
             status.alias("status"),
             "points",
             _start_nanos(F.col("latest.point")).alias("latest_start_nanos"),
-            F.to_json("latest.point").alias("latest_point"),
+            point_to_json(F.col("latest.point")).alias("latest_point"),
         )
     )
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pulselake.diagnostics import accounts, arrival, estimates, feeds, versions
+from pulselake.diagnostics import accounts, arrival, estimates, feeds, lineage, versions
 from pulselake.metrics import HEART_RATE
 from pulselake.operators.frames import latest_instant
 from pulselake.periods import RunWindow
@@ -32,6 +32,12 @@ def latest_feed_point(spark: SparkSession, data_dir: str) -> DataFrame:
     return feeds.latest_points(Dataset(spark, data_dir).feed_responses())
 
 
+def trace_staged_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each point that the responses stage, with the response that delivered it and every field that it came with."""
+    data = Dataset(spark, data_dir)
+    return lineage.trace_points(data.feed_responses(), data.feeds())
+
+
 def top_origin_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten device feeds that deliver the most points."""
     return feeds.top_origins(Dataset(spark, data_dir).feed_responses())

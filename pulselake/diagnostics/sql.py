@@ -219,3 +219,17 @@ HEAVY_SUBJECTS = """
 SELECT subject_id, count(*) AS estimated_rows FROM raw_points
 GROUP BY ALL HAVING 100 * count(*) >= (SELECT count(*) FROM raw_points)
 """
+
+POINT_LINEAGE = f"""
+WITH {RESPONSES}
+SELECT subject_id, data_type, start_time, value, extracted_at, response_id, point_index,
+       point ->> 'originDataSourceId' AS origin, count(DISTINCT response_id) OVER versions AS deliveries,
+       coalesce(array_to_string(list_sort([
+           name FOR name IN json_keys(point)
+           IF name NOT IN ('startTimeNanos', 'endTimeNanos', 'originDataSourceId', 'value')
+       ]), ','), '') AS extra_keys
+FROM decoded WINDOW versions AS (PARTITION BY subject_id, data_type, start_time)
+QUALIFY 1 = row_number() OVER (
+    versions ORDER BY extracted_at DESC, end_time DESC, value DESC, response_id DESC, point_index DESC
+)
+"""

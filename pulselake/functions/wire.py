@@ -36,5 +36,10 @@ def parse_range(range_id: Column) -> tuple[Column, Column]:
 def first_value_or_zero(values: Column, value_field: Column) -> Column:
     """The named field of a point's first value. The service leaves a field out when it is zero."""
     first = F.get(values, 0)
-    chosen = F.when(value_field == "intVal", first["intVal"].cast("double")).otherwise(first["fpVal"])
+    chosen = F.when(value_field == "intVal", first["intVal"].try_cast("double")).otherwise(first["fpVal"])
     return F.coalesce(chosen, F.lit(0.0))
+
+
+def point_to_json(point: Column) -> Column:
+    """The declared fields of a parsed point as JSON, with each ``intVal`` a number again."""
+    return F.regexp_replace(F.to_json(point), r'("intVal":)"(-?[0-9]+)"', "$1$2")

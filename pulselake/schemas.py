@@ -20,11 +20,11 @@ DEVICE_MODELS = "model_code STRING, maker STRING, model_name STRING, device_kind
 # Responses that the extraction job lands also name the request that they answer.
 EXTRACTED_RESPONSES = f"{FEED_RESPONSES}, request_id BIGINT"
 
-# The JSON bodies that the service sends.
+# The JSON bodies that the service sends. An intVal is read as text, so that a huge one cannot fail its whole body.
 RESPONSE_BODY = """STRUCT<
     point ARRAY<STRUCT<
         startTimeNanos STRING, endTimeNanos STRING, originDataSourceId STRING,
-        value ARRAY<STRUCT<intVal BIGINT, fpVal DOUBLE>>
+        value ARRAY<STRUCT<intVal STRING, fpVal DOUBLE>>
     >>,
     error STRUCT<code BIGINT, message STRING>
 >"""

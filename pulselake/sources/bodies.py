@@ -15,16 +15,19 @@ _STRICT = {
 def parse_body(answers: DataFrame, body_type: str) -> DataFrame:
     """Add ``payload``: the body as the struct or map ``body_type``; null unless it is one JSON object.
 
-    Left alone, Spark salvages the front of a damaged text and ignores whatever follows an object.
-    So the body is parsed as the only element of a list, inside a wrapper whose last field is reached
-    only if the body is whole.
+    Left alone, Spark salvages the front of a damaged text and ignores whatever follows an object. So
+    the body is parsed as the only element of a list. It must also leave that list open for another
+    element, or it could close the list itself and go on as if it were part of the wrapper.
     """
-    wrapped = F.concat(F.lit('{"payload":['), "body", F.lit('],"_whole":true}'))
-    parsed = F.from_json(wrapped, f"payload ARRAY<{body_type}>, _whole BOOLEAN, _corrupt STRING", _STRICT)
-    is_whole = F.col("_whole") & F.col("_corrupt").isNull() & (F.size("payload") == 1)
+    wrapped = F.concat(F.lit('{"payload":['), "body", F.lit("]}"))
+    parsed = F.from_json(wrapped, f"payload ARRAY<{body_type}>, _corrupt STRING", _STRICT)
+    stays_inside = F.json_array_length(F.concat(F.lit("["), "body", F.lit(",0]"))) == 2
+    is_whole = F.col("_corrupt").isNull() & (F.size("payload") == 1) & F.col("_stays_inside")
     # Filters on the result cannot be pushed below a generator, where each would parse the text again.
+    read = F.struct(parsed.alias("_parsed"), stays_inside.alias("_stays_inside"))
     return (
-        answers.select("*", F.inline_outer(F.array(parsed)))
+        answers.select("*", F.inline_outer(F.array(read)))
+        .select("*", "_parsed.*")
         .withColumn("payload", F.when(is_whole, F.get("payload", 0)))
-        .drop("_whole", "_corrupt")
+        .drop("_parsed", "_stays_inside", "_corrupt")
     )

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from pulselake import schemas
 from pulselake.functions.times import nanos_to_timestamp
-from pulselake.functions.wire import first_value_or_zero, parse_nanos, parse_range
+from pulselake.functions.wire import first_value_or_zero, parse_nanos, parse_range, point_to_json
 from pulselake.sources.bodies import parse_body
 from pulselake.sources.feeds import Feed, feed_setting, is_from
 
@@ -30,25 +30,30 @@ def in_requested_range() -> Column:
     return (F.col("start_time") >= start) & (F.col("start_time") < end)
 
 
-def decode_responses(responses: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
+def decode_responses(responses: DataFrame, feeds: Sequence[Feed], *, as_sent: bool = False) -> DataFrame:
     """One row per point of the responses from ``feeds``, and one per failed response.
 
     A row keeps its response's columns but the body. ``reason`` is null for a point that can be
     loaded; otherwise it says why not and ``content`` holds the offending text. Nothing is
-    deduplicated. Split the result with :func:`accepted` and :func:`rejected`.
+    deduplicated. Split the result with :func:`accepted` and :func:`rejected`. With ``as_sent``,
+    each body is parsed once more, to add ``point_json``: the point with every field that it came with.
     """
     envelope = [name for name in responses.columns if name != "body"]
-    points = parse_responses(responses.where(is_from(feeds))).select(
+    responses, lists = responses.where(is_from(feeds)), [F.col("payload.point").alias("point")]
+    if as_sent:
+        responses = parse_body(responses, "STRUCT<point ARRAY<STRING>>").withColumnRenamed("payload", "sent")
+        lists.append(F.col("sent.point").alias("point_json"))
+    points = parse_responses(responses).select(
         *envelope,
         feed_setting(feeds, "data_type").alias("data_type"),
         feed_setting(feeds, "value_field").alias("value_field"),
         F.when(F.col("payload").isNull(), "unreadable_body").when(has_failed(), "service_error").alias("failure"),
         F.when(has_failed(), F.col("body")).alias("failed_body"),
-        F.col("payload.point").alias("points"),
+        F.arrays_zip(*lists).alias("points"),
     )
-    point = F.col("point")
+    point = F.col("element.point")
     points = (
-        points.select("*", F.posexplode_outer("points").alias("point_index", "point"))
+        points.select("*", F.posexplode_outer("points").alias("point_index", "element"))
         .where(F.col("point_index").isNotNull() | F.col("failure").isNotNull())
         .withColumn("start_time", nanos_to_timestamp(parse_nanos(point["startTimeNanos"])))
         .withColumn("end_time", nanos_to_timestamp(parse_nanos(point["endTimeNanos"])))
@@ -67,7 +72,8 @@ def decode_responses(responses: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
         "end_time",
         first_value_or_zero(point["value"], F.col("value_field")).alias("value"),
         reason.alias("reason"),
-        F.when(reason.isNotNull(), F.coalesce("failed_body", F.to_json(point))).alias("content"),
+        F.when(reason.isNotNull(), F.coalesce("failed_body", point_to_json(point))).alias("content"),
+        *(["element.point_json"] if as_sent else []),
     )
 
 
