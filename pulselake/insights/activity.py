@@ -5,12 +5,14 @@ A function takes the ``daily`` or ``weekly`` report where that is enough, and cu
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pulselake.functions.daily import run_of_days
 from pulselake.functions.points import has_length, is_metric, start_date
-from pulselake.functions.times import HOUR, MINUTE, elapsed_micros, micros, utc_date
+from pulselake.functions.times import HOUR, MICROSECOND, MINUTE, elapsed_micros, micros, shifted
 from pulselake.metrics import DAILY_STEP_GOAL, STEPS
 from pulselake.operators.ranking import band_of, rank_bands, rank_within_bands
 from pulselake.operators.reports import daily_steps
@@ -23,9 +25,15 @@ SEDENTARY_BELOW_STEPS = 5_000
 # A walk lasts at least this long, and goes on after a pause of at most this long.
 MIN_WALK, MAX_PAUSE = 10 * MINUTE, 5 * MINUTE
 
+# Fewer steps a minute are pottering about, such as a handful in a device's hourly bucket.
+MIN_PACE = 30.0
+
 # Steps that are spread over this long or longer are a total, which does not say when they were walked.
 TOTAL_FROM = 3 * HOUR
 
+# A total encloses one device's walks, and those enclose another's minutes.
+_ENCLOSING_LEVELS = 2
+
 
 def goal_progress(daily: DataFrame, goal: int = DAILY_STEP_GOAL) -> DataFrame:
     """Each day's steps, their uncapped ratio to ``goal``, and whether they meet it."""
@@ -86,23 +94,46 @@ def _step_pieces(steps: DataFrame) -> DataFrame:
 def steps_counted_once(points: DataFrame) -> DataFrame:
     """Daily steps as reported, and without the double counting of a phone and a watch on the same walk.
 
-    Each instant goes to the covering point that started last, and a point keeps the share of its
-    steps that it keeps of its time. A point without a length cannot overlap and counts in full.
+    A point that encloses others, such as a day's total, adds only what it has beyond theirs. Points that
+    merely overlap share the time: each instant goes to the one that started last, and a point keeps the
+    share of its steps that it keeps of its time. A point without a length is an instant. Zero and negative
+    values come from idle or faulty devices; they are reported but neither count nor displace anything.
     """
-    counted = points.where(is_metric(STEPS) & F.col("value").isNotNull())
-    kept = _step_pieces(counted).select("subject_id", utc_date("span_start").alias("date"), "steps")
+    reported = materialize(points.where(is_metric(STEPS) & F.col("value").isNotNull()))
+    end = F.greatest("end_time", shifted("start_time", MICROSECOND)).alias("end_time")
+    spans = reported.where(F.col("value") > 0).select("subject_id", "start_time", end, "value")
+    added = _added_steps(spans, _ENCLOSING_LEVELS).select("subject_id", start_date(), "steps")
     return (
-        counted.select("subject_id", start_date(), "value", F.when(has_length(), 0.0).otherwise(F.col("value")))
-        .toDF("subject_id", "date", "reported_steps", "steps")
-        .unionByName(kept, allowMissingColumns=True)
+        reported.select("subject_id", start_date(), F.col("value").alias("reported_steps"), F.lit(0.0).alias("steps"))
+        .unionByName(added, allowMissingColumns=True)
         .groupBy("subject_id", "date")
         .agg(F.sum("reported_steps").alias("reported_steps"), F.sum("steps").alias("steps"))
     )
 
 
-def walks(points: DataFrame) -> DataFrame:
-    """Each person's sustained walks, however their devices cut them up, with steps counted once and the pace."""
-    timed = points.where(is_metric(STEPS) & (F.col("value") > 0) & (elapsed_micros() < micros(TOTAL_FROM)))
+def _added_steps(spans: DataFrame, levels: int) -> DataFrame:
+    """The ``steps`` that each span adds, by its ``start_time``. Below ``levels`` of enclosing spans, all share time."""
+    if not levels:
+        return _step_pieces(spans).select("subject_id", F.col("span_start").alias("start_time"), "steps")
+    # Of the spans so far, the one that reaches furthest and started first is inside no other.
+    reach = F.struct("end_time", (-F.unix_micros("start_time")).alias("earliness"), "start_time")
+    marked = materialize(running(spans, ["subject_id"], F.max, {"outermost": reach}))
+    is_inside = F.col("outermost.start_time") < F.col("start_time")
+    outer = _added_steps(marked.where(~is_inside), 0)
+    inner = materialize(_added_steps(marked.where(is_inside).select(*spans.columns), levels - 1))
+    span_key = ["subject_id", "start_time"]
+    taken = inner.join(marked, span_key).select("subject_id", "outermost.start_time", -F.col("steps"))
+    beyond = F.greatest(F.sum("steps"), F.lit(0.0)).alias("steps")
+    return outer.union(taken).groupBy(*span_key).agg(beyond).union(inner)
+
+
+def walks(points: DataFrame, min_pace: float = MIN_PACE, total_from: timedelta = TOTAL_FROM) -> DataFrame:
+    """Each person's sustained walks, however their devices cut them up, with steps counted once and the pace.
+
+    They are made of the points with ``min_pace`` steps a minute or more that are shorter than ``total_from``.
+    """
+    is_brisk = (F.col("value") > 0) & (F.col("value") * micros(MINUTE) >= min_pace * elapsed_micros())
+    timed = points.where(is_metric(STEPS) & is_brisk & (elapsed_micros() < micros(total_from)))
     return (
         merge_spans(_step_pieces(timed), MAX_PAUSE, ["steps"])
         .where(elapsed_micros() >= micros(MIN_WALK))

@@ -11,10 +11,20 @@ from pyspark.sql import functions as F
 
 from pulselake.functions.daily import days_before, days_ending
 from pulselake.functions.points import has_length, is_metric, is_pulse, is_segment, sleep_stage, start_date
-from pulselake.functions.times import MINUTE, elapsed_micros, micros, slot, slot_start, utc_date
+from pulselake.functions.times import (
+    MINUTE,
+    dates_touched,
+    elapsed_micros,
+    micros,
+    midnight,
+    slot,
+    slot_start,
+    utc_date,
+)
 from pulselake.metrics import HEART_RATE, STEPS
-from pulselake.operators.ranking import holds_rank, percentile, rank_values
-from pulselake.operators.running import SLICE, running, with_previous
+from pulselake.operators.ranking import holds_rank, percentile, rank_in_bands
+from pulselake.operators.running import running, with_previous
+from pulselake.operators.slices import SLICE
 from pulselake.operators.spans import match_covering_span
 
 GRID_STEP = 15 * MINUTE
@@ -108,14 +118,18 @@ def zone_minutes(
 
     A reading holds until the next, unless that is over ``max_gap`` away and the device was off. So
     a watch that samples faster during exercise does not inflate the mean, as it does in the daily report.
+    A reading that holds across midnight is shared between the two days.
     """
-    bpm, minutes = F.col("previous.value"), elapsed_micros("previous.start_time", "start_time") / micros(MINUTE)
+    held = "previous.start_time", "start_time"
+    on_date = elapsed_micros(F.greatest(held[0], midnight("date")), F.least(held[1], midnight(F.date_add("date", 1))))
+    bpm, minutes = F.col("previous.value"), on_date / micros(MINUTE)
     bounds = zip(zones.values(), [*list(zones.values())[1:], math.inf])
     in_zones = (F.when((bpm >= low) & (bpm < high), minutes).otherwise(0.0) for low, high in bounds)
     return (
         with_previous(points.where(is_pulse()), ["subject_id"], ["value"])
-        .where(minutes <= max_gap / MINUTE)
-        .groupBy("subject_id", utc_date("previous.start_time").alias("date"))
+        .where(elapsed_micros(*held) <= micros(max_gap))
+        .withColumn("date", F.explode(dates_touched(*held)))
+        .groupBy("subject_id", "date")
         .agg(
             F.sum(minutes).alias("worn_minutes"),
             (F.sum(bpm * minutes) / F.sum(minutes)).alias("weighted_bpm"),
@@ -126,7 +140,7 @@ def zone_minutes(
 
 def _daily_ranking(points: DataFrame) -> DataFrame:
     pulses = points.where(is_pulse()).select("subject_id", start_date(), "value")
-    return rank_values(pulses, ["subject_id", "date"], "value")
+    return rank_in_bands(pulses, ["subject_id", "date"], "value")
 
 
 def resting_trend(points: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pulselake.functions.times import HOUR
 from pulselake.insights import activity, days, heart, sleep, trends
 from pulselake.metrics import DAILY_STEP_GOAL
 from pulselake.periods import Moment, RunWindow
@@ -53,9 +54,14 @@ def steps_without_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     return activity.steps_counted_once(Dataset(spark, data_dir).points())
 
 
-def sustained_walks(spark: SparkSession, data_dir: str) -> DataFrame:
+def sustained_walks(
+    spark: SparkSession,
+    data_dir: str,
+    min_pace: float = activity.MIN_PACE,
+    total_from_hours: float = activity.TOTAL_FROM / HOUR,
+) -> DataFrame:
     """Walks of ten minutes or more with their pace, to tell exercise from steps that merely add up."""
-    return activity.walks(Dataset(spark, data_dir).points())
+    return activity.walks(Dataset(spark, data_dir).points(), min_pace, total_from_hours * HOUR)
 
 
 def weekly_step_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,10 +94,15 @@ def sleep_efficiency(spark: SparkSession, data_dir: str) -> DataFrame:
     return sleep.efficiency(Dataset(spark, data_dir).points())
 
 
-def sleep_regularity(spark: SparkSession, data_dir: str) -> DataFrame:
+def sleep_regularity(
+    spark: SparkSession,
+    data_dir: str,
+    min_hours: float = sleep.MAIN_SLEEP_LENGTHS[0] / HOUR,
+    max_hours: float = sleep.MAIN_SLEEP_LENGTHS[1] / HOUR,
+) -> DataFrame:
     """When each person usually sleeps by their own clock, and how regularly."""
     data = Dataset(spark, data_dir)
-    return sleep.regularity(data.points(), data.subjects())
+    return sleep.regularity(data.points(), data.subjects(), (min_hours * HOUR, max_hours * HOUR))
 
 
 def sleep_hours_without_overlap(spark: SparkSession, data_dir: str) -> DataFrame:

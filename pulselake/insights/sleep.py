@@ -85,23 +85,22 @@ def nights(points: DataFrame, gap: timedelta = NIGHT_GAP) -> DataFrame:
     )
 
 
-def main_nights(points: DataFrame) -> DataFrame:
-    """The :func:`nights` that are about as long as a night's sleep."""
-    return nights(points).where(elapsed_micros("night_start", "night_end").between(*map(micros, MAIN_SLEEP_LENGTHS)))
-
-
-def regularity(points: DataFrame, subjects: DataFrame) -> DataFrame:
+def regularity(
+    points: DataFrame, subjects: DataFrame, lengths: tuple[timedelta, timedelta] = MAIN_SLEEP_LENGTHS
+) -> DataFrame:
     """Per person, the local hour of the middle of their typical night, and how closely they keep to it.
 
     Clock times are averaged as directions on a dial, so 23:00 and 01:00 meet at midnight and not at
-    noon. ``regularity`` is 1 for the same time every night and near 0 for any time of day.
+    noon. ``regularity`` is 1 for the same time every night and near 0 for any time of day. Only
+    :func:`nights` between the two ``lengths`` count, so that naps do not make a regular sleeper look erratic.
     """
     length = elapsed_micros("night_start", "night_end")
     middle = F.timestamp_micros(F.unix_micros("night_start") + whole_units(length, 2))
     angle = math.tau * F.pmod(F.unix_micros("local_time"), micros(DAY)) / micros(DAY)
     across, up = F.avg(F.sin(angle)), F.avg(F.cos(angle))
+    main_nights = nights(points).where(length.between(*map(micros, lengths)))
     return (
-        with_local_time(main_nights(points).withColumn("start_time", middle), subjects)
+        with_local_time(main_nights.withColumn("start_time", middle), subjects)
         .groupBy("subject_id", "zone_used")
         .agg(
             F.count("*").alias("nights"),

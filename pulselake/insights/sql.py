@@ -25,6 +25,15 @@ owned AS (
 )"""
 
 
+def _steps_beyond(inner: str) -> str:
+    return f"""
+    SELECT subject_id, start_time, depth, greatest(own - coalesce(inside, 0), 0) AS own
+    FROM shared LEFT JOIN (
+        SELECT subject_id, parent AS start_time, sum(own) AS inside
+        FROM {inner} JOIN parents USING (subject_id, start_time) GROUP BY subject_id, parent
+    ) USING (subject_id, start_time)"""
+
+
 MARCH_OVERVIEW = f"""{_WITH}
 SELECT subject_id, date, sum(value) FILTER (data_type = 'steps') AS steps,
        sum(minutes) FILTER (data_type = 'sleep') / 60 AS sleep_hours,
@@ -121,11 +130,41 @@ SELECT subject_id, date, stage AS sleep_stage, sum(micros) / 3.6e9 AS hours FROM
 
 STEPS_COUNTED_ONCE = f"""{_WITH},
 counted AS (FROM staged WHERE data_type = 'steps' AND value IS NOT NULL),
-{_owned_pieces("counted")},
-kept AS (SELECT subject_id, start_time, sum(micros) AS micros FROM owned GROUP BY ALL)
-SELECT subject_id, date, sum(value) AS reported_steps,
-       sum(value * coalesce(micros / date_sub('microsecond', start_time, end_time), 1)) AS steps
-FROM counted LEFT JOIN kept USING (subject_id, start_time) GROUP BY ALL
+spans AS (
+    SELECT subject_id, start_time, greatest(end_time, start_time + INTERVAL 1 MICROSECOND) AS end_time, value
+    FROM counted WHERE value > 0
+),
+enclosures AS (
+    SELECT subject_id, s.start_time, o.start_time AS outer_start
+    FROM spans s JOIN spans o USING (subject_id) WHERE o.start_time < s.start_time AND s.end_time <= o.end_time
+),
+depths AS (
+    SELECT e.subject_id, e.start_time, 1 + (count(o.outer_start) > 0)::INT AS depth
+    FROM enclosures e LEFT JOIN enclosures o ON o.subject_id = e.subject_id AND o.start_time = e.outer_start
+    GROUP BY ALL
+),
+layered AS (SELECT spans.*, coalesce(depth, 0) AS depth FROM spans LEFT JOIN depths USING (subject_id, start_time)),
+pieces AS (
+    SELECT *, date_sub('microsecond', edge, lead(edge) OVER (PARTITION BY subject_id, depth ORDER BY edge)) AS micros
+    FROM (SELECT DISTINCT subject_id, depth, unnest([start_time, end_time]) AS edge FROM layered)
+),
+shared AS (
+    SELECT subject_id, start_time, depth, sum(value * micros / date_sub('microsecond', start_time, end_time)) AS own
+    FROM (
+        SELECT DISTINCT ON (subject_id, depth, edge) * FROM pieces JOIN layered USING (subject_id, depth)
+        WHERE start_time <= edge AND edge < end_time ORDER BY start_time DESC
+    )
+    GROUP BY ALL
+),
+parents AS (
+    SELECT e.subject_id, e.start_time, max(outer_start) AS parent
+    FROM enclosures e JOIN layered o ON o.subject_id = e.subject_id AND o.start_time = outer_start
+    GROUP BY e.subject_id, e.start_time, o.depth
+),
+enclosed AS (FROM ({_steps_beyond("shared")}) WHERE depth > 0),
+added AS ({_steps_beyond("enclosed")})
+SELECT subject_id, date, sum(value) AS reported_steps, coalesce(sum(own), 0) AS steps
+FROM counted LEFT JOIN added USING (subject_id, start_time) GROUP BY ALL
 """
 
 NIGHT_EFFICIENCY = f"""{_WITH}, {_owned_pieces("segments")}
@@ -141,6 +180,7 @@ WALKS = f"""{_WITH},
 timed AS (
     FROM staged
     WHERE data_type = 'steps' AND value > 0 AND end_time > start_time AND end_time < start_time + INTERVAL 3 HOUR
+      AND value * 6e7 >= 30 * date_sub('microsecond', start_time, end_time)
 ),
 {_owned_pieces("timed")},
 openers AS (
@@ -208,15 +248,20 @@ FROM ticks WHERE t < t1 AND t1 - t0 <= 3900000000
 
 ZONE_MINUTES = f"""{_WITH},
 held AS (
-    SELECT subject_id, date, value, date_sub('microsecond', start_time, lead(start_time) OVER person) / 6e7 AS length
-    FROM pulses WINDOW person AS (PARTITION BY subject_id ORDER BY start_time)
+    SELECT *, lead(start_time) OVER (PARTITION BY subject_id ORDER BY start_time) AS held_until
+    FROM pulses QUALIFY held_until <= start_time + INTERVAL 65 MINUTE
+),
+split AS (
+    SELECT subject_id, date, value, date_sub('microsecond', start_time, least(held_until, date + 1)) / 6e7 AS length
+    FROM held
+    UNION ALL SELECT subject_id, date + 1, value, date_sub('microsecond', date + 1, held_until) / 6e7 FROM held
 )
 SELECT subject_id, date, sum(length) AS worn_minutes, sum(value * length) / sum(length) AS weighted_bpm,
        sum(if(value < 70, length, 0)) AS resting_minutes,
        sum(if(value >= 70 AND value < 100, length, 0)) AS light_minutes,
        sum(if(value >= 100 AND value < 130, length, 0)) AS moderate_minutes,
        sum(if(value >= 130, length, 0)) AS vigorous_minutes
-FROM held WHERE length <= 65 GROUP BY ALL
+FROM split WHERE length > 0 GROUP BY ALL
 """
 
 RESTING_TREND = f"""{_WITH},

@@ -13,8 +13,9 @@ UNKNOWN_STAGE = "unknown"
 
 DAILY_STEP_GOAL = 10_000
 
-# A sleeping pulse outside these bounds is a sensor fault.
+# A pulse outside these bounds is a sensor fault.
 SLEEPING_BPM = (25, 130)
+WAKING_BPM = (25, 230)
 
 # Heart rate and sleep often reach the service two or three days after they were measured. Later is overdue.
 OVERDUE_AFTER = timedelta(days=3)

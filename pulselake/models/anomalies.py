@@ -1,65 +1,98 @@
-"""Days that are out of character for a person, in steps, sleep and resting heart rate together."""
+"""Days that are out of character for a person, in steps, sleep and heart rate together."""
 
 from __future__ import annotations
 
+import math
 from itertools import combinations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pulselake.functions.numbers import clamp, name_of_greatest
-from pulselake.functions.points import has_plausible_clock, is_metric
-from pulselake.functions.times import HOUR, elapsed_micros, micros, utc_date
-from pulselake.insights.heart import by_sleep_stage
-from pulselake.insights.sleep import main_nights
-from pulselake.metrics import SLEEP, SLEEPING_BPM
-from pulselake.operators.reports import daily_metrics, daily_steps
+from pulselake.functions.points import is_metric, start_date
+from pulselake.functions.times import DAY, HOUR, elapsed_micros, micros, utc_date
+from pulselake.insights.heart import by_activity_state, by_sleep_stage
+from pulselake.insights.sleep import nights
+from pulselake.metrics import HEART_RATE, SLEEP, SLEEPING_BPM, STEPS, WAKING_BPM
 from pulselake.session import materialize
 
-# The daily figures, each with the least spread that is assumed for a person who hardly varies.
+# What is compared with the person's usual, each with the least spread that is assumed for one who hardly varies.
 # Steps are compared by their logarithm, so that half the usual is as unusual as twice.
-_MIN_SPREAD = {"steps": 0.1, "sleep_hours": 0.25, "resting_bpm": 1.5}
+_MIN_SPREAD = {"steps": 0.1, "sleep_hours": 0.25, "resting_bpm": 1.5, "waking_bpm": 2.5}
+
+# What a day is scored on. Its heart rate is the resting and the waking one together, or whichever it has.
+_FIGURES = ("steps", "sleep_hours", "heart_rate")
 
 # Turns a median absolute deviation into the standard deviation of normal data.
 _MAD_TO_SIGMA = 1.4826
 
+# A spread found on n days is uncertain, so its square is widened by a share of this over n - 1.
+_SHORT_HISTORY_WIDENING = 3.0
+
+# How far single pulses lie from their day's mean, which makes a mean of few of them less telling.
+_PULSE_NOISE_BPM = {"resting": 3.0, "waking": 10.0}
+
 # Correlations are pulled this far toward zero, which keeps their matrix invertible.
 _CORRELATION_SHRINKAGE = 0.1
 
-# Fewer pulses in a day's sleep give too noisy a mean.
-_MIN_SLEEPING_PULSES = 3
-
-MIN_HISTORY_DAYS = 7
 UNUSUAL_SCORE = 3.0
 
+_DAY = ["subject_id", "date"]
+
 
 def unusual_days(points: DataFrame, threshold: float = UNUSUAL_SCORE) -> DataFrame:
-    """Score each person's days against their own typical day.
+    """Score every day on which a person has a point, or ends a night, against their own typical day.
 
     Each figure becomes a ``_z`` column: its distance from the person's median in robust standard
     deviations. These are combined into a Mahalanobis distance, so figures that move against their
-    usual relation weigh more. ``score`` reads like a standard normal value however many figures
-    the day has, and ``main_factor`` names the one that is furthest out.
+    usual relation weigh more. ``score`` reads like a standard normal value however many ``figures``
+    the day has, and ``main_factor`` names the one that is furthest out. Little evidence lowers a score.
+    Where there is nothing to compare, the score is null and ``unscored_because`` says why.
     """
-    deviations = materialize(_deviations(_daily_figures(points.where(has_plausible_clock()))))
+    deviations = materialize(_deviations(_daily_figures(materialize(points))))
     # The cube root of a chi-squared value is close to normal (Wilson and Hilferty, 1931).
-    variance = 2 / (9 * F.col("figures"))
-    score = (F.cbrt(_squared_distance(deviations) / F.col("figures")) - 1 + variance) / F.sqrt(variance)
-    main_factor = name_of_greatest({name: F.abs(f"{name}_z") for name in _MIN_SPREAD})
+    figures = F.nullif("figures", F.lit(0))
+    variance = 2 / (9 * figures)
+    score = (F.cbrt(_squared_distance(deviations) / figures) - 1 + variance) / F.sqrt(variance)
+    furthest = name_of_greatest({name: F.abs(f"{name}_z") for name in _MIN_SPREAD})
+    reason = F.when(F.coalesce(*_MIN_SPREAD).isNull(), "no_usable_figure").otherwise("no_other_day")
     return deviations.withColumn("score", score).withColumns(
-        {"main_factor": main_factor, "is_unusual": F.col("score") >= threshold}
+        {
+            "main_factor": F.when(figures.isNotNull(), furthest),
+            "is_unusual": F.col("score") >= threshold,
+            "unscored_because": F.when(figures.isNull(), reason),
+        }
     )
 
 
 def _daily_figures(points: DataFrame) -> DataFrame:
-    """Each day's steps, the length of the night that ended on it, and its resting heart rate."""
-    day = ["subject_id", "date"]
-    night = (
-        main_nights(points)
-        .groupBy("subject_id", utc_date("night_end").alias("date"))
-        .agg((F.max(elapsed_micros("night_start", "night_end")) / micros(HOUR)).alias("sleep_hours"))
+    """Each day's steps, the length of the night that ended on it, and its resting and waking heart rate."""
+    steps = F.sum(F.when(is_metric(STEPS), F.col("value")))
+    days = points.groupBy("subject_id", start_date()).agg(steps.alias("steps"))
+    for figures in (_night_lengths(points), _resting_pulse(points), _waking_pulse(points)):
+        days = days.join(figures, _DAY, "full")
+    return days
+
+
+def _night_lengths(points: DataFrame) -> DataFrame:
+    """The hours of the night that ends on each day, however short or long, with the parts of a broken one added up.
+
+    A night lies in the half of the day in which the person usually sleeps. Sleep in the other half is a nap,
+    which says nothing about a night that was not recorded.
+    """
+    length, person = elapsed_micros("night_start", "night_end"), Window.partitionBy("subject_id")
+    middle = (F.unix_micros("night_start") + length / 2) / micros(DAY)
+    usual = F.atan2(*(F.sum(side(math.tau * middle)).over(person) for side in (F.sin, F.cos))) / math.tau
+    number = F.rint("days")
+    return (
+        nights(points)
+        .withColumn("days", middle - usual)
+        .where((F.abs(F.col("days") - number) <= 1 / 4) | (length >= micros(DAY / 2)))
+        .groupBy("subject_id", number)
+        .agg(utc_date(F.max("night_end")).alias("date"), (F.sum(length) / micros(HOUR)).alias("hours"))
+        .groupBy(*_DAY)
+        .agg(F.max("hours").alias("sleep_hours"))
     )
-    return daily_steps(daily_metrics(points)).join(night, day, "full").join(_resting_pulse(points), day, "full")
 
 
 def _resting_pulse(points: DataFrame) -> DataFrame:
@@ -70,36 +103,45 @@ def _resting_pulse(points: DataFrame) -> DataFrame:
     by_stage = by_sleep_stage(points.where(is_metric(SLEEP) | F.col("value").between(*SLEEPING_BPM)))
     usual = F.median("avg_bpm").over(Window.partitionBy("subject_id"))
     usual_in_stage = F.median("avg_bpm").over(Window.partitionBy("subject_id", "sleep_stage"))
+    mean = F.sum(F.col("bpm") * F.col("samples")) / F.sum("samples")
     return (
         by_stage.withColumn("bpm", F.col("avg_bpm") + usual - usual_in_stage)
-        .groupBy("subject_id", "date")
-        .agg(F.sum(F.col("bpm") * F.col("samples")).alias("total"), F.sum("samples").alias("samples"))
-        .where(F.col("samples") >= _MIN_SLEEPING_PULSES)
-        .select("subject_id", "date", (F.col("total") / F.col("samples")).alias("resting_bpm"))
+        .groupBy(*_DAY)
+        .agg(mean.alias("resting_bpm"), F.sum("samples").alias("resting_pulses"))
     )
 
 
+def _waking_pulse(points: DataFrame) -> DataFrame:
+    """Each day's mean pulse outside recorded sleep and walks."""
+    states = by_activity_state(points.where(~is_metric(HEART_RATE) | F.col("value").between(*WAKING_BPM)))
+    idle = states.where(F.col("activity_state") == "idle")
+    return idle.select(*_DAY, F.col("avg_bpm").alias("waking_bpm"), F.col("samples").alias("waking_pulses"))
+
+
 def _deviations(daily: DataFrame) -> DataFrame:
-    """Add each figure's ``_z`` and the number of ``figures`` that have one; drop days without any."""
+    """Add a ``_z`` for each figure that the person also has on another day, and the number of ``figures`` to score."""
     person = Window.partitionBy("subject_id")
-    levels = {name: F.log1p(name) if name == "steps" else F.col(name) for name in _MIN_SPREAD}
+    levels = {name: F.col(name) for name in _MIN_SPREAD} | {"steps": F.signum("steps") * F.log1p(F.abs("steps"))}
+    noise = {f"{kind}_bpm": bpm**2 / F.col(f"{kind}_pulses") for kind, bpm in _PULSE_NOISE_BPM.items()}
+    resting, waking = F.col("resting_bpm_z"), F.col("waking_bpm_z")
 
     def standardised(name: str) -> Column:
         offset = F.col(f"{name}_z")
         spread = F.greatest(_MAD_TO_SIGMA * F.median(F.abs(offset)).over(person), F.lit(_MIN_SPREAD[name]))
-        return F.when(F.count(offset).over(person) >= MIN_HISTORY_DAYS, offset / spread)
+        widening = 1 + F.try_divide(F.lit(_SHORT_HISTORY_WIDENING), F.count(offset).over(person) - 1)
+        return offset / F.sqrt(widening * F.greatest(spread**2, noise.get(name, F.lit(0.0))))
 
     return (
         daily.withColumns({f"{name}_z": level - F.median(level).over(person) for name, level in levels.items()})
         .withColumns({f"{name}_z": standardised(name) for name in _MIN_SPREAD})
-        .withColumn("figures", sum(F.col(f"{name}_z").isNotNull().cast("int") for name in _MIN_SPREAD))
-        .where(F.col("figures") > 0)
+        .withColumn("heart_rate_z", F.coalesce((resting + waking) / math.sqrt(2), resting, waking))
+        .withColumn("figures", sum(F.col(f"{name}_z").isNotNull().cast("int") for name in _FIGURES))
     )
 
 
 def _squared_distance(deviations: DataFrame) -> Column:
     """The squared Mahalanobis distance over the figures that a day has, by everyone's correlations."""
-    columns = [F.col(f"{name}_z") for name in _MIN_SPREAD]
+    columns = [F.col(f"{name}_z") for name in _FIGURES]
     tamed = [F.coalesce(clamp(column, -3, 3), F.lit(0.0)) for column in columns]
     pooled = deviations.agg(
         *(F.try_divide(F.sum(a * b), F.sqrt(F.sum(a * a) * F.sum(b * b))) for a, b in combinations(tamed, 2))

@@ -6,6 +6,8 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pulselake.functions.times import HOUR
+from pulselake.insights.activity import TOTAL_FROM
 from pulselake.models import anomalies, day_shapes, habits, sleep_stages, steps
 from pulselake.models.unrecorded_sleep import unrecorded_sleep
 from pulselake.periods import to_instant
@@ -48,11 +50,13 @@ def classify_sleep_stages(spark: SparkSession, data_dir: str, cutoff: date = CUT
     return sleep_stages.classify_stages(Dataset(spark, data_dir).points(), to_instant(cutoff))
 
 
-def infer_unrecorded_sleep(spark: SparkSession, data_dir: str) -> DataFrame:
+def infer_unrecorded_sleep(
+    spark: SparkSession, data_dir: str, total_from_hours: float = TOTAL_FROM / HOUR
+) -> DataFrame:
     """Sleep inferred from a low pulse and no steps, on nights for which no segment synced."""
-    return unrecorded_sleep(Dataset(spark, data_dir).points())
+    return unrecorded_sleep(Dataset(spark, data_dir).points(), total_from_hours * HOUR)
 
 
 def unusual_health_days(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each person's days, scored by how unusual steps, sleep and resting heart rate are together."""
+    """Each person's days, scored by how unusual steps, sleep and heart rate are together."""
     return anomalies.unusual_days(Dataset(spark, data_dir).points())

@@ -33,8 +33,8 @@ def robust_line(days: np.ndarray, values: np.ndarray) -> np.ndarray:
             step *= 0.8
         ends = ends + step
         if np.abs(step).max() <= _TOLERANCE:
-            break
-    return ends
+            return ends
+    raise RuntimeError(f"the line did not settle within {_MAX_STEPS} steps")
 
 
 def steady_periods(levels: np.ndarray, min_length: int, penalty: float) -> np.ndarray:

@@ -1,105 +1,98 @@
-"""Infer the nights for which no sleep segment synced.
+"""Infer the nights for which no sleep segment synced. No inferred sleep ever holds a walk.
 
-Time is judged in quarter hours. One with a pulse is restful if that pulse is well below the person's
-waking level. One without, as when the band is charging or there is only a phone, is restful if it
-falls in the hours in which the person hardly ever walks. Steps rule a quarter hour out either way.
+Where there is a pulse, sleep is a stretch of quarter hours in which it stays well below the person's
+waking level. Where there is none, as when the band is charging or there is only a phone, sleep lies in a
+gap between that night's last and first activity. The person's quietest hours tell which gaps are nights.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from datetime import timedelta
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pulselake.functions.daily import days_around
-from pulselake.functions.points import has_plausible_clock, is_metric, is_pulse, start_date
-from pulselake.functions.times import DAY, HOUR, MINUTE, elapsed_micros, micros, slot, slot_start, utc_date
+from pulselake.functions.points import is_metric, is_pulse, start_date
+from pulselake.functions.times import (
+    DAY,
+    HOUR,
+    MICROSECOND,
+    MINUTE,
+    elapsed_micros,
+    micros,
+    shifted,
+    slot,
+    slot_start,
+    utc_date,
+    whole_units,
+)
 from pulselake.insights.activity import TOTAL_FROM
 from pulselake.insights.heart import resample
 from pulselake.insights.sleep import nights
 from pulselake.metrics import STEPS
-from pulselake.operators.spans import merge_spans
 from pulselake.session import materialize
 
 QUARTER = 15 * MINUTE
 MIN_SLEEP = 3 * HOUR
-USUAL_SLEEP = 7 * HOUR + 30 * MINUTE
+QUIET_HOURS = 7 * HOUR + 30 * MINUTE
+
+# More steps than this in a point or a quarter hour are a walk. A trip to the bathroom takes fewer.
+MAX_SLEEPING_STEPS = 60
 
 _QUARTERS_PER_DAY = DAY // QUARTER
-_QUARTERS_PER_NIGHT = USUAL_SLEEP // QUARTER
+_QUIET_QUARTERS = QUIET_HOURS // QUARTER
 
 _MAX_INTERRUPTION = 45 * MINUTE
 _MIN_RESTFUL_SHARE = 0.7
 
-# A trip to the bathroom takes about this many steps.
-_MAX_SLEEPING_STEPS = 60
-
 # The pulse dips by a fifth or so in sleep, and by much less in a chair.
 _MAX_SLEEPING_PULSE = 0.87
 
-# It takes about a week of walks to see in which hours a person takes none.
-_MIN_WALKS = 40
+# People sit still for hours around their sleep. This share of a gap outside the quiet hours is taken to be that.
+_AWAKE_SHARE = 0.85
 
-# What is added up over a stretch: its restful quarter hours, those of them with a pulse, and those pulses.
-_TOTALS = ("quarters", "pulses", "bpm")
+_QUARTER_KEY = ["subject_id", "quarter"]
 
 
-def unrecorded_sleep(points: DataFrame) -> DataFrame:
-    """The restful stretches of at least three hours that overlap no recorded night.
+def unrecorded_sleep(points: DataFrame, total_from: timedelta = TOTAL_FROM) -> DataFrame:
+    """The likely sleeps of at least three hours that overlap no recorded one.
 
-    ``evidence`` is ``heart_rate`` if most of a stretch has a pulse, and otherwise the weaker ``steps``.
+    ``evidence`` is ``heart_rate``, with ``avg_bpm``, or the weaker ``steps``. Then ``last_active`` and
+    ``next_active`` are the night's own bounds, and ``habit_days`` says on how many days with walks the quiet
+    hours rest. Steps spread over ``total_from`` or longer are a total, which does not say when anyone was up.
     """
-    stretches = _restful_stretches(points.where(has_plausible_clock()))
+    quarters = _step_quarters(points, total_from).join(_pulse_quarters(points), _QUARTER_KEY, "full")
+    quarters = materialize(quarters.fillna({"steps": 0.0}))
     recorded = nights(points).withColumnsRenamed({"night_start": "start_time", "night_end": "end_time"})
-    # Each kind is merged already, so a day holds only a handful, and whatever overlaps a stretch is a night.
-    in_order = Window.partitionBy("subject_id").orderBy("start_time")
-    reached = F.max("end_time").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    overlaps = (reached > F.col("start_time")) | (F.lead("start_time").over(in_order) < F.col("end_time"))
-    return (
-        stretches.unionByName(recorded, allowMissingColumns=True)
-        .withColumn("overlaps", overlaps.eqNullSafe(True))
-        .where(F.col("quarters").isNotNull() & ~F.col("overlaps"))
-        .select(
-            "subject_id",
-            F.col("start_time").alias("sleep_start"),
-            F.col("end_time").alias("sleep_end"),
-            (elapsed_micros() / micros(HOUR)).alias("hours"),
-            F.when(2 * F.col("pulses") >= F.col("quarters"), "heart_rate").otherwise("steps").alias("evidence"),
-            F.try_divide("bpm", "pulses").alias("avg_bpm"),
-        )
+    by_pulse = _restful_stretches(quarters)
+    by_steps = _apart_from(_still_nights(quarters), by_pulse)
+    return _apart_from(by_pulse.unionByName(by_steps, allowMissingColumns=True), recorded).select(
+        "subject_id",
+        F.col("start_time").alias("sleep_start"),
+        F.col("end_time").alias("sleep_end"),
+        (elapsed_micros() / micros(HOUR)).alias("hours"),
+        F.when(F.col("avg_bpm").isNotNull(), "heart_rate").otherwise("steps").alias("evidence"),
+        "avg_bpm",
+        "last_active",
+        "next_active",
+        "habit_days",
     )
 
 
-def _restful_stretches(points: DataFrame) -> DataFrame:
-    """Restful quarter hours joined across short interruptions."""
-    walks = materialize(_walking_quarters(points))
-    verdicts = (
-        _pulse_quarters(points)
-        .unionByName(_habitual_quarters(walks).withColumn("restful", F.lit(True)), allowMissingColumns=True)
-        .unionByName(walks.withColumn("restful", F.lit(False)), allowMissingColumns=True)
-    )
-    restful = (
-        verdicts.groupBy("subject_id", "quarter")
-        .agg(F.bool_and("restful").alias("restful"), F.max("bpm").alias("bpm"), F.count("bpm").alias("pulses"))
-        .where("restful")
-        .withColumn("start_time", slot_start(F.col("quarter"), QUARTER))
-        .withColumn("end_time", slot_start(F.col("quarter") + 1, QUARTER))
-        .withColumn("quarters", F.lit(1))
-    )
-    return (
-        merge_spans(restful, _MAX_INTERRUPTION, _TOTALS)
-        .where(elapsed_micros() >= micros(MIN_SLEEP))
-        .where(F.col("quarters") * micros(QUARTER) >= _MIN_RESTFUL_SHARE * elapsed_micros())
-    )
+def _is_walk() -> Column:
+    return F.col("steps") > MAX_SLEEPING_STEPS
 
 
-def _walking_quarters(points: DataFrame) -> DataFrame:
-    """The quarter hours in which a walk starts."""
+def _step_quarters(points: DataFrame, total_from: timedelta) -> DataFrame:
+    """Every quarter hour that a point with steps touches, with all their ``steps`` and when they start and end."""
+    end = F.greatest("end_time", shifted("start_time", MICROSECOND))
+    touched = F.sequence(slot("start_time", QUARTER), slot(shifted(end, -MICROSECOND), QUARTER))
     return (
-        points.where(is_metric(STEPS) & (elapsed_micros() < micros(TOTAL_FROM)))
-        .groupBy("subject_id", slot("start_time", QUARTER).alias("quarter"))
-        .agg(F.sum("value").alias("steps"))
-        .where(F.col("steps") > _MAX_SLEEPING_STEPS)
-        .drop("steps")
+        points.where(is_metric(STEPS) & (F.col("value") > 0) & (elapsed_micros(end=end) < micros(total_from)))
+        .withColumn("quarter", F.explode(touched))
+        .groupBy(*_QUARTER_KEY)
+        .agg(F.sum("value").alias("steps"), F.min("start_time").alias("first_step"), F.max(end).alias("last_step"))
     )
 
 
@@ -120,30 +113,90 @@ def _pulse_quarters(points: DataFrame) -> DataFrame:
     )
 
 
-def _habitual_quarters(walks: DataFrame) -> DataFrame:
-    """The quarter hours of each person's usual night, on the nights between two days with walks.
+def _restful_stretches(quarters: DataFrame) -> DataFrame:
+    """Quarter hours with a restful pulse, joined across short interruptions other than walks."""
+    in_order, quarter = Window.partitionBy("subject_id").orderBy("quarter"), F.col("quarter")
+    is_after_break = quarter - F.lag(quarter).over(in_order) - 1 > _MAX_INTERRUPTION // QUARTER
+    return (
+        quarters.withColumn("walks_so_far", F.count_if(_is_walk()).over(in_order))
+        .where(F.col("restful") & ~_is_walk())
+        .withColumn("is_after_break", is_after_break)
+        .withColumn("breaks_so_far", F.count_if("is_after_break").over(in_order))
+        .groupBy("subject_id", "walks_so_far", "breaks_so_far")
+        .agg(
+            slot_start(F.min(quarter), QUARTER).alias("start_time"),
+            slot_start(F.max(quarter) + 1, QUARTER).alias("end_time"),
+            F.avg("bpm").alias("avg_bpm"),
+            (F.count("*") / (F.max(quarter) + 1 - F.min(quarter))).alias("restful_share"),
+        )
+        .where((elapsed_micros() >= micros(MIN_SLEEP)) & (F.col("restful_share") >= _MIN_RESTFUL_SHARE))
+        .select("subject_id", "start_time", "end_time", "avg_bpm")
+    )
+
+
+def _still_nights(quarters: DataFrame) -> DataFrame:
+    """Sleep in the gaps between activity that cover much of the quiet hours. A gap of over a day is missing data.
+
+    Activity is a walk or a waking pulse, and outside the quiet hours any step.
+    """
+    quarter, bedtime = F.col("quarter"), F.col("bedtime")
+    is_daytime = F.pmod(quarter - bedtime, _QUARTERS_PER_DAY) >= _QUIET_QUARTERS
+    is_awake = ~F.col("restful")
+    active_from = F.least("first_step", F.when(is_awake, slot_start(quarter, QUARTER)))
+    active_until = F.greatest("last_step", F.when(is_awake, slot_start(quarter + 1, QUARTER)))
+    earlier = Window.partitionBy("subject_id").orderBy(quarter).rowsBetween(Window.unboundedPreceding, -1)
+    gaps = (
+        quarters.join(_quiet_hours(quarters), "subject_id")
+        .where(_is_walk() | is_awake | (is_daytime & (F.col("steps") > 0)))
+        .withColumns({"last_active": F.max(active_until).over(earlier), "next_active": active_from})
+    )
+
+    last, following = F.unix_micros("last_active"), F.unix_micros("next_active")
+    nearest = last + whole_units(following - last, 2) + micros((DAY - QUIET_HOURS) / 2)
+    quiet_from = nearest - F.pmod(nearest - bedtime * micros(QUARTER), micros(DAY))
+    evening = F.greatest(quiet_from - last, F.lit(0))
+    morning = F.greatest(following - quiet_from - micros(QUIET_HOURS), F.lit(0))
+    is_night = (following - last <= micros(DAY)) & (following - last - evening - morning >= micros(MIN_SLEEP))
+    return gaps.where(is_night).select(
+        "subject_id",
+        F.timestamp_micros(last + F.floor(_AWAKE_SHARE * evening)).alias("start_time"),
+        F.timestamp_micros(following - F.floor(_AWAKE_SHARE * morning)).alias("end_time"),
+        "last_active",
+        "next_active",
+        "habit_days",
+    )
+
+
+def _quiet_hours(quarters: DataFrame) -> DataFrame:
+    """The quarter of the day, ``bedtime``, at which each person's quiet hours begin, and their ``habit_days``.
 
     Each walk votes for every bedtime that would leave it in the daytime, and the most votes win.
     """
-    after_bedtime = F.sequence(F.lit(_QUARTERS_PER_NIGHT), F.lit(_QUARTERS_PER_DAY - 1))
-    bedtimes = (
+    walks = quarters.where(_is_walk())
+    days = F.count_distinct(F.floor(F.col("quarter") / _QUARTERS_PER_DAY)).alias("habit_days")
+    after_bedtime = F.sequence(F.lit(_QUIET_QUARTERS), F.lit(_QUARTERS_PER_DAY - 1))
+    return (
         walks.groupBy("subject_id", F.pmod("quarter", _QUARTERS_PER_DAY).alias("time_of_day"))
         .count()
         .withColumn("after_bedtime", F.explode(after_bedtime))
         .withColumn("bedtime", F.pmod(F.col("time_of_day") - F.col("after_bedtime"), _QUARTERS_PER_DAY))
         .groupBy("subject_id", "bedtime")
         .agg(F.sum("count").alias("votes"))
-        .where(F.col("votes") >= _MIN_WALKS)
         .groupBy("subject_id")
         .agg(F.max_by("bedtime", F.struct("votes", "bedtime")).alias("bedtime"))
+        .join(walks.groupBy("subject_id").agg(days), "subject_id")
     )
-    last_bedtime = F.col("quarter") - F.pmod(F.col("quarter") - F.col("bedtime"), _QUARTERS_PER_DAY)
-    night = F.col("night")
+
+
+def _apart_from(spans: DataFrame, others: DataFrame) -> DataFrame:
+    """The ``spans`` that overlap none of ``others``. Neither kind overlaps itself, so a day holds only a handful."""
+    in_order = Window.partitionBy("subject_id").orderBy("start_time")
+    reached = F.max("end_time").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    overlaps = (reached > F.col("start_time")) | (F.lead("start_time").over(in_order) < F.col("end_time"))
     return (
-        walks.join(bedtimes, "subject_id")
-        .select("subject_id", last_bedtime.alias("night"))
-        .distinct()
-        .withColumn("night_before", F.lag(night).over(Window.partitionBy("subject_id").orderBy(night)))
-        .where(night - F.col("night_before") == _QUARTERS_PER_DAY)
-        .select("subject_id", F.explode(F.sequence(night, night + _QUARTERS_PER_NIGHT - 1)).alias("quarter"))
+        spans.withColumn("is_own", F.lit(True))
+        .unionByName(others.select("subject_id", "start_time", "end_time"), allowMissingColumns=True)
+        .withColumn("overlaps", overlaps.eqNullSafe(True))
+        .where(F.col("is_own") & ~F.col("overlaps"))
+        .select(*spans.columns)
     )

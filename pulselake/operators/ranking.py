@@ -2,8 +2,9 @@
 
 A *ranking* has one row per group and distinct value, with ``below`` (how many of the group's rows
 are smaller), ``through`` (how many are no greater) and ``total``. :func:`rank_values` suits many
-modest groups. For a few huge ones, :func:`rank_bands` ranks a histogram and :func:`rank_within_bands`
-then ranks each band on its own, either all of them or only those that hold a wanted percentile.
+modest groups, and :func:`rank_in_bands` many of which some may be large. For a few huge ones,
+:func:`rank_bands` ranks a histogram and :func:`rank_within_bands` then ranks each band on its own,
+either all of them or only those that hold a wanted percentile.
 """
 
 from __future__ import annotations
@@ -55,6 +56,26 @@ def rank_within_bands(rows: DataFrame, bands: DataFrame, keys: Sequence[str], va
     )
 
 
+def rank_in_bands(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """What :func:`rank_values` gives, but of a group only one band, or one row per band, ever meets in a task."""
+    counts = rows.groupBy(*keys, value).count().withColumn("band", band_of(F.col(value)))
+    bands = (
+        counts.groupBy(*keys, "band")
+        .agg(F.sum("count").alias("count"))
+        .withColumn("before", _count_up(keys, "band") - F.col("count"))
+        .withColumn("total", F.sum("count").over(Window.partitionBy(*keys)))
+        .drop("count")
+    )
+    band = Window.partitionBy(*keys, "band")
+    ranked = (
+        counts.unionByName(bands, allowMissingColumns=True)
+        .withColumn("through", F.max("before").over(band) + _count_up([*keys, "band"], value))
+        .withColumn("total", F.max("total").over(band))
+        .where(F.col("count").isNotNull())
+    )
+    return ranked.select(*keys, value, (F.col("through") - F.col("count")).alias("below"), "through", "total")
+
+
 def holds_rank(rank: Column) -> Column:
     """Whether a row of a ranking stands for its group's ``rank``-th smallest, counted from 1."""
     return (F.col("below") < rank) & (rank <= F.col("through"))

@@ -2,8 +2,8 @@
 
 A plain window would sort a whole series in one task. Here a series is cut into slices of time: a
 short window over one total per slice finds what each slice inherits, and the slices then run in
-parallel. A task holds one slice of readings or one row per slice, so its size follows from the
-sensor's rate and the calendar and not from the account's share of the table.
+parallel. A task holds one slice of readings, which :mod:`pulselake.operators.slices` keeps light, or
+one row per slice.
 """
 
 from __future__ import annotations
@@ -14,10 +14,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pulselake.functions.times import HOUR, slot
-
-# About two million rows for a sensor that samples a hundred times a second.
-SLICE = 6 * HOUR
+from pulselake.operators.slices import SLICE, in_slices
 
 
 def running(
@@ -35,15 +32,11 @@ def running(
     ``combine`` is ``F.max``, ``F.min`` or ``F.sum``. ``ties`` orders rows that start together, and
     ``include_own=False`` leaves the row itself out. The result is exact, however long ago a row was.
     """
-    sliced = rows.withColumns({"_slice": slot("start_time", width), "_inherited": F.lit(False), **values})
+    combined = [combine(name).alias(name) for name in values]
+    sliced, totals = in_slices(rows.withColumns(dict(values)), keys, width, combined)
 
     earlier_slices = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    inherited = (
-        sliced.groupBy(*keys, "_slice")
-        .agg(*(combine(name).alias(name) for name in values))
-        .withColumns({name: combine(name).over(earlier_slices) for name in values})
-        .withColumn("_inherited", F.lit(True))
-    )
+    inherited = totals.withColumns({name: combine(name).over(earlier_slices) for name in values})
 
     so_far = (
         Window.partitionBy(*keys, "_slice")
@@ -51,10 +44,11 @@ def running(
         .rowsBetween(Window.unboundedPreceding, 0 if include_own else -1)
     )
     return (
-        sliced.unionByName(inherited, allowMissingColumns=True)
+        sliced.withColumn("_inherited", F.lit(False))
+        .unionByName(inherited.withColumn("_inherited", F.lit(True)), allowMissingColumns=True)
         .withColumns({name: combine(name).over(so_far) for name in values})
         .where(~F.col("_inherited"))
-        .drop("_slice", "_inherited")
+        .drop("_slice", "_slice_end", "_inherited")
     )
 
 

@@ -7,21 +7,16 @@ another or with samples, so deep overlaps cost no more than a sort.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import UTC, datetime, timedelta
+from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pulselake.functions.times import MICROSECOND, elapsed_micros, micros, shifted, slot
-from pulselake.operators.running import SLICE
+from pulselake.functions.times import elapsed_micros, micros
+from pulselake.operators.running import running
+from pulselake.operators.slices import SLICE, in_slices
 from pulselake.operators.sweep import sweep_batches
-
-# All time from here on is one slice, so that a span with a placeholder for an end is not cut up for millennia.
-_FAR_FUTURE = datetime(2100, 1, 1, tzinfo=UTC)
-
-
-def _slice_of(instant: Column | str, width: timedelta) -> Column:
-    return slot(F.least(instant, F.lit(_FAR_FUTURE)), width)
+from pulselake.session import materialize
 
 
 def merge_spans(
@@ -32,7 +27,7 @@ def merge_spans(
     Spans are merged within the slice they start in first. What remains of a slice lies more than
     ``gap`` apart, so the second pass over a whole subject sees a few rows per slice at most.
     """
-    sliced = spans.withColumn("_slice", slot("start_time", width))
+    sliced, _ = in_slices(spans, ["subject_id"], width)
     return _merge(_merge(sliced, ["subject_id", "_slice"], gap, sums), ["subject_id"], gap, sums)
 
 
@@ -55,34 +50,79 @@ def _merge(spans: DataFrame, keys: Sequence[str], gap: timedelta, sums: Sequence
 def owned_pieces(spans: DataFrame, label: str, width: timedelta = SLICE) -> DataFrame:
     """Give every covered instant to the covering span that started last.
 
-    Returns pieces that never overlap or leave their slice: ``subject_id, start_time, end_time`` and
-    the owning span's ``span_start`` and ``label``. A subject's spans must start at different times.
+    Returns stored pieces that never overlap: ``subject_id, start_time, end_time`` and the owning span's
+    ``span_start`` and ``label``. A subject's spans must start at different times.
+
+    What sticks out of its slice is settled first, per subject, and then cut only at the slices in which
+    other spans start. So the rows grow with the number of spans and not with their length.
     """
-    slices = F.sequence(_slice_of("start_time", width), _slice_of(shifted("end_time", -MICROSECOND), width))
-    slice_start = F.col("_slice") * micros(width)
-    slice_end = F.when(F.col("_slice") < slot(F.lit(_FAR_FUTURE), width), slice_start + micros(width))
-    clipped = spans.withColumn("_slice", F.explode(slices)).select(
-        "subject_id",
-        "_slice",
-        F.greatest(F.unix_micros("start_time"), slice_start).alias("_from"),
-        F.least(F.unix_micros("end_time"), slice_end).alias("_until"),
-        F.unix_micros("start_time").alias("_started"),
-        label,
-    )
-    return (
-        clipped.repartition("subject_id", "_slice")
-        .sortWithinPartitions("subject_id", "_slice", "_started")
-        .mapInArrow(sweep_batches, clipped.schema)
-        .select(
+    spans = materialize(spans.select("subject_id", "start_time", "end_time", label))
+    sliced, slices = in_slices(spans, ["subject_id"], width)
+    start, end, slice_end = F.unix_micros("start_time"), F.unix_micros("end_time"), F.col("_slice_end")
+    owner = F.struct(start.alias("started"), label)
+    heads = sliced.select("subject_id", "_slice", start, F.least(end, slice_end), owner)
+    tails = sliced.where(end > slice_end).select("subject_id", F.lit(0).cast("long"), slice_end, end, owner)
+    pieces = _on_top(heads.union(_cut_at(slices, _on_top(tails))))
+    return materialize(
+        pieces.select(
             "subject_id",
-            F.timestamp_micros("_from").alias("start_time"),
-            F.timestamp_micros("_until").alias("end_time"),
-            F.timestamp_micros("_started").alias("span_start"),
-            label,
+            F.timestamp_micros("begins").alias("start_time"),
+            F.timestamp_micros("ends").alias("end_time"),
+            F.timestamp_micros("owner.started").alias("span_start"),
+            F.col("owner")[label].alias(label),
         )
     )
 
 
+def _on_top(parts: DataFrame) -> DataFrame:
+    """Of rows of subject, group, begin, end and owner: what no later owner of the same group covers.
+
+    A part simply ends where the next one begins, unless a part of its cluster lies inside another, which
+    resumes afterwards. Only such clusters leave the JVM.
+    """
+    parts = parts.toDF("subject_id", "group", "begins", "ends", "owner")
+    in_order = Window.partitionBy("subject_id", "group").orderBy("owner.started")
+    reached = F.max("ends").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    marks = {
+        "opens": F.col("begins") >= reached,
+        "is_inside": F.col("ends") < reached,
+        "next": F.lead("begins").over(in_order),
+    }
+    cluster = Window.partitionBy("subject_id", "group", "cluster")
+    marked = (
+        parts.withColumns(marks)
+        .withColumn("cluster", F.count_if("opens").over(in_order.rowsBetween(Window.unboundedPreceding, 0)))
+        .withColumn("is_nested", F.count_if("is_inside").over(cluster) > 0)
+    )
+    plain = marked.where(~F.col("is_nested")).withColumn("ends", F.least("ends", "next")).select(*parts.columns)
+    nested = marked.where("is_nested").select(*parts.columns)
+    swept = nested.sortWithinPartitions("subject_id", "group", "owner.started").mapInArrow(sweep_batches, parts.schema)
+    return plain.where(F.col("begins") < F.col("ends")).union(swept)
+
+
+def _cut_at(slices: DataFrame, pieces: DataFrame) -> DataFrame:
+    """Cut the disjoint ``pieces`` of spans from earlier slices at the bounds of ``slices``.
+
+    Each part is grouped by the last bound before it, and begins there, as its span covers that bound.
+    """
+    bound = F.explode(F.array("_slice", "_slice_end")).alias("begins")
+    edges = (
+        slices.select("subject_id", bound, F.lit(True).alias("is_bound"))
+        .unionByName(pieces.withColumn("piece", F.struct("ends", "owner")), allowMissingColumns=True)
+        .repartition("subject_id")
+        .groupBy("subject_id", "begins")
+        .agg(F.max("piece").alias("piece"), F.max("is_bound").alias("is_bound"))
+    )
+    in_order = Window.partitionBy("subject_id").orderBy("begins")
+    context = {
+        "group": F.max(F.when(F.col("is_bound"), F.col("begins"))).over(in_order),
+        "piece": F.last("piece", ignorenulls=True).over(in_order),
+        "next": F.lead("begins").over(in_order),
+    }
+    covered = edges.withColumns(context).where(F.col("begins") < F.col("piece.ends"))
+    return covered.select("subject_id", "group", "group", F.least("piece.ends", "next"), "piece.owner")
+
+
 def match_covering_span(
     samples: DataFrame, spans: DataFrame, label: str, width: timedelta = SLICE
 ) -> DataFrame:
@@ -94,15 +134,10 @@ def match_covering_span(
     pieces = owned_pieces(spans, label, width).select(
         "subject_id", "start_time", F.struct("end_time", "span_start", label).alias("_piece")
     )
-    so_far = (
-        Window.partitionBy("subject_id", _slice_of("start_time", width))
-        .orderBy("start_time", F.asc_nulls_first("_is_sample"))
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
+    events = samples.withColumn("_is_sample", F.lit(True)).unionByName(pieces, allowMissingColumns=True)
+    ties = [F.asc_nulls_first("_is_sample")]
     return (
-        samples.withColumn("_is_sample", F.lit(True))
-        .unionByName(pieces, allowMissingColumns=True)
-        .withColumn("_piece", F.last("_piece", ignorenulls=True).over(so_far))
+        running(events, ["subject_id"], F.max, {"_piece": F.col("_piece")}, ties=ties, width=width)
         .where(F.col("_is_sample") & (F.col("start_time") < F.col("_piece.end_time")))
         .select(*samples.columns, "_piece.span_start", f"_piece.{label}")
     )

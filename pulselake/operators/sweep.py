@@ -1,53 +1,55 @@
-"""The task-side step of :func:`pulselake.operators.spans.owned_pieces`.
+"""The task-side step of :func:`pulselake.operators.spans.owned_pieces`, for spans that lie inside others.
 
-Finding the span that resumes when a later one ends takes a stack, which no window function has.
-Spark partitions and sorts the spans; this only streams over them.
+No window function finds the span that resumes when a later one ends. Spark partitions and sorts the
+spans; here whole batches of groups are settled at once with array operations.
 """
 
 from __future__ import annotations
 
-import math
-from collections.abc import Iterable, Iterator
-from itertools import chain, groupby, islice
-from operator import itemgetter
+from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 
 from pulselake.session import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-_ROWS_PER_BATCH = 10_000
-_END_OF_SLICE = (None, None, math.inf, None, None, None)
 
+def sweep(group: np.ndarray, begins: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For spans sorted by ``group`` number and begin: row, begin and end of every piece that no later row covers."""
+    times, ranks = np.unique(np.concatenate([begins, ends]), return_inverse=True)
+    first, last = np.split(np.tile(group, 2) * len(times) + ranks, 2)
+    edges = np.union1d(first, last)
 
-def sweep(spans: Iterable[tuple]) -> Iterator[tuple]:
-    """Cut ``(subject, slice, from, until, started, label)`` rows, in start order, to the parts on top."""
-    for (subject, number), in_slice in groupby(spans, key=itemgetter(0, 1)):
-        stack, now = [], None
-        for _, _, begins, ends, started, label in chain(in_slice, [_END_OF_SLICE]):
-            while stack and now < begins:
-                top_ends, top_started, top_label = stack[-1]
-                until = min(top_ends, begins)
-                if now < until:
-                    yield subject, number, now, until, top_started, top_label
-                    now = until
-                if top_ends <= now:
-                    stack.pop()
-            stack.append((ends, started, label))
-            now = begins
+    # At each level, the furthest end among a row and those before it, twice as many as on the level below.
+    reach = [last]
+    while (step := 2 ** (len(reach) - 1)) < len(last):
+        reach.append(np.maximum(reach[-1], np.pad(reach[-1][:-step], (step, 0))))
+    row = np.searchsorted(first, edges, side="right") - 1
+    for level in reversed(range(len(reach))):
+        row -= 2**level * (reach[level][np.maximum(row, 0)] <= edges)
+    covered = np.flatnonzero(row >= 0)
+    return row[covered], times[edges[covered] % len(times)], times[edges[covered + 1] % len(times)]
 
 
 def sweep_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """:func:`sweep` over one partition. A slice may continue from one batch into the next."""
-    first = next(batches, None)
-    if first is None:
-        return
-    pieces = sweep(row for batch in chain([first], batches) for row in zip(*map(_values, batch.columns)))
-    while rows := list(islice(pieces, _ROWS_PER_BATCH)):
-        yield pa.record_batch(list(zip(*rows)), schema=first.schema)
-
-
-def _values(column: pa.Array) -> list:
-    """The way through NumPy is ten times faster, but would turn a null number into NaN."""
-    return column.to_pylist() if column.null_count else column.to_numpy(zero_copy_only=False).tolist()
+    """:func:`sweep` over one partition. The last group of a batch waits, as it may go on in the next."""
+    waiting = []
+    for batch in batches:
+        spans = pa.concat_batches([*waiting, batch])
+        complete = int(_group_numbers(spans).argmax())
+        yield _swept(spans[:complete])
+        waiting = [spans[complete:]]
+    yield from map(_swept, waiting)
+
+
+def _group_numbers(spans: pa.RecordBatch) -> np.ndarray:
+    subject, group = spans["subject_id"].to_numpy(), spans["group"].to_numpy()
+    return np.cumsum((subject != np.roll(subject, 1)) | (group != np.roll(group, 1)))
+
+
+def _swept(spans: pa.RecordBatch) -> pa.RecordBatch:
+    row, begins, ends = sweep(_group_numbers(spans), spans["begins"].to_numpy(), spans["ends"].to_numpy())
+    owners = spans.take(row)
+    return pa.record_batch(dict(zip(owners.column_names, owners.columns)) | {"begins": begins, "ends": ends})

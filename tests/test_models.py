@@ -18,7 +18,7 @@ from pulselake.models.day_shapes import cluster_days
 from pulselake.models.series import robust_line, steady_periods
 from pulselake.models.sleep_stages import classify_stages
 from pulselake.models.steps import forecast, goal_outlook
-from pulselake.models.unrecorded_sleep import unrecorded_sleep
+from pulselake.models.unrecorded_sleep import MAX_SLEEPING_STEPS, unrecorded_sleep
 from pulselake.operators.reports import daily_metrics
 from pulselake.operators.sql import LAYERS
 from pulselake.periods import RunWindow, to_instant
@@ -245,11 +245,34 @@ def test_only_a_real_dip_without_steps_is_taken_for_sleep_despite_faulty_reading
 
     sleeper, sitter, walker = 2 * pulses(1, 55, {23.5: 0, 24.5: None, 25.5: -1}), pulses(2, 70), pulses(3, 55)
     walker += [(3, "steps", CUTOFF, *[JANUARY + 22 * HOUR + half * HOUR / 2] * 2, 500) for half in range(15)]
-    assert rows_in(unrecorded_sleep(raw_of(spark, sleeper + sitter + walker)).drop("avg_bpm")) == [
+    found = unrecorded_sleep(raw_of(spark, sleeper + sitter + walker))
+    assert rows_in(found, "subject_id", "sleep_start", "sleep_end", "hours", "evidence") == [
         (1, "2026-01-01 21:30:00", "2026-01-02 05:45:00", 8.25, "heart_rate")
     ]
 
 
+def test_each_night_lies_between_its_own_last_and_first_walk_however_old_or_short_the_history(spark):
+    first = to_instant("2020-01-01")
+    starts = [first + day * DAY + hour * HOUR for day in range(3) for hour in (7, 12, 17, 22)]
+    starts.append(first + 2 * DAY + HOUR)
+    found = unrecorded_sleep(raw_of(spark, [(1, "steps", CUTOFF, start, start + HOUR / 2, 900) for start in starts]))
+    (usual, late) = rows_in(found, "last_active", "sleep_start", "sleep_end", "habit_days")
+    assert usual[0] == "2020-01-01 22:30:00" < usual[1] < "2020-01-02" and usual[2:] == ("2020-01-02 07:00:00", 3)
+    assert late == ("2020-01-03 01:30:00", "2020-01-03 01:30:00", "2020-01-03 07:00:00", 3)
+
+
+def test_no_inferred_sleep_holds_a_walk(spark, large_data):
+    walks = f"""WITH {LAYERS} SELECT subject_id, start_time, greatest(start_time, end_time) AS end_time FROM staged
+        WHERE data_type = 'steps' AND value > {MAX_SLEEPING_STEPS} AND coalesce(minutes, 0) < 180"""
+    by_person = dict(list(run_sql(large_data, walks).to_pandas().groupby("subject_id")))
+    inferred = rows_in(
+        queries.infer_unrecorded_sleep(spark, large_data), "subject_id", "sleep_start", "sleep_end", "hours"
+    )
+    assert len({hours for *_, hours in inferred}) > len(inferred) / 2 > 500
+    for subject, start, end, _ in inferred:
+        assert not ((by_person[subject].start_time < end) & (by_person[subject].end_time > start)).any()
+
+
 def test_no_sleep_is_inferred_where_some_was_recorded(spark, small_data):
     points = Dataset(spark, small_data).points()
     pairs = pandas_of(unrecorded_sleep(points)).merge(pandas_of(nights(points)), on="subject_id")
@@ -273,15 +296,22 @@ def test_a_day_is_unusual_by_its_own_persons_standard(spark):
     assert rows_in(scored.where("score > 4 AND subject_id = 2"), "main_factor", "is_unusual") == [("resting_bpm", True)]
 
 
-def test_neither_an_unrecorded_night_nor_a_tracker_left_running_makes_a_day_unusual(spark):
-    rows, extracted = [], JANUARY + 40 * DAY
-    for number in range(15):
-        start = JANUARY + number * DAY
-        hours, bpm = {5: (None, 70), 14: (80, 50)}.get(number, (7, 50))
-        rows += [(1, "heart_rate", extracted, start + hour * HOUR, None, bpm) for hour in range(24)]
-        rows += [(1, "steps", extracted, start + 12 * HOUR, None, 8000)]
-        rows += [(1, "sleep", extracted, start, start + hours * HOUR, 2)] if hours else []
-    assert rows_in(unusual_days(raw_of(spark, rows)), "is_unusual") == [(False,)] * 15
+def test_every_day_has_a_row_and_short_nights_and_high_waking_pulses_stand_out(spark):
+    rows = [(2, "calories", CUTOFF, "2000-01-01", None, 5), (2, "steps", CUTOFF, "2000-01-02", None, 5)]
+    first = to_instant("2020-01-01")
+    for number in range(20):
+        start = first + number * DAY
+        hours, waking = {3: (2, 70), 6: (None, 70), 9: (None, 110)}.get(number, (7, 70))
+        rows += [(1, "heart_rate", CUTOFF, start + hour * HOUR, None, waking) for hour in range(8, 24)]
+        rows += [(1, "steps", CUTOFF, start + 12 * HOUR, None, 8000)]
+        rows += [(1, "sleep", CUTOFF, start, start + hours * HOUR, 2)] if hours else []
+    rows += [(1, "sleep", CUTOFF, "2020-01-07 14:10", "2020-01-07 14:40", 2)]
+    days = unusual_days(raw_of(spark, rows))
+    assert days.count() == 22
+    assert rows_in(days.where("is_unusual"), "date", "main_factor") == [
+        ("2020-01-04", "sleep_hours"), ("2020-01-10", "waking_bpm")
+    ]
+    assert rows_in(days.where("score IS NULL"), "unscored_because") == [("no_other_day",), ("no_usable_figure",)]
 
 
 def test_days_of_illness_stand_out_while_few_others_do(spark, large_data):
@@ -290,7 +320,8 @@ def test_days_of_illness_stand_out_while_few_others_do(spark, large_data):
     altered = points.withColumn("value", F.coalesce(F.when(day.holds(points.start_time), when_ill), "value"))
     days = pandas_of(unusual_days(altered))
     is_ill = days.date == day.start.date()
-    assert days[is_ill].dropna().is_unusual.mean() >= 0.9 and days[~is_ill].is_unusual.mean() <= 0.05
+    assert days[is_ill].dropna(subset=["steps", "sleep_hours", "resting_bpm"]).is_unusual.mean() >= 0.9
+    assert days[~is_ill].is_unusual.mean() <= 0.05
 
 
 def test_awkward_points_give_only_finite_scores(spark, odd_data):

@@ -11,14 +11,15 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from pulselake.diagnostics.versions import restatements
-from pulselake.functions.times import DAY, MINUTE, elapsed_minutes
-from pulselake.operators import skew
+from pulselake.functions.times import DAY, MINUTE, elapsed_micros, elapsed_minutes
+from pulselake.operators import skew, slices
 from pulselake.operators.components import connected_components
 from pulselake.operators.ranking import (
     band_of,
     holds_percentile,
     percentile,
     rank_bands,
+    rank_in_bands,
     rank_values,
     rank_within_bands,
 )
@@ -92,6 +93,18 @@ def test_each_covered_minute_has_the_latest_span_as_its_one_owner(spark, spans,
     assert rows_in(matched, "subject_id", "end", "start") == owned
 
 
+def test_heavy_slices_are_cut_finer_without_changing_the_result(spark, spans, monkeypatch):
+    def results():
+        rows = frame_of(spark, spans)
+        pieces = owned_pieces(rows, "start", DAY).groupBy("subject_id", "start").agg(F.sum(elapsed_micros()))
+        return rows_in(running(rows, ["subject_id"], F.sum, {"so_far": F.col("end")}, width=DAY)), rows_in(pieces)
+
+    expected = results()
+    monkeypatch.setattr(slices, "_LIGHT_ROWS", 1)
+    assert slices.in_slices(frame_of(spark, spans), ["subject_id"], DAY)[1].count() > 30
+    assert results() == expected
+
+
 def test_a_slice_of_deeply_nested_spans_may_fill_many_batches(spark):
     depth = 25_000
     nested = spark.range(depth).select(
@@ -114,11 +127,19 @@ def test_a_span_without_a_real_end_is_not_sliced_for_millennia(spark):
     assert rows_in(match_covering_span(sample, open_ended, "value"), "value") == [(4,)]
 
 
+def test_a_span_of_ages_is_cut_only_where_others_start(spark):
+    rows = [(1, "sleep", "2026-01-01", "2000-01-01", "9999-12-31", 4)]
+    rows += [(1, "sleep", "2026-01-01", "2026-01-01 01:00", "2026-01-01 02:00", 5)]
+    pieces = rows_in(owned_pieces(raw_of(spark, rows), "value"), "start_time", "end_time", "value")
+    assert len(pieces) == 6 and ("2026-01-01 01:00:00", "2026-01-01 02:00:00", 5) in pieces
+    assert [start for start, *_ in pieces[1:]] == [end for _, end, _ in pieces[:-1]]
+
+
 @given(st.dictionaries(st.integers(0, 30), st.integers(1, 30)))
 def test_the_sweep_lists_every_covered_instant_once_and_in_order(lengths):
     spans = [(0, start, start + length) for start, length in sorted(lengths.items())]
-    pieces = sweep((0, 0, start, end, start, None) for _, start, end in spans)
-    instants = [(instant, started) for _, _, begins, ends, started, _ in pieces for instant in range(begins, ends)]
+    pieces = zip(*sweep(*np.array(spans, int).reshape(-1, 3).T))
+    instants = [(instant, spans[row][1]) for row, begins, ends in pieces for instant in range(begins, ends)]
     owners = [(instant, owner(spans, 0, instant)) for instant in range(60)]
     assert instants == [(instant, start) for instant, start in owners if start is not None]
 
@@ -131,6 +152,7 @@ def test_percentiles_and_ranks_are_exact_whatever_the_bands(spark, band_width):
     banded = rows.withColumn("band", F.floor(F.col("x") / band_width))
     bands = rank_bands(banded, ["size"])
     assert_same_rows(rank_within_bands(banded, bands, ["size"], "x"), rank_values(rows, ["size"], "x"))
+    assert_same_rows(rank_in_bands(rows, ["size"], "x"), rank_values(rows, ["size"], "x"))
     for fraction in (0.1, 0.95):
         nearest = rank_within_bands(banded, bands.where(holds_percentile(fraction)), ["size"], "x")
         found = dict(rows_in(nearest.groupBy("size").agg(percentile("x", fraction).alias("x"))))

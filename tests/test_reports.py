@@ -142,3 +142,39 @@ def test_every_iana_zone_can_be_converted_to(spark):
     noon = to_instant("2024-07-01 12:00")
     expected = [(zone, noon.astimezone(zoneinfo.ZoneInfo(zone)).hour) for _, zone in zones]
     assert rows_in(days.with_local_time(raw, subjects), "zone_used", "local_hour") == expected
+
+
+def steps_of(spark, *days):
+    """One person per list of ``(start, end, steps)``, with times on 2024-01-01."""
+    rows = (
+        (subject, "steps", "2024-02-01", f"2024-01-01 {start}", end and f"2024-01-01 {end}", value)
+        for subject, points in enumerate(days)
+        for start, end, value in points
+    )
+    return raw_of(spark, rows)
+
+
+def test_a_walk_counts_once_whatever_else_covers_it(spark):
+    walk, total = ("10:00", "10:30", 3000), ("00:00", "23:59", 10_000)
+    cases = [
+        ([walk, ("10:01", "10:40", 0), ("10:02", "10:03", -5)], 3000),
+        ([walk, ("10:10", "10:40", 3000)], 4000),
+        ([total, ("10:00", "11:20", 8000)], 10_000),
+        ([total, ("10:00", "11:20", 8000), ("15:00", None, 4000)], 12_000),
+        ([("00:00", "23:59", 10), walk, ("10:05", "10:15", 2500)], 3000),
+    ]
+    counted = activity.steps_counted_once(steps_of(spark, *(points for points, _ in cases)))
+    assert [steps for _, steps in rows_in(counted, "subject_id", "steps")] == pytest.approx(
+        [steps for _, steps in cases]
+    )
+
+
+def test_a_few_steps_in_hourly_buckets_are_no_walk(spark):
+    points = steps_of(spark, [("10:00", "11:00", 5), ("11:00", "12:00", 7)], [("10:00", "10:30", 3000)])
+    assert rows_in(activity.walks(points), "subject_id", "steps_per_minute") == [(1, pytest.approx(100))]
+
+
+def test_a_reading_that_holds_across_midnight_is_shared_between_the_days(spark):
+    pulses = [(1, "heart_rate", "2024-02-01", start, None, 60) for start in ("2024-01-01 23:50", "2024-01-02 00:20")]
+    worn = rows_in(heart.zone_minutes(raw_of(spark, pulses)), "date", "worn_minutes")
+    assert worn == [("2024-01-01", 10), ("2024-01-02", 20)]
