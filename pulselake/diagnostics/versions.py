@@ -13,9 +13,7 @@ from pulselake.functions.points import amount, figure, has_length, start_date
 from pulselake.functions.times import SECOND, elapsed_micros, micros
 from pulselake.metrics import POINT_KEY, SERIES_KEY
 from pulselake.operators.running import running
-from pulselake.operators.skew import attach
-from pulselake.operators.staging import point_versions
-from pulselake.session import materialize
+from pulselake.operators.staging import keep_greatest, point_versions
 
 _EXTRACTION_KEY = (*POINT_KEY, "extracted_at")
 _CONTENT = ("end_time", "value")
@@ -24,25 +22,12 @@ _CONTENT = ("end_time", "value")
 def conflicts(raw: DataFrame) -> DataFrame:
     """The points whose newest extraction holds differing rows, so that only the tie-break picks one.
 
-    A first pass finds them by their greatest and least such row, and only their rows are then counted.
+    Rows are counted per content before anything is shuffled, and the counts are then reduced per point.
     """
-    versions = raw.where(F.col("start_time").isNotNull())
-    content = F.struct(*_CONTENT).alias("content")
-    disputed = materialize(
-        versions.groupBy(*POINT_KEY)
-        .agg(
-            F.max(F.struct("extracted_at", content)).alias("greatest"),
-            F.min(F.struct(-F.unix_micros("extracted_at"), content)).alias("least"),
-        )
-        .where(F.col("greatest.content") != F.col("least.content"))
-        .select(*POINT_KEY, "greatest.extracted_at", F.lit(True).alias("disputed"))
-    )
+    contents = raw.where(F.col("start_time").isNotNull()).groupBy(*_EXTRACTION_KEY, *_CONTENT).count()
     kept = F.max(F.struct(*_CONTENT))
-    return (
-        attach(versions, disputed, *_EXTRACTION_KEY)
-        .where("disputed")
-        .groupBy(*_EXTRACTION_KEY, *_CONTENT)
-        .count()
+    extractions = (
+        contents.repartition(*POINT_KEY)
         .groupBy(*_EXTRACTION_KEY)
         .agg(
             F.sum("count").alias("tied_rows"),
@@ -50,6 +35,7 @@ def conflicts(raw: DataFrame) -> DataFrame:
             *(kept[name].alias(f"kept_{name}") for name in _CONTENT),
         )
     )
+    return keep_greatest(extractions, POINT_KEY, ["extracted_at"]).where(F.col("variants") > 1)
 
 
 def history(raw: DataFrame) -> DataFrame:
