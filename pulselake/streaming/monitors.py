@@ -1,9 +1,9 @@
-"""Watch the raw log as it grows. These are stateful aggregations with one row per feed or per hour."""
+"""Watch the raw log as it grows, with one row per feed or per hour."""
 
 from __future__ import annotations
 
 from contextlib import AbstractContextManager
-from datetime import timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,8 +13,9 @@ from pulselake.functions.points import is_any_metric
 from pulselake.functions.times import HOUR, elapsed_micros, micros, slot, slot_start
 from pulselake.metrics import DEFAULT_METRICS, OVERDUE_AFTER, SERIES_KEY
 from pulselake.operators.frames import latest_instant
-from pulselake.periods import DaySet
+from pulselake.periods import RunWindow
 from pulselake.session import cached, setting
+from pulselake.sources.folders import Folder
 from pulselake.streaming.runner import for_each_batch
 from pulselake.warehouse.layout import Warehouse
 from pulselake.warehouse.table import TableSpec
@@ -26,9 +27,8 @@ _STATE_SHARE = 1 / 25
 FEED_FRESHNESS = TableSpec(
     "feed_freshness",
     "subject_id BIGINT, data_type STRING, latest_start TIMESTAMP, last_extracted_at TIMESTAMP, "
-    "is_stale BOOLEAN, as_of DATE",
+    "last_heard TIMESTAMP, as_of DATE",
     "as_of",
-    key=SERIES_KEY,
 )
 
 LOAD_QUALITY = TableSpec(
@@ -48,34 +48,59 @@ def small_state(spark: SparkSession) -> AbstractContextManager:
     return setting(spark, "spark.sql.shuffle.partitions", min(partitions, ample))
 
 
-def watch_freshness(raw: DataFrame, warehouse: Warehouse, stale_after: timedelta = OVERDUE_AFTER) -> DataStreamWriter:
-    """Keep each series' latest point, and whether it lags the log's newest extraction by ``stale_after``.
+def watch_freshness(raw: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
+    """Keep each series' latest point and extraction, for :func:`current_freshness` to read.
 
-    A silent feed turns stale as the clock moves on, so every batch restates all feeds. The table
-    keeps the last such snapshot of each day; :func:`current_freshness` reads the newest.
+    There is no streaming state. A batch appends one row for each series in it, and a replayed one changes no
+    maximum. When the log's clock reaches a new day, the rows so far are folded into that day's partition.
     """
     usable = is_any_metric(DEFAULT_METRICS) & (F.col("start_time") <= F.col("extracted_at"))
-    series = raw.groupBy(*SERIES_KEY).agg(
-        F.max(F.when(usable, F.col("start_time"))).alias("latest_start"),
-        F.max(F.when(usable, F.col("extracted_at"))).alias("last_extracted_at"),
-        F.max("extracted_at").alias("last_heard"),
+    heard = raw.select(
+        *SERIES_KEY,
+        F.when(usable, F.col("start_time")).alias("latest_start"),
+        F.when(usable, F.col("extracted_at")).alias("last_extracted_at"),
+        F.col("extracted_at").alias("last_heard"),
     )
 
-    def apply(everything: DataFrame) -> None:
-        with cached(everything):
-            clock = latest_instant(everything, "last_heard")
-            snapshot = everything.where(F.col("latest_start").isNotNull()).withColumns(
-                {"is_stale": F.col("latest_start") < clock - stale_after, "as_of": F.lit(clock.date())}
-            )
-            warehouse[FEED_FRESHNESS].replace(snapshot, DaySet(frozenset([clock.date()])))
+    def apply(batch: DataFrame) -> None:
+        with cached(_latest_per_series(batch)) as arrived:
+            folded, today = _folded_until(warehouse), latest_instant(arrived, "last_heard").date()
+            if folded and today <= folded:
+                warehouse[FEED_FRESHNESS].append(arrived.withColumn("as_of", F.lit(folded)))
+            else:
+                everything = _latest_per_series(_since_last_fold(warehouse).unionByName(arrived))
+                warehouse[FEED_FRESHNESS].append(everything.withColumn("as_of", F.lit(today)))
+                _folds(warehouse).mark(today.isoformat())
 
-    return for_each_batch(series, warehouse, FEED_FRESHNESS.name, apply).outputMode("complete")
+    return for_each_batch(heard, warehouse, FEED_FRESHNESS.name, apply)
 
 
-def current_freshness(warehouse: Warehouse) -> DataFrame:
-    """The newest snapshot that :func:`watch_freshness` has stored."""
-    table = warehouse[FEED_FRESHNESS]
-    return table.read(DaySet(frozenset(table.days()[-1:]))).drop("as_of")
+def current_freshness(warehouse: Warehouse, stale_after: timedelta = OVERDUE_AFTER) -> DataFrame:
+    """Each series' latest point, and whether it lags the log's newest extraction by more than ``stale_after``.
+
+    That is decided on reading, so a silent feed turns stale without being written again.
+    """
+    stored = _since_last_fold(warehouse)
+    is_stale = F.col("latest_start") < latest_instant(stored, "last_heard") - stale_after
+    series = _latest_per_series(stored).where(F.col("latest_start").isNotNull())
+    return series.withColumn("is_stale", is_stale).drop("last_heard")
+
+
+def _latest_per_series(rows: DataFrame) -> DataFrame:
+    return rows.groupBy(*SERIES_KEY).agg(*(F.max(name).alias(name) for name in rows.columns if name not in SERIES_KEY))
+
+
+def _folds(warehouse: Warehouse) -> Folder:
+    """Names the days whose partition is known to hold every series so far."""
+    return Folder(warehouse.spark, warehouse.progress_folder(f"{FEED_FRESHNESS.name}-folds"))
+
+
+def _folded_until(warehouse: Warehouse) -> date | None:
+    return max(map(date.fromisoformat, _folds(warehouse).names()), default=None)
+
+
+def _since_last_fold(warehouse: Warehouse) -> DataFrame:
+    return warehouse[FEED_FRESHNESS].read(RunWindow.between(_folded_until(warehouse), None)).drop("as_of")
 
 
 def count_load_quality(raw: DataFrame, warehouse: Warehouse, late_after: timedelta = OVERDUE_AFTER) -> DataStreamWriter:
