@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import math
 import time
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
@@ -12,8 +13,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pulselake.session import ship_with_tasks
+from pulselake.session import scratch_folder, ship_with_tasks
 from pulselake.sources.feeds import Feed
+from pulselake.sources.folders import Folder
 from pulselake.sources.landing import Landing
 from pulselake.sources.requests import is_valid, plan_requests, split_ranges
 
@@ -40,13 +42,15 @@ class CallPolicy:
 
     At most ``connections`` calls run at once, by default one per core. A call asks for at most
     ``days_per_call`` days, by default for a request's whole window. It gets ``attempts`` tries, the
-    second after ``pause_seconds`` and each further one after twice the pause before.
+    second after ``pause_seconds`` and each further one after twice the pause before. A task makes about
+    ``calls_per_task`` calls at most, which is what a lost executor has to repeat.
     """
 
     connections: int | None = None
     days_per_call: int | None = None
     attempts: int = 3
     pause_seconds: float = 1.0
+    calls_per_task: int = 2000
 
 
 DEFAULT_POLICY = CallPolicy()
@@ -70,7 +74,8 @@ def extract(
         F.col("requested_at").alias("extracted_at"),
         "request_id",
     )
-    landing.land(_with_bodies(calls, fetch, ["subject_id", "source_id", "range_id"], policy))
+    for wave in _waves(calls, policy):
+        landing.land(_with_bodies(wave, fetch, ["subject_id", "source_id", "range_id"], policy))
 
 
 def extract_catalogs(
@@ -79,7 +84,22 @@ def extract_catalogs(
     """Ask for the feeds that each of ``subjects`` offers now, and land the catalogs."""
     now = F.lit(datetime.now(UTC))
     calls = subjects.select(F.xxhash64("subject_id", now).alias("listing_id"), "subject_id", now.alias("listed_at"))
-    landing.land(_with_bodies(calls, list_sources, ["subject_id"], policy))
+    for wave in _waves(calls, policy):
+        landing.land(_with_bodies(wave, list_sources, ["subject_id"], policy))
+
+
+def _waves(calls: DataFrame, policy: CallPolicy) -> Iterator[DataFrame]:
+    """``calls`` cut into tasks by their number. Spark runs all the tasks it can, so limited connections take waves."""
+    spark, tasks = calls.sparkSession, math.ceil(calls.count() / policy.calls_per_task)
+    if policy.connections is None or tasks <= policy.connections:
+        yield calls.repartition(max(tasks, policy.connections or spark.sparkContext.defaultParallelism), *calls.columns)
+        return
+    folder = scratch_folder(spark, "calls")
+    wave = F.pmod(F.xxhash64(*calls.columns), math.ceil(tasks / policy.connections))
+    calls.withColumn("wave", wave).repartition("wave").write.partitionBy("wave").parquet(folder)
+    for name in Folder(spark, folder).names():
+        stored = spark.read.schema(calls.schema).parquet(f"{folder}/{name}")
+        yield stored.repartition(policy.connections, *calls.columns)
 
 
 def _with_bodies(calls: DataFrame, ask: Callable[..., str | None], columns: list[str], policy: CallPolicy) -> DataFrame:
@@ -94,8 +114,7 @@ def _with_bodies(calls: DataFrame, ask: Callable[..., str | None], columns: list
                 bodies = [_ask_with_retries(ask, arguments, *retries) for arguments in rows]
                 yield some.append_column("body", pa.array(bodies, pa.string()))
 
-    tasks = policy.connections or calls.sparkSession.sparkContext.defaultParallelism
-    return calls.repartition(tasks, *calls.columns).mapInArrow(answer, f"{calls.schema.toDDL()}, body STRING")
+    return calls.mapInArrow(answer, f"{calls.schema.toDDL()}, body STRING")
 
 
 def _ask_with_retries(ask: Callable[..., str | None], arguments: tuple, attempts: int, pause: float) -> str | None:

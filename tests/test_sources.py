@@ -1,6 +1,7 @@
 """Decoding, fetching and file formats. The damaged bodies and files here are made up for the tests."""
 
 import json
+from collections import Counter
 from pathlib import Path
 
 import pytest
@@ -8,6 +9,7 @@ from pyspark import TaskContext
 
 from pulselake import schemas
 from pulselake.diagnostics.feeds import diagnose_metric, latest_points
+from pulselake.diagnostics.lineage import trace_points
 from pulselake.periods import RunWindow
 from pulselake.sources.archive import read_archive, write_archive
 from pulselake.sources.extraction import CallPolicy, extract
@@ -62,8 +64,14 @@ def test_no_point_is_salvaged_from_a_body_that_is_cut_off_anywhere(spark):
 
 def test_no_point_is_salvaged_from_a_body_that_goes_on_after_its_object(spark):
     whole = body_of(("2024-01-01", 1))
-    bodies = [whole + tail for tail in (",", ',"more":1', f",{whole}", whole, "]", "]}", "}")]
-    assert rows_in(decode_responses(responses_of(spark, bodies), FEEDS), "reason") == [("unreadable_body",)] * 7
+    tails = ",", ',"more":1', f",{whole}", whole, "]", "]}", "}", '],"x":[1', ',0],"x":[1', f'],"payload":[{whole}'
+    decoded = decode_responses(responses_of(spark, [whole + tail for tail in tails]), FEEDS)
+    assert rows_in(decoded, "reason") == [("unreadable_body",)] * len(tails)
+
+
+def test_an_integer_beyond_64_bits_is_loaded_and_spares_its_neighbours(spark):
+    points = decode(spark, *(POINT | {"value": [{"intVal": value}]} for value in (2**63, 7, -(10**50))))
+    assert rows_in(accepted(points), "point_index", "value") == [(0, 2.0**63), (1, 7), (2, -1e50)]
 
 
 def test_nothing_is_decoded_without_feeds(spark):
@@ -176,3 +184,23 @@ def test_the_archive_opens_only_the_wanted_metrics_and_months(spark, tmp_path):
         rows = read_archive(spark, f"{tmp_path}/a", [metric, "sleep"], RunWindow.between("2024-01-15", "2024-04-01"))
         assert rows_in(rows, "data_type", "file_month") == [(metric, "2024-01"), (metric, "2024-03")]
         assert len({Path(file).parent for file in rows.inputFiles()}) == 2
+
+
+@pytest.mark.parametrize("connections", [None, 4])
+def test_tasks_follow_the_number_of_calls_and_connections_limit_how_many_run(spark, connections):
+    def name_task(subject_id, source_id, range_id):
+        return f"{TaskContext.get().stageId()} {TaskContext.get().partitionId()}"
+
+    landing, requests = Landing.scratch(spark), requests_for(spark, *[("2024-01-01", "2024-01-02")] * 600)
+    extract(requests, FEEDS, name_task, landing, CallPolicy(connections, calls_per_task=50))
+    tasks = [body for (body,) in rows_in(landing.read(), "body")]
+    assert len(tasks) == 600 and len(set(tasks)) >= 12
+    assert connections is None or max(Counter(task.split()[0] for task in set(tasks)).values()) == connections
+
+
+def test_a_traced_point_has_every_field_that_it_was_sent_with(spark):
+    sent = POINT | {"zone": "Z\u00fc\"rich", "Extra": {"deep": [1.5, 2**70]}, "value": [{"intVal": 4000, "mapVal": []}]}
+    bodies = [json.dumps({"point": [POINT]}), json.dumps({"point": [{}, sent]}, indent=1)]
+    (traced,) = trace_points(responses_of(spark, bodies), FEEDS).collect()
+    assert (traced.response_id, traced.point_index, traced.deliveries, traced.extra_keys) == (1, 1, 2, "Extra,zone")
+    assert json.loads(traced.point_json) == sent
