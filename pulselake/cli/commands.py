@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pulselake import schemas
 from pulselake.catalog import ready_made_queries
+from pulselake.plans.changed import refresh_changed
 from pulselake.plans.publish import publish_checked_daily
 from pulselake.plans.refresh import bootstrap, check_warehouse, load, refresh
 from pulselake.plans.requested import apply_requests
@@ -25,7 +26,10 @@ from pulselake.sources.feeds import feeds_in
 from pulselake.sources.landing import Landing
 from pulselake.streaming import insights, loads, monitors
 from pulselake.streaming.runner import catch_up
+from pulselake.warehouse.compaction import compact_raw
+from pulselake.warehouse.erasure import erase_accounts
 from pulselake.warehouse.layout import RAW, STAGING, Warehouse
+from pulselake.warehouse.user_reports import maintain_report
 from pulselake.warehouse.views import publish_current_points, run_windowed_sql
 
 MONITORS = {"freshness": monitors.watch_freshness, "load-quality": monitors.count_load_quality}
@@ -79,10 +83,25 @@ def sweep_late_data(options: Namespace) -> None:
     _run(options, Run.sweep(options.as_of, options.lookback_days))
 
 
-def refresh_changed(options: Namespace) -> None:
-    """Refresh exactly the days that have had rows extracted since a given time."""
+def refresh_appended(options: Namespace) -> None:
+    """Refresh exactly the people's days that have had rows appended since this command last ran."""
+    refresh_changed(_warehouse(options)).show(truncate=False)
+
+
+def store_report(options: Namespace) -> None:
+    """Keep a SQL file's result as a table under user_reports, replacing only the rows of a window."""
+    maintain_report(_warehouse(options), options.report, options.window, options.full_refresh)
+
+
+def compact(options: Namespace) -> None:
+    """Drop the raw log's versions that were outdated before a horizon."""
+    compact_raw(_warehouse(options), options.horizon)
+
+
+def erase(options: Namespace) -> None:
+    """Remove accounts from the raw log, staging, the reports and the stored inputs, and record the counts."""
     warehouse = _warehouse(options)
-    refresh(warehouse, Run.changed_since(warehouse[RAW].read(), options.since)).show(truncate=False)
+    erase_accounts(warehouse, _read(warehouse.spark, options.accounts, "subject_id BIGINT")).where("erased").show()
 
 
 def refetch_gaps(options: Namespace) -> None:
@@ -181,15 +200,16 @@ def _read(spark: SparkSession, path: str, columns: str) -> DataFrame:
 def _run(options: Namespace, run: Run) -> None:
     """Carry out ``run`` from the service, from landed responses or from the raw log, as the options say."""
     warehouse = _warehouse(options, may_be_new=bool(options.fetch or options.landing))
-    spark, run, strict = warehouse.spark, replace(run, name=options.run_name), options.strict
+    spark, run = warehouse.spark, replace(run, name=options.run_name)
+    gates = {"strict": options.strict, "checks": options.custom}
     feeds = feeds_in(spark, options.feeds) if options.feeds else []
     if options.fetch:
         subjects = _read(spark, options.subjects, schemas.SUBJECTS)
-        checks = sync(warehouse, subjects, feeds, options.fetch, run, policy=options.call_policy, strict=strict)
+        checks = sync(warehouse, subjects, feeds, options.fetch, run, policy=options.call_policy, **gates)
     elif options.landing:
-        checks = load(warehouse, Landing(spark, options.landing).read(), feeds, run, strict=strict)
+        checks = load(warehouse, Landing(spark, options.landing).read(), feeds, run, **gates)
     else:
-        checks = refresh(warehouse, run, strict=strict)
+        checks = refresh(warehouse, run, **gates)
     checks.show(truncate=False)
 
 

@@ -15,6 +15,7 @@ from pulselake.periods import RunWindow, to_instant
 from pulselake.plans.runs import DEFAULT_LOOKBACK_DAYS
 from pulselake.quality.audits import SqlCheck, parse_sql_checks
 from pulselake.sources.extraction import CallPolicy
+from pulselake.warehouse.user_reports import UserReport
 
 DESCRIPTION = "Load wearable readings into a Parquet warehouse, keep its reports up to date, check it and query it."
 
@@ -40,6 +41,10 @@ def _read_query_settings(options: Namespace) -> None:
     options.settings = read_settings(ready_made_queries()[options.name], dict(options.settings))
 
 
+def _read_report(options: Namespace) -> None:
+    options.report = UserReport(options.name, options.sql, options.key)
+
+
 def _check_run_source(options: Namespace) -> None:
     if bool(options.fetch or options.landing) != bool(options.feeds):
         raise ValueError("--feeds goes together with --fetch or --landing")
@@ -78,9 +83,14 @@ def _refresh_commands(add: AddCommand) -> None:
     refresh.add_argument("--metrics", nargs="+", help="leave all other metrics as they are")
     refresh.add_argument("--full-refresh", action="store_true", help="discard staging and reports outside the window")
 
-    changed = add("changed", commands.refresh_changed, _warehouse_option)
-    changed.add_argument("--since", type=to_instant, required=True, help="when the last refresh began")
+    report = add("report", commands.store_report, _warehouse_option, _window_options)
+    report.set_defaults(complete=_read_report)
+    report.add_argument("name", metavar="NAME")
+    report.add_argument("sql", type=_text_in, metavar="FILE")
+    report.add_argument("--key", required=True, help="the date or timestamp column by which a window is replaced")
+    report.add_argument("--full-refresh", action="store_true", help="discard the rows outside the window")
 
+    add("changed", commands.refresh_appended, _warehouse_option)
     add("gaps", commands.refetch_gaps, _warehouse_option, _window_options, _fetch_options)
     add("requested", commands.refresh_requested, _warehouse_option, _requests_option, _feeds_option)
     add("publish", commands.publish_checked, _warehouse_option, _window_options)
@@ -99,15 +109,18 @@ def _loading_commands(add: AddCommand) -> None:
     add("stream", commands.stream_responses, _stream_options, _landing_option, _feeds_option)
     add("follow", commands.follow_raw_log, _stream_options).add_argument("job", choices=commands.RAW_LOG_STREAMS)
 
+    compact = add("compact", commands.compact, _warehouse_option)
+    compact.add_argument("--horizon", type=to_instant, required=True, help="keep every row extracted from then on")
+    erase = add("erase", commands.erase, _warehouse_option)
+    erase.add_argument("--accounts", required=True, help="Parquet table of the subject_id values to erase")
+
     add("archive", commands.archive_window, _archive_options)
     restore = add("restore", commands.restore_window, _archive_options)
     restore.add_argument("--metrics", nargs="+", default=DEFAULT_METRICS, help=f"default: {' '.join(DEFAULT_METRICS)}")
 
 
 def _reading_commands(add: AddCommand) -> None:
-    check = add("check", commands.check, _warehouse_option)
-    _window_options(check, required=False)
-    check.add_argument("--custom", type=_checks_in, metavar="FILE", help="TOML file of your own SQL checks")
+    _window_options(add("check", commands.check, _warehouse_option, _custom_checks_option), required=False)
 
     sql = add("sql", commands.run_sql, _warehouse_option, _window_options, _output_option)
     sql.add_argument("sql", type=_text_in, metavar="FILE")
@@ -136,6 +149,10 @@ def _warehouse_option(parser: ArgumentParser) -> None:
     parser.add_argument("--warehouse", required=True, help="root folder of the tables")
 
 
+def _custom_checks_option(parser: ArgumentParser) -> None:
+    parser.add_argument("--custom", type=_checks_in, default=[], metavar="FILE", help="TOML file of your SQL checks")
+
+
 def _requests_option(parser: ArgumentParser) -> None:
     parser.add_argument("--requests", required=True, help="Parquet table of run requests")
 
@@ -168,7 +185,8 @@ def _run_options(parser: ArgumentParser) -> None:
     parser.add_argument("--subjects", help="Parquet table of the accounts to fetch")
     _feeds_option(parser, required=False)
     _call_options(parser)
-    parser.add_argument("--strict", action="store_true", help="stop before the reports if a staging check fails")
+    _custom_checks_option(parser)
+    parser.add_argument("--strict", action="store_true", help="stop before the reports if any check fails")
     parser.add_argument("--run-name", help="lets a restart under the same name skip the steps that were finished")
 
 

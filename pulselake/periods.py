@@ -6,6 +6,7 @@ the partitions to open and ``period.holds(column)`` picks the rows. All times ar
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 from datetime import UTC, date, datetime, time, timedelta
 
@@ -96,6 +97,10 @@ class RunWindow:
             self.start and _monday(self.start.date()), self.end and _monday(self._last_day()) + WEEK
         )
 
+    def day_count(self) -> float:
+        """How many days the window touches; infinitely many if a bound is open."""
+        return (self._last_day() - self.start.date()).days + 1 if self.start and self.end else math.inf
+
     def _last_day(self) -> date:
         return (self.end - MICROSECOND).date()
 
@@ -123,6 +128,9 @@ class DaySet:
     def __bool__(self) -> bool:
         return bool(self.days)
 
+    def day_count(self) -> int:
+        return len(self.days)
+
     def whole_days(self) -> DaySet:
         return self
 

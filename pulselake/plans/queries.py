@@ -6,26 +6,33 @@ returns what the job stored, so a run can be tried out without touching the live
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 from contextlib import suppress
+from dataclasses import replace
+from datetime import UTC, datetime
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pulselake.metrics import HEART_RATE, SLEEP
 from pulselake.operators.frames import split_by_extraction, stack
+from pulselake.operators.reports import daily_steps
 from pulselake.periods import ALL_TIME, Moment, RunWindow
+from pulselake.plans.changed import refresh_changed
 from pulselake.plans.ingest import ingest
 from pulselake.plans.publish import CHECKED_DAILY, publish_checked_daily
 from pulselake.plans.refresh import bootstrap, load, record_checks, refresh, refresh_report, refresh_staging
 from pulselake.plans.requested import REQUESTED_STAGING, apply_requests
 from pulselake.plans.runs import DEFAULT_LOOKBACK_DAYS, Run
+from pulselake.quality.audits import SqlCheck
+from pulselake.quality.rules import ChecksFailed
 from pulselake.session import cached, materialize
 from pulselake.sources.dataset import Dataset
 from pulselake.sources.landing import Landing
 from pulselake.sources.responses import decode_responses, rejected
 from pulselake.warehouse.layout import (
+    CHECK_RESULTS,
     DAILY,
     RAW,
     REJECTED_POINTS,
@@ -38,11 +45,26 @@ from pulselake.warehouse.layout import (
 from pulselake.warehouse.table import TableSpec
 from pulselake.warehouse.upserts import insert_missing
 
+NO_DUPLICATES = SqlCheck(
+    "no_duplicate_records",
+    "SELECT count(*) - count(DISTINCT subject_id, data_type, start_time) FROM staging",
+    blocking=True,
+)
+POSITIVE_PULSES = SqlCheck(
+    "positive_heart_rate", "SELECT count(*) FROM staging WHERE data_type = 'heart_rate' AND value <= 0"
+)
+
+# A check is first only watched, and then made to block.
+CHECKED_RUNS = (
+    (RunWindow.between("2026-03-22", "2026-03-26"), (NO_DUPLICATES, POSITIVE_PULSES)),
+    (RunWindow.between("2026-03-26", "2026-04-01"), (NO_DUPLICATES, replace(POSITIVE_PULSES, blocking=True))),
+)
+
 
 def ingest_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decode the landed responses and append them to the raw log. Returns the whole log."""
     data, warehouse = Dataset(spark, data_dir), Warehouse.scratch(spark)
-    warehouse[RAW].append(data.raw_points())
+    warehouse[RAW].add_untracked(data.raw_points())
     ingest(warehouse, _landed(data), data.feeds())
     return warehouse[RAW].read()
 
@@ -124,12 +146,31 @@ def late_data_sweep(
 
 
 def refresh_changed_days(spark: SparkSession, data_dir: str, last_refresh: Moment = "2026-04-01") -> DataFrame:
-    """Refresh the days that gained rows since ``last_refresh``, also beyond a sweep's reach. Returns the reports."""
+    """Refresh the people's days that gained rows since ``last_refresh``, however old. Returns the reports."""
     warehouse = _awaiting_refresh(Dataset(spark, data_dir), last_refresh)
-    refresh(warehouse, Run.changed_since(warehouse[RAW].read(), last_refresh))
+    refresh_changed(warehouse)
     return all_reports(warehouse)
 
 
+def refresh_with_blocking_checks(
+    spark: SparkSession,
+    data_dir: str,
+    last_refresh: Moment = "2026-03-25",
+    runs: Sequence[tuple[RunWindow, Sequence[SqlCheck]]] = CHECKED_RUNS,
+) -> DataFrame:
+    """Refresh windows under a user's own checks. Returns their outcomes and the tables' sizes after each run."""
+    warehouse, outcomes = _awaiting_refresh(Dataset(spark, data_dir), last_refresh), []
+    for number, (window, checks) in enumerate(runs, start=1):
+        started, published = datetime.now(UTC), False
+        with suppress(ChecksFailed):
+            refresh(warehouse, Run(window), checks=checks)
+            published = True
+        own = warehouse[CHECK_RESULTS].read(RunWindow(started)).where(F.col("table_name").isNull())
+        outcome = "check_name", "blocking", "observed", "passed", F.lit(published).alias("published")
+        outcomes.append(materialize(own.select(F.lit(number).alias("run_no"), *outcome, *_table_sizes(warehouse))))
+    return stack(outcomes)
+
+
 def refresh_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     """A recovery drill: stop a load once staging is written and start it again. Returns the daily report."""
 
@@ -186,6 +227,12 @@ def all_reports(warehouse: Warehouse) -> DataFrame:
     )
 
 
+def _table_sizes(warehouse: Warehouse) -> list[Column]:
+    names = {STAGING: "staging_rows", DAILY: "daily_rows", WEEKLY: "weekly_rows", SLEEP_STAGE_HOURS: "sleep_stage_rows"}
+    steps = daily_steps(warehouse[DAILY].read()).agg(F.sum("steps")).scalar().alias("reported_steps")
+    return [*(warehouse[spec].read().agg(F.count("*")).scalar().alias(name) for spec, name in names.items()), steps]
+
+
 def _landed(data: Dataset) -> DataFrame:
     return Landing.scratch(data.spark).land(data.feed_responses()).read()
 

@@ -21,6 +21,7 @@ from pulselake.operators.staging import staged_points
 from pulselake.periods import ALL_TIME, Period
 from pulselake.plans.ingest import ingest
 from pulselake.plans.runs import Run, do_step
+from pulselake.quality.audits import SqlCheck, run_sql_checks
 from pulselake.quality.rules import check_table, require_passed
 from pulselake.session import run_together
 from pulselake.sources.feeds import Feed, feeds_of
@@ -55,29 +56,38 @@ def load(
     run: Run,
     *,
     strict: bool = False,
+    checks: Sequence[SqlCheck] = (),
     on_written: OnWritten = _tell_nobody,
 ) -> DataFrame:
     """Ingest the ``responses`` of the run's metrics, then :func:`refresh`."""
     do_step(warehouse, run, RAW.name, lambda: ingest(warehouse, responses, feeds_of(feeds, run.metrics)))
     on_written(RAW.name)
-    return refresh(warehouse, run, strict=strict, on_written=on_written)
+    return refresh(warehouse, run, strict=strict, checks=checks, on_written=on_written)
 
 
-def refresh(warehouse: Warehouse, run: Run, *, strict: bool = False, on_written: OnWritten = _tell_nobody) -> DataFrame:
+def refresh(
+    warehouse: Warehouse,
+    run: Run,
+    *,
+    strict: bool = False,
+    checks: Sequence[SqlCheck] = (),
+    on_written: OnWritten = _tell_nobody,
+) -> DataFrame:
     """Refresh staging from the raw log and the reports from staging. Returns the recorded checks.
 
-    Failed checks do not stop the run, unless it is ``strict``: then a failed staging check is recorded
-    and raised, and the reports stay as they were.
+    The caller's own ``checks`` run once staging is written, and see the whole tables by name. If a blocking
+    one fails, it is recorded with the others and raised, and the reports stay as they were. In a ``strict``
+    run all of them block, and so do staging's declared checks; otherwise those stop nothing.
     """
     do_step(warehouse, run, STAGING.name, lambda: refresh_staging(warehouse, run))
     on_written(STAGING.name)
     results = []
-    if strict:
-        results.append(record_checks(warehouse, [STAGING], run.period))
-        require_passed(results[0])
+    if strict or checks:
+        results.append(record_checks(warehouse, [STAGING], run.period, checks, strict))
+        require_passed(results[0].where("blocking"))
     do_step(warehouse, run, "reports", lambda: refresh_reports(warehouse, run))
     on_written("reports")
-    results.append(record_checks(warehouse, CHECKED_REPORTS if strict else CHECKED_TABLES, run.period))
+    results.append(record_checks(warehouse, CHECKED_REPORTS if results else CHECKED_TABLES, run.period))
     return stack(results)
 
 
@@ -93,7 +103,7 @@ def bootstrap(warehouse: Warehouse, raw: DataFrame) -> Warehouse:
         refresh_staging(warehouse, Run(), raw)
         refresh_reports(warehouse, Run())
 
-    run_together(warehouse.spark, derive_layers, lambda: warehouse[RAW].append(raw))
+    run_together(warehouse.spark, derive_layers, lambda: warehouse[RAW].add_untracked(raw))
     return warehouse
 
 
@@ -132,10 +142,25 @@ def check_warehouse(
     return stack(check_table(spec.name, warehouse[spec].read(widened(period, spec)), spec.rules) for spec in tables)
 
 
-def record_checks(warehouse: Warehouse, tables: Sequence[TableSpec], period: Period) -> DataFrame:
-    """:func:`check_warehouse`, with the results added to the ``check_results`` table."""
+def record_checks(
+    warehouse: Warehouse,
+    tables: Sequence[TableSpec],
+    period: Period,
+    own: Sequence[SqlCheck] = (),
+    strict: bool = False,
+) -> DataFrame:
+    """:func:`check_warehouse` and the caller's ``own`` checks, with the results added to ``check_results``."""
+    outcomes = check_warehouse(warehouse, tables, period)
+    outcomes = outcomes.withColumns({"blocking": F.lit(strict), "detail": F.lit(None).cast("string")})
+    if own:
+        recorded = {name: F.col(name).try_cast("long") for name in ("observed", "expected")} | {
+            "blocking": F.col("check_name").isin([check.name for check in own if check.blocking or strict]),
+            "detail": F.format_string("observed %s, expected %s", "observed", "expected"),
+        }
+        custom = run_sql_checks(warehouse.spark, warehouse.layers_by_name(), own).withColumns(recorded)
+        outcomes = outcomes.unionByName(custom, allowMissingColumns=True)
     # One row per check. Held as values, they stay readable after a later run has replaced the files.
-    results = warehouse.spark.createDataFrame(check_warehouse(warehouse, tables, period).toArrow())
+    results = warehouse.spark.createDataFrame(outcomes.toArrow())
     stamp = {"checked_at": F.lit(datetime.now(UTC)), "period": F.lit(str(period))}
     warehouse[CHECK_RESULTS].append(results.withColumns(stamp))
     return results

@@ -97,3 +97,35 @@ SELECT subject_id, date, data_type, {METRIC_VALUE} AS metric_value,
 FROM (SELECT * REPLACE (if(ok, value, NULL) AS value, if(ok, minutes, NULL) AS minutes) FROM judged)
 GROUP BY subject_id, date, data_type
 """
+
+
+def _checked_run(number: int, staged: str, reported: str, pulses_block: bool) -> str:
+    return f"""
+    SELECT {number} AS run_no, check_name, blocking, observed, observed = 0 AS passed,
+           bool_and(observed = 0 OR NOT blocking) OVER () AS published,
+           (SELECT count(*) FROM {staged}) AS staging_rows, sizes.*
+    FROM (
+        SELECT 'no_duplicate_records' AS check_name, true AS blocking,
+               count(*) - count(DISTINCT (subject_id, data_type, start_time)) AS observed
+        FROM {staged}
+        UNION ALL SELECT 'positive_heart_rate', {pulses_block}, count(*) FROM {staged} WHERE {_LOST_PULSE}
+    ), (
+        SELECT count(*) FILTER (report = 'daily') AS daily_rows, count(*) FILTER (report = 'weekly') AS weekly_rows,
+               count(*) FILTER (report = 'sleep_stages') AS sleep_stage_rows,
+               sum(amount) FILTER (report = 'daily' AND label = 'steps') AS reported_steps
+        FROM ({all_reports_from(reported)})
+    ) sizes"""
+
+
+_LOST_PULSE = "data_type = 'heart_rate' AND value <= 0"
+
+CHECKED_RUN_OUTCOMES = f"""
+WITH {LAYERS}, earlier AS ({staged_from("raw WHERE extracted_at < '2026-03-25'")}),
+after_one AS (WITH {_spliced("earlier", "staged", "2026-03-22", "2026-03-25")} FROM spliced),
+after_two AS (WITH {_spliced("earlier", "staged", "2026-03-22", "2026-03-31")} FROM spliced),
+reported AS (
+    FROM after_one WHERE EXISTS (FROM after_two WHERE {_LOST_PULSE})
+    UNION ALL FROM after_two WHERE NOT EXISTS (FROM after_two WHERE {_LOST_PULSE})
+)
+{_checked_run(1, "after_one", "after_one", False)} UNION ALL {_checked_run(2, "after_two", "reported", True)}
+"""

@@ -16,6 +16,7 @@ from pulselake.periods import RunWindow
 from pulselake.plans.ingest import ingest
 from pulselake.plans.refresh import load, refresh
 from pulselake.plans.runs import Run, do_step
+from pulselake.quality.audits import SqlCheck
 from pulselake.sources.extraction import DEFAULT_POLICY, CallPolicy, Fetch, ListSources, extract, extract_catalogs
 from pulselake.sources.feeds import Feed, feeds_of
 from pulselake.sources.requests import as_requests
@@ -31,6 +32,7 @@ def sync(
     *,
     policy: CallPolicy = DEFAULT_POLICY,
     strict: bool = False,
+    checks: Sequence[SqlCheck] = (),
 ) -> DataFrame:
     """Fetch the whole days of ``run`` for all ``subjects`` and load them. Returns the recorded checks."""
     days, now = run.period.whole_days(), datetime.now(UTC)
@@ -40,7 +42,7 @@ def sync(
     requests = as_requests(subjects, F.lit(days.start.date()), F.lit(days.end.date()), metrics, now)
     landing = warehouse.responses.subfolder(run.key or _folder_name(now))
     do_step(warehouse, run, "landing", lambda: extract(requests, feeds, fetch, landing, policy))
-    return load(warehouse, landing.read(), feeds, run, strict=strict)
+    return load(warehouse, landing.read(), feeds, run, strict=strict, checks=checks)
 
 
 def fill_gaps(

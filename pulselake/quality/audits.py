@@ -43,19 +43,20 @@ def table_extent(name: str, rows: DataFrame, day: Column) -> DataFrame:
 
 @dataclass(frozen=True)
 class SqlCheck:
-    """Spark SQL that gives one number, and the number that it should give."""
+    """Spark SQL that gives one number, the number that it should give, and whether a failure stops a refresh."""
 
     name: str
     sql: str
     expected: int | float = 0
+    blocking: bool = False
 
 
 def parse_sql_checks(toml: str) -> list[SqlCheck]:
-    """Checks from TOML text that has a section per check, with its ``sql`` and, unless that is 0, ``expected``."""
+    """Checks from TOML text that has a section per check, with its ``sql`` and maybe ``expected`` and ``blocking``."""
     checks = []
     for name, section in tomllib.loads(toml).items():
-        if not isinstance(section, dict) or section.keys() - {"expected"} != {"sql"}:
-            raise ValueError(f"the check {name} must have sql, may have expected, and takes nothing else")
+        if not isinstance(section, dict) or section.keys() - {"expected", "blocking"} != {"sql"}:
+            raise ValueError(f"the check {name} must have sql, may have expected and blocking, and takes nothing else")
         checks.append(SqlCheck(name, **section))
     return checks
 

@@ -13,7 +13,7 @@ from pulselake.plans.runs import Run
 from pulselake.quality.audits import SqlCheck, check_key, run_sql_checks, table_extent
 from pulselake.quality.rules import Rule, accepted_values, check_tables, not_null, positive, unique
 from pulselake.sources.dataset import Dataset
-from pulselake.warehouse.layout import RAW, STAGING, Warehouse
+from pulselake.warehouse.layout import STAGING, Warehouse
 
 INPUT_RULES = {
     "raw_points": (
@@ -84,9 +84,9 @@ def layer_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def custom_sql_checks(
     spark: SparkSession, data_dir: str, checks: Sequence[SqlCheck] = PLAUSIBILITY_CHECKS
 ) -> DataFrame:
-    """Run scalar SQL ``checks`` over the tables ``raw``, ``staging`` and ``subjects``."""
+    """Run scalar SQL ``checks`` over the tables ``raw``, ``staging``, the reports and ``subjects``."""
     data = Dataset(spark, data_dir)
-    tables = {RAW.name: data.raw_points(), STAGING.name: data.points(), "subjects": data.subjects()}
+    tables = {spec.name: rows for spec, rows in data.layers().items()} | {"subjects": data.subjects()}
     return run_sql_checks(spark, tables, checks)
 
 

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pulselake import schemas
 from pulselake.operators.staging import staged_points
 from pulselake.periods import ALL_TIME, Period
+from pulselake.session import materialize
 from pulselake.sources.feeds import Feed, feeds_in
 from pulselake.sources.folders import Folder
 from pulselake.sources.landing import Landing
@@ -47,8 +48,10 @@ class Dataset:
         return stored.read(whole) if stored else REPORTS[spec](self.points(whole))
 
     def layers(self) -> dict[TableSpec, DataFrame]:
-        """Every layer in full, from the raw log to the reports."""
-        return {RAW: self.raw_points(), STAGING: self.points()} | {spec: self.report(spec) for spec in REPORTS}
+        """Every layer in full, from the raw log to the reports. Unless it is stored, staging is built once for all."""
+        points = self.points() if self._stored(STAGING) else materialize(self.points())
+        reports = {spec: self.report(spec) if self._stored(spec) else REPORTS[spec](points) for spec in REPORTS}
+        return {RAW: self.raw_points(), STAGING: points} | reports
 
     def feed_responses(self) -> DataFrame:
         """The service's answers. A redelivered one repeats as an identical row."""

@@ -11,6 +11,7 @@ from pulselake.periods import ALL_TIME, Period
 from pulselake.quality.rules import no_duplicate_records, non_negative, not_null
 from pulselake.session import scratch_folder
 from pulselake.sources.landing import Landing
+from pulselake.warehouse.changes import TrackedLog
 from pulselake.warehouse.table import Table, TableSpec
 
 RAW = TableSpec("raw", schemas.RAW_POINTS, "start_date", "start_time", cluster=("data_type",))
@@ -38,6 +39,7 @@ DAILY = TableSpec(
     "subject_id BIGINT, date DATE, data_type STRING, metric_value DOUBLE, points BIGINT",
     "date",
     key=("subject_id", "date", "data_type"),
+    cluster=("data_type",),
     rules=(non_negative("metric_value"),),
 )
 
@@ -65,14 +67,21 @@ REJECTED_POINTS = TableSpec(
     key=("subject_id", "response_id", "point_index"),
 )
 
+# A user's check may observe and expect fractions. They are cut to whole numbers, and spelled out in ``detail``.
 CHECK_RESULTS = TableSpec(
     "check_results",
     "checked_at TIMESTAMP, period STRING, table_name STRING, check_name STRING, column_name STRING, "
-    "observed BIGINT, expected BIGINT, passed BOOLEAN",
+    "observed BIGINT, expected BIGINT, passed BOOLEAN, blocking BOOLEAN, detail STRING",
     "checked_date",
     "checked_at",
 )
 
+# What came from outside, for a warehouse that keeps it beyond the life of its landing folders.
+FEED_RESPONSES = TableSpec("feed_responses", schemas.FEED_RESPONSES, "extracted_date", "extracted_at")
+RUN_REQUESTS = TableSpec("run_requests", schemas.RUN_REQUESTS, "requested_date", "requested_at")
+SOURCE_CATALOGS = TableSpec("source_catalogs", schemas.SOURCE_CATALOGS, "listed_date", "listed_at")
+INPUT_TABLES = (FEED_RESPONSES, RUN_REQUESTS, SOURCE_CATALOGS)
+
 # Each report, and the function that makes it from staged points.
 REPORTS = {DAILY: daily_metrics, WEEKLY: weekly_metrics, SLEEP_STAGE_HOURS: sleep_stage_hours}
 
@@ -104,7 +113,7 @@ class Warehouse:
         return cls(spark, scratch_folder(spark, "warehouse"))
 
     def __getitem__(self, spec: TableSpec) -> Table:
-        return Table(self.spark, self.root, spec)
+        return (TrackedLog if spec == RAW else Table)(self.spark, self.root, spec)
 
     def progress_folder(self, job: str) -> str:
         """Where ``job`` notes how far it has got. That belongs with the tables, and is copied or dropped with them."""

@@ -3,21 +3,27 @@
 from __future__ import annotations
 
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pulselake.metrics import POINT_KEY, SERIES_KEY
-from pulselake.operators.frames import split_by_extraction
+from pulselake.operators.frames import split_by_extraction, stack
 from pulselake.operators.staging import staged_points
-from pulselake.periods import Moment, RunWindow
-from pulselake.plans.refresh import refresh_report
+from pulselake.periods import ALL_TIME, Moment, RunWindow
+from pulselake.plans.refresh import bootstrap, refresh_report
 from pulselake.plans.runs import Run
+from pulselake.session import run_together
 from pulselake.sources.dataset import Dataset
 from pulselake.sources.responses import accepted, decode_responses, in_requested_range
-from pulselake.warehouse.layout import RAW, STAGING, WEEKLY, Warehouse
+from pulselake.streaming.replay import deliveries
+from pulselake.warehouse.compaction import compact_raw
+from pulselake.warehouse.erasure import erase_accounts
+from pulselake.warehouse.layout import INPUT_TABLES, RAW, STAGING, WEEKLY, Warehouse
 from pulselake.warehouse.table import Table
 from pulselake.warehouse.upserts import delete_insert, merge
+from pulselake.warehouse.user_reports import UserReport, maintain_report
 from pulselake.warehouse.views import publish_current_points, run_windowed_sql
 
 AUDITED_STAGING = replace(STAGING, columns=f"{STAGING.columns}, merge_action STRING")
@@ -26,6 +32,7 @@ RELOADED_WINDOW = RunWindow.between("2026-03-17 06:30", "2026-03-21 18:00")
 WITHDRAWN_WINDOW = RunWindow.between("2026-03-08", "2026-03-09 12:00")
 MIDWEEK_WINDOW = RunWindow.between("2026-03-18", "2026-03-24")
 REPORT_WINDOW = RunWindow.between("2026-03-01", "2026-03-29")
+LATE_MARCH = RunWindow.between("2026-03-22", "2026-04-01")
 
 HOURLY_ACTIVITY = """
     SELECT timestamp_seconds(3600 * floor(unix_seconds(start_time) / 3600)) AS hour_start,
@@ -38,6 +45,18 @@ HOURLY_ACTIVITY = """
     GROUP BY ALL
 """
 
+ACTIVE_HOURS = """
+    SELECT subject_id,
+           timestamp_seconds(3600 * floor(unix_seconds(start_time) / 3600)) AS hour_start,
+           sum(value) FILTER (WHERE data_type = 'steps') AS steps,
+           avg(value) FILTER (WHERE data_type = 'heart_rate' AND value > 0) AS avg_bpm
+    FROM staging
+    WHERE start_date >= :start_date AND start_date < :end_date
+      AND start_time >= :start_datetime AND start_time < :end_datetime
+    GROUP BY ALL
+    HAVING steps >= 1000
+"""
+
 _VERSION_COLUMNS = (*POINT_KEY, "end_time", "value", "extracted_at")
 
 
@@ -108,6 +127,43 @@ def windowed_user_sql(
     return run_windowed_sql(spark, sql, window, {STAGING.name: Dataset(spark, data_dir).points()})
 
 
+def maintain_user_report(
+    spark: SparkSession,
+    data_dir: str,
+    name: str = "active_hours",
+    sql: str = ACTIVE_HOURS,
+    key: str = "hour_start",
+    created_at: Moment = "2026-03-25",
+    window: RunWindow = LATE_MARCH,
+    full_refresh: bool = False,
+) -> DataFrame:
+    """Store a user's ``sql`` as it stood at ``created_at``, then update only ``window``. Returns the table."""
+    data, warehouse, report = Dataset(spark, data_dir), Warehouse.scratch(spark), UserReport(name, sql, key)
+    warehouse[STAGING].append(_points_as_at(data, created_at))
+    maintain_report(warehouse, report, ALL_TIME)
+    warehouse[STAGING].replace(data.points(), ALL_TIME)
+    return maintain_report(warehouse, report, window, full_refresh).read()
+
+
+def compact_raw_log(spark: SparkSession, data_dir: str, horizon: Moment = "2026-03-18") -> DataFrame:
+    """Drop the versions that were outdated by ``horizon`` from a raw log of several loads. Returns the log."""
+    warehouse = Warehouse.scratch(spark)
+    for load in deliveries(Dataset(spark, data_dir).raw_points()):
+        warehouse[RAW].add_untracked(load)
+    compact_raw(warehouse, horizon)
+    return warehouse[RAW].read()
+
+
+def erase_closed_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Erase the accounts that ``subjects`` no longer lists from every table. Returns the rows before and after."""
+    data = Dataset(spark, data_dir)
+    warehouse = bootstrap(Warehouse.scratch(spark), data.raw_points())
+    inputs = zip(INPUT_TABLES, (data.feed_responses(), data.run_requests(), data.source_catalogs()))
+    run_together(spark, *(partial(warehouse[spec].append, rows) for spec, rows in inputs))
+    stored = stack(warehouse[spec].read().select("subject_id") for spec in (RAW, *INPUT_TABLES)).distinct()
+    return erase_accounts(warehouse, stored.join(data.subjects(), "subject_id", "left_anti"))
+
+
 def _points_as_at(data: Dataset, moment: Moment) -> DataFrame:
     earlier, _ = split_by_extraction(data.raw_points(), moment)
     return staged_points(earlier)

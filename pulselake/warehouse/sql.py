@@ -52,3 +52,31 @@ SELECT date_trunc('hour', start_time) AS hour_start, data_type, count(*) AS poin
        count(DISTINCT subject_id) AS subjects, avg(value) AS mean_value
 FROM staged WHERE date BETWEEN '2026-03-01' AND '2026-03-28' GROUP BY ALL
 """
+
+_LATE_MARCH = "date BETWEEN '2026-03-22' AND '2026-03-31'"
+
+ACTIVE_HOURS_AFTER_UPDATE = f"""
+WITH {LAYERS}, stored AS ({staged_from("raw WHERE extracted_at < '2026-03-25'")})
+SELECT subject_id, date_trunc('hour', start_time) AS hour_start, sum(value) FILTER (data_type = 'steps') AS steps,
+       avg(value) FILTER (data_type = 'heart_rate' AND value > 0) AS avg_bpm
+FROM (FROM stored WHERE NOT {_LATE_MARCH} UNION ALL FROM staged WHERE {_LATE_MARCH})
+GROUP BY ALL HAVING steps >= 1000
+"""
+
+COMPACTED_LOG = f"""
+WITH {LAYERS}
+FROM raw WHERE extracted_at >= '2026-03-18' OR start_time IS NULL
+UNION ALL BY NAME SELECT {_VERSION} FROM ({staged_from("raw WHERE extracted_at < '2026-03-18'")})
+"""
+
+_PERSONAL_ROWS = " UNION ALL ".join(
+    f"SELECT '{name}' AS table_name, subject_id FROM {name}"
+    for name in "feed_responses run_requests source_catalogs raw staging daily weekly sleep_stages".split()
+)
+
+ERASURE_COUNTS = f"""
+WITH {LAYERS}, staging AS (FROM staged)
+SELECT table_name, subject_id, subject_id NOT IN (SELECT subject_id FROM subjects) AS erased,
+       copies AS rows_before, if(subject_id IN (SELECT subject_id FROM subjects), copies, 0) AS rows_after
+FROM (SELECT *, count(*) AS copies FROM ({_PERSONAL_ROWS}) GROUP BY ALL)
+"""

@@ -32,6 +32,9 @@ _NO_DAY = "__HIVE_DEFAULT_PARTITION__"
 _SWAP_FOLDER, _COMPLETE = ".spark-staging-", "_SUCCESS"
 _RECOVERED = "_RECOVERED"
 
+# A task that writes one file for each of so many days still writes large ones.
+_FEW_DAYS = 3
+
 
 @dataclass(frozen=True)
 class TableSpec:
@@ -58,11 +61,6 @@ class TableSpec:
     def order(self) -> list[str]:
         return list(dict.fromkeys([self.day, *self.cluster, *self.key]))
 
-    @property
-    def is_ranged(self) -> bool:
-        """Whether each file holds its own range of :attr:`order`. A log may repeat a row too often for that."""
-        return bool(self.key and self.cluster)
-
     def row_day(self) -> Column:
         return utc_date(self.time) if self.time else F.col(self.day)
 
@@ -117,15 +115,8 @@ class Table:
         return sorted(day for day in stored if day in period)
 
     def spread(self, rows: DataFrame) -> DataFrame:
-        """``rows`` with their partition column, dealt out so that a large day is written by many tasks.
-
-        Days are cut by size. Only a clustered table with a key pays for the extra pass that finds even
-        ranges, because a person's points then lie side by side and readers can sum them before a shuffle.
-        """
-        rows = rows.withColumn(self.spec.day, self.spec.row_day())
-        if self.spec.is_ranged:
-            return rows.repartitionByRange(*self.spec.order)
-        return rows.hint("rebalance", self.spec.day)
+        """``rows`` with their partition column, dealt out by day and cluster. A large one is written by many tasks."""
+        return rows.withColumn(self.spec.day, self.spec.row_day()).hint("rebalance", self.spec.day, *self.spec.cluster)
 
     def append(self, rows: DataFrame) -> None:
         """Add ``rows`` and leave the stored ones alone."""
@@ -147,22 +138,26 @@ class Table:
         """Swap the stored rows that lie in ``period`` and meet ``only`` for such rows among ``rows``.
 
         The period may begin or end within a day, and ``rows`` may be empty. All other rows stay;
-        those that share a day with the period are copied over without a shuffle.
+        those that share a day with the period are copied over without a shuffle. Rows with a key come
+        evenly partitioned from the step that made them unique, so a few days of them are written as they are.
         """
         in_scope = period.holds(self.spec.row_instant())
         if only is not None:
             in_scope &= only.eqNullSafe(True)
         days = period.whole_days()
         kept = [] if only is None and period == days else [self.read_for_update(days).where(~in_scope)]
-        self.rewrite_days(days, self.spread(rows.where(in_scope)), *kept)
+        is_short = self.spec.key and days.day_count() <= _FEW_DAYS
+        self.rewrite_days(days, rows.where(in_scope) if is_short else self.spread(rows.where(in_scope)), *kept)
 
     def rewrite_days(self, days: Period, *parts: DataFrame) -> None:
         """Make ``parts`` the whole content of ``days``. They must lie in those days and be :meth:`spread`.
 
-        Stored rows that go into ``parts`` must come from :meth:`read_for_update`.
+        Stored rows that go into ``parts`` must come from :meth:`read_for_update`. As there, all time
+        includes the rows without a day.
         """
         self._recover()
-        old_files = {day: self._folder.any_file_in(self._partition(day)) for day in self.days(days)}
+        stored = self._partitions() if days == ALL_TIME else self.days(days)
+        old_files = {day: self._folder.any_file_in(self._partition(day)) for day in stored}
         self._writer(*parts).mode("overwrite" if old_files else "append").parquet(self.path)
         # A dynamic overwrite passes over the days that receive no rows, so their old files are still there.
         for day, old_file in old_files.items():
@@ -206,8 +201,5 @@ class Table:
         spec, stored = self.spec, self._stored_schema
         dated = (part if spec.day in part.columns else part.withColumn(spec.day, spec.row_day()) for part in parts)
         rows = stack(part.select(*stored.names) for part in dated).to(stored)
-        # The default timestamp encoding has no minimum and maximum for a filter to skip files by,
-        # and Spark takes this setting only from the session.
-        rows.sparkSession.conf.set("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
         writer = rows.sortWithinPartitions(*spec.order).write.partitionBy(spec.day)
         return writer.options(partitionOverwriteMode="dynamic", **own_attempt())

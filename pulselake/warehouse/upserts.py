@@ -51,16 +51,14 @@ def insert_missing(table: Table, rows: DataFrame) -> None:
 def merge(table: Table, rows: DataFrame, newer_by: Sequence[str]) -> None:
     """Insert the ``rows`` with new keys, and let those greater in ``newer_by`` replace stored rows.
 
-    ``rows`` has one row per key, so a key has two rivals at most. In a clustered table, the one shuffle
-    that lays the files out also brings them together. If the table has a column ``merge_action``, the
-    rows of the rewritten days get ``inserted``, ``updated`` or ``kept`` there.
+    ``rows`` has one row per key, so a key has two rivals at most. If the table has a column
+    ``merge_action``, the rows of the rewritten days get ``inserted``, ``updated`` or ``kept`` there.
     """
     with cached(rows):
         days = days_of(rows, table.spec.row_day())
         stored = table.read_for_update(days).select(*rows.columns).withColumn("_stored", F.lit(True))
-        both = table.spread(stored.unionByName(rows.withColumn("_stored", F.lit(False))))
-        winners = _winners(both, table.spec.order, newer_by)
-        table.rewrite_days(days, winners if table.spec.is_ranged else table.spread(winners))
+        both = stored.unionByName(rows.withColumn("_stored", F.lit(False)))
+        table.rewrite_days(days, table.spread(_winners(both, table.spec.key, newer_by)))
 
 
 def _winners(both: DataFrame, key: Sequence[str], newer_by: Sequence[str]) -> DataFrame:

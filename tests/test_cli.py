@@ -95,7 +95,7 @@ def test_from_an_existing_log_to_queries(spark, tmp_path, run, lake):
     raw_of(spark, FORTNIGHT[:1]).write.parquet(f"{tmp_path}/raw")
     assert run("bootstrap --warehouse @lake --raw @raw") == 0
     lake[RAW].append(raw_of(spark, FORTNIGHT[1:]))
-    assert run("changed --warehouse @lake --since 2024-01-17") == 0
+    assert run("changed --warehouse @lake") == 0
 
     assert run("query step_goal_progress --data @lake --output @goal") == 0
     assert rows_in(spark.read.parquet(f"{tmp_path}/goal")) == [(1, "2024-01-01", 10000, 1, True)]
@@ -124,6 +124,21 @@ def test_a_users_own_checks_decide_the_exit_status(tmp_path, run, filled_lake, c
     assert "failed checks: no_lost_pulses: 1" in capsys.readouterr().err
 
 
+def test_a_blocking_check_stops_a_refresh(tmp_path, run, filled_lake):
+    (tmp_path / "checks.toml").write_text('[few_points]\nsql = "SELECT count(*) FROM staging"\nblocking = true')
+    assert run("daily --warehouse @lake --run-date 2024-01-02 --custom @checks.toml") == 1
+
+
+def test_reporting_compacting_and_erasing(spark, tmp_path, run, filled_lake):
+    (tmp_path / "days.sql").write_text("SELECT DISTINCT date FROM daily")
+    assert run("report days @days.sql --key date --warehouse @lake --start-date 2024-01-08 --end-date 2024-01-10") == 0
+    assert rows_in(spark.read.parquet(f"{filled_lake.root}/user_reports/days")) == [("2024-01-08",)]
+    assert run("compact --warehouse @lake --horizon 2024-02-01") == 0
+    assert filled_lake[RAW].read().count() == len(FORTNIGHT) - 1
+    assert run("erase --warehouse @lake --accounts @raw") == 0
+    assert filled_lake[RAW].read().isEmpty() and filled_lake[DAILY].read().isEmpty()
+
+
 def test_missing_days_are_fetched_again(run, filled_lake):
     source = "--fetch tests.test_cli:offline_fetch --feeds @feeds.csv"
     assert run(f"gaps --warehouse @lake {source} --start-date 2024-01-01 --end-date 2024-01-03") == 0

@@ -37,6 +37,7 @@ STATEMENTS = {
     plans.daily_scheduled_run: plans_sql.REPORTS_AFTER_DAILY_RUN,
     plans.late_data_sweep: plans_sql.DAILY_AROUND_SWEEP,
     plans.refresh_changed_days: plans_sql.ALL_REPORTS,
+    plans.refresh_with_blocking_checks: plans_sql.CHECKED_RUN_OUTCOMES,
     plans.refresh_after_stop: plans_sql.DAILY_FROM_RESPONSES,
     plans.refresh_selected_metrics: plans_sql.DAILY_AFTER_HEART_RATE_AND_SLEEP,
     plans.refresh_requested_windows: plans_sql.POINTS_AFTER_REQUESTS,
@@ -46,6 +47,9 @@ STATEMENTS = {
     warehouse.merge_staging_points: warehouse_sql.STAGING_AFTER_MERGE,
     warehouse.delete_insert_subject_days: warehouse_sql.STAGING_AFTER_DELETE_INSERT,
     warehouse.current_points_view: warehouse_sql.LATEST_POINT_PER_SERIES,
+    warehouse.maintain_user_report: warehouse_sql.ACTIVE_HOURS_AFTER_UPDATE,
+    warehouse.compact_raw_log: warehouse_sql.COMPACTED_LOG,
+    warehouse.erase_closed_accounts: warehouse_sql.ERASURE_COUNTS,
     warehouse.windowed_user_sql: warehouse_sql.HOURLY_ACTIVITY_IN_MARCH,
     quality.quality_check_suite: quality_sql.DECLARED_CHECK_RESULTS,
     quality.check_primary_keys: quality_sql.KEY_FAULTS,
@@ -55,6 +59,7 @@ STATEMENTS = {
     diagnostics.source_diagnostic: diagnostics_sql.HEART_RATE_DIAGNOSIS,
     diagnostics.feed_point_counts: diagnostics_sql.RECENT_POINT_COUNTS,
     diagnostics.latest_feed_point: diagnostics_sql.LATEST_POINTS,
+    diagnostics.trace_staged_points: diagnostics_sql.POINT_LINEAGE,
     diagnostics.top_origin_sources: diagnostics_sql.TOP_ORIGINS,
     diagnostics.payload_key_profile: diagnostics_sql.KEY_PROFILE,
     diagnostics.upstream_deleted_points: diagnostics_sql.DELETED_UPSTREAM,

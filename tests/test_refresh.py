@@ -8,12 +8,14 @@ from pulselake.functions.wire import parse_range
 from pulselake.insights import queries as insights
 from pulselake.operators.staging import staged_points
 from pulselake.periods import ALL_TIME, RunWindow
+from pulselake.plans.changed import refresh_changed
 from pulselake.plans.publish import CHECKED_DAILY, QUARANTINE, publish, publish_checked_daily
 from pulselake.plans.queries import all_reports
 from pulselake.plans.refresh import bootstrap, check_warehouse, load, refresh, refresh_reports
 from pulselake.plans.requested import REJECTED_REQUESTS, REQUESTED_STAGING, apply_requests
 from pulselake.plans.runs import Run
 from pulselake.plans.sync import fill_gaps, sync
+from pulselake.quality.audits import SqlCheck
 from pulselake.quality.queries import quality_check_suite
 from pulselake.quality.rules import ChecksFailed
 from pulselake.sources.dataset import Dataset
@@ -93,9 +95,29 @@ def test_a_filled_warehouse_cannot_be_bootstrapped_again(spark, filled):
         bootstrap(filled, raw_of(spark, [LATE_STEPS]))
 
 
-def test_the_changed_days_are_those_of_rows_extracted_since(spark):
-    run = Run.changed_since(raw_of(spark, [*FORTNIGHT, LATE_STEPS]), "2024-01-17")
-    assert sorted(map(str, run.period.days)) == ["2024-01-01", "2024-01-03"]
+def test_a_load_that_lands_out_of_order_reaches_every_report_once(spark, filled):
+    stragglers = [(1, "sleep", "2024-01-04", "2024-01-03 01:00", "2024-01-03 02:00", 5), (2, *LATE_STEPS[1:])]
+    filled[RAW].append(raw_of(spark, stragglers))
+    with suppress(InterruptedError), filled[RAW].pending_changes() as changes:
+        assert rows_in(changes) == [(1, "2024-01-03"), (2, "2024-01-03")]
+        assert not set(changes.inputFiles()) & set(filled[RAW].read().inputFiles())
+        raise InterruptedError
+    refresh_changed(filled)
+    rebuilt = bootstrap(Warehouse.scratch(spark), raw_of(spark, FORTNIGHT + stragglers))
+    assert_same_rows(all_reports(filled), all_reports(rebuilt))
+    files = files_of(filled, ALL_TIME)
+    refresh_changed(filled)
+    assert files_of(filled, ALL_TIME) == files
+
+
+def test_a_users_failing_check_is_recorded_and_stops_a_strict_run(spark, filled):
+    before, share = rows_in(all_reports(filled)), SqlCheck("share", "SELECT count(*) / 36 FROM staging")
+    filled[RAW].append(raw_of(spark, [LATE_STEPS]))
+    with pytest.raises(ChecksFailed, match="share"):
+        refresh(filled, Run(), strict=True, checks=[share])
+    assert rows_in(all_reports(filled)) == before
+    failed = filled[CHECK_RESULTS].read().where("NOT passed")
+    assert rows_in(failed, "check_name", "blocking", "detail") == [("share", True, "observed 0.5, expected 0")]
 
 
 def test_failed_checks_stop_only_a_strict_run(spark, filled):

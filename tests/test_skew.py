@@ -9,12 +9,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from pulselake.diagnostics import queries as diagnostics
-from pulselake.functions.times import MICROSECOND, WEEK
+from pulselake.functions.times import HOUR, MICROSECOND, WEEK
 from pulselake.insights import queries as insights
 from pulselake.models import queries as models
 from pulselake.operators import skew
 from pulselake.periods import to_instant
 from pulselake.plans import queries as plans
+from pulselake.quality import queries as quality
 from pulselake.sources.dataset import Dataset
 from pulselake.streaming import queries as streaming
 from tests.odd_tables import SCHEMAS
@@ -51,12 +52,21 @@ QUERIES = [
 
 @pytest.fixture(scope="module", params=["one_account", "one_row"])
 def flooded_data(spark, small_data, tmp_path_factory, request):
-    folder, raw = tmp_path_factory.mktemp(request.param), Dataset(spark, small_data).raw_points()
+    return flood_into(tmp_path_factory.mktemp(request.param), spark, small_data, 4 * WEEK, request.param == "one_row")
+
+
+@pytest.fixture(scope="module")
+def flooded_hour(spark, small_data, tmp_path_factory):
+    return flood_into(tmp_path_factory.mktemp("one_hour"), spark, small_data, HOUR, is_copy=False)
+
+
+def flood_into(folder, spark, small_data, length, is_copy):
+    raw = Dataset(spark, small_data).raw_points()
     for table in SCHEMAS.keys() - {"raw_points"}:
         shutil.copy(f"{small_data}/{table}.parquet", folder)
-    size, is_copy = raw.count() // 2, request.param == "one_row"
+    size = raw.count() // 2
     number = F.lit(size // 2) if is_copy else F.col("id")
-    start = F.unix_micros(F.lit(to_instant("2026-03-01"))) + number.cast("long") * (4 * WEEK // MICROSECOND // size)
+    start = F.unix_micros(F.lit(to_instant("2026-03-01"))) + number.cast("long") * (length // MICROSECOND // size)
     flood = spark.range(size).select(
         F.lit(raw.agg(F.mode("subject_id")).first()[0]).alias("subject_id"),
         F.when(F.lit(is_copy) | (number % 2 == 0), "heart_rate").otherwise("sleep").alias("data_type"),
@@ -78,8 +88,8 @@ def miniature(spark, monkeypatch):
     return session
 
 
-def rows_per_task(spark, action):
-    """Per stage of ``action``, the rows that each task read from a shuffle, according to the event log."""
+def rows_per_task(spark, action, metrics="Shuffle Read Metrics", count="Total Records Read"):
+    """Per stage of ``action``, the rows that each task read, by default from a shuffle, according to the event log."""
     (log,) = Path(spark.conf.get("spark.eventLog.dir")).glob("local-*")
 
     def settled_size():
@@ -94,7 +104,7 @@ def rows_per_task(spark, action):
         for line in events.read(settled_size() - start).splitlines():
             if line.startswith(b'{"Event":"SparkListenerTaskEnd"'):
                 event = json.loads(line)
-                stages[event["Stage ID"]].append(event["Task Metrics"]["Shuffle Read Metrics"]["Total Records Read"])
+                stages[event["Stage ID"]].append(event["Task Metrics"][metrics][count])
     return stages.values()
 
 
@@ -113,3 +123,34 @@ def test_the_flood_does_swamp_a_plain_partitioning_by_account(miniature, flooded
 @pytest.mark.parametrize("query", QUERIES, ids=lambda query: query.__name__)
 def test_the_flood_is_spread_over_tasks(miniature, flooded_data, query):
     assert largest_share(miniature, flooded_data, query) < 0.1
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        insights.heart_rate_by_sleep_stage,
+        insights.heart_rate_by_activity_state,
+        insights.heart_rate_zone_minutes,
+        insights.resting_heart_rate_trend,
+        insights.sleep_nights,
+        models.classify_sleep_stages,
+    ],
+    ids=lambda query: query.__name__,
+)
+def test_a_flood_within_one_hour_is_spread_over_tasks(miniature, flooded_hour, query):
+    assert largest_share(miniature, flooded_hour, query) < 0.1
+
+
+def test_staging_reads_no_shuffle_twice(spark, small_data):
+    def total(*metric):
+        return sum(map(sum, rows_per_task(spark, lambda: plans.stage_points(spark, small_data), *metric)))
+
+    assert total() == total("Shuffle Write Metrics", "Shuffle Records Written")
+
+
+@pytest.mark.parametrize(
+    "query", [quality.check_primary_keys, quality.layer_row_counts], ids=lambda query: query.__name__
+)
+def test_checks_of_all_layers_stage_the_log_only_once(spark, small_data, capsys, query):
+    query(spark, small_data).explain()
+    assert capsys.readouterr().out.count("FileScan") == 1
