@@ -159,7 +159,7 @@ shared AS (
 parents AS (
     SELECT e.subject_id, e.start_time, max(outer_start) AS parent
     FROM enclosures e JOIN layered o ON o.subject_id = e.subject_id AND o.start_time = outer_start
-    GROUP BY e.subject_id, e.start_time, o.depth
+    WHERE o.depth < 2 GROUP BY e.subject_id, e.start_time, o.depth
 ),
 enclosed AS (FROM ({_steps_beyond("shared")}) WHERE depth > 0),
 added AS ({_steps_beyond("enclosed")})

@@ -41,7 +41,7 @@ _DAY = ["subject_id", "date"]
 
 
 def unusual_days(points: DataFrame, threshold: float = UNUSUAL_SCORE) -> DataFrame:
-    """Score every day on which a person has a point, or ends a night, against their own typical day.
+    """Score every day on which a person has a point against their own typical day.
 
     Each figure becomes a ``_z`` column: its distance from the person's median in robust standard
     deviations. These are combined into a Mahalanobis distance, so figures that move against their
@@ -70,7 +70,7 @@ def _daily_figures(points: DataFrame) -> DataFrame:
     steps = F.sum(F.when(is_metric(STEPS), F.col("value")))
     days = points.groupBy("subject_id", start_date()).agg(steps.alias("steps"))
     for figures in (_night_lengths(points), _resting_pulse(points), _waking_pulse(points)):
-        days = days.join(figures, _DAY, "full")
+        days = days.join(figures, _DAY, "left")
     return days
 
 
