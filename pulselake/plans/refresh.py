@@ -84,7 +84,8 @@ def refresh(
     results = []
     if strict or checks:
         results.append(record_checks(warehouse, [STAGING], run.period, checks, strict))
-        require_passed(results[0].where("blocking"))
+        in_full = F.coalesce("detail", F.col("observed").cast("string"))
+        require_passed(results[0].where("blocking").withColumn("observed", in_full))
     do_step(warehouse, run, "reports", lambda: refresh_reports(warehouse, run))
     on_written("reports")
     results.append(record_checks(warehouse, CHECKED_REPORTS if results else CHECKED_TABLES, run.period))

@@ -98,7 +98,8 @@ def test_from_an_existing_log_to_queries(spark, tmp_path, run, lake):
     assert run("changed --warehouse @lake") == 0
 
     assert run("query step_goal_progress --data @lake --output @goal") == 0
-    assert rows_in(spark.read.parquet(f"{tmp_path}/goal")) == [(1, "2024-01-01", 10000, 1, True)]
+    first, *later = rows_in(spark.read.parquet(f"{tmp_path}/goal"))
+    assert first == (1, "2024-01-01", 10000, 1, True) and [day[2] for day in later] == [300, 700, 999]
 
     (tmp_path / "count.sql").write_text("SELECT count(*) AS points FROM raw WHERE start_time >= :start_datetime")
     assert run("sql @count.sql --warehouse @lake --start-date 2024-01-08 --end-date 2025-01-01 --output @count") == 0
@@ -130,9 +131,9 @@ def test_a_blocking_check_stops_a_refresh(tmp_path, run, filled_lake):
 
 
 def test_reporting_compacting_and_erasing(spark, tmp_path, run, filled_lake):
-    (tmp_path / "days.sql").write_text("SELECT DISTINCT date FROM daily")
+    (tmp_path / "days.sql").write_text("SELECT date, points FROM daily")
     assert run("report days @days.sql --key date --warehouse @lake --start-date 2024-01-08 --end-date 2024-01-10") == 0
-    assert rows_in(spark.read.parquet(f"{filled_lake.root}/user_reports/days")) == [("2024-01-08",)]
+    assert rows_in(spark.read.parquet(f"{filled_lake.root}/user_reports/days")) == [(1, "2024-01-08")]
     assert run("compact --warehouse @lake --horizon 2024-02-01") == 0
     assert filled_lake[RAW].read().count() == len(FORTNIGHT) - 1
     assert run("erase --warehouse @lake --accounts @raw") == 0

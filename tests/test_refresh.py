@@ -111,9 +111,9 @@ def test_a_load_that_lands_out_of_order_reaches_every_report_once(spark, filled)
 
 
 def test_a_users_failing_check_is_recorded_and_stops_a_strict_run(spark, filled):
-    before, share = rows_in(all_reports(filled)), SqlCheck("share", "SELECT count(*) / 36 FROM staging")
+    before, share = rows_in(all_reports(filled)), SqlCheck("share", "SELECT count(*) / 34 FROM staging")
     filled[RAW].append(raw_of(spark, [LATE_STEPS]))
-    with pytest.raises(ChecksFailed, match="share"):
+    with pytest.raises(ChecksFailed, match="share: observed 0.5"):
         refresh(filled, Run(), strict=True, checks=[share])
     assert rows_in(all_reports(filled)) == before
     failed = filled[CHECK_RESULTS].read().where("NOT passed")
