@@ -53,15 +53,22 @@ def owned_pieces(spans: DataFrame, label: str, width: timedelta = SLICE) -> Data
     Returns stored pieces that never overlap: ``subject_id, start_time, end_time`` and the owning span's
     ``span_start`` and ``label``. A subject's spans must start at different times.
 
-    What sticks out of its slice is settled first, per subject, and then cut only at the slices in which
-    other spans start. So the rows grow with the number of spans and not with their length.
+    What sticks out of its slice, further than any later span of that slice, is settled first, per subject.
+    It is then cut only at the slices in which other spans start, so the rows grow with the number of spans
+    and not with their length.
     """
     spans = materialize(spans.select("subject_id", "start_time", "end_time", label))
     sliced, slices = in_slices(spans, ["subject_id"], width)
     start, end, slice_end = F.unix_micros("start_time"), F.unix_micros("end_time"), F.col("_slice_end")
     owner = F.struct(start.alias("started"), label)
     heads = sliced.select("subject_id", "_slice", start, F.least(end, slice_end), owner)
-    tails = sliced.where(end > slice_end).select("subject_id", F.lit(0).cast("long"), slice_end, end, owner)
+    later = Window.partitionBy("subject_id", "_slice").orderBy(start.desc()).rowsBetween(Window.unboundedPreceding, -1)
+    tails = (
+        sliced.where(end > slice_end)
+        .withColumn("_is_hidden", (end <= F.max(end).over(later)).eqNullSafe(True))
+        .where(~F.col("_is_hidden"))
+        .select("subject_id", F.lit(0).cast("long"), slice_end, end, owner)
+    )
     pieces = _on_top(heads.union(_cut_at(slices, _on_top(tails))))
     return materialize(
         pieces.select(
