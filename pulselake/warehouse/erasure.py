@@ -55,9 +55,9 @@ def _daily_counts(table: Table) -> DataFrame:
 
 
 def _erase_from(table: Table, closed: DataFrame, by_day: DataFrame) -> None:
-    """Only all time reaches the rows without a day."""
     affected = by_day.where(F.col("erased") & (F.col("table_name") == table.spec.name))
-    period = days_of(affected, F.col("day")) if affected.where(F.col("day").isNull()).isEmpty() else ALL_TIME
+    undated = not affected.where(F.col("day").isNull()).isEmpty()
+    period = ALL_TIME if undated else days_of(affected, F.col("day"))
     if period:
         marked = attach(table.read_for_update(period), closed, "subject_id")
-        table.rewrite_days(period, marked.where(F.col("erased").isNull()))
+        table.rewrite_days(period, marked.where(F.col("erased").isNull()), undated=undated)

@@ -149,14 +149,14 @@ class Table:
         is_short = self.spec.key and days.day_count() <= _FEW_DAYS
         self.rewrite_days(days, rows.where(in_scope) if is_short else self.spread(rows.where(in_scope)), *kept)
 
-    def rewrite_days(self, days: Period, *parts: DataFrame) -> None:
+    def rewrite_days(self, days: Period, *parts: DataFrame, undated: bool = False) -> None:
         """Make ``parts`` the whole content of ``days``. They must lie in those days and be :meth:`spread`.
 
-        Stored rows that go into ``parts`` must come from :meth:`read_for_update`. As there, all time
-        includes the rows without a day.
+        Stored rows that go into ``parts`` must come from :meth:`read_for_update`. With ``undated``, the
+        rows without a day are rewritten too.
         """
         self._recover()
-        stored = self._partitions() if days == ALL_TIME else self.days(days)
+        stored = self.days(days) + ([_NO_DAY] if undated and _NO_DAY in self._partitions() else [])
         old_files = {day: self._folder.any_file_in(self._partition(day)) for day in stored}
         self._writer(*parts).mode("overwrite" if old_files else "append").parquet(self.path)
         # A dynamic overwrite passes over the days that receive no rows, so their old files are still there.
