@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 OPEN, BODY, CLOSE = "<turn>", "<text>", "</turn>"
 _END = f"{CLOSE}\n"
 
+# A task writes about so many characters of one conversation's examples, but no fewer examples than this.
+CHARS_PER_TASK = 64 * 2**20
 EXAMPLES_PER_TASK = 16
 
 
@@ -50,30 +52,32 @@ def expand_conversations(turns: DataFrame, target_role: str = "assistant", keep_
     Turns are ordered by ``turn`` with nulls last, then role and text, and a repeated row is a turn each
     time. A null role or text is empty, rows without ``conv_id`` form one conversation, other columns are
     ignored, and no rows give no rows. Nothing is cut short, so a conversation must fit in a row, as its
-    last example holds all of it. The examples of a long one, which grow with its square, are dealt out
-    ``EXAMPLES_PER_TASK`` at a time.
+    last example holds all of it.
     """
-    transcripts = _transcripts(turns, target_role, keep_unanswered).withColumn("n_examples", F.size("cuts"))
-    is_long = F.col("n_examples") > EXAMPLES_PER_TASK
-    firsts = F.sequence(F.lit(0), F.col("n_examples") - 1, F.lit(EXAMPLES_PER_TASK))
+    ordinary, long = expand_by_length(turns, target_role, keep_unanswered)
+    return ordinary.unionByName(long)
+
+
+def expand_by_length(
+    turns: DataFrame, target_role: str = "assistant", keep_unanswered: bool = False
+) -> tuple[DataFrame, DataFrame]:
+    """The examples of ``expand_conversations``, apart for ordinary conversations and for long ones.
+
+    The first part is still partitioned by ``conv_id``, so grouping it by conversation needs no shuffle. The
+    examples of a long one, which grow with its square, are dealt out about ``CHARS_PER_TASK`` at a time.
+    """
+    per_task = F.greatest((CHARS_PER_TASK / F.length("transcript")).cast("int"), F.lit(EXAMPLES_PER_TASK))
+    sizes = {"n_examples": F.size("cuts"), "per_task": per_task}
+    transcripts = _transcripts(turns, target_role, keep_unanswered).withColumns(sizes)
+    is_long = F.col("n_examples") > F.col("per_task")
     dealt = (
         transcripts.where(is_long)
-        .withColumn("first", F.explode(firsts))
-        .withColumn("cuts", F.slice("cuts", F.col("first") + 1, EXAMPLES_PER_TASK))
+        .withColumn("first", F.explode(F.sequence(F.lit(0), F.col("n_examples") - 1, "per_task")))
+        .withColumn("cuts", F.slice("cuts", F.col("first") + 1, "per_task"))
         .withColumn("transcript", F.left("transcript", F.element_at("cuts", -1)["end"]))
         .repartition("conv_id", "first")
     )
-    batches = transcripts.where(~is_long).withColumn("first", F.lit(0)).unionByName(dealt)
-    example = F.col("first") + F.col("index")
-    return batches.select("*", F.posexplode("cuts").alias("index", "cut")).select(
-        "conv_id",
-        example.alias("example"),
-        F.left("transcript", "cut.end").alias("text"),
-        "cut.loss_start",
-        "cut.loss_end",
-        "cut.is_trainable",
-        (example == F.col("n_examples") - 1).alias("is_last"),
-    )
+    return _examples(transcripts.where(~is_long).withColumn("first", F.lit(0))), _examples(dealt)
 
 
 def audit_examples(examples: DataFrame) -> DataFrame:
@@ -126,3 +130,17 @@ def _transcripts(turns: DataFrame, target_role: str, keep_unanswered: bool) -> D
         F.array_join(F.sort_array(F.collect_list(F.struct("end", "formatted")))["formatted"], "").alias("transcript"),
         F.sort_array(F.collect_list(F.when(ends_example, cut))).alias("cuts"),
     )
+
+
+def _examples(batches: DataFrame) -> DataFrame:
+    """One row for each of a transcript's ``cuts``, numbered from ``first``."""
+    example = F.col("first") + F.col("index")
+    return batches.select("*", F.posexplode("cuts").alias("index", "cut")).select(
+        "conv_id",
+        example.alias("example"),
+        F.left("transcript", "cut.end").alias("text"),
+        "cut.loss_start",
+        "cut.loss_end",
+        "cut.is_trainable",
+        (example == F.col("n_examples") - 1).alias("is_last"),
+    )

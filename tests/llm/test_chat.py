@@ -1,7 +1,9 @@
 """All conversations here are made up for the tests."""
 
+import pytest
 from pyspark.sql import functions as F
 
+from pulselake.llm import chat
 from pulselake.llm.chat import CLOSE, EXAMPLES_PER_TASK, OPEN, audit_examples, expand_conversations, parse_turns
 from pulselake.llm.corpus import SCHEMAS
 from tests.llm.brute_force import sha256
@@ -32,7 +34,9 @@ def test_no_text_or_role_can_forge_a_turn(spark):
         assert [tuple(turn) for turn in row.turns] == [(text, text), ("assistant", text)]
 
 
-def test_odd_and_long_conversations_are_read_back_whole(spark):
+@pytest.mark.parametrize("chars_per_task", [1, 150_000, chat.CHARS_PER_TASK])
+def test_odd_and_long_conversations_are_read_back_whole(spark, monkeypatch, chars_per_task):
+    monkeypatch.setattr(chat, "CHARS_PER_TASK", chars_per_task)
     long = [("user" if turn % 2 else "assistant", prose(turn, 8)) for turn in range(5 * EXAMPLES_PER_TASK)]
     expected = {
         1: [("user", ""), *(("assistant", text) for text in "aab"), ("", "no role"), ("user", "no turn")],
@@ -57,5 +61,14 @@ def test_odd_and_long_conversations_are_read_back_whole(spark):
         assert row.loss_sha256 == sha256("".join(replies))
 
 
+def test_only_long_conversations_are_shuffled_again(spark, monkeypatch, capsys):
+    monkeypatch.setattr(chat, "CHARS_PER_TASK", 100_000)
+    rows = [(conv, turn, "assistant", "a" * chars) for conv, chars in enumerate((1, 500)) for turn in range(40)]
+    ordinary, long = map(audit_examples, chat.expand_by_length(turns(spark, rows)))
+    assert [part.select("conv_id", "n_trainable").collect() for part in (ordinary, long)] == [[(0, 40)], [(1, 40)]]
+    ordinary.explain()
+    assert capsys.readouterr().out.count("Exchange") == 1
+
+
 def test_no_turns_give_no_examples(spark):
     assert audit_examples(expand_conversations(turns(spark, []), keep_unanswered=True)).collect() == []
