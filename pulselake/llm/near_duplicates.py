@@ -43,12 +43,13 @@ def group_near_duplicates(documents: DataFrame, similarity: Similarity = Similar
     linked through any of their texts. A row without an id joins only its exact copies; if none of them has an
     id, its component is null and it is kept. Every input row gives one row.
     """
-    name = unused_name(documents, "group")
+    name, key = unused_name(documents, "group"), unused_name(documents, "key")
     group = F.col(name)
     groups = _groups_by_text(documents, similarity).select(F.struct("*").alias(name))
-    joined = documents.join(groups, _text_key() == group["text_key"], "left")
+    # With the key in a column of its own, the texts are shuffled only for a caller who selects them.
+    joined = documents.withColumn(key, _text_key()).join(groups, F.col(key) == group["text_key"], "left")
     kept = F.col("doc_id").eqNullSafe(group["component_id"]).alias("kept")
-    return with_fields(joined, F.struct(f"{name}.n_shingles", f"{name}.component_id", kept)).drop(name)
+    return with_fields(joined, F.struct(f"{name}.n_shingles", f"{name}.component_id", kept)).drop(name, key)
 
 
 def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:

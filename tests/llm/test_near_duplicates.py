@@ -1,4 +1,5 @@
 import random
+import re
 
 import numpy as np
 import pyarrow as pa
@@ -6,6 +7,7 @@ import pyarrow as pa
 from pulselake.llm import near_duplicates, queries
 from pulselake.llm.minhash import Similarity
 from pulselake.llm.near_duplicates import drop_near_duplicates, group_near_duplicates
+from pulselake.session import setting
 from tests.llm.brute_force import near_duplicate_components, shingles
 from tests.llm.corpora import collected, documents, odd_rows, prose, read_rows
 
@@ -80,6 +82,14 @@ def test_one_row_of_each_group_stays(spark):
     assert {row["kept"] for row in kept} == {"mine"}
 
 
+def test_groups_are_joined_back_without_moving_unwanted_texts(spark, capsys):
+    grouped = group_near_duplicates(documents(spark, [(1, "one"), (2, "two")]))
+    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", -1):
+        grouped.select("doc_id", "component_id").explain("formatted")
+    shuffled = re.findall(r"\) Exchange\nInput .*", capsys.readouterr().out)
+    assert shuffled and not any("text#" in columns for columns in shuffled)
+
+
 def test_the_query_equals_brute_force(spark, small_data):
     expected = near_duplicate_components(read_rows(small_data, "documents", "doc_id", "text"), 85)
     assert {
