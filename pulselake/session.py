@@ -27,6 +27,8 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Split a hot join key even where the next step then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A job of many stages generates more than the default 100 classes, and would compile them again on every run.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording the call site of every column expression costs more than planning does.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
