@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pulselake.functions.times import elapsed_micros, micros
-from pulselake.operators.running import running
 from pulselake.operators.slices import SLICE, in_slices
 from pulselake.operators.sweep import sweep_batches
 from pulselake.session import materialize
@@ -52,33 +51,36 @@ def owned_pieces(spans: DataFrame, label: str, width: timedelta = SLICE) -> Data
 
     Returns stored pieces that never overlap: ``subject_id, start_time, end_time`` and the owning span's
     ``span_start`` and ``label``. A subject's spans must start at different times.
+    """
+    spans = materialize(spans.select("subject_id", "start_time", "end_time", F.col(label).alias("_label")))
+    return materialize(
+        _pieces_by_slice(*in_slices(spans, ["subject_id"], width)).select(
+            "subject_id",
+            F.timestamp_micros("begins").alias("start_time"),
+            F.timestamp_micros("ends").alias("end_time"),
+            F.timestamp_micros("owner.started").alias("span_start"),
+            F.col("owner._label").alias(label),
+        )
+    )
+
+
+def _pieces_by_slice(spans: DataFrame, slices: DataFrame) -> DataFrame:
+    """What each of the sliced ``spans`` owns. A piece that lies in one of ``slices`` has that as its ``group``.
 
     What sticks out of its slice, further than any later span of that slice, is settled first, per subject.
-    It is then cut only at the slices in which other spans start, so the rows grow with the number of spans
-    and not with their length.
+    It is then cut only at ``slices``, so the rows grow with their number and not with the length of a span.
     """
-    spans = materialize(spans.select("subject_id", "start_time", "end_time", label))
-    sliced, slices = in_slices(spans, ["subject_id"], width)
     start, end, slice_end = F.unix_micros("start_time"), F.unix_micros("end_time"), F.col("_slice_end")
-    owner = F.struct(start.alias("started"), label)
-    heads = sliced.select("subject_id", "_slice", start, F.least(end, slice_end), owner)
+    owner = F.struct(start.alias("started"), "_label")
+    heads = spans.select("subject_id", "_slice", start, F.least(end, slice_end), owner)
     later = Window.partitionBy("subject_id", "_slice").orderBy(start.desc()).rowsBetween(Window.unboundedPreceding, -1)
     tails = (
-        sliced.where(end > slice_end)
+        spans.where(end > slice_end)
         .withColumn("_is_hidden", (end <= F.max(end).over(later)).eqNullSafe(True))
         .where(~F.col("_is_hidden"))
         .select("subject_id", F.lit(0).cast("long"), slice_end, end, owner)
     )
-    pieces = _on_top(heads.union(_cut_at(slices, _on_top(tails))))
-    return materialize(
-        pieces.select(
-            "subject_id",
-            F.timestamp_micros("begins").alias("start_time"),
-            F.timestamp_micros("ends").alias("end_time"),
-            F.timestamp_micros("owner.started").alias("span_start"),
-            F.col("owner")[label].alias(label),
-        )
-    )
+    return _on_top(heads.union(_cut_at(slices, _on_top(tails))))
 
 
 def _on_top(parts: DataFrame) -> DataFrame:
@@ -135,16 +137,28 @@ def match_covering_span(
 ) -> DataFrame:
     """The samples whose ``start_time`` some span covers, with its ``span_start`` and ``label``.
 
-    Where spans overlap, the one that started last wins, so a sample appears at most once. Samples
-    are sorted in among the :func:`owned_pieces` and each looks at the last piece that began.
+    Where spans overlap, the one that started last wins, so a sample appears at most once. Samples and
+    spans are read once and sliced together, so every piece that a span owns lies in the slice of the
+    samples that it covers. There each sample looks at the last piece that began.
     """
-    pieces = owned_pieces(spans, label, width).select(
-        "subject_id", "start_time", F.struct("end_time", "span_start", label).alias("_piece")
-    )
-    events = samples.withColumn("_is_sample", F.lit(True)).unionByName(pieces, allowMissingColumns=True)
-    ties = [F.asc_nulls_first("_is_sample")]
+    spans = spans.select("subject_id", "start_time", F.struct("end_time", F.col(label).alias("_label")).alias("_span"))
+    events = materialize(samples.unionByName(spans, allowMissingColumns=True))
+    sliced, slices = in_slices(events, ["subject_id"], width)
+    is_sample = F.col("_span").isNull()
+    sliced_spans = sliced.where(~is_sample).select("subject_id", "start_time", "_span.*", "_slice", "_slice_end")
+    pieces = _pieces_by_slice(sliced_spans, slices).select("subject_id", "group", "begins", F.struct("ends", "owner"))
+
+    in_order = Window.partitionBy("subject_id", "_slice").orderBy("_at", F.col("_piece").isNull())
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
     return (
-        running(events, ["subject_id"], F.max, {"_piece": F.col("_piece")}, ties=ties, width=width)
-        .where(F.col("_is_sample") & (F.col("start_time") < F.col("_piece.end_time")))
-        .select(*samples.columns, "_piece.span_start", f"_piece.{label}")
+        sliced.where(is_sample)
+        .select(*samples.columns, "_slice", F.unix_micros("start_time").alias("_at"))
+        .unionByName(pieces.toDF("subject_id", "_slice", "_at", "_piece"), allowMissingColumns=True)
+        .withColumn("_last", F.last("_piece", ignorenulls=True).over(so_far))
+        .where(F.col("_piece").isNull() & (F.col("_at") < F.col("_last.ends")))
+        .select(
+            *samples.columns,
+            F.timestamp_micros("_last.owner.started").alias("span_start"),
+            F.col("_last.owner._label").alias(label),
+        )
     )

@@ -1,9 +1,6 @@
 """No task may receive an outsized share of the log when a third of it is one account's, or copies of one row."""
 
-import json
 import shutil
-from collections import defaultdict
-from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -19,6 +16,7 @@ from pulselake.quality import queries as quality
 from pulselake.sources.dataset import Dataset
 from pulselake.streaming import queries as streaming
 from tests.odd_tables import SCHEMAS
+from tests.task_metrics import rows_per_task
 
 # A cluster in miniature: nothing is broadcast or merged, and what counts as a large partition is scaled down.
 MINIATURE = {
@@ -88,26 +86,6 @@ def miniature(spark, monkeypatch):
     return session
 
 
-def rows_per_task(spark, action, metrics="Shuffle Read Metrics", count="Total Records Read"):
-    """Per stage of ``action``, the rows that each task read, by default from a shuffle, according to the event log."""
-    (log,) = Path(spark.conf.get("spark.eventLog.dir")).glob("local-*")
-
-    def settled_size():
-        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
-        return log.stat().st_size
-
-    start = settled_size()
-    action()
-    stages = defaultdict(list)
-    with log.open("rb") as events:
-        events.seek(start)
-        for line in events.read(settled_size() - start).splitlines():
-            if line.startswith(b'{"Event":"SparkListenerTaskEnd"'):
-                event = json.loads(line)
-                stages[event["Stage ID"]].append(event["Task Metrics"][metrics][count])
-    return stages.values()
-
-
 def largest_share(spark, folder, query):
     stages = rows_per_task(spark, lambda: query(spark, folder).write.format("noop").mode("overwrite").save())
     return max(map(max, stages)) / Dataset(spark, folder).raw_points().count()
@@ -154,3 +132,8 @@ def test_staging_reads_no_shuffle_twice(spark, small_data):
 def test_checks_of_all_layers_stage_the_log_only_once(spark, small_data, capsys, query):
     query(spark, small_data).explain()
     assert capsys.readouterr().out.count("FileScan") == 1
+
+
+def test_matching_pulses_to_sleep_stages_the_log_only_once(spark, small_data, capsys):
+    insights.heart_rate_by_sleep_stage(spark, small_data).explain()
+    assert "FileScan" not in capsys.readouterr().out
