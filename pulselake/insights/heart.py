@@ -22,7 +22,7 @@ from pulselake.functions.times import (
     utc_date,
 )
 from pulselake.metrics import HEART_RATE, STEPS
-from pulselake.operators.ranking import holds_rank, percentile, rank_in_bands
+from pulselake.operators.ranking import holds_percentile, holds_rank, percentile, rank_in_bands
 from pulselake.operators.running import running, with_previous
 from pulselake.operators.slices import SLICE
 from pulselake.operators.spans import match_covering_span
@@ -144,9 +144,14 @@ def _daily_ranking(points: DataFrame) -> DataFrame:
 
 
 def resting_trend(points: DataFrame) -> DataFrame:
-    """Resting heart rate as each day's interpolated 10th percentile, with its mean over seven days."""
+    """Resting heart rate as each day's interpolated 10th percentile, with its mean over seven days.
+
+    A day's percentile needs two rows at most, so one shuffle by person serves both it and the trend.
+    """
     return (
         _daily_ranking(points)
+        .where(holds_percentile(0.1))
+        .repartition("subject_id")
         .groupBy("subject_id", "date")
         .agg(percentile("value", 0.1).alias("resting_bpm"))
         .withColumn("trend_7d", F.avg("resting_bpm").over(days_ending(["subject_id"], 7)))
