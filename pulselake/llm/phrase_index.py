@@ -6,6 +6,7 @@ term. Building it needs no shuffle, and the list of a frequent word is never in
 A search reads only the lists of each phrase's rarest terms. Moved back by the term's offset in the
 phrase, each posting names a place where the phrase could start, and the places that all those lists
 name are checked word by word. Terms and documents are stored as hashes, which that check makes harmless.
+Only the texts that have such a place are shuffled for it, as long as their keys fit a broadcast.
 """
 
 from __future__ import annotations
@@ -64,17 +65,17 @@ class PhraseIndex:
         if slop < 0:
             raise ValueError("slop must not be negative")
         phrases = materialize(phrases.select(F.xxhash64("words").alias("phrase"), "words", "label"))
-        places = self._intersect(self._rarest_terms(phrases), slop).join(broadcast_if_small(phrases), "phrase")
-        candidates = places.groupBy("document").agg(F.collect_list(F.struct("start", "words", "label")).alias("places"))
-        lengths = self.postings.groupBy("document").agg((F.max("position") + 1).cast("long").alias("n_words"))
-
-        name = unused_name(documents, "indexed")
-        entry = F.col(name)
-        entries = lengths.join(candidates, "document", "left").select(F.struct("*").alias(name))
-        joined = documents.join(entries, _document_key() == entry["document"], "left")
-        matches = F.when(entry["places"].isNotNull(), _confirmed(F.col("text"), entry["places"], slop))
-        found = F.coalesce(entry["n_words"], F.lit(0)).alias("n_words"), F.coalesce(matches, F.array()).alias("matches")
-        return with_fields(joined, F.struct(*found)).drop(name)
+        key, name = unused_name(documents, "document"), unused_name(documents, "places")
+        places = materialize(self._intersect(self._rarest_terms(phrases), slop).withColumnRenamed("document", key))
+        named = broadcast_if_small(materialize(places.select(key).distinct()))
+        spelled = places.join(broadcast_if_small(phrases), "phrase")
+        candidates = spelled.groupBy(key).agg(F.collect_list(F.struct("start", "words", "label")).alias(name))
+
+        keyed, text = documents.withColumn(key, _document_key()), F.col("text")
+        suspects = keyed.join(named, key, "left_semi").join(splittable(candidates), key)
+        checked = with_fields(suspects, F.struct(_confirmed(text, F.col(name), slop).alias("matches"))).drop(name)
+        others = keyed.join(named, key, "left_anti").withColumn("matches", F.array())
+        return checked.unionByName(others).drop(key).withColumn("n_words", F.size(_words_as_written(text)).cast("long"))
 
     def _rarest_terms(self, phrases: DataFrame) -> DataFrame:
         """Each term that is among a phrase's rarest in the corpus, with the length of its list and its uses.

@@ -6,6 +6,7 @@ from pulselake.llm.phrase_index import PhraseIndex
 from pulselake.operators import skew
 from tests.llm.brute_force import benchmark_hits, sha256
 from tests.llm.corpora import collected, documents, frame, odd_rows, prose, read_rows
+from tests.task_metrics import rows_per_task
 
 ITEMS = "item_id bigint, text string"
 
@@ -42,6 +43,16 @@ def test_a_stored_index_answers_proximity_searches(spark, tmp_path):
     assert spans == {(0, 1, 4, 0), (1, 0, 5, 2)}
 
 
+def test_documents_that_the_index_rules_out_are_not_shuffled(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    question = prose(1000, 13)
+    corpus = documents(session, [*((doc_id, prose(doc_id, 50)) for doc_id in range(500)), (500, question)])
+    marked, found = mark_contamination(corpus, frame(session, [(1, question)], ITEMS)), []
+    assert 0 < sum(map(sum, rows_per_task(session, lambda: found.extend(collected(marked))))) < 10
+    assert len(found) == 501 and [row["doc_id"] for row in found if row["contaminated"]] == [500]
+
+
 def test_the_query_equals_brute_force_without_python_in_its_plan(spark, small_data, capsys):
     result = queries.benchmark_overlap(spark, small_data)
     result.explain()
