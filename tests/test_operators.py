@@ -105,6 +105,15 @@ def test_heavy_slices_are_cut_finer_without_changing_the_result(spark, spans, mo
     assert results() == expected
 
 
+def test_samples_find_their_span_across_slices_of_mixed_widths(spark, spans, monkeypatch):
+    monkeypatch.setattr(slices, "_LIGHT_ROWS", 1)
+    minutes = [(subject, minute) for subject in range(3) for minute in range(-210, 330, 1 if subject == 2 else 40)]
+    owned = [(*place, owner(spans, *place)) for place in minutes if owner(spans, *place) is not None]
+    samples = frame_of(spark, [(*place, place[1]) for place in minutes]).select("subject_id", "start_time", "end")
+    matched = match_covering_span(samples, frame_of(spark, spans), "start", 100 * MINUTE)
+    assert rows_in(matched, "subject_id", "end", "start") == owned
+
+
 def test_a_slice_of_deeply_nested_spans_may_fill_many_batches(spark):
     depth = 25_000
     nested = spark.range(depth).select(
