@@ -43,15 +43,17 @@ def assign_shards(documents: DataFrame, shards: int, overhead: int = RECORD_OVER
     A document goes to the shard whose equal share of all bytes holds its middle byte, so no shard is
     further from that share than the largest document; one that outweighs a share can leave a shard empty.
     Null ids come first. Equal ids are ordered by a hash of the text, and a repeated row gets a slot each
-    time. No rows give no rows.
+    time; if it has more copies than a task should take, they are spread over several. No rows give no rows.
     """
     if shards < 1 or overhead < 1:
         raise ValueError("shards and overhead must be at least 1")
     key, rank = unused_name(documents, "key"), unused_name(documents, "rank")
-    keyed = documents.withColumn(key, F.struct("doc_id", F.xxhash64("text").alias("content")))
+    ties = F.xxhash64("text").alias("content"), F.lit(0).cast("long").alias("copy")
+    keyed = documents.withColumn(key, F.struct("doc_id", *ties))
     keyed = keyed.withColumn("size", F.octet_length(utf8("text")).cast("long") + overhead)
-    sizes = materialize(keyed.select(key, "size"))
-    ranges = _measure_ranges(sizes, key)
+    partitions = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    keyed, sizes = _copies_numbered(keyed, key, partitions)
+    ranges = _measure_ranges(sizes, key, partitions)
 
     first_ranks = dict(_placed(sizes, key, rank, ranges, shards).groupBy("shard").agg(F.min(rank)).collect())
     first_rank = F.get(F.lit([first_ranks.get(shard, 0) for shard in range(shards)]), F.col("shard"))
@@ -63,10 +65,27 @@ def write_shards(assigned: DataFrame, path: str) -> None:
     assigned.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)
 
 
-def _measure_ranges(sizes: DataFrame, key: str) -> _Ranges:
-    """One entry per shuffle partition. Being constants, the bounds are the same for a task that is retried."""
+def _copies_numbered(keyed: DataFrame, key: str, partitions: int) -> tuple[DataFrame, DataFrame]:
+    """``keyed`` with a ``copy`` number in every key that would fill a partition alone, and its stored keys and sizes.
+
+    There are fewer such keys than ``partitions``, which bounds the broadcast. Their rows are stored, as they
+    must have the same numbers whenever they are read.
+    """
+    sizes = materialize(keyed.select(key, "size"))
+    is_crowded = F.col("count") > max(1, sizes.count() / partitions)
+    crowded = materialize(sizes.groupBy(key).count().where(is_crowded).select(key))
+    if crowded.isEmpty():
+        return keyed, sizes
+    numbered = F.col(key).withField("copy", F.monotonically_increasing_id())
+    copies = materialize(keyed.join(F.broadcast(crowded), key, "left_semi").withColumn(key, numbered))
+    others, other_sizes = (rows.join(F.broadcast(crowded), key, "left_anti") for rows in (keyed, sizes))
+    return others.unionByName(copies), other_sizes.unionByName(copies.select(key, "size"))
+
+
+def _measure_ranges(sizes: DataFrame, key: str, partitions: int) -> _Ranges:
+    """One entry per partition. Being constants, the bounds are the same for a task that is retried."""
     totals = (
-        sizes.repartitionByRange(int(sizes.sparkSession.conf.get("spark.sql.shuffle.partitions")), key)
+        sizes.repartitionByRange(partitions, key)
         .groupBy(F.spark_partition_id())
         .agg(F.min(key).alias("first"), F.sum("size").alias("own_bytes"), F.count("*").alias("own_rows"))
     )
@@ -86,4 +105,6 @@ def _placed(rows: DataFrame, key: str, rank: str, ranges: _Ranges, shards: int)
     middle = before["bytes"] + F.sum("size").over(so_far) - F.shiftright(F.col("size") + 1, 1)
     shard = F.call_function("div", middle.cast("decimal(20, 0)") * shards, F.lit(ranges.total_bytes))
     placed = {"shard": shard.cast("int"), rank: before["rows"] + F.count("*").over(so_far) - 1}
-    return rows.withColumn(index, ranges.index_of(F.col(key))).withColumns(placed).drop(index)
+    # Hashing the index would give some tasks several ranges and others none.
+    by_range = rows.withColumn(index, ranges.index_of(F.col(key))).repartitionById(max(ranges.count, 1), index)
+    return by_range.withColumns(placed).drop(index)

@@ -5,6 +5,7 @@ from itertools import accumulate
 from pulselake.llm import queries
 from pulselake.llm.sharding import assign_shards, write_shards
 from tests.llm.corpora import collected, documents, odd_rows, prose, read_rows
+from tests.task_metrics import rows_per_task
 
 
 def places(sizes: list[int], shards: int) -> list[tuple[int, int]]:
@@ -27,6 +28,20 @@ def test_odd_rows_are_placed_as_by_one_sequential_pass(spark):
     )
 
 
+def test_a_row_that_makes_up_a_third_of_the_corpus_is_spread_over_tasks(spark):
+    session, found = spark.newSession(), []
+    session.conf.set("spark.sql.shuffle.partitions", "24")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    rows = [(doc_id, "x" * (doc_id % 50)) for doc_id in range(1000)] + [(None, None), (500, "again")] * 1000
+    corpus = documents(session, rows, "copy", "count")
+    stages = rows_per_task(session, lambda: found.extend(collected(assign_shards(corpus, 7))))
+    assert max(map(max, stages)) < len(rows) / 10
+
+    found.sort(key=lambda row: (row["shard"], row["slot"]))
+    assert [row["doc_id"] for row in found] == [None] * 1000 + sorted([*range(1000), *[500] * 1000])
+    assert [(row["shard"], row["slot"]) for row in found] == places([len(row["text"] or "") + 8 for row in found], 7)
+
+
 def test_written_shards_hold_their_rows(spark, tmp_path):
     write_shards(assign_shards(documents(spark, [(doc_id, "é") for doc_id in range(9)]), 3), f"{tmp_path}/shards")
     assert sorted(
