@@ -14,7 +14,7 @@ from pulselake.operators.skew import attach
 from pulselake.operators.staging import staged_points
 from pulselake.periods import DaySet
 from pulselake.plans.refresh import CHECKED_TABLES, record_checks
-from pulselake.session import materialize, run_together
+from pulselake.session import bounded_tasks, materialize, run_together
 from pulselake.warehouse.layout import RAW, REPORTS, STAGING, WEEKLY, Warehouse, widened
 from pulselake.warehouse.table import Table
 
@@ -30,9 +30,10 @@ def refresh_changed(warehouse: Warehouse) -> DataFrame:
         days = days_of(changes, F.col(RAW.day))
         if days:
             recompute, staging = partial(_recompute, changes, days), warehouse[STAGING]
-            recompute(warehouse[RAW], staging, staged_points)
             reports = (partial(recompute, staging, warehouse[spec], derive) for spec, derive in REPORTS.items())
-            run_together(warehouse.spark, *reports)
+            with bounded_tasks(warehouse[RAW].read(days)):
+                recompute(warehouse[RAW], staging, staged_points)
+                run_together(warehouse.spark, *reports)
         return record_checks(warehouse, CHECKED_TABLES, days)
 
 

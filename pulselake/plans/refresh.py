@@ -23,7 +23,7 @@ from pulselake.plans.ingest import ingest
 from pulselake.plans.runs import Run, do_step
 from pulselake.quality.audits import SqlCheck, run_sql_checks
 from pulselake.quality.rules import check_table, require_passed
-from pulselake.session import run_together
+from pulselake.session import bounded_tasks, run_together
 from pulselake.sources.feeds import Feed, feeds_of
 from pulselake.warehouse.layout import (
     CHECK_RESULTS,
@@ -104,7 +104,8 @@ def bootstrap(warehouse: Warehouse, raw: DataFrame) -> Warehouse:
         refresh_staging(warehouse, Run(), raw)
         refresh_reports(warehouse, Run())
 
-    run_together(warehouse.spark, derive_layers, lambda: warehouse[RAW].add_untracked(raw))
+    with bounded_tasks(raw):
+        run_together(warehouse.spark, derive_layers, lambda: warehouse[RAW].add_untracked(raw))
     return warehouse
 
 

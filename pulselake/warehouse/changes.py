@@ -8,6 +8,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 
+from pulselake.session import bounded_tasks
 from pulselake.sources.folders import Folder, read_folders
 from pulselake.warehouse.table import Table
 
@@ -18,8 +19,9 @@ class TrackedLog(Table):
     def append(self, rows: DataFrame) -> None:
         """Add ``rows``, which are evaluated twice. The note comes first, so a crash can only leave one too many."""
         touched = rows.select("subject_id", self.spec.row_day().alias(self.spec.day)).dropna().distinct()
-        touched.write.parquet(f"{self._notes.path}/load={uuid.uuid4()}")
-        self.add_untracked(rows)
+        with bounded_tasks(rows):
+            touched.write.parquet(f"{self._notes.path}/load={uuid.uuid4()}")
+            self.add_untracked(rows)
 
     def add_untracked(self, rows: DataFrame) -> None:
         """Add ``rows`` without a note, for a caller that derives everything from them itself."""
