@@ -29,6 +29,15 @@ def point_versions(raw: DataFrame) -> DataFrame:
     return keep_greatest(raw.where(F.col("start_time").isNotNull()), [*POINT_KEY, "extracted_at"], VERSION_ORDER[1:])
 
 
+def in_time_ranges(raw: DataFrame) -> DataFrame:
+    """``raw`` in even partitions, each a stretch of time of one metric, with all versions of a point in the same.
+
+    Finding the current points and writing them by day then take no further shuffle. Copies are not reduced
+    on the way, so this is only for rows without a hot key. They are read twice, first to sample the bounds.
+    """
+    return raw.repartitionByRange("data_type", "start_time", "subject_id")
+
+
 def current_points(raw: DataFrame, period: Period = ALL_TIME) -> DataFrame:
     """The newest version of every point that starts in ``period``."""
     versions = raw.where(period.holds(F.col("start_time")))

@@ -15,9 +15,10 @@ from pyspark.sql import functions as F
 
 from pulselake.functions.points import is_any_metric
 from pulselake.functions.times import midnight
-from pulselake.metrics import SLEEP
+from pulselake.metrics import POINT_KEY, SLEEP
 from pulselake.operators.frames import stack
-from pulselake.operators.staging import staged_points
+from pulselake.operators.skew import has_hot_key
+from pulselake.operators.staging import in_time_ranges, staged_points
 from pulselake.periods import ALL_TIME, Period
 from pulselake.plans.ingest import ingest
 from pulselake.plans.runs import Run, do_step
@@ -110,9 +111,17 @@ def bootstrap(warehouse: Warehouse, raw: DataFrame) -> Warehouse:
 
 
 def refresh_staging(warehouse: Warehouse, run: Run, raw: DataFrame | None = None) -> None:
-    """Replace the run's part of staging with the current points of ``raw``, by default the stored log."""
+    """Replace the run's part of staging with the current points of ``raw``, by default the stored log.
+
+    That takes one shuffle, or two where the copies of a point would swamp a task and have to be reduced first.
+    """
     raw = warehouse[RAW].read(run.period) if raw is None else raw
-    _store(warehouse[STAGING], staged_points(raw, run.period), run)
+    versions = raw.where(run.period.holds(F.col("start_time")))
+    if run.metrics is not None:
+        versions = versions.where(is_any_metric(run.metrics))
+    is_even = not has_hot_key(versions, *POINT_KEY)
+    points = staged_points(in_time_ranges(versions) if is_even else versions, run.period)
+    _store(warehouse[STAGING], points, run, is_spread=is_even)
 
 
 def refresh_report(warehouse: Warehouse, report: TableSpec, run: Run, points: DataFrame) -> None:
@@ -168,10 +177,10 @@ def record_checks(
     return results
 
 
-def _store(table: Table, rows: DataFrame, run: Run) -> None:
+def _store(table: Table, rows: DataFrame, run: Run, is_spread: bool = False) -> None:
     by_metric = run.metrics is not None and "data_type" in table.schema.names
     if run.full_refresh and not by_metric:
-        table.rebuild(rows)
+        table.rebuild(rows, is_spread=is_spread)
     else:
         period = ALL_TIME if run.full_refresh else widened(run.period, table.spec)
-        table.replace(rows, period, is_any_metric(run.metrics) if by_metric else None)
+        table.replace(rows, period, is_any_metric(run.metrics) if by_metric else None, is_spread=is_spread)

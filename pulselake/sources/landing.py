@@ -13,6 +13,9 @@ from pulselake.sources.folders import Folder, own_attempt
 # Spark writes milliseconds by default, which would let two extractions tie.
 _WRITE_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
 
+# Bodies repeat the same keys for every point. A compressed file is read by one task, so each holds few answers.
+_FILE_OPTIONS = {"compression": "gzip", "maxRecordsPerFile": "5000"}
+
 # A bad body is data and goes to the reject table. A bad line is a damaged file and stops the job.
 _READ_OPTIONS = {"mode": "FAILFAST", "timeZone": "UTC", "maxStringLen": str(2**31 - 1)}
 
@@ -38,8 +41,8 @@ class Landing:
         return replace(self, path=f"{self.path}/{name}")
 
     def land(self, answers: DataFrame) -> Landing:
-        """Add ``answers`` as new files."""
-        answers.write.mode("append").options(**_WRITE_OPTIONS, **own_attempt()).json(self.path)
+        """Add ``answers`` as new, compressed files. Plain ones may lie beside them."""
+        answers.write.mode("append").options(**_WRITE_OPTIONS, **_FILE_OPTIONS, **own_attempt()).json(self.path)
         return self
 
     def read(self) -> DataFrame:

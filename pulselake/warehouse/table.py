@@ -128,18 +128,20 @@ class Table:
         if not self._partitions():
             self._write_no_rows(_NO_DAY, "append")
 
-    def rebuild(self, rows: DataFrame) -> None:
-        """Make ``rows``, which must not be read from this table, its whole content."""
+    def rebuild(self, rows: DataFrame, *, is_spread: bool = False) -> None:
+        """Make ``rows``, which must not be read from this table, its whole content. See :meth:`replace`."""
         self._recover()
         mode = "overwrite" if self._partitions() else "append"
-        self._writer(self.spread(rows)).mode(mode).option("partitionOverwriteMode", "static").parquet(self.path)
+        writer = self._writer(rows if is_spread else self.spread(rows))
+        writer.mode(mode).option("partitionOverwriteMode", "static").parquet(self.path)
 
-    def replace(self, rows: DataFrame, period: Period, only: Column | None = None) -> None:
+    def replace(self, rows: DataFrame, period: Period, only: Column | None = None, *, is_spread: bool = False) -> None:
         """Swap the stored rows that lie in ``period`` and meet ``only`` for such rows among ``rows``.
 
         The period may begin or end within a day, and ``rows`` may be empty. All other rows stay;
         those that share a day with the period are copied over without a shuffle. Rows with a key come
         evenly partitioned from the step that made them unique, so a few days of them are written as they are.
+        So are any rows with ``is_spread``, which says that each of their partitions holds few days already.
         """
         in_scope = period.holds(self.spec.row_instant())
         if only is not None:
@@ -147,7 +149,8 @@ class Table:
         days = period.whole_days()
         kept = [] if only is None and period == days else [self.read_for_update(days).where(~in_scope)]
         is_short = self.spec.key and days.day_count() <= _FEW_DAYS
-        self.rewrite_days(days, rows.where(in_scope) if is_short else self.spread(rows.where(in_scope)), *kept)
+        fresh = rows.where(in_scope)
+        self.rewrite_days(days, fresh if is_spread or is_short else self.spread(fresh), *kept)
 
     def rewrite_days(self, days: Period, *parts: DataFrame, undated: bool = False) -> None:
         """Make ``parts`` the whole content of ``days``. They must lie in those days and be :meth:`spread`.

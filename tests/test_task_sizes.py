@@ -5,7 +5,11 @@ from pyspark.sql import functions as F
 
 from pulselake import session
 from pulselake.plans import queries as plans
+from pulselake.plans.refresh import refresh_staging
+from pulselake.plans.runs import Run
 from pulselake.session import bounded_tasks
+from pulselake.sources.dataset import Dataset
+from pulselake.warehouse.layout import STAGING, Warehouse
 from tests.task_metrics import rows_per_task
 
 POINTS = 24_000
@@ -66,3 +70,10 @@ def test_finer_settings_are_kept_and_the_others_come_back_after_an_error(coarse)
 
 def test_changed_days_are_refreshed_in_small_tasks(coarse, made_up_log):
     assert largest_task(coarse, lambda: plans.refresh_changed_days(coarse, made_up_log)) < 0.4
+
+
+def test_staging_shuffles_each_point_once(spark, made_up_log):
+    warehouse, raw = Warehouse.scratch(spark), Dataset(spark, made_up_log).raw_points().coalesce(2)
+    stages = rows_per_task(spark, lambda: refresh_staging(warehouse, Run(), raw))
+    assert sum(map(sum, stages)) < 1.5 * POINTS
+    assert warehouse[STAGING].read().count() == POINTS
