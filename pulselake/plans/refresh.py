@@ -119,9 +119,10 @@ def refresh_staging(warehouse: Warehouse, run: Run, raw: DataFrame | None = None
     versions = raw.where(run.period.holds(F.col("start_time")))
     if run.metrics is not None:
         versions = versions.where(is_any_metric(run.metrics))
-    is_even = not has_hot_key(versions, *POINT_KEY)
-    points = staged_points(in_time_ranges(versions) if is_even else versions, run.period)
-    _store(warehouse[STAGING], points, run, is_spread=is_even)
+    with bounded_tasks(raw):
+        is_even = not has_hot_key(versions, *POINT_KEY)
+        points = staged_points(in_time_ranges(versions) if is_even else versions, run.period)
+        _store(warehouse[STAGING], points, run, is_spread=is_even)
 
 
 def refresh_report(warehouse: Warehouse, report: TableSpec, run: Run, points: DataFrame) -> None:
@@ -171,7 +172,8 @@ def record_checks(
         custom = run_sql_checks(warehouse.spark, warehouse.layers_by_name(), own).withColumns(recorded)
         outcomes = outcomes.unionByName(custom, allowMissingColumns=True)
     # One row per check. Held as values, they stay readable after a later run has replaced the files.
-    results = warehouse.spark.createDataFrame(outcomes.toArrow())
+    with bounded_tasks(warehouse[STAGING].read(period)):
+        results = warehouse.spark.createDataFrame(outcomes.toArrow())
     stamp = {"checked_at": F.lit(datetime.now(UTC)), "period": F.lit(str(period))}
     warehouse[CHECK_RESULTS].append(results.withColumns(stamp))
     return results

@@ -77,3 +77,7 @@ def test_staging_shuffles_each_point_once(spark, made_up_log):
     stages = rows_per_task(spark, lambda: refresh_staging(warehouse, Run(), raw))
     assert sum(map(sum, stages)) < 1.5 * POINTS
     assert warehouse[STAGING].read().count() == POINTS
+
+
+def test_points_are_staged_and_checked_in_small_tasks(coarse, made_up_log):
+    assert largest_task(coarse, lambda: plans.stage_points(coarse, made_up_log)) < 0.4
