@@ -141,7 +141,8 @@ def refresh_reports(warehouse: Warehouse, run: Run, reports: Collection[TableSpe
         its_days = widened(run.period, report).holds(midnight(STAGING.day))
         refresh_report(warehouse, report, run, weeks.where(its_days))
 
-    run_together(warehouse.spark, *(partial(refresh_one, report) for report in reports))
+    with bounded_tasks(weeks):
+        run_together(warehouse.spark, *(partial(refresh_one, report) for report in reports))
 
 
 def check_warehouse(

@@ -12,6 +12,7 @@ from pulselake.plans.refresh import CHECKED_REPORTS, check_warehouse, refresh_re
 from pulselake.plans.runs import Run
 from pulselake.quality.audits import SqlCheck, check_key, run_sql_checks, table_extent
 from pulselake.quality.rules import Rule, accepted_values, check_tables, not_null, positive, unique
+from pulselake.session import bounded_tasks, materialize
 from pulselake.sources.dataset import Dataset
 from pulselake.warehouse.layout import STAGING, Warehouse
 
@@ -66,7 +67,8 @@ def quality_check_suite(spark: SparkSession, data_dir: str) -> DataFrame:
         warehouse = Warehouse.scratch(spark)
         refresh_staging(warehouse, Run(), Dataset(spark, data_dir).raw_points())
         refresh_reports(warehouse, Run(), CHECKED_REPORTS)
-    return check_warehouse(warehouse)
+    with bounded_tasks(warehouse[STAGING].read()):
+        return materialize(check_warehouse(warehouse))
 
 
 def check_primary_keys(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ from pulselake import session
 from pulselake.plans import queries as plans
 from pulselake.plans.refresh import refresh_staging
 from pulselake.plans.runs import Run
+from pulselake.quality.queries import quality_check_suite
 from pulselake.session import bounded_tasks
 from pulselake.sources.dataset import Dataset
 from pulselake.warehouse.layout import STAGING, Warehouse
@@ -81,3 +82,7 @@ def test_staging_shuffles_each_point_once(spark, made_up_log):
 
 def test_points_are_staged_and_checked_in_small_tasks(coarse, made_up_log):
     assert largest_task(coarse, lambda: plans.stage_points(coarse, made_up_log)) < 0.4
+
+
+def test_the_declared_checks_run_in_small_tasks(coarse, made_up_log):
+    assert largest_task(coarse, lambda: quality_check_suite(coarse, made_up_log).collect()) < 0.4
