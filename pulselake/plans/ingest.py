@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from pulselake.operators.frames import days_of
 from pulselake.periods import DaySet
-from pulselake.session import cached, run_together
+from pulselake.session import bounded_tasks, cached, run_together
 from pulselake.sources.feeds import Feed
 from pulselake.sources.responses import accepted, decode_responses, rejected
 from pulselake.warehouse.layout import RAW, REJECTED_POINTS, Warehouse
@@ -21,7 +21,7 @@ def ingest(warehouse: Warehouse, responses: DataFrame, feeds: Sequence[Feed]) ->
     Each body is parsed once for both tables. Loading a response again repeats its raw rows, which
     staging absorbs, but not its rejects. Returns the days on which the appended points start.
     """
-    with cached(decode_responses(responses.drop("range_id"), feeds)) as decoded:
+    with bounded_tasks(responses), cached(decode_responses(responses.drop("range_id"), feeds)) as decoded:
         days = days_of(accepted(decoded), RAW.row_day())
         run_together(
             warehouse.spark,

@@ -1,5 +1,7 @@
 """Jobs cut their work into tasks of bounded size, also in a session that would give all of it to one task."""
 
+from functools import partial
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -10,7 +12,10 @@ from pulselake.plans.runs import Run
 from pulselake.quality.queries import quality_check_suite
 from pulselake.session import bounded_tasks
 from pulselake.sources.dataset import Dataset
-from pulselake.warehouse.layout import STAGING, Warehouse
+from pulselake.streaming.loads import maintain_warehouse
+from pulselake.streaming.replay import replay_responses
+from pulselake.warehouse.layout import RAW, STAGING, Warehouse
+from tests.rows import FEEDS, body_of, responses_of
 from tests.task_metrics import rows_per_task
 
 POINTS = 24_000
@@ -86,3 +91,11 @@ def test_points_are_staged_and_checked_in_small_tasks(coarse, made_up_log):
 
 def test_the_declared_checks_run_in_small_tasks(coarse, made_up_log):
     assert largest_task(coarse, lambda: quality_check_suite(coarse, made_up_log).collect()) < 0.4
+
+
+def test_a_batch_that_touches_every_day_is_refreshed_in_small_tasks(coarse, made_up_log):
+    warehouse, job = Warehouse.scratch(coarse), partial(maintain_warehouse, feeds=FEEDS)
+    warehouse[RAW].add_untracked(Dataset(coarse, made_up_log).raw_points())
+    batch = responses_of(coarse, [body_of(*((f"2026-03-0{day}", 100) for day in range(1, 9)))])
+    assert largest_task(coarse, lambda: replay_responses([batch], warehouse, job)) < 0.4
+    assert warehouse[STAGING].read().count() == POINTS + 8
