@@ -205,4 +205,4 @@ class Table:
         dated = (part if spec.day in part.columns else part.withColumn(spec.day, spec.row_day()) for part in parts)
         rows = stack(part.select(*stored.names) for part in dated).to(stored)
         writer = rows.sortWithinPartitions(*spec.order).write.partitionBy(spec.day)
-        return writer.options(partitionOverwriteMode="dynamic", **own_attempt())
+        return writer.options(partitionOverwriteMode="dynamic", compression="zstd", **own_attempt())

@@ -1,7 +1,10 @@
 """How much room the landed answers and the tables take. All readings here are made up for the tests."""
 
+import pyarrow.parquet as pq
+
 from pulselake.sources.landing import Landing
-from tests.rows import body_of, responses_of, rows_in
+from pulselake.warehouse.layout import RAW, Warehouse
+from tests.rows import FORTNIGHT, body_of, raw_of, responses_of, rows_in
 
 
 def test_landed_answers_are_compressed_and_read_back_beside_plain_ones(spark, tmp_path):
@@ -11,3 +14,11 @@ def test_landed_answers_are_compressed_and_read_back_beside_plain_ones(spark, tm
     assert sum(file.stat().st_size for file in tmp_path.glob("part-*")) < len(body) / 5
     answers.write.mode("append").json(landing.path, timestampFormat="yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
     assert rows_in(landing.read()) == rows_in(answers.union(answers))
+
+
+def test_tables_are_written_with_the_denser_codec(spark, tmp_path):
+    log, rows = Warehouse(spark, str(tmp_path))[RAW], raw_of(spark, FORTNIGHT)
+    log.append(rows)
+    files = tmp_path.glob("raw/*/*.parquet")
+    assert {pq.read_metadata(file).row_group(0).column(0).compression for file in files} == {"ZSTD"}
+    assert rows_in(log.read()) == rows_in(rows)
