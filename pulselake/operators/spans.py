@@ -142,7 +142,8 @@ def match_covering_span(
     samples that it covers. There each sample looks at the last piece that began.
     """
     spans = spans.select("subject_id", "start_time", F.struct("end_time", F.col(label).alias("_label")).alias("_span"))
-    events = materialize(samples.unionByName(spans, allowMissingColumns=True))
+    # Stored apart, the many samples are not read again by the steps that need only the spans.
+    events = materialize(samples).unionByName(materialize(spans), allowMissingColumns=True)
     sliced, slices = in_slices(events, ["subject_id"], width)
     is_sample = F.col("_span").isNull()
     sliced_spans = sliced.where(~is_sample).select("subject_id", "start_time", "_span.*", "_slice", "_slice_end")

@@ -15,8 +15,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from pulselake.functions.points import is_any_metric, is_segment, start_date
-from pulselake.functions.times import MICROSECOND, midnight, shifted, utc_date
+from pulselake.functions.points import is_any_metric, is_metric, is_segment, start_date
+from pulselake.functions.times import MICROSECOND, midnight, shifted, utc_date, utc_hour
 from pulselake.insights.activity import goal_reached
 from pulselake.insights.heart import by_sleep_stage
 from pulselake.insights.sleep import NIGHT_GAP, nights
@@ -120,11 +120,12 @@ def track_heart_rate_by_stage(raw: DataFrame, warehouse: Warehouse) -> DataStrea
     def update(arrived: DataFrame, log: Table) -> None:
         crossing = arrived.where(is_segment() & (utc_date("start_time") < utc_date("end_time")))
         overnight.append(crossing.withColumn("month", F.trunc(start_date(), "month")))
+        last_day = log.days()[-1]
         with (
             cached(_person_days(arrived)) as changed,
-            cached(_days_needed(changed, overnight.read(), log.days()[-1])) as needed,
+            cached(_days_needed(changed, overnight.read(), last_day)) as needed,
         ):
-            rows = by_sleep_stage(_points_on(log, needed, days_of(needed, F.col("date"))))
+            rows = _stage_rows_on(log, needed, last_day)
             reopened = needed.where("reopened").select(*_PERSON_DAY)
             days = days_of(reopened, F.col("date"))
             replace_keys(warehouse[STAGE_HEART_RATE], reopened, rows.join(reopened, _PERSON_DAY, "left_semi"), days)
@@ -132,6 +133,31 @@ def track_heart_rate_by_stage(raw: DataFrame, warehouse: Warehouse) -> DataStrea
     return _track(raw, warehouse, STAGE_HEART_RATE, [HEART_RATE, SLEEP], update)
 
 
+def _stage_rows_on(log: Table, person_days: DataFrame, last_day: date) -> DataFrame:
+    """:func:`by_sleep_stage` for the segments that start on ``person_days``.
+
+    Most heart rates are taken awake. All versions of one start at the same time, so those of an hour that no
+    segment reaches are left out together, before they are sorted.
+    """
+    versions = log.read(days_of(person_days, F.col("date"))).select("*", start_date())
+    sleep = versions.where(is_metric(SLEEP)).join(person_days, _PERSON_DAY, "left_semi")
+    with cached(_hours_reached(sleep.where(is_segment()), last_day)) as asleep:
+        # Filling the cache gives its true size, so that a small one is joined without shuffling the heart rates.
+        asleep.count()
+        pulses = versions.where(is_metric(HEART_RATE)).join(asleep, _PERSON_DAY)
+        pulses = pulses.where(F.getbit("hours", utc_hour("start_time")) == 1)
+        return by_sleep_stage(stack([current_points(sleep), current_points(pulses)]))
+
+
+def _hours_reached(segments: DataFrame, last_day: date) -> DataFrame:
+    """Per person and day, ``hours``: one bit for each UTC hour that one of ``segments`` touches."""
+    first = F.when(F.col("date") == utc_date("start_time"), utc_hour("start_time")).otherwise(0)
+    last = F.when(F.col("date") == utc_date("end_time"), utc_hour("end_time")).otherwise(23)
+    hours = F.call_function("shiftleft", F.lit(2), last) - F.call_function("shiftleft", F.lit(1), first)
+    dated = segments.select("subject_id", "start_time", "end_time", _each_date("start_time", "end_time", last_day))
+    return dated.groupBy(*_PERSON_DAY).agg(F.bit_or(hours).alias("hours"))
+
+
 def _days_needed(changed: DataFrame, overnight: DataFrame, last_day: date) -> DataFrame:
     """The people's days to read, and for each whether its own rows are ``reopened``.
 

@@ -18,6 +18,7 @@ from pulselake.warehouse.layout import CHECK_RESULTS, RAW, REJECTED_POINTS, STAG
 from pulselake.warehouse.table import Table
 from tests.comparing import assert_same_rows, run_sql
 from tests.rows import FEEDS, FORTNIGHT, raw_of, rows_in
+from tests.task_metrics import rows_per_task
 
 
 def scattered(rows, parts=3):
@@ -166,3 +167,16 @@ def test_a_silent_feed_turns_stale_when_any_row_moves_the_clock(spark, warehouse
 
 def test_deliveries_hold_every_row_once(spark):
     assert [part.count() for part in deliveries(raw_of(spark, FORTNIGHT))] == [16, 0, 1]
+
+
+def test_waking_pulses_are_logged_but_not_shuffled_again_for_matching(spark, warehouse):
+    def point(metric, start, end, value):
+        return 1, metric, "2024-02-01", f"2024-01-{start}", f"2024-01-{end}", value
+
+    waking = [f"01 12:{minute:02}:{second:02}" for minute in range(60) for second in range(60)]
+    night = {"01 22:29": 99, "01 22:30": 50, "01 23:59": 52, "02 00:00": 54, "02 06:09": 56, "02 06:10": 99}
+    pulses = [point("heart_rate", at, at, bpm) for at, bpm in (dict.fromkeys(waking, 90) | night).items()]
+    batch = raw_of(spark, [point("sleep", "01 22:30", "02 06:10", 4), *pulses])
+    stages = rows_per_task(spark, lambda: replay_raw([batch], warehouse, insights.track_heart_rate_by_stage))
+    assert rows_in(warehouse[insights.STAGE_HEART_RATE].read()) == [(1, "2024-01-01", "light", 53, 4)]
+    assert sum(map(sum, stages)) < 2.5 * len(waking)
